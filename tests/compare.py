@@ -15,7 +15,7 @@ from weirhouse.sources.tables import SCHEMAS, table_path
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of a data folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     connection.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = Path(table_path(data_dir, name))

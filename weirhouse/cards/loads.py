@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.cards.feeds import FeedFolder, load_day
-from weirhouse.cards.mart import MART_NAME, load_mart_days, read_mart
+from weirhouse.cards.mart import MART_LAYOUT, MART_NAME, load_mart_days, read_mart
 from weirhouse.functions.times import is_among, month_key
 from weirhouse.monitoring.loads import read_report, rebuild_report
 from weirhouse.plans.days import distinct_days, rows_per_day
 from weirhouse.sinks.audit import AuditLog
 from weirhouse.sinks.files import Layout, replace_folders
 from weirhouse.sinks.warehouse import Warehouse
-from weirhouse.sources.files import delimited
 
-TRANSACTIONS_LAYOUT = Layout(["load_date"], file_format=delimited(",", multiline=True))
+# The lines come in daily files, so they need no shuffle to fall into day folders.
+TRANSACTIONS_LAYOUT = Layout(["load_date"], file_format=MART_LAYOUT.file_format, rebalance=False)
 
 _WAREHOUSE_LAYOUT = Layout(["load_month"], sort_by=["card_order_dt"])
 

@@ -15,7 +15,7 @@ from weirhouse.functions.times import days_until
 from weirhouse.operators.skew import repeat_rows
 from weirhouse.session import concurrently
 from weirhouse.sinks.files import store
-from weirhouse.storage import cached, materialize
+from weirhouse.storage import materialize
 
 # The first day to load while no order file has come.
 DEFAULT_START = date(2024, 8, 1)
@@ -85,21 +85,26 @@ def validate_feeds(lines: FeedLines, clean_root: str, quarantine_root: str) -> D
     return verdicts.groupBy("feed", "file_name", "verdict").agg(F.count("*").alias("line_count"))
 
 
-def _validate_feed(feed: Feed, lines: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    typed = {"load_date": F.col("load_date").cast("date"), feed.time_column: feed.time()}
-    if feed is TRANSACTIONS:
-        typed["amount"] = feeds.amount()
+def _validate_feed(feed: Feed, lines: DataFrame, clean_path: str, rejects_path: str) -> DataFrame:
+    typed = {"load_date": "date", feed.time_column: "timestamp_ntz", "amount": "decimal(12,2)"}
+    clean = F.struct(*(F.col(c).cast(typed.get(c, "string")).alias(c) for c in lines.columns))
     is_ok = F.col("verdict") == "ok"
-    surplus = {
-        "verdict": F.when(is_ok, "repeat").otherwise(F.col("verdict")),
-        "count": F.col("count") - is_ok.cast("int"),
-    }
-    judged = lines.groupBy(lines.columns).count().withColumn("verdict", line_verdict(feed))
-    with cached(judged):
-        clean = store(judged.where(is_ok).select(lines.columns).withColumns(typed), clean_path)
-        quarantine = store(repeat_rows(judged.withColumns(surplus), "count"), quarantine_path)
+    rejects = F.col("count") - is_ok.cast("int")
+    judged = materialize(
+        lines.groupBy(lines.columns)
+        .count()
+        .withColumn("verdict", line_verdict(feed))
+        .select(
+            F.when(is_ok, clean).alias("clean"),
+            F.when(rejects > 0, F.struct(*lines.columns)).alias("line"),
+            F.when(is_ok, "repeat").otherwise(F.col("verdict")).alias("verdict"),
+            rejects.alias("rejects"),
+        )
+    )
+    kept = store(judged.where(F.col("clean").isNotNull()).select("clean.*"), clean_path)
+    rejected = store(repeat_rows(judged.select("line.*", "verdict", "rejects"), "rejects"), rejects_path)
     return (
-        quarantine.select("file_name", "verdict")
-        .union(clean.select("file_name", F.lit("ok")))
+        rejected.select("file_name", "verdict")
+        .union(kept.select("file_name", F.lit("ok")))
         .withColumn("feed", F.lit(feed.table))
     )

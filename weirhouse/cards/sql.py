@@ -20,15 +20,18 @@ TIMED_STATUSES = f"""(
 def mart_rows(lines: str) -> str:
     """The mart, with `status`, of the lines that meet a condition on their feed's `<prefix>`."""
     return f"""(
+        WITH firsts AS MATERIALIZED (
+            SELECT load_date, card_num, card_num_md5, status, amount
+            FROM (
+                FROM {TIMED_TRANSACTIONS} WHERE {lines.replace("<prefix>", "transactions_")}
+                QUALIFY rank() OVER (
+                    PARTITION BY load_date, card_num ORDER BY transaction_time) = 1)
+            JOIN (FROM card_statuses WHERE {lines.replace("<prefix>", "cards_status_")})
+                USING (load_date, card_num))
         SELECT load_date, card_num, status, card_order_dt, url, cookie,
             coalesce(max(amount) > 300, false) AS transaction_level,
             coalesce(status = 'выдана', false) AS status_flag
-        FROM (
-            FROM {TIMED_TRANSACTIONS} WHERE {lines.replace("<prefix>", "transactions_")}
-            QUALIFY rank() OVER (PARTITION BY load_date, card_num ORDER BY transaction_time) = 1)
-        JOIN (FROM card_statuses WHERE {lines.replace("<prefix>", "cards_status_")})
-            USING (load_date, card_num)
-        JOIN (FROM card_orders WHERE {lines.replace("<prefix>", "cards_")})
+        FROM firsts JOIN (FROM card_orders WHERE {lines.replace("<prefix>", "cards_")})
             USING (load_date, card_num_md5)
         WHERE {valid_date("load_date")} IS NOT NULL
         GROUP BY load_date, card_num, status, card_order_dt, url, cookie)"""

@@ -93,9 +93,10 @@ def stream_routes(topics: Topics, routes_path: str, interval: str | None = None)
 
     def route(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            routed = _with_route(batch, newest.read(before=batch_id))
-            replace_folders(routed.withColumn("batch", F.lit(batch_id)), routes_path, _ROUTED_LAYOUT)
             newest.merge(batch.select("msg_partition", "event_time"), batch_id)
+            routed = _with_route(batch, newest.read(before=batch_id))
+            numbered = routed.withColumn("batch", F.lit(batch_id))
+            replace_folders(numbered, routes_path, _ROUTED_LAYOUT)
 
     return start_batches(rows, "order_routes", routes_path, route, interval)
 

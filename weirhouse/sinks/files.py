@@ -27,13 +27,17 @@ class Layout:
     rows_per_file: int = 5_000_000
 
     def writer(self, df: DataFrame) -> DataFrameWriter:
-        """A writer of `df` in this layout."""
+        """A writer of rows arranged for this layout, for a table that declares its own folders."""
         if self.folders and self.rebalance:
             df = df.hint("rebalance", *self.folders)
         if self.sort_by:
             df = df.sortWithinPartitions(*self.folders, *self.sort_by)
-        writer = df.write.format(self.file_format.name).partitionBy(*self.folders)
-        return writer.options(maxRecordsPerFile=self.rows_per_file, **self.file_format.write_options)
+        writer = df.write.format(self.file_format.name).options(**self.file_format.write_options)
+        return writer.option("maxRecordsPerFile", self.rows_per_file)
+
+    def save(self, df: DataFrame, path: str, mode: str, **options: str) -> None:
+        """Write rows to a path in this layout."""
+        self.writer(df).save(path, mode=mode, partitionBy=list(self.folders), **options)
 
 
 FLAT = Layout()
@@ -41,7 +45,7 @@ FLAT = Layout()
 
 def overwrite(df: DataFrame, path: str, layout: Layout = FLAT) -> None:
     """Replace a whole table."""
-    layout.writer(df).save(path, mode="overwrite", partitionOverwriteMode="static")
+    layout.save(df, path, "overwrite", partitionOverwriteMode="static")
 
 
 def store(df: DataFrame, path: str, layout: Layout = FLAT) -> DataFrame:
@@ -52,7 +56,7 @@ def store(df: DataFrame, path: str, layout: Layout = FLAT) -> DataFrame:
 
 def append(df: DataFrame, path: str, layout: Layout = FLAT) -> None:
     """Add rows to a table."""
-    layout.writer(df).save(path, mode="append")
+    layout.save(df, path, "append")
 
 
 def replace_folders(df: DataFrame, path: str, layout: Layout) -> None:
@@ -60,7 +64,7 @@ def replace_folders(df: DataFrame, path: str, layout: Layout) -> None:
 
     The old files stay in place until every task has finished, so `df` may read them.
     """
-    layout.writer(df).save(path, mode="overwrite", partitionOverwriteMode="dynamic")
+    layout.save(df, path, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def empty_folders(like: DataFrame, path: str, layout: Layout, days: Iterable[date]) -> None:

@@ -49,9 +49,9 @@ class CatalogWarehouse:
 
     def create(self, table: str, schema: StructType, layout: Layout = FLAT) -> None:
         folders = f"PARTITIONED BY ({', '.join(layout.folders)})" if layout.folders else ""
-        columns = schema.toNullable().toDDL()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}) USING parquet {folders}"
+            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({schema.toNullable().toDDL()}) "
+            f"USING parquet OPTIONS (partitionOverwriteMode 'static') {folders}"
         )
 
     def read(self, table: str) -> DataFrame:
@@ -61,10 +61,15 @@ class CatalogWarehouse:
         return self.read(table).agg(F.max(column)).first()[0]
 
     def append(self, df: DataFrame, table: str, layout: Layout = FLAT) -> None:
-        layout.writer(df).saveAsTable(self._name(table), mode="append")
+        self._insert(df, table, layout, overwrite=False)
 
     def replace(self, df: DataFrame, table: str, layout: Layout = FLAT) -> None:
-        layout.writer(df).saveAsTable(self._name(table), mode="overwrite")
+        self._insert(df, table, layout, overwrite=True)
+
+    def _insert(self, df: DataFrame, table: str, layout: Layout, overwrite: bool) -> None:
+        self.create(table, df.schema, layout)
+        in_table_order = df.select(self.read(table).columns)
+        layout.writer(in_table_order).insertInto(self._name(table), overwrite)
 
     def _name(self, table: str) -> str:
         return f"{self.namespace}.{table}"

@@ -140,7 +140,8 @@ class FileTopics:
         )
         offset = F.col("msg_offset")
         return (
-            messages.join(ranges, PARTITION_KEY)
+            messages.where(offset >= min(start.values(), default=0))
+            .join(ranges, PARTITION_KEY)
             .where((offset >= F.col("first")) & (F.col("end").isNull() | (offset < F.col("end"))))
             .select(messages.columns)
         )
