@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.text import comma_piece, normalized
@@ -83,20 +83,32 @@ def propose_regions(responses: DataFrame, test_from: date) -> DataFrame:
     return lookup_join(located, predictions, _CELL).drop(*_CELL)
 
 
-def _grid_cell() -> list:
+def _grid_cell() -> list[Column]:
     degrees = (F.col("longitude") + 180, F.col("latitude") + 90)
     cells = 2**_GRID_LEVELS
     return [F.pmod(F.floor(d / 360 * cells), F.lit(cells)).alias(n) for d, n in zip(degrees, _CELL)]
 
 
 def _vote(examples: DataFrame, cells: DataFrame) -> DataFrame:
-    """Give each cell the commonest region of the smallest area around it that has examples."""
+    """Give each cell the commonest region of the smallest area around it that has examples.
+
+    An area without examples of its own goes by its eight neighbours, across the 180th meridian too.
+    """
+    steps = F.lit([-1, 0, 1])
+    areas_per_lap = (2**_GRID_LEVELS / F.pow(F.lit(2), "level")).cast("bigint")
+    is_own = (F.col("east") == 0) & (F.col("north") == 0)
     winners = (
         _with_areas(examples.groupBy(*_CELL, "text_region").count())
         .groupBy(*_AREA, "text_region")
         .agg(F.sum("count").alias("votes"))
-        .groupBy(_AREA)
-        .agg(F.max(F.struct("votes", "text_region"))["text_region"].alias("winner"))
+        .withColumn("east", F.explode(steps))
+        .withColumn("north", F.explode(steps))
+        .groupBy(
+            "level",
+            F.pmod(F.col("area_column") + F.col("east"), areas_per_lap).alias("area_column"),
+            (F.col("area_row") + F.col("north")).alias("area_row"),
+        )
+        .agg(F.max(F.struct(is_own, "votes", "text_region"))["text_region"].alias("winner"))
     )
     return (
         lookup_join(_with_areas(cells), winners, _AREA, "inner")

@@ -24,7 +24,7 @@ class Layout:
     sort_by: Sequence[str] = ()
     file_format: FileFormat = PARQUET
     rebalance: bool = True
-    rows_per_file: int = 5_000_000
+    rows_per_file: int | None = 5_000_000
 
     def writer(self, df: DataFrame) -> DataFrameWriter:
         """A writer of rows arranged for this layout, for a table that declares its own folders."""
@@ -33,7 +33,7 @@ class Layout:
         if self.sort_by:
             df = df.sortWithinPartitions(*self.folders, *self.sort_by)
         writer = df.write.format(self.file_format.name).options(**self.file_format.write_options)
-        return writer.option("maxRecordsPerFile", self.rows_per_file)
+        return writer.option("maxRecordsPerFile", self.rows_per_file or 0)
 
     def save(self, df: DataFrame, path: str, mode: str, **options: str) -> None:
         """Write rows to a path in this layout."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from weirhouse.sinks.files import Layout, replace_folders
 from weirhouse.sources.raw import LABEL_END, RAW_TEXT, RawArea
-from weirhouse.storage import exists
 
 
 def replace_documents(documents: DataFrame, area: RawArea) -> None:
@@ -24,9 +23,9 @@ def land_documents(documents: DataFrame, area: RawArea, replace_by: Sequence[str
     """Add documents in place of those in the same folder with the same `replace_by` labels.
 
     Only folders that get new documents are read and written again. `documents` is evaluated more
-    than once unless the area is new.
+    than once unless the area is empty.
     """
-    if exists(area.spark, area.root):
+    if not area.is_empty():
         touched = documents.agg(*(F.collect_set(name) for name in area.folders)).first()
         landed = area.read()
         for name, values in zip(area.folders, touched):

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.sources.files import FileFormat, read_files, read_lake
+from weirhouse.sources.files import FileFormat, read_files
 from weirhouse.sources.tables import as_struct
 
 LABEL_END = "\x1f"
@@ -38,9 +38,14 @@ class RawArea:
         """The columns stored beside each document."""
         return as_struct(self.label_schema).names
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been landed yet."""
+        return not folder_values(self.spark, self.root, self.folders[0])
+
     def read(self) -> DataFrame:
         """The labels, folder columns and `body` of every document."""
-        records = read_lake(self.spark, self.root, f"value string, {self.folder_schema}", RAW_TEXT)
+        paths = [] if self.is_empty() else [self.root]
+        records = read_files(self.spark, paths, f"value string, {self.folder_schema}", RAW_TEXT)
         label = F.from_json(F.left("value", _label_length() - 1), self.label_schema)
         labels = (label[name].alias(name) for name in self.labels)
         return records.select(*labels, *self.folders, _body())

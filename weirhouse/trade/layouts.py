@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 from typing import Literal
@@ -21,27 +22,26 @@ from weirhouse.trade.records import with_load_day
 
 LayoutName = Literal["flat", "dated", "dated_compact", "single_file"]
 
-_CSV = delimited(";", multiline=True)
-_UNLIMITED = 0
+_FLAT = Layout(file_format=delimited(";", multiline=True))
+_DATED = replace(_FLAT, folders=["load_dt"], rebalance=False)
 
 
 def write_layout(lines: DataFrame, path: str, layout: LayoutName) -> DataFrame:
-    """Replace a `;` copy of dated lines, and return a scan of it.
+    """Replace a `;` copy of the lines, with their `load_dt` added, and return a scan of it.
 
     `flat` and `dated` scale to any size. `dated_compact` writes each date, and `single_file`
     everything, through one task; they are for consumers that need exactly one file.
     """
+    dated = with_load_day(lines)
     match layout:
         case "flat":
-            return store(lines, path, Layout(file_format=_CSV))
+            return store(dated, path, _FLAT)
         case "dated":
-            return store(lines, path, Layout(["load_dt"], file_format=_CSV, rebalance=False))
+            return store(dated, path, _DATED)
         case "dated_compact":
-            compact = Layout(["load_dt"], file_format=_CSV, rebalance=False, rows_per_file=_UNLIMITED)
-            return store(lines.repartition("load_dt"), path, compact)
+            return store(dated.repartition("load_dt"), path, replace(_DATED, rows_per_file=None))
         case "single_file":
-            single = Layout(file_format=_CSV, rows_per_file=_UNLIMITED)
-            return store(lines.repartition(1), path, single)
+            return store(dated.repartition(1), path, replace(_FLAT, rows_per_file=None))
     raise ValueError(f"Unknown layout: {layout!r}")
 
 
@@ -55,10 +55,9 @@ def rewrite_layouts(
 
     From a layout with date folders, only that date's folder is opened.
     """
-    dated = with_load_day(lines)
 
     def rewrite(layout: LayoutName) -> DataFrame:
-        copy = write_layout(dated, f"{root}/{layout}", layout)
+        copy = write_layout(lines, f"{root}/{layout}", layout)
         return copy.where(F.col("load_dt") == day).select(F.lit(layout).alias("layout"), "*")
 
     return reduce(DataFrame.union, concurrently(lines.sparkSession, rewrite, layouts))
