@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 
 from tests.compare import connect, rows_of
-from tests.samples import NO_PAUSE, ScriptedTransport, deliver, july, responses
+from tests.samples import NO_PAUSE, ScriptedTransport, data_files, deliver, july, responses
 from weirhouse.activities import queries, reports, sql, topic
 from weirhouse.activities.backfill import backfill_activities
 from weirhouse.activities.records import FEED, TOPIC
 from weirhouse.activities.silver import build_silver
 from weirhouse.activities.sport_model import predict_sports
-from weirhouse.sources.raw import page_area, read_documents
+from weirhouse.sources.raw import page_area
 from weirhouse.sources.topics import FileTopics
 
 
@@ -36,7 +36,12 @@ def test_a_backfill_lands_complete_days_and_replaces_all_their_pages(spark, tabl
         (1, 4, 1): page(2),
     }
     outcomes, landed = run(script)
-    assert outcomes == [("landed", 2, 101, 1), ("empty", 1, 0, 0), ("failed", 2, 0, 0), ("landed", 1, 2, 0)]
+    assert outcomes == [
+        ("landed", 2, 101, 1),
+        ("empty", 1, 0, 0),
+        ("failed", 2, 0, 0),
+        ("landed", 1, 2, 0),
+    ]
     assert landed == [(1, 1), (1, 2), (4, 1)]
     assert run({(1, 1, 1): page(99)})[1] == [(1, 1), (4, 1)]
 
@@ -44,7 +49,12 @@ def test_a_backfill_lands_complete_days_and_replaces_all_their_pages(spark, tabl
 def test_silver_reads_indented_files_and_reruns_add_nothing(spark, warehouse, root):
     file = Path(root, "raw", "2024", "07", "01", "data.json")
     file.parent.mkdir(parents=True)
-    first = {"id": 1, "sport_type": "", "start_date_local": "2024-03-10T02:30:00Z", "start_latlng": []}
+    first = {
+        "id": 1,
+        "sport_type": "",
+        "start_date_local": "2024-03-10T02:30:00Z",
+        "start_latlng": [],
+    }
     second = {"id": 2, "sport_type": "Run/Walk", "start_latlng": [50, 8.5], "device_name": ""}
     file.write_text(json.dumps([first, second], indent=2))
     for _ in range(2):
@@ -62,7 +72,9 @@ def test_published_messages_equal_the_fetched_elements(spark, data_dir):
         return json.dumps(json.loads(text, parse_int=float), sort_keys=True)
 
     with connect(data_dir) as connection:
-        elements = connection.sql(f"SELECT element->>'id', element FROM {sql.PAGE_ELEMENTS}").fetchall()
+        elements = connection.sql(
+            f"SELECT element->>'id', element FROM {sql.PAGE_ELEMENTS}"
+        ).fetchall()
     published = queries.activities_topic_publish(spark, data_dir).collect()
     sent = Counter((row.msg_key, canonical(row.msg_value)) for row in published)
     assert sent == Counter((key, canonical(element)) for key, element in elements)
@@ -80,8 +92,8 @@ def test_a_dump_keeps_every_field_and_reports_unreadable_messages(spark, root):
     for _ in range(2):
         unreadable = topic.dump_topic(topics, july(1), raw_root)
     assert sorted(row.msg_offset for row in unreadable.collect()) == [1, 2, 3]
-    (document,) = read_documents(spark, f"{raw_root}/run_date=2024-07-01").collect()
-    assert json.loads(document.body) == [activity, {}]
+    (file,) = data_files(f"{raw_root}/run_date=2024-07-01")
+    assert json.loads(file.read_bytes()) == [activity, {}]
 
 
 def test_drift_tells_null_from_empty_and_absent(spark):

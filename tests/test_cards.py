@@ -29,7 +29,13 @@ RUN_TIME = datetime(2024, 7, 9, 12)
 
 # All card numbers, hashes and cookies in these tests are made up.
 def order(card, day=1):
-    return (f"hash-{card}", "2024-06-01 00:00:00", "https://cards.example/?a,b", "cookie", str(july(day)))
+    return (
+        f"hash-{card}",
+        "2024-06-01 00:00:00",
+        "https://cards.example/?a,b",
+        "cookie",
+        str(july(day)),
+    )
 
 
 def status(card, day=1, text=ISSUED, time="09:00:00"):
@@ -53,7 +59,9 @@ def write_day(folder, day, amount):
 
 
 def levels(spark, lake_path):
-    return sorted(mart.read_mart(spark, lake_path).select("load_date", "transaction_level").collect())
+    return sorted(
+        mart.read_mart(spark, lake_path).select("load_date", "transaction_level").collect()
+    )
 
 
 @pytest.fixture
@@ -112,7 +120,9 @@ def test_a_daily_rerun_replaces_its_own_day_even_by_nothing(spark, folder, audit
 
     write_file(folder, STATUSES, july(2), [])
     mart.load_mart_days(folder, lake_path, audit_log, RUN_TIME.replace(hour=13), july(2), july(2))
-    assert mart.read_mart(spark, lake_path).select("card_num", "url").collect() == [("007", order("")[2])]
+    assert mart.read_mart(spark, lake_path).select("card_num", "url").collect() == [
+        ("007", order("")[2])
+    ]
     assert sorted(audit_log.read().collect()) == [
         ("debit_cards", "2024-07-01", 1, "2024-07-09 12:00:00"),
         ("debit_cards", "2024-07-02", 0, "2024-07-09 13:00:00"),

@@ -98,7 +98,10 @@ def test_an_earlier_change_that_comes_late_revives_nothing(spark, root):
         deliver(topics, leads.TOPIC, values, offset=offset)
         leads.stream_replica(topics, path).awaitTermination()
     replica = leads.read_replica(spark, path).select("id", "status", "amount")
-    assert sorted(replica.collect()) == [(2, "won", Decimal("-123.45")), (3, "new", Decimal("123.45"))]
+    assert sorted(replica.collect()) == [
+        (2, "won", Decimal("-123.45")),
+        (3, "new", Decimal("123.45")),
+    ]
 
 
 def test_before_images_retract_from_the_movements(spark, root):
@@ -125,16 +128,21 @@ def test_the_approval_model_ranks_held_out_applications(spark, data_dir):
 def test_a_saved_model_scores_odd_rows_and_ignores_held_out_labels(applications, products, root):
     def decided(number, status, day):
         metadata = json.dumps({"score": 500 + 50 * number})
-        return application(f"{day}-{number}", 3, status=status, created=july(day), metadata=metadata)
+        return application(
+            f"{day}-{number}", 3, status=status, created=july(day), metadata=metadata
+        )
 
     taught = [decided(n, "approved" if n > 2 else "rejected", 1) for n in range(6)]
     # The broken metadata is made up for the test.
     odd = [application("x", 3, None, None, None, metadata='{"score'), application("y", 3, 9, -5)]
     products, results = products.where(F.col("dt") == july(3)), []
     for held_out in ("approved", "rejected"):
+        model_path = f"{root}/{held_out}"
         snapshot = applications(*taught, *odd, decided(0, held_out, 2), decided(5, held_out, 2))
-        approval.train_approval_model(snapshot, products, f"{root}/model", test_from=july(2))
-        scored = approval.score_applications(snapshot, products, PipelineModel.load(f"{root}/model"))
+        approval.train_approval_model(snapshot, products, model_path, test_from=july(2))
+        scored = approval.score_applications(
+            snapshot, products, PipelineModel.load(model_path)
+        )
         results.append(dict(scored.select("app_id", "approval_probability").collect()))
     assert results[0] == pytest.approx(results[1], abs=1e-12)
     assert 0 < results[0]["2-0"] < results[0]["x"] < results[0]["2-5"] < 1

@@ -77,4 +77,6 @@ def test_reach_probability_with_loops_and_dead_ends(table, direct_limit):
     frame = table(moves, "source string, target string, moves bigint")
     from_new = 0.499 / (1 - 1e-6)
     chances = dict(reach_probability(frame, "done", direct_limit).collect())
-    assert chances == pytest.approx({"done": 1, "new": from_new, "held": from_new / 1_000}, abs=1e-11)
+    assert chances == pytest.approx(
+        {"done": 1, "new": from_new, "held": from_new / 1_000}, abs=1e-11
+    )

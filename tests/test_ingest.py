@@ -98,5 +98,7 @@ def test_a_capture_replaces_only_the_one_of_its_own_second(spark, table, root):
     for polls in ([poll(1, 0, '{"v": 1}'), poll(2, 1, '{"v": 2}')], later, later):
         land_captures(table(polls, SCHEMAS["api_responses"]), root)
     landed = capture_area(spark, root).read().collect()
-    assert sorted((row.captured_at.second, row.body) for row in landed) == [(0, '{"v": 1}'), (1, "[\n]")]
+    assert sorted(
+        (row.captured_at.second, row.body) for row in landed
+    ) == [(0, '{"v": 1}'), (1, "[\n]")]
     assert not any(":" in str(path) or "%3A" in str(path) for path in data_files(root))

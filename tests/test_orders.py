@@ -99,7 +99,8 @@ def test_history_and_chain_check_span_offset_blocks(spark, orders):
 def test_delivery_probabilities_are_the_fixed_point_of_the_observed_moves(spark, data_dir):
     with connect(data_dir) as connection:
         moves = connection.sql(
-            f"""SELECT from_status, to_status, updates / sum(updates) OVER (PARTITION BY from_status)
+            f"""SELECT from_status, to_status,
+                updates / sum(updates) OVER (PARTITION BY from_status)
             FROM ({sql.ORDER_STATUS_TRANSITIONS})
             WHERE from_status <> to_status AND from_status NOT IN ('delivered', 'cancelled')"""
         ).fetchall()
@@ -123,7 +124,9 @@ def test_the_lake_neither_loses_nor_repeats_rows_across_a_crash(spark, topics, r
     assert lake_ids(spark, path) == [1, 1, 1, 2]
 
     streamed = data_files(path)
-    compacted = lake.compact_lake(spark, path, f"{path}_compact").select("id", "event_date", "copies")
+    compacted = lake.compact_lake(
+        spark, path, f"{path}_compact"
+    ).select("id", "event_date", "copies")
     assert sorted(compacted.collect()) == [(1, july(1), 3), (2, None, 1)]
     with pytest.raises(ValueError, match="apart"):
         lake.compact_lake(spark, path, root)

@@ -56,13 +56,17 @@ def test_the_lookup_wins_over_the_second_piece(spark, lookup):
 
 
 def test_a_failed_day_holds_back_only_its_own_account(spark, table, root):
-    accounts, cursors = table([[1], [2]], "account_id bigint"), CursorTable(spark, f"{root}/cursors")
+    accounts, cursors = table(
+        [[1], [2]], "account_id bigint"
+    ), CursorTable(spark, f"{root}/cursors")
     script = {(a, day, 1): [(200, day_of_events(day, "x"))] for a in (1, 2) for day in (1, 2, 3)}
     script[1, 2, 1] = [(200, collection())]
 
     def run(failures):
         transport = ScriptedTransport({**script, **failures})
-        stopped = landing.land_quakes(transport, accounts, f"{root}/raw", cursors, july(4), july(1), NO_PAUSE)
+        stopped = landing.land_quakes(
+            transport, accounts, f"{root}/raw", cursors, july(4), july(1), NO_PAUSE
+        )
         landed = landing.landed_days(spark, f"{root}/raw", cursors).collect()
         days = sorted((row.account_id, row.request_day.day, row.cursor_date.day) for row in landed)
         return stopped.collect(), days
@@ -86,14 +90,21 @@ def test_a_daily_load_adds_only_what_the_table_lacks(spark, land, warehouse, roo
 
 
 def test_the_enriched_load_appends_only_later_dates(land, lookup, warehouse, root):
-    arguments = (f"{root}/raw", SparkDatabase(lambda _: lookup), f"{root}/regions", warehouse, "quakes")
+    arguments = (
+        f"{root}/raw",
+        SparkDatabase(lambda _: lookup),
+        f"{root}/regions",
+        warehouse,
+        "quakes",
+    )
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         loads.load_enriched(*arguments)
     land(1, 2, day_of_events(2, "first"))
     loads.load_enriched(*arguments)
     land(2, 2, day_of_events(2, "too late"))
     land(1, 3, day_of_events(3, "next"))
-    loads.load_enriched(*arguments)
+    land(1, 1, day_of_events(3, "in an unread folder"))
+    loads.load_enriched(*arguments, since=july(2))
     assert sorted(row.id for row in warehouse.read("quakes").collect()) == ["first", "next"]
 
 
@@ -114,7 +125,9 @@ def test_the_flow_stops_at_a_failed_step_and_then_finishes(spark, table, lookup,
 def test_an_older_revision_fetched_later_does_not_win(spark, lookup, root):
     newer = collection(feature("a", updated=2, mag=5.0), feature("a", updated=2, mag=6.0))
     older = collection(feature("a", updated=None, mag=4.0), feature(None, mag=9.0))
-    stored = catalogue.rebuild_catalogue(responses(spark, events.FEED, [newer, older]), f"{root}/all")
+    stored = catalogue.rebuild_catalogue(
+        responses(spark, events.FEED, [newer, older]), f"{root}/all"
+    )
     figures = stored.select("magnitude", "first_magnitude", "sightings", "revisions")
     assert figures.collect() == [(6.0, 4.0, 3, 1)]
     for number, body in enumerate([newer, older]):
@@ -127,7 +140,8 @@ def test_sequences_equal_a_comparison_of_all_pairs(spark, data_dir):
     with connect(data_dir) as connection:
         located = connection.sql(
             f"""SELECT id, time_ms, longitude, latitude FROM {sql.EVENTS}
-            WHERE time_ms + longitude + latitude IS NOT NULL ORDER BY magnitude DESC NULLS LAST, id"""
+            WHERE time_ms + longitude + latitude IS NOT NULL
+            ORDER BY magnitude DESC NULLS LAST, id"""
         ).fetchall()
     strength = {event[0]: rank for rank, event in enumerate(located)}
     expected = Counter(

@@ -20,11 +20,19 @@ from weirhouse.trade import layouts, queries, records
 @pytest.fixture
 def customs(table):
     names = as_struct(SCHEMAS["customs_records"]).names
-    return lambda *lines: table([map(line.get, names) for line in lines], SCHEMAS["customs_records"])
+    return lambda *lines: table(
+        [map(line.get, names) for line in lines], SCHEMAS["customs_records"]
+    )
 
 
 def test_bad_fields_are_nulled_and_counted(customs):
-    line = {"month": "13/2016", "value": "1,5", "netto": "0.0005", "quantity": "-12.5", "region": ""}
+    line = {
+        "month": "13/2016",
+        "value": "1,5",
+        "netto": "0.0005",
+        "quantity": "-12.5",
+        "region": "",
+    }
     (typed,) = records.to_typed(customs({**line, "load_date": "2024-01-01T10"})).collect()
     assert (typed.netto, typed.quantity, typed.load_dt) == (Decimal("0.001"), -12, date(2024, 1, 1))
     assert (typed.month_start, typed.value, typed.region, typed.bad_fields) == (None, None, None, 3)
@@ -73,7 +81,9 @@ def test_rolling_users_combine_summaries_of_separate_runs(spark, data_dir, root)
 
 def test_load_health_compares_with_the_last_known_count(table):
     logged = [(1, 10, "b"), (1, 99, "a"), (3, 5, "a"), (4, None, "a"), (5, 2, "a"), (6, 2**62, "a")]
-    entries = table([("m", str(july(day)), *rest) for day, *rest in logged * 2], SCHEMAS["mart_load_log"])
+    entries = table(
+        [("m", str(july(day)), *rest) for day, *rest in logged * 2], SCHEMAS["mart_load_log"]
+    )
     health = sorted(loads.load_health(entries).collect())
     assert [row.verdict for row in health] == ["ok", "missing", "ok", "missing", "drop", "spike"]
     assert [row.runs for row in health] == [2, 0, 1, 1, 1, 1]
@@ -81,7 +91,14 @@ def test_load_health_compares_with_the_last_known_count(table):
 
 def test_gaps_cover_days_never_asked_and_superseded_answers(table):
     # The cut-off body is made up for the test.
-    answers = [(1, 500, "{}"), (3, 200, "[]"), (3, 429, None), (5, 200, "{}"), (5, 200, "{"), (7, 200, "1")]
+    answers = [
+        (1, 500, "{}"),
+        (3, 200, "[]"),
+        (3, 429, None),
+        (5, 200, "{}"),
+        (5, 200, "{"),
+        (7, 200, "1"),
+    ]
     rows = [
         (number, "quakes", 1, july(day), 1, datetime(2024, 7, 9), status, body)
         for number, (day, status, body) in enumerate(answers)

@@ -15,7 +15,9 @@ from weirhouse.sources.tables import SCHEMAS
 from weirhouse.sources.topics import FileTopics, KafkaTopics
 
 
-@pytest.mark.parametrize(("low", "high", "ranges"), [(0, 9, 4), (3, 4, 50), (5, 5, 3), (None, None, 2)])
+@pytest.mark.parametrize(
+    ("low", "high", "ranges"), [(0, 9, 4), (3, 4, 50), (5, 5, 3), (None, None, 2)]
+)
 def test_key_ranges_hold_every_row_once(table, low, high, ranges):
     rows = table([[None], *([number] for number in range(-2, 12))], "id bigint")
     scanned = SparkDatabase(lambda _: rows).read("any", KeySplit("id", low, high, ranges))
@@ -77,7 +79,9 @@ def test_offset_ranges_are_half_open_and_name_their_partitions(spark, root):
     for partition in range(3):
         deliver(topics, "t", ["a", "b", "c"], offset=10, partition=partition)
     chosen = topics.read(start={("t", 0): 11, ("t", 1): 11}, end={("t", 0): 12})
-    assert sorted(chosen.select("msg_partition", "msg_offset").collect()) == [(0, 11), (1, 11), (1, 12)]
+    assert sorted(
+        chosen.select("msg_partition", "msg_offset").collect()
+    ) == [(0, 11), (1, 11), (1, 12)]
     assert topics.read("t").count() == 9
     assert topics.read(start={}).count() == 0
 

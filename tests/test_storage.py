@@ -17,7 +17,19 @@ from weirhouse.sources.files import delimited, read_files, read_lake, read_snaps
 from weirhouse.sources.raw import page_area, read_documents
 from weirhouse.streaming.rollup import RollupTable
 
-AWKWARD_TEXTS = [None, "", " padded ", "007", "a;b,c", 'say "hi"', '"', "back\\slash\\", "#1", "NA", "выдана"]
+AWKWARD_TEXTS = [
+    None,
+    "",
+    " padded ",
+    "007",
+    "a;b,c",
+    'say "hi"',
+    '"',
+    "back\\slash\\",
+    "#1",
+    "NA",
+    "выдана",
+]
 
 
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
@@ -57,7 +69,9 @@ def test_replacing_folders_keeps_the_others_even_on_failure(spark, table, root):
     replace_folders(update, root, layout)
     with pytest.raises(PySparkException, match="disk full"):
         replace_folders(update.repartition(2).withColumn("value", failing("value")), root, layout)
-    assert rows_of(read_lake(spark, root, schema)) == Counter([(1, july(1)), (3, july(2)), (4, None)])
+    assert rows_of(read_lake(spark, root, schema)) == Counter(
+        [(1, july(1)), (3, july(2)), (4, None)]
+    )
 
 
 def test_a_hot_folder_is_written_by_several_tasks(spark, root, configure):
@@ -88,15 +102,22 @@ def test_a_failed_version_leaves_the_earlier_one_current(spark, root):
 
 
 def test_the_last_cursor_write_wins_even_if_it_moves_back(spark, table, root):
-    cursors, noon, night = CursorTable(spark, root), datetime(2024, 7, 9, 12), datetime(2024, 7, 9, 23)
+    cursors, noon, night = CursorTable(spark, root), datetime(
+        2024, 7, 9, 12
+    ), datetime(2024, 7, 9, 23)
     cursors.write(table([("a", july(8), noon), ("b", july(8), noon)], CURSOR_SCHEMA))
     cursors.write(table([("a", july(2), night), ("a", july(9), noon)], CURSOR_SCHEMA))
     found = cursors.look_up(table([["a"], ["b"], ["c"]], "table_name string"), default=july(1))
-    assert sorted(found.collect()) == [("a", july(2), night), ("b", july(8), noon), ("c", july(1), None)]
+    assert sorted(found.collect()) == [
+        ("a", july(2), night),
+        ("b", july(8), noon),
+        ("c", july(1), None),
+    ]
 
 
 def test_landing_replaces_by_label_and_keeps_text_unchanged(spark, table, root):
-    area, schema = page_area(spark, root), "account_id bigint, page int, request_day date, body string"
+    area = page_area(spark, root)
+    schema = "account_id bigint, page int, request_day date, body string"
     kept = [(2, 1, july(1), ' [\r\n  "é😀\\n"\n]\n'), (1, 1, july(2), "[2]")]
     replaced = [(1, 1, july(1), "[0]"), (1, 2, july(1), "[1]")]
     land_documents(table(kept + replaced, schema), area, ["account_id"])
@@ -110,7 +131,9 @@ def test_plain_json_files_in_any_layout_are_documents_too(spark, tmp_path):
     file = tmp_path / "2024" / "07" / "01" / "data.json"
     file.parent.mkdir(parents=True)
     file.write_text('[\n  {"id": 1}\n]\n')
-    assert [row.body for row in read_documents(spark, str(tmp_path)).collect()] == [file.read_text()]
+    assert [
+        row.body for row in read_documents(spark, str(tmp_path)).collect()
+    ] == [file.read_text()]
 
 
 def test_a_rollup_survives_replays_and_new_generations(spark, table, root):

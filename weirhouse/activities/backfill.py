@@ -38,7 +38,9 @@ def backfill_activities(
     pages = materialize(fetch_pages(requests, transport, Paging(page_size=PAGE_SIZE), policy))
     has_failed, records = F.count("records") < F.count("*"), F.sum("records")
     outcomes = pages.groupBy(_DAY).agg(
-        F.when(has_failed, "failed").when(records == 0, "empty").otherwise("landed").alias("outcome"),
+        F.when(has_failed, "failed").when(
+            records == 0, "empty"
+        ).otherwise("landed").alias("outcome"),
         F.max("page").alias("pages"),
         F.when(has_failed, 0).otherwise(records).alias("activities"),
         F.sum("throttled").alias("throttled"),

@@ -40,6 +40,8 @@ def build_silver(
     spark: SparkSession, raw_root: str, silver_path: str, warehouse: Warehouse, table: str
 ) -> DataFrame:
     """Replace the silver table in the lake, by activity type, and its copy in the warehouse."""
-    silver = store(to_silver(read_documents(spark, raw_root)), silver_path, Layout(["activity_type"]))
+    silver = store(
+        to_silver(read_documents(spark, raw_root)), silver_path, Layout(["activity_type"])
+    )
     warehouse.replace(silver, table)
     return silver

@@ -25,7 +25,7 @@ _MEASURES = (
 
 
 def predict_sports(responses: DataFrame, test_from: date) -> DataFrame:
-    """A predicted type for every activity, learnt from those fetched for days before `test_from`."""
+    """A predicted type for every activity, learnt from request days before `test_from`."""
     split = (
         F.when(F.col("sport_type").isNull(), "unlabelled")
         .when(F.col("request_day") < test_from, "train")

@@ -25,7 +25,8 @@ def _latest(rows: str, order: str) -> str:
 _FROM_PAGES = _latest(PAGE_ELEMENTS, "response_id DESC, place_in_body DESC")
 
 ACTIVITIES_TOPIC_DUMP = f"""
-SELECT {_ID} AS id, {field("element", "name")} AS name, {field("element", "sport_type")} AS sport_type,
+SELECT {_ID} AS id, {field("element", "name")} AS name,
+    {field("element", "sport_type")} AS sport_type,
     {field("element", "start_date_local")} AS start_date_local,
     {field("element", "distance", "DOUBLE")} AS distance, {_KUDOS} AS kudos_count,
     {field("element", "map.summary_polyline")} AS summary_polyline
@@ -55,7 +56,8 @@ FROM p FULL JOIN t USING (activity_id)
 
 ACTIVITIES_SCHEMA_DRIFT = f"""
 WITH objects AS (FROM {PAGE_ELEMENTS} WHERE json_type(element) = 'OBJECT'),
-fields AS (SELECT request_day, e.key AS field_name, e.type AS kind FROM objects, json_each(element) e)
+fields AS (
+    SELECT request_day, e.key AS field_name, e.type AS kind FROM objects, json_each(element) e)
 SELECT request_day, field_name, records, count(kind) AS with_field,
     count(*) FILTER (kind = 'NULL') AS with_null, first_seen
 FROM (SELECT request_day, count(*) AS records FROM objects GROUP BY ALL)

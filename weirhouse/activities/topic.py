@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from weirhouse.activities.records import TOPIC, activity_type, page_elements
 from weirhouse.operators.documents import is_json_object, with_json
-from weirhouse.sinks.raw import replace_documents
-from weirhouse.sources.raw import RawArea
+from weirhouse.sinks.files import Layout, replace_folders
+from weirhouse.sources.files import FileFormat
 from weirhouse.sources.topics import Topics
 from weirhouse.storage import cached
 
-# Offsets are unique in a partition, so no dumped array has more elements than this.
-_OFFSETS_PER_ARRAY = 500
+_ONE_ARRAY_PER_FILE = Layout(
+    ["run_date"], file_format=FileFormat("text"), rebalance=False, rows_per_file=1
+)
 
 _log = logging.getLogger(__name__)
 
@@ -33,26 +34,32 @@ def publish_activities(responses: DataFrame, topics: Topics, topic: str = TOPIC)
     topics.publish(messages, topic)
 
 
-def dump_topic(topics: Topics, run_date: date, raw_root: str, topic: str = TOPIC) -> DataFrame:
-    """Write a whole topic as JSON arrays under a run date, replacing that date.
+def dump_topic(
+    topics: Topics,
+    run_date: date,
+    raw_root: str,
+    topic: str = TOPIC,
+    offsets_per_file: int = 10_000,
+) -> DataFrame:
+    """Write a whole topic as JSON array files under a run date, replacing that date.
 
-    Nothing is written if no message is readable. Returns the unreadable messages.
+    A file covers one range of a partition's offsets, which bounds its size. Nothing is written if
+    no message is readable. Returns the unreadable messages.
     """
-    messages = topics.read(topic).withColumn("text", F.col("msg_value").cast("string"))
-    messages = messages.withColumn("readable", is_json_object(F.col("text")))
-    first_offset = F.col("msg_offset") - F.pmod("msg_offset", F.lit(_OFFSETS_PER_ARRAY))
-    entries = F.sort_array(F.collect_list(F.when(F.col("readable"), F.struct("msg_offset", "text"))))
-    arrays = messages.groupBy("msg_partition", first_offset.alias("first_offset")).agg(
-        F.concat(F.lit("["), F.array_join(entries["text"], ","), F.lit("]")).alias("body"),
+    text = F.col("msg_value").cast("string")
+    messages = topics.read(topic).withColumn("readable", is_json_object(text))
+    entry = F.when(F.col("readable"), F.struct("msg_offset", text.alias("text")))
+    texts = F.sort_array(F.collect_list(entry))["text"]
+    files = messages.groupBy("msg_partition", F.floor(F.col("msg_offset") / offsets_per_file)).agg(
+        F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("body"),
         F.count_if("readable").alias("dumped"),
         F.count_if(~F.col("readable")).alias("unreadable"),
     )
-    with cached(arrays):
-        dumped, unreadable = arrays.agg(F.sum("dumped"), F.sum("unreadable")).first()
+    with cached(files):
+        dumped, unreadable = files.agg(F.sum("dumped"), F.sum("unreadable")).first()
         if dumped:
-            labels = "msg_partition int, first_offset bigint"
-            area = RawArea(arrays.sparkSession, raw_root, "run_date date", labels)
-            replace_documents(arrays.where("dumped > 0").withColumn("run_date", F.lit(run_date)), area)
+            arrays = files.where("dumped > 0").select("body", F.lit(run_date).alias("run_date"))
+            replace_folders(arrays, raw_root, _ONE_ARRAY_PER_FILE)
     if unreadable:
         _log.warning("Left out %d unreadable messages of topic %s", unreadable, topic)
     return messages.where(~F.col("readable")).select("msg_partition", "msg_offset", "msg_value")

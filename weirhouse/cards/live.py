@@ -49,7 +49,9 @@ def read_first_transactions(spark: SparkSession, table_path: str) -> DataFrame:
     is_large = (F.col("first_amount") > feeds.LARGE_AMOUNT).eqNullSafe(True)
     cards = RollupTable(spark, table_path, _FIRSTS_SCHEMA, _keep_first).read()
     return cards.select(
-        "card_num", "first_time", "first_amount", is_large.alias("transaction_level"), "transactions"
+        "card_num", "first_time", "first_amount", is_large.alias(
+            "transaction_level"
+        ), "transactions"
     )
 
 
@@ -106,7 +108,9 @@ def _new_activations(seen: DataFrame, batch_id: int) -> DataFrame:
     )
     uses = seen.where(~F.col("is_issue")).withColumnRenamed("time", "transaction_time")
     return (
-        follow_up_join(issues, uses, ["card_num"], "issued_at", "transaction_time", ACTIVATION_PERIOD)
+        follow_up_join(
+            issues, uses, ["card_num"], "issued_at", "transaction_time", ACTIVATION_PERIOD
+        )
         .where(F.greatest("issue_batch", "batch") == batch_id)
         .select(as_struct(_ACTIVATIONS_SCHEMA).names)
     )

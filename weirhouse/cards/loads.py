@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.cards.feeds import FeedFolder, load_day
 from weirhouse.cards.mart import MART_LAYOUT, MART_NAME, load_mart_days, read_mart
-from weirhouse.functions.times import is_among, month_key
+from weirhouse.functions.times import date_literal, is_among, month_key
 from weirhouse.monitoring.loads import read_report, rebuild_report
 from weirhouse.plans.days import distinct_days, rows_per_day
 from weirhouse.sinks.audit import AuditLog
@@ -23,16 +23,24 @@ _WAREHOUSE_LAYOUT = Layout(["load_month"], sort_by=["card_order_dt"])
 
 
 def load_warehouse(
-    spark: SparkSession, lake_path: str, warehouse: Warehouse, table: str = MART_NAME
+    spark: SparkSession,
+    lake_path: str,
+    warehouse: Warehouse,
+    table: str = MART_NAME,
+    first_day: date = date.min,
 ) -> DataFrame:
-    """Add the mart's load dates that the table lacks; folders of loaded dates are not opened.
+    """Add the mart's load dates, from `first_day` on, that the table lacks.
 
-    Returns the rows that were rejected for having no valid load date.
+    Folders of loaded dates are not opened. Returns the rows rejected for having no valid load date.
     """
-    mart = read_mart(spark, lake_path)
-    mart = mart.withColumns({"load_date": load_day(), "load_month": month_key(load_day())})
+    mart = (
+        read_mart(spark, lake_path)
+        .where(F.col("partition_date") >= str(first_day))
+        .withColumns({"load_date": load_day(), "load_month": month_key(load_day())})
+    )
     warehouse.create(table, mart.drop("partition_date").schema, _WAREHOUSE_LAYOUT)
-    loaded = distinct_days(warehouse.read(table), "load_date")
+    stored = warehouse.read(table).where(F.col("load_month") >= month_key(date_literal(first_day)))
+    loaded = distinct_days(stored, "load_date")
     offered = mart.where(~F.col("partition_date").isin(*map(str, loaded))).drop("partition_date")
     is_dated = F.col("load_date").isNotNull()
     fresh = offered.where(is_dated & ~is_among(F.col("load_date"), loaded))
@@ -56,16 +64,17 @@ def run_card_flow(
     audit_log: AuditLog,
     warehouse: Warehouse,
     run_time: datetime,
+    first_day: date = date.min,
     stop_before_warehouse: bool = False,
 ) -> None:
-    """Build and log the mart of all days, load the warehouse and rebuild the monitoring report.
+    """Build and log the mart from `first_day` on, load the warehouse and rebuild the report.
 
     Every step can be repeated, so a flow that stopped anywhere is simply run again.
     """
-    load_mart_days(folder, lake_path, audit_log, run_time)
+    load_mart_days(folder, lake_path, audit_log, run_time, first_day)
     if stop_before_warehouse:
         return
-    load_warehouse(folder.spark, lake_path, warehouse)
+    load_warehouse(folder.spark, lake_path, warehouse, first_day=first_day)
     rebuild_report(folder.spark, audit_log.path, warehouse)
 
 

@@ -24,8 +24,9 @@ _SCHEMA = (
     "status_flag boolean, partition_date string, load_date string"
 )
 MART_LAYOUT = Layout(["partition_date"], file_format=delimited(",", multiline=True))
-_CARD = ["load_date", "card_num"]
-_CARD_HASH = ["load_date", "card_num_md5"]
+# The most selective key leads, since sorts compare the start of the first key fastest.
+_CARD = ["card_num", "load_date"]
+_CARD_HASH = ["card_num_md5", "load_date"]
 _STATUS = [*_CARD, "card_num_md5", "status"]
 _ORDER = [*_CARD_HASH, "card_order_dt", "url", "cookie"]
 _GRAIN = [*_CARD, "status", "card_order_dt", "url", "cookie"]
@@ -88,7 +89,9 @@ def backfill_mart(
     """Rebuild a range of days from whole feeds, late lines included, and keep all other days."""
     in_range = F.col("load_date").between(str(first_day), str(last_day))
     paths = (orders_path, statuses_path, transactions_path)
-    lines = (feed.read(spark, [path], multiline).where(in_range) for feed, path in zip(FEEDS, paths))
+    lines = (
+        feed.read(spark, [path], multiline).where(in_range) for feed, path in zip(FEEDS, paths)
+    )
     stored = folder_days(spark, lake_path, "partition_date")
     days = [day for day in stored if first_day <= day <= last_day]
     _replace_days(build_mart(FeedLines(*lines)), lake_path, days)
@@ -149,7 +152,7 @@ def _mart_columns(rows: DataFrame) -> DataFrame:
 
 
 def _replace_days(mart: DataFrame, lake_path: str, days: list[date]) -> dict[date, int]:
-    """Write the mart's days, empty those of `days` that lost all rows, and count what is written."""
+    """Write and count the mart's days, and empty those of `days` that lost all their rows."""
     mart = materialize(mart)
     written = rows_per_day(mart, F.col("load_date").cast("date"))
     stored = folder_days(mart.sparkSession, lake_path, "partition_date")

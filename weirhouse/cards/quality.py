@@ -102,7 +102,9 @@ def _validate_feed(feed: Feed, lines: DataFrame, clean_path: str, rejects_path:
         )
     )
     kept = store(judged.where(F.col("clean").isNotNull()).select("clean.*"), clean_path)
-    rejected = store(repeat_rows(judged.select("line.*", "verdict", "rejects"), "rejects"), rejects_path)
+    rejected = store(
+        repeat_rows(judged.select("line.*", "verdict", "rejects"), "rejects"), rejects_path
+    )
     return (
         rejected.select("file_name", "verdict")
         .union(kept.select("file_name", F.lit("ok")))

@@ -37,7 +37,9 @@ def transactions_load_audit(
     root = scratch_folder(spark, "transactions")
     lines = read_table(spark, data_dir, TRANSACTIONS.table)
     lake_path, audit_log = f"{root}/lake", AuditLog(spark, f"{root}/audit")
-    loads.load_transactions(lines.where(TRANSACTIONS.is_on_time()), lake_path, audit_log, nightly_run)
+    loads.load_transactions(
+        lines.where(TRANSACTIONS.is_on_time()), lake_path, audit_log, nightly_run
+    )
     loads.load_transactions(lines, lake_path, audit_log, catch_up_run)
     return audit_log.read()
 

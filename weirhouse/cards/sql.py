@@ -104,7 +104,8 @@ SELECT file_date, start_date, file_date IN (FROM o) AS has_orders,
     file_date IN (FROM o INTERSECT FROM s INTERSECT FROM t) AS ready
 FROM (
     SELECT start_date, unnest(
-        generate_series(start_date, greatest(start_date, end_date), INTERVAL 1 DAY))::DATE AS file_date
+        generate_series(start_date, greatest(start_date, end_date), INTERVAL 1 DAY)
+    )::DATE AS file_date
     FROM bounds)
 """
 

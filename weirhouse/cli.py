@@ -31,6 +31,7 @@ from weirhouse.installs.audience import rolling_users, store_daily_summaries
 from weirhouse.installs.reports import load_hourly_grid
 from weirhouse.monitoring.loads import rebuild_report
 from weirhouse.monitoring.topics import stream_progress
+from weirhouse.operators import profile, skew
 from weirhouse.orders import changes, lake, table
 from weirhouse.orders import live as order_streams
 from weirhouse.plans.cursors import CursorTable
@@ -102,9 +103,22 @@ JOBS = {
     "trade-extracts": layouts.cut_extracts,
     "load-report": rebuild_report,
     "topic-progress": stream_progress,
+    "profile-columns": profile.text_column_profile,
+    "profile-partitions": profile.partition_profile,
+    "profile-hot-keys": skew.hot_keys,
 }
 
-_DOMAINS = ("activities", "cards", "credit", "ingest", "installs", "monitoring", "orders", "quakes", "trade")
+_DOMAINS = (
+    "activities",
+    "cards",
+    "credit",
+    "ingest",
+    "installs",
+    "monitoring",
+    "orders",
+    "quakes",
+    "trade",
+)
 
 # What to pass for a parameter that is not a plain value.
 _HINTS = {
@@ -134,7 +148,9 @@ def reports() -> dict[str, Callable[..., DataFrame]]:
 def build_parser() -> argparse.ArgumentParser:
     """The parser of `run <job>` and `report <query>` commands."""
     parser = argparse.ArgumentParser(prog="weirhouse")
-    parser.add_argument("--output", help="write the result to this new Parquet folder, not the screen")
+    parser.add_argument(
+        "--output", help="write the result to this new Parquet folder, not the screen"
+    )
     groups = parser.add_subparsers(required=True)
     for group, functions in {"run": JOBS, "report": reports()}.items():
         commands = groups.add_parser(group).add_subparsers(required=True, metavar="NAME")
@@ -166,7 +182,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     command.set_defaults(function=function)
     parameters = inspect.signature(function).parameters
     for name, kind in _parameter_types(function).items():
-        add = partial(command.add_argument, f"--{name.replace('_', '-')}", default=argparse.SUPPRESS)
+        add = partial(
+            command.add_argument, f"--{name.replace('_', '-')}", default=argparse.SUPPRESS
+        )
         if kind is bool:
             add(action=argparse.BooleanOptionalAction)
         elif kind is not SparkSession:
@@ -191,6 +209,7 @@ def _converters(spark: SparkSession) -> dict[Any, Callable[[str], Any]]:
     return {
         bool: bool,
         int: int,
+        float: float,
         date: date.fromisoformat,
         datetime: datetime.fromisoformat,
         DataFrame: spark.read.parquet,

@@ -37,14 +37,14 @@ def approval_split(test_from: date) -> Column:
 def train_approval_model(
     applications: DataFrame, products: DataFrame, model_path: str, test_from: date
 ) -> PipelineModel:
-    """Fit the model on one snapshot's `train` applications, and save it for later snapshots."""
+    """Fit the model on one snapshot's `train` applications, and save it under a new path."""
     decided = applications.where(approval_split(test_from) == "train")
     examples = _with_inputs(decided, products).select(
         approval_label().alias("label"), *_QUANTITIES, *_CATEGORIES
     )
     with cached(examples):
         model = Pipeline(stages=_stages(examples)).fit(examples)
-    model.write().overwrite().save(model_path)
+    model.save(model_path)
     return model
 
 
@@ -73,7 +73,9 @@ def _stages(examples: DataFrame) -> list:
         fit_standardizer(examples, _QUANTITIES),
         # Hashing needs no vocabulary, so the model stays small and takes unseen categories.
         FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=256),
-        VectorAssembler(inputCols=[*standard_names(_QUANTITIES), "categories"], outputCol="features"),
+        VectorAssembler(
+            inputCols=[*standard_names(_QUANTITIES), "categories"], outputCol="features"
+        ),
         # Reweighted least squares converges in a handful of passes over the examples.
         GeneralizedLinearRegression(
             family="binomial", regParam=0.01, tol=1e-3, predictionCol="approval_probability"

@@ -12,7 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from weirhouse.functions.decimals import decimal_from_base64
 from weirhouse.functions.text import normalized
 from weirhouse.functions.times import MICROS, MILLIS, epoch_to_wall_clock
-from weirhouse.operators.changes import CHANGE_ORDER, changed_row, decode_changes, keyed_changes
+from weirhouse.operators.changes import (
+    CHANGE_ORDER,
+    after_images,
+    changed_row,
+    decode_changes,
+    keyed_changes,
+)
 from weirhouse.operators.joins import follow_up_join
 from weirhouse.operators.ranking import latest_per_key
 from weirhouse.sources.topics import Topics
@@ -66,7 +72,7 @@ def conversion_by_bank(
     bank = normalized(F.col("bank_name")).alias("bank")
     lead_day = _updated_at(F.col("first")).cast("date").cast("timestamp_ntz").alias("lead_day")
     leads = materialize(
-        decode_changes(messages, _ROW_TYPE)
+        after_images(messages, _ROW_TYPE)
         .where(F.col("after.id").isNotNull())
         .groupBy("after.id")
         .agg(F.min_by("after", F.struct(*CHANGE_ORDER)).alias("first"))
@@ -80,7 +86,9 @@ def conversion_by_bank(
         .distinct()
     )
     converted = (
-        follow_up_join(leads, applied, ["user_id", "bank"], "lead_day", "created_date", CONVERSION_PERIOD)
+        follow_up_join(
+            leads, applied, ["user_id", "bank"], "lead_day", "created_date", CONVERSION_PERIOD
+        )
         .groupBy("user_id", "bank", "lead_day", F.col("leads").alias("converted"))
         .agg(F.min(F.datediff(F.to_date("created_date"), F.to_date("lead_day"))).alias("days"))
     )
@@ -117,7 +125,9 @@ def stream_replica(topics: Topics, table_path: str, interval: str | None = None)
 
 def read_replica(spark: SparkSession, table_path: str) -> DataFrame:
     """The leads that exist now."""
-    return _replica(spark, table_path).read().where(~F.col("deleted")).drop("deleted", *CHANGE_ORDER)
+    return _replica(spark, table_path).read().where(~F.col("deleted")).drop(
+        "deleted", *CHANGE_ORDER
+    )
 
 
 def bank_movements(spark: SparkSession, table_path: str) -> RollupTable:

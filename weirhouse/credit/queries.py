@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.credit import approval, history, leads, summary
+from weirhouse.operators.skew import salted_totals
 from weirhouse.operators.snapshots import each_snapshot, latest_snapshot
 from weirhouse.sources.tables import read_table
 from weirhouse.sources.topics import FileTopics, archived_topics
@@ -46,6 +47,13 @@ def applications_unmatched_audit(spark: SparkSession, data_dir: str) -> DataFram
     return summary.unmatched_audit(_applications(spark, data_dir), _products(spark, data_dir))
 
 
+def applications_salted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications and amounts per snapshot day, product and status, merged in two stages."""
+    group = ["dt", "product_id", "status"]
+    totals = salted_totals(_applications(spark, data_dir), group, "app_id", "requested_amount")
+    return totals.toDF(*group, "total_applications", "total_amount")
+
+
 def credit_lead_changes_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a credit lead, with exact amounts."""
     return leads.decode_leads(archived_topics(spark, data_dir).read(leads.TOPIC))

@@ -81,6 +81,12 @@ FROM (
 GROUP BY ALL
 """
 
+APPLICATIONS_SALTED_TOTALS = """
+SELECT dt, product_id, status, count(*) AS total_applications,
+    sum(requested_amount)::DECIMAL(25,2) AS total_amount
+FROM application_snapshots GROUP BY ALL
+"""
+
 CREDIT_LEAD_CHANGES_DECODE = f"""
 SELECT msg_partition, msg_offset, op, id, {field("image", "user_id", "BIGINT")} AS user_id,
     {field("image", "bank_name")} AS bank_name, {field("image", "status")} AS status,
@@ -98,7 +104,8 @@ WITH leads AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset, msg_partition) = 1),
 applied AS (
     SELECT user_id, {normalized("bank_name")} AS bank, created_date
-    FROM {snapshot("application_snapshots")} JOIN {snapshot("product_snapshots")} USING (product_id))
+    FROM {snapshot("application_snapshots")}
+    JOIN {snapshot("product_snapshots")} USING (product_id))
 SELECT bank, count(*) AS leads, count(wait) AS converted, avg(wait) AS avg_days
 FROM (
     SELECT id, l.bank, min(created_date - lead_day) AS wait

@@ -51,7 +51,9 @@ def build_all_snapshots_summary(
     It counts an application once per snapshot, and serves to reconcile silver data built that way.
     """
     applications, products = (
-        read_lake(spark, f"{bronze_root}/{table}", schema) for table, schema in BRONZE_TABLES.items()
+        read_lake(
+            spark, f"{bronze_root}/{table}", schema
+        ) for table, schema in BRONZE_TABLES.items()
     )
     one_per_bank = products.groupBy("bank_name").agg(F.min("product_id").alias("product_id"))
     return store(summarize(applications, one_per_bank), silver_path)

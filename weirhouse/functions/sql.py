@@ -58,7 +58,8 @@ def first_envelopes(topic: str) -> str:
     """The same without redeliveries."""
     return f"""(
         SELECT * FROM {envelopes(topic)}
-        QUALIFY row_number() OVER (PARTITION BY msg_value ORDER BY msg_offset, msg_partition) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY msg_value ORDER BY msg_offset, msg_partition) = 1)"""
 
 
 def newest_pages(feed: str) -> str:

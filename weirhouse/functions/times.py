@@ -26,7 +26,7 @@ def wall_clock(moment: datetime) -> Column:
 
 
 def date_literal(day: date | None) -> Column:
-    """A literal that, unlike `lit`, also takes the dates before the year 1000 found in dirty data."""
+    """A literal that, unlike `lit`, also takes the ancient dates found in dirty data."""
     return F.lit(day and day.isoformat()).cast("date")
 
 

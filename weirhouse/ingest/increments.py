@@ -39,7 +39,9 @@ def incremental_load(
         low = datetime.fromisoformat(cursor) if cursor else low
         rows = source.read(table, KeySplit(time_column, low, high, ranges))
     if cursor is not None:
-        rows = rows.where(F.col(time_column) > F.lit(cursor).cast(rows.schema[time_column].dataType))
+        rows = rows.where(
+            F.col(time_column) > F.lit(cursor).cast(rows.schema[time_column].dataType)
+        )
     append(with_event_date(rows, time_column), lake_path, DATED_LAYOUT)
 
 

@@ -17,7 +17,9 @@ def store_daily_summaries(installs: DataFrame, summary_path: str) -> None:
     summaries = (
         installs.where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
         .groupBy(F.to_date("ts").alias("event_date"))
-        .agg(F.count("*").alias("installs"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"))
+        .agg(
+            F.count("*").alias("installs"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users")
+        )
     )
     replace_folders(summaries, summary_path, Layout(["event_date"], rebalance=False))
 

@@ -5,7 +5,8 @@ from weirhouse.functions.sql import valid_date
 LOAD_LOG_HEALTH = f"""
 WITH logged AS (
     SELECT datamart_name, {valid_date("load_date")} AS load_day, count(*) AS runs,
-        first(total_rows ORDER BY created_at DESC NULLS LAST, total_rows DESC NULLS LAST) AS total_rows
+        first(total_rows ORDER BY created_at DESC NULLS LAST, total_rows DESC NULLS LAST)
+            AS total_rows
     FROM (SELECT DISTINCT * FROM mart_load_log)
     WHERE datamart_name IS NOT NULL AND load_day IS NOT NULL GROUP BY ALL),
 calendar AS (

@@ -35,6 +35,13 @@ def decode_changes(messages: DataFrame, row_type: str) -> DataFrame:
     )
 
 
+def after_images(messages: DataFrame, row_type: str) -> DataFrame:
+    """Keep the messages that carry a new row, as `after`, and skip the rest of their envelopes."""
+    text = F.col("msg_value").cast("string")
+    decoded = with_json(messages, "envelope", text, f"struct<after:{row_type}>")
+    return decoded.select(*messages.columns, "envelope.after").where(F.col("after").isNotNull())
+
+
 def encode_changes(changes: DataFrame, key: str) -> DataFrame:
     """Turn `before, after, op, ts_ms` rows into message keys and values."""
     envelope = F.struct("before", "after", "op", "ts_ms")

@@ -54,7 +54,9 @@ def _iterate(moves: DataFrame, goal: str) -> DataFrame:
     totals = moves.groupBy("source").agg(F.sum("moves").alias("total"))
     steps = materialize(
         lookup_join(moves, totals, ["source"]).select(
-            "source", F.col("target").alias("state"), (F.col("moves") / F.col("total")).alias("step")
+            "source", F.col("target").alias("state"), (
+                F.col("moves") / F.col("total")
+            ).alias("step")
         )
     )
     chances = inline_table(moves.sparkSession, [(goal, 1.0, 1.0)], f"{_SCHEMA}, gain double")

@@ -65,12 +65,16 @@ def proximity_links(
     reach = _Reach(2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM)), millis)
     points = _to_points(events).withColumn("cell", reach.cell(0))
     boxes = materialize(_boxes(points))
-    shared = boxes.where(F.col("box.size") > 1).select("box.cell", F.col("box.witness.id").alias("to"))
+    shared = boxes.where(F.col("box.size") > 1).select(
+        "box.cell", F.col("box.witness.id").alias("to")
+    )
     links = [points.join(shared, "cell").select("id", "to").toDF("source", "target")]
     pairs = _neighbours(boxes)
     for level in range(_FINEST_LEVEL + 1):
         pairs = materialize(pairs.where(reach.boxes_close("a", "b")))
-        settled = pairs.where(reach.points_close("a.witness", "b.witness")).select("source", "target")
+        settled = pairs.where(
+            reach.points_close("a.witness", "b.witness")
+        ).select("source", "target")
         unsettled = pairs.join(settled, ["source", "target"], "left_anti")
         few = (F.col("a.size") <= exact_pairs / F.col("b.size")) | F.lit(level == _FINEST_LEVEL)
         links += [settled, _compare_points(unsettled.where(few), points, reach)]
@@ -105,7 +109,7 @@ def _boxes(points: DataFrame, *keys: str) -> DataFrame:
 
 
 def _neighbours(boxes: DataFrame) -> DataFrame:
-    """Pair cells through blocks, which hold a fixed number of cells however many events there are."""
+    """Pair cells through blocks, each a fixed number of cells however dense the events are."""
     residents, visitors = boxes.toDF("a"), boxes.toDF("b")
     for axis, margin, size in zip(_AXES, _CELLS_IN_REACH, _CELLS_PER_BLOCK):
         index = F.col("b.cell")[axis]
@@ -115,7 +119,9 @@ def _neighbours(boxes: DataFrame) -> DataFrame:
     return (
         residents.join(visitors, list(_AXES))
         .where(F.col("a.cell") < F.col("b.cell"))
-        .select(F.col("a.witness.id").alias("source"), F.col("b.witness.id").alias("target"), "a", "b")
+        .select(
+            F.col("a.witness.id").alias("source"), F.col("b.witness.id").alias("target"), "a", "b"
+        )
     )
 
 
@@ -128,7 +134,9 @@ def _halve(pairs: DataFrame, points: DataFrame, cell: Column) -> tuple[DataFrame
     """Move the points of paired boxes to finer cells, and pair the boxes of those instead."""
     parents = pairs.select(F.explode(F.array("a.cell", "b.cell")).alias("cell"))
     points = materialize(
-        points.join(parents, "cell", "left_semi").withColumns({"parent": F.col("cell"), "cell": cell})
+        points.join(parents, "cell", "left_semi").withColumns(
+            {"parent": F.col("cell"), "cell": cell}
+        )
     )
     return points, _expand(pairs, _boxes(points, "parent"))
 

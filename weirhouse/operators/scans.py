@@ -68,7 +68,10 @@ def with_scans(
         .select(
             *keys,
             "_block",
-            *(scan.window(F.col(name), across).alias(carried[name]) for name, scan in scans.items()),
+            *(
+                scan.window(F.col(name), across).alias(carried[name])
+                for name, scan in scans.items()
+            ),
         )
         # Most keys fit one block and need no carry, which keeps this side of the join small.
         .dropna("all", subset=list(carried.values()))

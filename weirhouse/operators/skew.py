@@ -60,7 +60,9 @@ def hot_keys(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """
     cutoff = 0.75 * share
     candidates = math.ceil(2 / share)
-    sketch = F.call_function("approx_top_k", F.col(column), F.lit(candidates), F.lit(30 * candidates))
+    sketch = F.call_function(
+        "approx_top_k", F.col(column), F.lit(candidates), F.lit(30 * candidates)
+    )
     return (
         df.where(F.col(column).isNotNull())
         .agg(sketch.alias("frequent"), F.count("*").alias("total_rows"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.times import MICROS, MILLIS, epoch_to_wall_clock, wall_clock_to_epoch
 from weirhouse.operators.changes import (
     CHANGE_ORDER,
+    after_images,
     apply_changes,
     changed_row,
     decode_changes,
@@ -32,6 +33,11 @@ def order_changes(messages: DataFrame) -> DataFrame:
     return decode_changes(messages, _ROW_TYPE)
 
 
+def new_order_rows(messages: DataFrame) -> DataFrame:
+    """The new row of each insert and update, with the position of its message."""
+    return after_images(messages, _ROW_TYPE).select("msg_partition", "msg_offset", "after.*")
+
+
 def flat_envelopes(messages: DataFrame) -> DataFrame:
     """One row per message with both row images, or with its text if it is corrupt."""
     return order_changes(messages).select(
@@ -69,7 +75,9 @@ def status_history(messages: DataFrame) -> DataFrame:
     is_version = F.col("after").isNotNull()
     kind = F.when(is_version, "update").otherwise("delete").alias("kind")
     return (
-        scan_changes(changes, ["id"], earlier=count_before(is_version), next=next_row("ts_ms", kind))
+        scan_changes(
+            changes, ["id"], earlier=count_before(is_version), next=next_row("ts_ms", kind)
+        )
         .where(is_version)
         .select(
             "id",

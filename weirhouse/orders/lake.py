@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.times import MICROS, epoch_to_instant, utc_date
-from weirhouse.orders.changes import TOPIC, order_changes
+from weirhouse.orders.changes import TOPIC, new_order_rows
 from weirhouse.sinks.files import Layout, store
 from weirhouse.sources.files import read_lake
 from weirhouse.sources.topics import StartingPosition, Topics
@@ -20,12 +20,8 @@ _LAKE_SCHEMA = "id bigint, order_id bigint, status string, ts_utc timestamp, eve
 def row_versions(messages: DataFrame) -> DataFrame:
     """The new row of each insert and update. Deletes and unreadable messages give nothing."""
     ts_utc = epoch_to_instant(F.col("ts"), MICROS)
-    return (
-        order_changes(messages)
-        .where(F.col("after").isNotNull())
-        .select("after.*")
-        .withColumns({"ts_utc": ts_utc, "event_date": utc_date(ts_utc)})
-        .drop("ts")
+    return new_order_rows(messages).select(
+        "id", "order_id", "status", ts_utc.alias("ts_utc"), utc_date(ts_utc).alias("event_date")
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from weirhouse.functions.times import MICROS, epoch_to_wall_clock, hour_start
 from weirhouse.operators.changes import changed_row, scan_changes
 from weirhouse.operators.scans import max_before
-from weirhouse.orders.changes import ROW_FIELDS, TOPIC, order_changes
+from weirhouse.orders.changes import ROW_FIELDS, TOPIC, new_order_rows, order_changes
 from weirhouse.sinks.files import Layout, replace_folders
 from weirhouse.sources.files import read_lake
 from weirhouse.sources.topics import Topics
@@ -78,12 +78,9 @@ def stream_routes(topics: Topics, routes_path: str, interval: str | None = None)
     A row is late if its time lags the newest earlier one of its topic partition by more than
     `ALLOWED_DELAY`. A partition's messages must arrive in offset order, as they do from Kafka.
     """
-    event_time = epoch_to_wall_clock(F.col("after.ts"), MICROS).alias("event_time")
-    rows = (
-        order_changes(topics.stream(TOPIC, checkpoint_of(routes_path)))
-        .where(F.col("after").isNotNull())
-        .select("msg_partition", "msg_offset", "after.id", event_time)
-    )
+    event_time = epoch_to_wall_clock(F.col("ts"), MICROS).alias("event_time")
+    messages = topics.stream(TOPIC, checkpoint_of(routes_path))
+    rows = new_order_rows(messages).select("msg_partition", "msg_offset", "id", event_time)
     newest = RollupTable(
         rows.sparkSession,
         f"{checkpoint_of(routes_path)}/newest",

@@ -26,7 +26,9 @@ def order_status_advance(
     spark: SparkSession, data_dir: str, run_time: datetime = datetime(2024, 6, 17)
 ) -> DataFrame:
     """The order table after the due rows have moved one status on."""
-    return table.advance_statuses(_orders(spark, data_dir), scratch_folder(spark, "orders"), run_time)
+    return table.advance_statuses(
+        _orders(spark, data_dir), scratch_folder(spark, "orders"), run_time
+    )
 
 
 def order_delete_newest(spark: SparkSession, data_dir: str, count: int = 1) -> DataFrame:

@@ -10,7 +10,9 @@ _FIELDS = {"id": "BIGINT", "order_id": "BIGINT", "status": "VARCHAR", "ts": "BIG
 
 def row_fields(image: str, prefix: str = "") -> str:
     """The select list of a row image."""
-    return ", ".join(f"{field(image, name, kind)} AS {prefix}{name}" for name, kind in _FIELDS.items())
+    return ", ".join(
+        f"{field(image, name, kind)} AS {prefix}{name}" for name, kind in _FIELDS.items()
+    )
 
 
 ORDER_LATEST_EVENT = """
@@ -85,7 +87,8 @@ WHERE problem IS NOT NULL
 
 ORDER_STATUS_TRANSITIONS = f"""
 SELECT from_status, to_status, count(*) AS updates, count(to_ts - from_ts) AS timed,
-    avg((to_ts - from_ts) / 1e6) AS avg_wait_seconds, max((to_ts - from_ts) / 1e6) AS max_wait_seconds
+    avg((to_ts - from_ts) / 1e6) AS avg_wait_seconds,
+    max((to_ts - from_ts) / 1e6) AS max_wait_seconds
 FROM (
     SELECT {row_fields("before", "from_")}, {row_fields("after", "to_")}
     FROM {FIRST_ENVELOPES} WHERE before IS NOT NULL AND after IS NOT NULL)

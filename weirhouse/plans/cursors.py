@@ -45,11 +45,11 @@ class CursorTable:
         self._table = VersionedTable(spark, path, CURSOR_SCHEMA)
 
     def write(self, writes: DataFrame) -> None:
-        """Apply a batch of `table_name, max_date, updated_at` writes in the order of their times."""
+        """Apply a batch of `table_name, max_date, updated_at` writes in order of time."""
         latest = latest_per_key(writes, ["table_name"], ["updated_at", "max_date"])
         self._table.commit(upsert(self._table.read(), latest, ["table_name"]))
 
     def look_up(self, names: DataFrame, default: date | None = None) -> DataFrame:
-        """Add `max_date` and `updated_at` to rows with a `table_name`; unknown names get `default`."""
+        """Add the cursor of each row's `table_name`. Unknown names get `default` as `max_date`."""
         found = names.join(self._table.read(), "table_name", "left")
         return found.withColumn("max_date", F.coalesce("max_date", date_literal(default)))

@@ -16,14 +16,16 @@ from weirhouse.storage import materialize
 
 
 def rebuild_catalogue(responses: DataFrame, catalogue_path: str) -> DataFrame:
-    """Replace the catalogue: each event's latest revision, and how often it was seen and revised."""
+    """Replace the catalogue: each event's latest revision, with counts of its sightings."""
     details = ("place", "magnitude", "longitude", "latitude", "depth")
     totals = {
         "first_magnitude": F.min_by("magnitude", F.struct(*REVISION_ORDER)),
         "sightings": F.count("*"),
         "revisions": F.count_distinct("updated"),
     }
-    merged = latest_per_key(sightings(responses, "time", *details), ["id"], REVISION_ORDER, **totals)
+    merged = latest_per_key(
+        sightings(responses, "time", *details), ["id"], REVISION_ORDER, **totals
+    )
     catalogue = merged.select(
         "id",
         epoch_to_wall_clock(F.col("time"), MILLIS).alias("event_time"),

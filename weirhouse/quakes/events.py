@@ -37,7 +37,10 @@ def flatten(collections: DataFrame) -> DataFrame:
         *collections.drop("features").columns,
         "position",
         "feature.id",
-        *(f"feature.properties.{f}" for f in ("time", "updated", "place", "felt", "tsunami", "url")),
+        *(
+            f"feature.properties.{f}"
+            for f in ("time", "updated", "place", "felt", "tsunami", "url")
+        ),
         F.col("feature.properties.mag").alias("magnitude"),
         *(F.get(coordinates, i).alias(n) for i, n in enumerate(("longitude", "latitude", "depth"))),
     )

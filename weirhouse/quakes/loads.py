@@ -68,14 +68,25 @@ def load_days(
 
 
 def load_enriched(
-    raw_path: str, source: Database, regions_path: str, warehouse: Warehouse, table: str
+    raw_path: str,
+    source: Database,
+    regions_path: str,
+    warehouse: Warehouse,
+    table: str,
+    since: date | None = None,
 ) -> None:
     """Refresh the regions, then append the events that are dated after the table's last date.
 
-    Events that come in for a date already loaded are not added; `quakes.live` catches those.
+    All files below `raw_path` are read, or with `since` only the day folders from then on. Events
+    that come in for a date already loaded are not added; `quakes.live` catches those.
     """
     regions = full_refresh(source, REGIONS_TABLE, regions_path)
-    features = events.flatten(events.with_features(read_documents(regions.sparkSession, raw_path)))
+    if since is None:
+        documents = read_documents(regions.sparkSession, raw_path)
+    else:
+        pages = page_area(regions.sparkSession, raw_path).read()
+        documents = pages.where(F.col("request_day") >= date_literal(since))
+    features = events.flatten(events.with_features(documents))
     rows = events.enrich(features, regions).select(ENRICHED_COLUMNS)
     warehouse.create(table, rows.schema, _ENRICHED_LAYOUT)
     last_date = warehouse.greatest(table, "load_date")
@@ -94,16 +105,18 @@ def run_quake_flow(
     today: date,
     first_day: date | None = None,
     policy: FetchPolicy = FetchPolicy(),
+    load_since: date | None = None,
     stop_after_landing: bool = False,
 ) -> DataFrame:
     """Fetch and land new days, move the cursors, refresh the regions and load the warehouse.
 
     A step that fails raises, so no later one runs; the flow is then simply run again. It keeps
-    `raw`, `cursors` and `regions` below `lake_root`. Returns the accounts that a failed day stopped.
+    `raw`, `cursors` and `regions` below `lake_root`. `load_since` spares a daily run from reading
+    older raw days again. Returns the accounts that a failed day stopped.
     """
     raw_root, regions_path = f"{lake_root}/raw", f"{lake_root}/regions"
     cursors = CursorTable(accounts.sparkSession, f"{lake_root}/cursors")
     stopped = land_quakes(transport, accounts, raw_root, cursors, today, first_day, policy)
     if not stop_after_landing:
-        load_enriched(raw_root, source, regions_path, warehouse, table)
+        load_enriched(raw_root, source, regions_path, warehouse, table, load_since)
     return stopped

@@ -71,7 +71,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+def cached(
+    df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK
+) -> Iterator[DataFrame]:
     """Keep a working copy for several actions, and release it afterwards."""
     df.persist(level)
     try:

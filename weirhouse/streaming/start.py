@@ -6,6 +6,7 @@ and then stops, which suits a scheduler.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -59,4 +60,6 @@ def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
 
 def _start(writer: DataStreamWriter, name: str, path: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.queryName(name).trigger(**trigger).start(checkpointLocation=checkpoint_of(path))
+    # The suffix lets one session run the same job for several outputs.
+    named = writer.queryName(f"{name}_{zlib.crc32(path.encode()):08x}")
+    return named.trigger(**trigger).start(checkpointLocation=checkpoint_of(path))

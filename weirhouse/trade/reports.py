@@ -45,7 +45,9 @@ def monthly_balance(lines: DataFrame) -> DataFrame:
         for code in ("IM", "EX")
     )
     # The window sees one row per calendar month of a country.
-    by_month = Window.partitionBy("country").orderBy(F.year("month_start") * 12 + F.month("month_start"))
+    by_month = Window.partitionBy("country").orderBy(
+        F.year("month_start") * 12 + F.month("month_start")
+    )
     return (
         _values_by(lines, F.col("month"))
         .withColumn("month_start", parse_month(F.col("month")))
@@ -66,7 +68,9 @@ def top_commodities(lines: DataFrame, count: int = 5) -> DataFrame:
         .groupBy(*market, "heading")
         .agg(F.sum("value").cast(_MONEY).alias("total_value"))
     )
-    markets = headings.groupBy(market).agg(F.sum("total_value").cast("double").alias("market_value"))
+    markets = headings.groupBy(market).agg(
+        F.sum("total_value").cast("double").alias("market_value")
+    )
     share = F.try_divide(F.col("total_value").cast("double"), "market_value")
     return (
         top_rows_per_key(headings, market, [F.desc("total_value"), F.asc("heading")], count)

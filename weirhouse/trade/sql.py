@@ -70,7 +70,8 @@ SELECT extract_name, month, count(*) AS total_rows
 FROM (
     SELECT 'country_de' AS extract_name, month FROM customs_records
     WHERE country = 'DE' AND value IS NOT NULL
-    UNION ALL SELECT 'region_26000', month FROM customs_records WHERE {whole_number("region")} = 26000
+    UNION ALL SELECT 'region_26000', month FROM customs_records
+    WHERE {whole_number("region")} = 26000
     UNION ALL SELECT 'without_first_month', month FROM customs_records WHERE month <> '01/2016')
 GROUP BY ALL
 """
