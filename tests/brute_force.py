@@ -16,7 +16,8 @@ def groups_of(links: Iterable[Sequence]) -> set[frozenset]:
         neighbours[other].add(one)
     groups = set()
     while neighbours:
-        group, frontier = set(), {next(iter(neighbours))}
+        group = set()
+        frontier = {next(iter(neighbours))}
         while frontier:
             group |= frontier
             frontier = set().union(*(neighbours.pop(node) for node in frontier)) - group

@@ -22,7 +22,8 @@ def page(size):
 
 def test_a_backfill_lands_complete_days_and_replaces_all_their_pages(spark, table, root):
     def run(script):
-        accounts, transport = table([[1]], "account_id bigint"), ScriptedTransport(script)
+        accounts = table([[1]], "account_id bigint")
+        transport = ScriptedTransport(script)
         outcomes = backfill_activities(transport, accounts, root, july(1), july(5), NO_PAUSE)
         landed = page_area(spark, root).read().collect()
         days = [tuple(row)[2:] for row in sorted(outcomes.collect())]
@@ -82,7 +83,8 @@ def test_published_messages_equal_the_fetched_elements(spark, data_dir):
 
 
 def test_a_dump_keeps_every_field_and_reports_unreadable_messages(spark, root):
-    topics, raw_root = FileTopics(spark, f"{root}/topics"), f"{root}/raw"
+    topics = FileTopics(spark, f"{root}/topics")
+    raw_root = f"{root}/raw"
     topic.dump_topic(topics, july(1), raw_root)
     assert not Path(raw_root).exists()
 

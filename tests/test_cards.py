@@ -190,7 +190,8 @@ def test_a_failed_transaction_load_is_not_logged(feed_lines, audit_log, root):
 
 
 def test_validation_keeps_every_line_somewhere(spark, feed_lines, root):
-    good, bad = transaction("0" * 16, " -9.5"), transaction("0" * 16, "9,5")
+    good = transaction("0" * 16, " -9.5")
+    bad = transaction("0" * 16, "9,5")
     lines = feed_lines([], [], [good, good, good, bad, bad, transaction("42", "9,5")])
     counts = quality.validate_feeds(lines, f"{root}/clean", f"{root}/quarantine")
     expected = {"ok": 1, "repeat": 2, "bad_value": 2, "bad_key": 1}
@@ -267,6 +268,7 @@ def test_estimated_percentiles_are_close_in_rank(spark, data_dir):
     for row, (day, amounts) in zip(estimates, days, strict=True):
         assert row[:3] == (day, len(amounts), sum(amount > 300 for amount in amounts))
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
-            first, last = bisect_left(amounts, estimate) + 1, bisect_right(amounts, estimate)
+            first = bisect_left(amounts, estimate) + 1
+            last = bisect_right(amounts, estimate)
             slack = 0.002 * len(amounts) + 1
             assert first <= last and first - slack <= share * len(amounts) <= last + slack

@@ -91,7 +91,8 @@ def test_leads_convert_within_fourteen_days(spark, applications, products):
 
 
 def test_an_earlier_change_that_comes_late_revives_nothing(spark, root):
-    topics, path = FileTopics(spark, f"{root}/topics"), f"{root}/replica"
+    topics = FileTopics(spark, f"{root}/topics")
+    path = f"{root}/replica"
     newer = [envelope(lead(1), None), envelope(lead(2), lead(2, "won", "z8c="))]
     older = [envelope(None, lead(lead_id)) for lead_id in (1, 2, 3)]
     for offset, values in [(10, newer), (0, older)]:
@@ -105,8 +106,10 @@ def test_an_earlier_change_that_comes_late_revives_nothing(spark, root):
 
 
 def test_before_images_retract_from_the_movements(spark, root):
-    topics, path = FileTopics(spark, f"{root}/topics"), f"{root}/movements"
-    insert, update = envelope(None, lead(1)), envelope(lead(1), lead(1, "won", amount="?"))
+    topics = FileTopics(spark, f"{root}/topics")
+    path = f"{root}/movements"
+    insert = envelope(None, lead(1))
+    update = envelope(lead(1), lead(1, "won", amount="?"))
     for offset, values in [(0, [insert]), (1, [insert, update])]:
         deliver(topics, leads.TOPIC, values, offset=offset)
         leads.stream_bank_movements(topics, path).awaitTermination()

@@ -55,7 +55,8 @@ def test_a_snapshot_replaces_only_its_own_day(spark, source, root):
 def test_the_cursor_is_strict_and_a_repair_adds_what_it_skipped(spark, source, root):
     early = [(1, FIRST), (2, SECOND), (2, SECOND), (3, None)]
     skipped = [(2, SECOND), (None, None)]
-    lake, everything = f"{root}/lake", source([*early, *skipped, (4, THIRD)])
+    lake = f"{root}/lake"
+    everything = source([*early, *skipped, (4, THIRD)])
     for visible in (source(early), everything, everything):
         incremental_load(visible, "installs", lake)
     assert lake_rows(spark, lake) == Counter([*early, (4, THIRD)])

@@ -35,7 +35,8 @@ def test_block_scans_equal_plain_windows(table, block_size):
         for position in rng.sample(range(-200, 200), 150)
     ]
     events = table(rows, "key string, position int, value int")
-    value, window = F.col("value"), Window.partitionBy("key").orderBy("position")
+    value = F.col("value")
+    window = Window.partitionBy("key").orderBy("position")
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = events.select(
         "*",

@@ -81,7 +81,8 @@ def test_merging_applies_last_changes_and_quarantines_the_rest(spark, orders, ro
 
 
 def test_history_and_chain_check_span_offset_blocks(spark, orders):
-    created, shipped = order(1), order(1, "shipped")
+    created = order(1)
+    shipped = order(1, "shipped")
     first_block = [envelope(None, created, 1_000), envelope(shipped, None, 2_000)]
     later_block = [first_block[0], envelope(created, shipped, 3_000)]
     topic = messages(spark, TOPIC, first_block).union(
@@ -159,7 +160,8 @@ def run_with_crash(topics, start, path, first, second):
 
 
 def test_the_change_log_recognises_values_from_before_a_restart(spark, topics, root):
-    insert, delete = envelope(None, order(1)), envelope(order(1), None)
+    insert = envelope(None, order(1))
+    delete = envelope(order(1), None)
     deliveries = [insert, insert, *UNUSABLE], [insert, f"{insert} ", delete]
     run_with_crash(topics, live.stream_change_log, f"{root}/log", *deliveries)
     logged = live.read_change_log(spark, f"{root}/log").select("op", "id")

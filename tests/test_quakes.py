@@ -56,9 +56,10 @@ def test_the_lookup_wins_over_the_second_piece(spark, lookup):
 
 
 def test_a_failed_day_holds_back_only_its_own_account(spark, table, root):
-    accounts, cursors = table(
+    accounts = table(
         [[1], [2]], "account_id bigint"
-    ), CursorTable(spark, f"{root}/cursors")
+    )
+    cursors = CursorTable(spark, f"{root}/cursors")
     script = {(a, day, 1): [(200, day_of_events(day, "x"))] for a in (1, 2) for day in (1, 2, 3)}
     script[1, 2, 1] = [(200, collection())]
 
@@ -112,7 +113,8 @@ def test_the_flow_stops_at_a_failed_step_and_then_finishes(spark, table, lookup,
     transport = ScriptedTransport({(1, day, 1): [(200, day_of_events(day, "x"))] for day in (1, 2)})
 
     def run(source):
-        accounts, period = table([[1]], "account_id bigint"), (july(3), july(1), NO_PAUSE)
+        accounts = table([[1]], "account_id bigint")
+        period = (july(3), july(1), NO_PAUSE)
         loads.run_quake_flow(transport, accounts, source, root, warehouse, "quakes", *period)
 
     with pytest.raises(AnalysisException):

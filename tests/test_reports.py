@@ -12,6 +12,7 @@ from tests.compare import connect, rows_of
 from tests.samples import data_files, deliver, july, messages, plan_of, responses
 from weirhouse.installs.audience import rolling_users, store_daily_summaries
 from weirhouse.monitoring import feeds, loads, topics
+from weirhouse.monitoring.queries import WATCHED_KEYS, hot_keys_approx
 from weirhouse.sources.tables import SCHEMAS, as_struct, read_table
 from weirhouse.sources.topics import FileTopics
 from weirhouse.trade import layouts, queries, records
@@ -66,6 +67,18 @@ def test_column_and_slice_profiles_agree_with_exact_counts(spark, data_dir):
     assert set(slices.groupby("spread").slice_rows.sum()) == {columns[0].total_rows}
 
 
+def test_hot_keys_agree_with_exact_counts(spark, data_dir):
+    reported = hot_keys_approx(spark, data_dir).collect()
+    for table, key in WATCHED_KEYS.items():
+        values = read_table(spark, data_dir, table).select(key).dropna().collect()
+        exact = Counter(str(value) for (value,) in values)
+        found = {row[1]: row[2:] for row in reported if row.key_column == f"{table}.{key}"}
+        assert {value for value, rows in exact.items() if rows >= len(values) / 100} <= set(found)
+        for value, figures in found.items():
+            assert exact[value] >= len(values) / 200
+            assert figures == (pytest.approx(exact[value], abs=len(values) / 1_000), len(values))
+
+
 def test_rolling_users_combine_summaries_of_separate_runs(spark, data_dir, root):
     installs = read_table(spark, data_dir, "app_installs").where(F.day("ts") != 3)
     for month in ("month(ts) < 7", "month(ts) >= 7"):
@@ -125,7 +138,8 @@ def test_an_inferred_schema_reads_every_payload(spark):
 
 
 def test_topic_progress_adds_up_across_restarts(spark, root):
-    source, path = FileTopics(spark, f"{root}/topics"), f"{root}/progress"
+    source = FileTopics(spark, f"{root}/topics")
+    path = f"{root}/progress"
     for offset, values in [(5, ['{"ts_ms":1719791999000}', None]), (0, ["{}", "[]"])]:
         deliver(source, "t", values, offset=offset)
         topics.stream_progress(source, path).awaitTermination()

@@ -63,7 +63,8 @@ def test_a_wrong_header_is_an_error(spark, tmp_path):
 
 
 def test_replacing_folders_keeps_the_others_even_on_failure(spark, table, root):
-    schema, layout = "value int, dt date", Layout(["dt"])
+    schema = "value int, dt date"
+    layout = Layout(["dt"])
     overwrite(table([(1, july(1)), (2, july(2))], schema), root, layout)
     update = table([(3, july(2)), (4, None)], schema)
     replace_folders(update, root, layout)
@@ -102,9 +103,11 @@ def test_a_failed_version_leaves_the_earlier_one_current(spark, root):
 
 
 def test_the_last_cursor_write_wins_even_if_it_moves_back(spark, table, root):
-    cursors, noon, night = CursorTable(spark, root), datetime(
+    cursors = CursorTable(spark, root)
+    noon = datetime(
         2024, 7, 9, 12
-    ), datetime(2024, 7, 9, 23)
+    )
+    night = datetime(2024, 7, 9, 23)
     cursors.write(table([("a", july(8), noon), ("b", july(8), noon)], CURSOR_SCHEMA))
     cursors.write(table([("a", july(2), night), ("a", july(9), noon)], CURSOR_SCHEMA))
     found = cursors.look_up(table([["a"], ["b"], ["c"]], "table_name string"), default=july(1))

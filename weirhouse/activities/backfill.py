@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.activities.records import FEED
-from weirhouse.ingest.backfills import FEED_ZONES
 from weirhouse.operators.joins import lookup_join
 from weirhouse.plans.days import day_windows
 from weirhouse.sinks.raw import land_documents
 from weirhouse.sources.api import FetchPolicy, Paging, Transport, fetch_pages
 from weirhouse.sources.raw import page_area
+from weirhouse.sources.responses import FEED_ZONES
 from weirhouse.storage import materialize
 
 PAGE_SIZE = 100
@@ -36,11 +36,11 @@ def backfill_activities(
     """
     requests = day_windows(accounts, F.lit(start), F.lit(end), F.lit(FEED_ZONES[FEED]))
     pages = materialize(fetch_pages(requests, transport, Paging(page_size=PAGE_SIZE), policy))
-    has_failed, records = F.count("records") < F.count("*"), F.sum("records")
+    has_failed = F.count("records") < F.count("*")
+    records = F.sum("records")
+    outcome = F.when(has_failed, "failed").when(records == 0, "empty").otherwise("landed")
     outcomes = pages.groupBy(_DAY).agg(
-        F.when(has_failed, "failed").when(
-            records == 0, "empty"
-        ).otherwise("landed").alias("outcome"),
+        outcome.alias("outcome"),
         F.max("page").alias("pages"),
         F.when(has_failed, 0).otherwise(records).alias("activities"),
         F.sum("throttled").alias("throttled"),

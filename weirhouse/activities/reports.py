@@ -38,7 +38,10 @@ def weekly_totals(responses: DataFrame) -> DataFrame:
 
 
 def reconcile_sources(responses: DataFrame, messages: DataFrame) -> DataFrame:
-    """For each activity, whether the pages and the topic both have it and agree on it."""
+    """For each activity, whether the pages and the topic both have it and agree on it.
+
+    Each route's latest version is compared by name, sport, local start, moving time and kudos.
+    """
     compared = F.struct(*_COMPARED_FIELDS)
     pages = latest_from_pages(responses, *_COMPARED_FIELDS).select("id", compared.alias("pages"))
     topic = latest_from_topic(messages, *_COMPARED_FIELDS).select("id", compared.alias("topic"))
@@ -57,7 +60,10 @@ def reconcile_sources(responses: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
-    """For each day and each field ever seen, how many records carry it and how many as null."""
+    """For each day and each top-level field ever seen, how many records have it, and have it null.
+
+    Fields are discovered in the JSON itself, since a declared schema would hide new ones.
+    """
     fields = (
         page_elements(responses, "map<string,string>")
         .where(F.col("element").isNotNull())

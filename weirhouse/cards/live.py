@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from weirhouse.cards import feeds
 from weirhouse.cards.feeds import STATUSES, TRANSACTIONS, FeedFolder
 from weirhouse.functions.times import is_among
 from weirhouse.operators.joins import follow_up_join
-from weirhouse.plans.days import distinct_days
+from weirhouse.plans.days import distinct_days, with_adjacent_days
 from weirhouse.sources.files import read_lake
 from weirhouse.sources.tables import as_struct
 from weirhouse.streaming.rollup import RollupTable
@@ -98,9 +98,7 @@ def _keep_first(candidates: DataFrame) -> DataFrame:
 def _new_activations(seen: DataFrame, batch_id: int) -> DataFrame:
     """The pairs whose later-arriving side came in this batch."""
     days = distinct_days(seen.where(F.col("batch") == batch_id), "day")
-    ordinals = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
-    nearby = [date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()]
-    seen = seen.where(is_among(F.col("day"), nearby))
+    seen = seen.where(is_among(F.col("day"), with_adjacent_days(days)))
     issues = (
         seen.where("is_issue")
         .groupBy("card_num", F.col("time").alias("issued_at"))

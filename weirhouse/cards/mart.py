@@ -33,7 +33,10 @@ _GRAIN = [*_CARD, "status", "card_order_dt", "url", "cookie"]
 
 
 def starts_large(time: Column) -> Column:
-    """Aggregate over transaction lines: is one of those with the earliest `time` large?"""
+    """Aggregate over transaction lines: is one of those with the earliest `time` large?
+
+    Lines with a null `time` do not count, and the result is null if no other line is left.
+    """
     first_large = F.min(F.when(feeds.amount() > feeds.LARGE_AMOUNT, time))
     return F.when(F.min(time).isNotNull(), first_large.eqNullSafe(F.min(time)))
 
@@ -41,6 +44,11 @@ def starts_large(time: Column) -> Column:
 def build_mart(lines: FeedLines) -> DataFrame:
     """The mart of all valid load dates at once. Days do not influence each other.
 
+    A card's earliest transactions of a day are paired with that day's statuses by card number,
+    then with its orders by card hash; unmatched lines drop out. There is one row per day, card,
+    status and order. `transaction_level` says that one of those transactions was large, and
+    `status_flag` that the status is `ISSUED`.
+
     Each feed is reduced on the map side before any join, so neither a card with a great many
     transactions nor a much repeated line burdens a task.
     """
@@ -49,7 +57,8 @@ def build_mart(lines: FeedLines) -> DataFrame:
         .groupBy(_CARD)
         .agg(starts_large(F.col("time")).alias("transaction_level"))
     )
-    statuses, orders = lines.statuses.select(_STATUS), lines.orders.select(_ORDER)
+    statuses = lines.statuses.select(_STATUS)
+    orders = lines.orders.select(_ORDER)
     paired = _pair(orders.distinct(), statuses.distinct(), firsts)
     return _mart_columns(paired.select(*_GRAIN, "transaction_level").distinct())
 
@@ -100,7 +109,11 @@ def backfill_mart(
 def restate_mart(
     lines: FeedLines, lake_path: str, audit_log: AuditLog, run_time: datetime
 ) -> DataFrame:
-    """Rewrite and log the days that late lines change, and report every day's difference."""
+    """Rewrite and log the days that late lines change, and report every day's difference.
+
+    The daily load saw only lines that came in their own day's file. Against that mart, late lines
+    can add rows (`added_rows`) or flip a row's `transaction_level` (`changed_rows`).
+    """
     rows = materialize(_both_editions(lines))
     old_level = F.col("on_time_level")
     report = (

@@ -22,25 +22,27 @@ DEFAULT_START = date(2024, 8, 1)
 
 
 def file_manifest(lines: FeedLines) -> DataFrame:
-    """For each day since the first order file, which feeds have a file. Reads only `file_name`."""
-    files = reduce(
-        DataFrame.union,
-        (
-            names.select("file_name").distinct().select(F.lit(name), feed.file_day())
-            for feed, (name, names) in zip(FEEDS, lines._asdict().items())
-        ),
-    )
+    """For each day from the first order file to the last file of any feed, which files have come.
+
+    A day is `ready` when all three have. Only the `file_name` of the lines is read.
+    """
     flags = [f"has_{name}" for name in FeedLines._fields]
-    arrivals = (
-        files.toDF("feed", "file_date")
+    files = [
+        feed_lines.select("file_name")
+        .distinct()
+        .select(feed.file_day().alias("file_date"), F.lit(flag).alias("flag"))
+        for feed, feed_lines, flag in zip(FEEDS, lines, flags)
+    ]
+    arrivals = materialize(
+        reduce(DataFrame.union, files)
         .groupBy("file_date")
-        .agg(*(F.max(F.col("feed") == name).alias(f"has_{name}") for name in FeedLines._fields))
+        .agg(*(F.bool_or(F.col("flag") == flag).alias(flag) for flag in flags))
     )
-    start = F.coalesce(F.min(F.when(F.col("has_orders"), F.col("file_date"))), F.lit(DEFAULT_START))
-    days = days_until(start, F.date_add(F.greatest(F.max("file_date"), start), 1))
-    arrivals = materialize(arrivals)
+    first_order_file = F.min(F.when(F.col("has_orders"), F.col("file_date")))
+    start = F.coalesce(first_order_file, F.lit(DEFAULT_START))
+    end = F.date_add(F.greatest(F.max("file_date"), start), 1)
     return (
-        arrivals.agg(start.alias("start_date"), days.alias("days"))
+        arrivals.agg(start.alias("start_date"), days_until(start, end).alias("days"))
         .select(F.explode("days").alias("file_date"), "start_date")
         .join(arrivals, "file_date", "left")
         .fillna(False, flags)
@@ -49,7 +51,7 @@ def file_manifest(lines: FeedLines) -> DataFrame:
 
 
 def line_verdict(feed: Feed) -> Column:
-    """The first check that a line fails, or `ok`."""
+    """The first check that a line fails, or `ok`. A null fails the check of its field."""
     card_is_valid = has_shape(F.col("card_num"), r"\d{16}")
     key_is_valid, value_is_valid = {
         ORDERS: (has_shape(F.col("card_num_md5"), "[0-9a-f]{32}"), F.lit(True)),
@@ -90,7 +92,7 @@ def _validate_feed(feed: Feed, lines: DataFrame, clean_path: str, rejects_path:
     clean = F.struct(*(F.col(c).cast(typed.get(c, "string")).alias(c) for c in lines.columns))
     is_ok = F.col("verdict") == "ok"
     rejects = F.col("count") - is_ok.cast("int")
-    judged = materialize(
+    checked = materialize(
         lines.groupBy(lines.columns)
         .count()
         .withColumn("verdict", line_verdict(feed))
@@ -101,9 +103,9 @@ def _validate_feed(feed: Feed, lines: DataFrame, clean_path: str, rejects_path:
             rejects.alias("rejects"),
         )
     )
-    kept = store(judged.where(F.col("clean").isNotNull()).select("clean.*"), clean_path)
+    kept = store(checked.where(F.col("clean").isNotNull()).select("clean.*"), clean_path)
     rejected = store(
-        repeat_rows(judged.select("line.*", "verdict", "rejects"), "rejects"), rejects_path
+        repeat_rows(checked.select("line.*", "verdict", "rejects"), "rejects"), rejects_path
     )
     return (
         rejected.select("file_name", "verdict")

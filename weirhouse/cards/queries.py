@@ -23,7 +23,8 @@ def debit_card_mart_restatement(
 ) -> DataFrame:
     """For each mart day, what the late lines add and change."""
     root = scratch_folder(spark, "restatement")
-    lines, audit_log = FeedLines.from_tables(spark, data_dir), AuditLog(spark, f"{root}/audit")
+    lines = FeedLines.from_tables(spark, data_dir)
+    audit_log = AuditLog(spark, f"{root}/audit")
     return mart.restate_mart(lines, f"{root}/mart", audit_log, run_time)
 
 
@@ -36,7 +37,8 @@ def transactions_load_audit(
     """The audit log after a nightly load of on-time lines and a catch-up load of all lines."""
     root = scratch_folder(spark, "transactions")
     lines = read_table(spark, data_dir, TRANSACTIONS.table)
-    lake_path, audit_log = f"{root}/lake", AuditLog(spark, f"{root}/audit")
+    lake_path = f"{root}/lake"
+    audit_log = AuditLog(spark, f"{root}/audit")
     loads.load_transactions(
         lines.where(TRANSACTIONS.is_on_time()), lake_path, audit_log, nightly_run
     )

@@ -29,7 +29,10 @@ def orders_with_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def status_at_transaction(transactions: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Each transaction with the status its card had at that moment."""
+    """Each transaction with the status its card had at that moment.
+
+    Rows that are not `issued` show spending on a card that should not have been in use.
+    """
     states = feeds.timed_lines(statuses, STATUSES, "status_time")
     return as_of_join(
         feeds.timed_transactions(transactions),
@@ -48,7 +51,11 @@ def status_at_transaction(transactions: DataFrame, statuses: DataFrame) -> DataF
 
 
 def order_funnel(lines: FeedLines) -> DataFrame:
-    """Per order page, the cards ordered, issued, used, and first used for a large amount."""
+    """Per order page, the cards ordered, issued, used, and first used for a large amount.
+
+    A page is a URL without its query and fragment. Each step counts distinct cards among those of
+    the step before.
+    """
     first_uses = (
         feeds.timed_lines(lines.transactions, TRANSACTIONS, "time")
         .groupBy("card_num")

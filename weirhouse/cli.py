@@ -164,10 +164,12 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, by default in a session with the library's settings."""
     options = vars(build_parser().parse_args(argv))
-    function, output = options.pop("function"), options.pop("output")
+    function = options.pop("function")
+    output = options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = spark or build_session(f"weirhouse {function.__name__}")
-    types, converters = _parameter_types(function), _converters(spark)
+    types = _parameter_types(function)
+    converters = _converters(spark)
     arguments = {name: converters.get(types[name], str)(text) for name, text in options.items()}
     result = function(**arguments, **({"spark": spark} if "spark" in types else {}))
     if isinstance(result, StreamingQuery):

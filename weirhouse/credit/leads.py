@@ -145,7 +145,8 @@ def stream_bank_movements(
         for image in ("before", "after")
     )
     change_date = epoch_to_wall_clock(F.col("ts_ms"), MILLIS).cast("date").alias("change_date")
-    is_new, amount = F.col("pos") == 1, F.col("amount")
+    is_new = F.col("pos") == 1
+    amount = F.col("amount")
     movements = (
         first_sightings(changes.where(changed_row().isNotNull()), change_date, *images)
         .select("change_date", F.posexplode(F.array("before", "after")).alias("pos", "image"))

@@ -79,8 +79,10 @@ def refresh_totals(snapshot: DataFrame, day: date, totals_path: str) -> None:
 
     It needs only that day's snapshot and the stored totals, and can be run again for a day.
     """
-    spark, group = snapshot.sparkSession, ["product_id", "status"]
-    count, amount = F.col("total_applications"), F.col("total_amount")
+    spark = snapshot.sparkSession
+    group = ["product_id", "status"]
+    count = F.col("total_applications")
+    amount = F.col("total_amount")
     today = _totals(snapshot, *group).select(*group, count, amount, count, amount)
     earlier = (
         read_snapshot(spark, totals_path, _TOTALS_SCHEMA, as_of=day - timedelta(days=1))
@@ -103,7 +105,11 @@ def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
 
 
 def unmatched_audit(applications: DataFrame, products: DataFrame) -> DataFrame:
-    """Per snapshot day, the applications and amounts by whether their product can be found."""
+    """Per snapshot day, the applications and amounts by whether their product can be found.
+
+    The summary keeps only the `matched` ones. The others name no product (`no_product`), one that
+    exists only in other snapshots (`other_day`) or one that never existed (`unknown_product`).
+    """
     same_day = products.select("dt", "product_id", F.lit("matched").alias("same_day"))
     any_day = products.select("product_id", F.lit("other_day").alias("any_day")).distinct()
     not_found = F.when(F.col("product_id").isNull(), "no_product").otherwise("unknown_product")

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from weirhouse.functions.parsing import parse_date, parse_time
 from weirhouse.plans.days import day_windows
 from weirhouse.plans.offsets import offsets_at
+from weirhouse.sources.responses import FEED_ZONES
 from weirhouse.sources.topics import Topics
 
-# The feeds that are fetched by day, and the time zone in which each one's days begin.
-FEED_ZONES = {"quakes": "UTC", "activities": "Europe/Moscow"}
-
 
 def plan_backfill(
     responses: DataFrame, end: date, zones: Mapping[str, str] = FEED_ZONES

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.times import date_literal
 from weirhouse.plans.ranges import KeySplit
 from weirhouse.sinks.files import Layout, empty_folders, replace_folders, store
-from weirhouse.sources.database import Database
+from weirhouse.sources.database import Database, read_in_ranges
 
 SNAPSHOT_LAYOUT = Layout(["dt"], rebalance=False)
 
@@ -48,12 +48,9 @@ def export_snapshot(
     Column types are the source's own, so they do not vary with a day's values. The day appears
     only when it is complete.
     """
-    split = None
-    if split_column:
-        low, high, _ = source.extent(table, split_column)
-        split = KeySplit(split_column, low, high, ranges)
-    rows = source.read(table, split).withColumn("dt", date_literal(day))
-    path, written = f"{bronze_root}/{table}", Observation()
+    rows = read_in_ranges(source, table, split_column, ranges).withColumn("dt", date_literal(day))
+    path = f"{bronze_root}/{table}"
+    written = Observation()
     replace_folders(rows.observe(written, F.count("*").alias("rows")), path, SNAPSHOT_LAYOUT)
     if written.get["rows"] == 0:
         empty_folders(rows, path, SNAPSHOT_LAYOUT, [day])

@@ -12,7 +12,7 @@ from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.cursors import lake_cursor
 from weirhouse.plans.ranges import KeySplit
 from weirhouse.sinks.files import Layout, append
-from weirhouse.sources.database import Database
+from weirhouse.sources.database import Database, read_in_ranges
 from weirhouse.sources.files import read_lake
 from weirhouse.storage import materialize
 
@@ -45,13 +45,15 @@ def incremental_load(
     append(with_event_date(rows, time_column), lake_path, DATED_LAYOUT)
 
 
-def repair_lake(source: Database, table: str, lake_path: str, time_column: str = "ts") -> DataFrame:
+def repair_lake(
+    source: Database, table: str, lake_path: str, time_column: str = "ts", ranges: int = 1
+) -> DataFrame:
     """Append the source rows that the lake lacks, repeats included.
 
     Days are first compared by count and checksum, so only the rows of days that differ are
     shuffled. Returns `event_date, source_rows, lake_rows, added_rows`.
     """
-    wanted = with_event_date(source.read(table), time_column)
+    wanted = with_event_date(read_in_ranges(source, table, time_column, ranges), time_column)
     present = read_lake(wanted.sparkSession, lake_path, wanted.schema)
     days = materialize(
         _fingerprints(wanted, sign=1)

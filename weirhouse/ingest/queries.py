@@ -56,7 +56,6 @@ def load_cursor_upsert(
     is_early = F.col("updated_at") < wall_clock(second_batch_from)
     for batch in (is_early, ~is_early):
         cursors.write(cursor_writes(log).where(batch))
-    names = inline_table(
-        spark, [["earthquake"]], "table_name string"
-    ).union(log.select("datamart_name"))
+    earthquake = inline_table(spark, [["earthquake"]], "table_name string")
+    names = earthquake.union(log.select("datamart_name"))
     return cursors.look_up(names.dropna().distinct(), default=run_date - timedelta(weeks=1))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.ingest.backfills import FEED_ZONES
 from weirhouse.operators.documents import is_json_container, with_json
+from weirhouse.sources.responses import FEED_ZONES
 
 # How inferred types are written so that Spark's JSON readers accept them. A field that was only
 # ever null is read as text.
@@ -14,8 +14,13 @@ _DECLARED_TYPES = {r"OBJECT<": "STRUCT<", r"DECIMAL\(\d+,\d+\)": "DOUBLE", r"VOI
 
 
 def fetch_gaps(responses: DataFrame) -> DataFrame:
-    """The runs of days that a feed never delivered for an account, as a list to fetch again."""
-    account, day = ["feed", "account_id"], F.col("request_day")
+    """The runs of days that a feed never delivered for an account, as a list to fetch again.
+
+    A day was delivered if the newest successful answer for its first page is well-formed. Days that
+    were never asked for count as gaps between an account's first and last request.
+    """
+    account = ["feed", "account_id"]
+    day = F.col("request_day")
     answer_id = F.when(F.col("http_status") == 200, F.col("response_id"))
     days = (
         responses.where(F.col("feed").isin(*FEED_ZONES) & (F.col("page") == 1))

@@ -38,7 +38,11 @@ def read_report(warehouse: Warehouse, table: str = REPORT_TABLE) -> DataFrame:
 
 
 def load_health(entries: DataFrame) -> DataFrame:
-    """A verdict for every day of every mart: `missing`, `drop`, `spike` or `ok`."""
+    """A verdict for every calendar day between a mart's first and last logged load date.
+
+    A day's count is that of its last run. It is `missing` without one, a `drop` below half the last
+    known count, a `spike` above twice that count, and otherwise `ok`.
+    """
     # The windows see one row per calendar day of a mart.
     by_day = Window.partitionBy("datamart_name").orderBy("load_date")
     next_logged = F.coalesce(F.lead("load_date").over(by_day), F.date_add("load_date", 1))

@@ -85,7 +85,8 @@ def _group_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     edges = pa.Table.from_batches(batches)
     ends = pa.concat_arrays(edges[0].chunks + edges[1].chunks).dictionary_encode()
-    nodes, codes = ends.dictionary, ends.indices.to_numpy()
+    nodes = ends.dictionary
+    codes = ends.indices.to_numpy()
     priority = np.empty(len(nodes), np.int64)
     priority[codes] = np.concatenate([edges[2].to_numpy(), edges[3].to_numpy()])
     by_priority = np.argsort(priority)

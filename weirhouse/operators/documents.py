@@ -19,11 +19,12 @@ _STRICT = {
 def with_json(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add a column holding `text` parsed as a declared struct or array type.
 
-    It is null if the text is malformed or is another kind of value. A field that cannot be read
-    as its type is null by itself and does not affect the others.
+    It is null if the text is malformed or is another kind of value. A field of another type is cast
+    if possible and is null otherwise; either way the other fields are kept.
     """
     frame_type = f"struct<_value:{schema},_complete:boolean,_rejected:string>"
-    quick, frame = F.col("_quick"), F.col("_frame")
+    quick = F.col("_quick")
+    frame = F.col("_frame")
     # The variant parser takes twice as long but isolates mistyped fields, so it gets the rejects.
     careful = F.try_parse_json(_framed(text)).try_cast(frame_type)
     chosen = F.when(quick["_rejected"].isNull(), quick).otherwise(careful)

@@ -31,7 +31,8 @@ def reach_probability(moves: DataFrame, goal: str, direct_limit: int = 2_000) ->
 
 
 def _solve(moves: Sequence[Row], goal: str) -> list[tuple[str, float]]:
-    totals, sources = defaultdict(int), defaultdict(set)
+    totals = defaultdict(int)
+    sources = defaultdict(set)
     for source, target, count in moves:
         totals[source] += count
         sources[target].add(source)
@@ -52,11 +53,10 @@ def _solve(moves: Sequence[Row], goal: str) -> list[tuple[str, float]]:
 def _iterate(moves: DataFrame, goal: str) -> DataFrame:
     """Add up the chances of arriving after exactly one, two, ... moves until they die out."""
     totals = moves.groupBy("source").agg(F.sum("moves").alias("total"))
+    share = F.col("moves") / F.col("total")
     steps = materialize(
         lookup_join(moves, totals, ["source"]).select(
-            "source", F.col("target").alias("state"), (
-                F.col("moves") / F.col("total")
-            ).alias("step")
+            "source", F.col("target").alias("state"), share.alias("step")
         )
     )
     chances = inline_table(moves.sparkSession, [(goal, 1.0, 1.0)], f"{_SCHEMA}, gain double")

@@ -65,16 +65,12 @@ def proximity_links(
     reach = _Reach(2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM)), millis)
     points = _to_points(events).withColumn("cell", reach.cell(0))
     boxes = materialize(_boxes(points))
-    shared = boxes.where(F.col("box.size") > 1).select(
-        "box.cell", F.col("box.witness.id").alias("to")
-    )
-    links = [points.join(shared, "cell").select("id", "to").toDF("source", "target")]
+    links = [_links_within_cells(points, boxes)]
     pairs = _neighbours(boxes)
     for level in range(_FINEST_LEVEL + 1):
         pairs = materialize(pairs.where(reach.boxes_close("a", "b")))
-        settled = pairs.where(
-            reach.points_close("a.witness", "b.witness")
-        ).select("source", "target")
+        witnessed = reach.points_close("a.witness", "b.witness")
+        settled = pairs.where(witnessed).select("source", "target")
         unsettled = pairs.join(settled, ["source", "target"], "left_anti")
         few = (F.col("a.size") <= exact_pairs / F.col("b.size")) | F.lit(level == _FINEST_LEVEL)
         links += [settled, _compare_points(unsettled.where(few), points, reach)]
@@ -86,7 +82,8 @@ def proximity_links(
 
 
 def _to_points(events: DataFrame) -> DataFrame:
-    longitude, latitude = F.radians("longitude"), F.radians("latitude")
+    longitude = F.radians("longitude")
+    latitude = F.radians("latitude")
     points = events.select(
         "id",
         (EARTH_RADIUS_KM * F.cos(latitude) * F.cos(longitude)).alias("x"),
@@ -98,6 +95,7 @@ def _to_points(events: DataFrame) -> DataFrame:
 
 
 def _boxes(points: DataFrame, *keys: str) -> DataFrame:
+    """One `box` per cell: its number of points, their bounds, and one of them as a witness."""
     box = F.struct(
         "cell",
         F.count("*").alias("size"),
@@ -108,9 +106,20 @@ def _boxes(points: DataFrame, *keys: str) -> DataFrame:
     return points.groupBy(*keys, "cell").agg(box.alias("box")).drop("cell")
 
 
+def _links_within_cells(points: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Link the events that share a cell to its witness."""
+    witnesses = boxes.where(F.col("box.size") > 1).select("box.cell", "box.witness.id")
+    linked = points.join(witnesses.toDF("cell", "target"), "cell")
+    return linked.select(F.col("id").alias("source"), "target")
+
+
 def _neighbours(boxes: DataFrame) -> DataFrame:
-    """Pair cells through blocks, each a fixed number of cells however dense the events are."""
-    residents, visitors = boxes.toDF("a"), boxes.toDF("b")
+    """Boxes `a, b` of cells that may be in reach, named `source, target` after their witnesses.
+
+    Cells meet in blocks, each a fixed number of cells however dense the events are.
+    """
+    residents = boxes.toDF("a")
+    visitors = boxes.toDF("b")
     for axis, margin, size in zip(_AXES, _CELLS_IN_REACH, _CELLS_PER_BLOCK):
         index = F.col("b.cell")[axis]
         blocks = F.sequence(F.floor((index - margin) / size), F.floor((index + margin) / size))

@@ -39,7 +39,8 @@ def repeat_rows(df: DataFrame, copies: str, chunk: int = 1_000) -> DataFrame:
 
     Large counts are cut into chunks that are spread over tasks before they are expanded.
     """
-    count, start = F.col(copies).cast("bigint"), F.col("_start")
+    count = F.col(copies).cast("bigint")
+    start = F.col("_start")
     kept = [name for name in df.columns if name != copies]
     # Chunks look tiny until they are expanded; a fixed task count stops Spark from merging them.
     tasks = df.sparkSession.sparkContext.defaultParallelism

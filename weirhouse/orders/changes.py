@@ -99,7 +99,9 @@ def rebuild_status_history(messages: DataFrame, history_path: str) -> DataFrame:
 def broken_chains(orders: DataFrame, messages: DataFrame) -> DataFrame:
     """The changes whose before image is not the row's last known state, a sign of lost changes.
 
-    `orders` is the table as it stood when the topic began.
+    `orders` is the table as it stood when the topic began. The `problem` is `unexpected_insert` for
+    an insert of a row that exists, `unknown_row` for a change of one that does not, and
+    `stale_before` for a before image with other values.
     """
     changes = keyed_changes(order_changes(messages), "id")
     changes = first_deliveries(changes, "id", "op", "before", "after")

@@ -28,7 +28,10 @@ def status_transitions(messages: DataFrame) -> DataFrame:
 
 
 def delivery_probabilities(orders: DataFrame, messages: DataFrame) -> DataFrame:
-    """Each row's chance of ending up delivered, if rows keep moving as they have so far."""
+    """Each row's chance of ending up delivered, if rows keep moving as they have so far.
+
+    The observed moves form a Markov chain in which `delivered` and `cancelled` are final.
+    """
     moves = (
         status_transitions(messages)
         .select("from_status", "to_status", "updates")

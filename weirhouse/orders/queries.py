@@ -44,7 +44,8 @@ def order_changes_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_events_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table with all changes of the topic applied."""
     root = scratch_folder(spark, "orders")
-    orders, messages = _orders(spark, data_dir), _messages(spark, data_dir)
+    orders = _orders(spark, data_dir)
+    messages = _messages(spark, data_dir)
     return changes.merge_changes(orders, messages, f"{root}/table", f"{root}/quarantine")
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from weirhouse.functions.times import days_until, midnight_epoch
 
 
-def days_through(first: date, last: date) -> list[date]:
-    """Every date from `first` through `last`."""
-    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+def with_adjacent_days(days: Iterable[date]) -> set[date]:
+    """Some days together with the day before and the day after each."""
+    ordinals = {day.toordinal() + step for day in days for step in (-1, 0, 1)}
+    return {date.fromordinal(n) for n in ordinals if 1 <= n <= date.max.toordinal()}
 
 
 def distinct_days(df: DataFrame, column: str) -> list[date]:

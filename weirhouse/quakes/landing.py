@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import wall_clock
-from weirhouse.ingest.backfills import FEED_ZONES
 from weirhouse.plans.cursors import CursorTable
 from weirhouse.plans.days import day_windows
 from weirhouse.quakes.events import FEED, with_features
 from weirhouse.sinks.raw import land_documents
 from weirhouse.sources.api import FetchPolicy, Paging, Transport, fetch_pages
 from weirhouse.sources.raw import page_area
+from weirhouse.sources.responses import FEED_ZONES
 from weirhouse.storage import materialize
 
 INITIAL_LOOKBACK = timedelta(days=7)

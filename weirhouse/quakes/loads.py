@@ -114,7 +114,8 @@ def run_quake_flow(
     `raw`, `cursors` and `regions` below `lake_root`. `load_since` spares a daily run from reading
     older raw days again. Returns the accounts that a failed day stopped.
     """
-    raw_root, regions_path = f"{lake_root}/raw", f"{lake_root}/regions"
+    raw_root = f"{lake_root}/raw"
+    regions_path = f"{lake_root}/regions"
     cursors = CursorTable(accounts.sparkSession, f"{lake_root}/cursors")
     stopped = land_quakes(transport, accounts, raw_root, cursors, today, first_day, policy)
     if not stop_after_landing:

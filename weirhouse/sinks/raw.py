@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.sinks.files import Layout, replace_folders
 from weirhouse.sources.raw import LABEL_END, RAW_TEXT, RawArea
+from weirhouse.storage import materialize
 
 
 def replace_documents(documents: DataFrame, area: RawArea) -> None:
@@ -22,14 +23,15 @@ def replace_documents(documents: DataFrame, area: RawArea) -> None:
 def land_documents(documents: DataFrame, area: RawArea, replace_by: Sequence[str]) -> None:
     """Add documents in place of those in the same folder with the same `replace_by` labels.
 
-    Only folders that get new documents are read and written again. `documents` is evaluated more
-    than once unless the area is empty.
+    Only folders that get new documents are read and written again. `documents` is evaluated twice
+    unless the area is empty.
     """
     if not area.is_empty():
-        touched = documents.agg(*(F.collect_set(name) for name in area.folders)).first()
+        keys = materialize(documents.select(*area.folders, *replace_by))
+        touched = keys.agg(*(F.collect_set(name) for name in area.folders)).first()
         landed = area.read()
-        for name, values in zip(area.folders, touched):
-            landed = landed.where(F.col(name).cast("string").isin(*map(str, values)))
-        kept = landed.join(documents, [*area.folders, *replace_by], "left_anti")
+        for name, folder_names in zip(area.folders, touched):
+            landed = landed.where(F.col(name).cast("string").isin(*map(str, folder_names)))
+        kept = landed.join(keys, keys.columns, "left_anti")
         documents = documents.select(kept.columns).union(kept)
     replace_documents(documents, area)

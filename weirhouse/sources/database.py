@@ -81,3 +81,11 @@ class SparkDatabase:
 
     def extent(self, table: str, column: str) -> Extent:
         return Extent(*self.find(table).agg(F.min(column), F.max(column), F.count("*")).first())
+
+
+def read_in_ranges(source: Database, table: str, column: str | None, ranges: int) -> DataFrame:
+    """Scan a table as concurrent ranges of a column, or in one piece without a column."""
+    if column is None or ranges == 1:
+        return source.read(table)
+    low, high, _ = source.extent(table, column)
+    return source.read(table, KeySplit(column, low, high, ranges))

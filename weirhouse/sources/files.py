@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from weirhouse.sources.tables import as_struct, inline_table
 from weirhouse.storage import exists, folder_values
 
+_MAX_BATCH_BYTES = 512 * 1024**3
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -62,7 +64,7 @@ def stream_files(
 ) -> DataFrame:
     """Pick up the files of a folder or glob as they appear, in batches of bounded size."""
     reader = spark.readStream.format(file_format.name).options(**file_format.read_options)
-    return reader.option("maxBytesPerTrigger", 1 << 39).schema(schema).load(path)
+    return reader.option("maxBytesPerTrigger", _MAX_BATCH_BYTES).schema(schema).load(path)
 
 
 def read_lake(

@@ -1,4 +1,4 @@
-"""The log of recorded API answers."""
+"""The API feeds, and the log of their recorded answers."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from weirhouse.operators.ranking import latest_per_key
 
+# The feeds that are fetched by day, and the time zone in which each one's days begin.
+FEED_ZONES = {"quakes": "UTC", "activities": "Europe/Moscow"}
+
 PAGE_KEY = ["account_id", "request_day", "page"]
 
 

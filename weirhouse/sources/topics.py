@@ -89,7 +89,8 @@ class KafkaTopics:
     @staticmethod
     def assignment(start: Offsets, end: Offsets) -> dict[str, str]:
         """Connector options that select a range of offsets in each given partition."""
-        starts, ends = defaultdict(dict), defaultdict(dict)
+        starts = defaultdict(dict)
+        ends = defaultdict(dict)
         for (topic, partition), offset in start.items():
             starts[topic][partition] = offset
             ends[topic][partition] = end.get((topic, partition), _KAFKA_LATEST)

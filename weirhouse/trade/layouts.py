@@ -64,7 +64,10 @@ def rewrite_layouts(
 
 
 def cut_extracts(lines: DataFrame, root: str) -> DataFrame:
-    """Write the standing extracts from one reading of the lines, and count their rows by month."""
+    """Write the standing extracts from one reading of the lines, and count their rows by month.
+
+    Each extract gets a folder of its own below `root`, and a line can be in several.
+    """
     extracts = {
         "country_de": (F.col("country") == "DE") & F.col("value").isNotNull(),
         "region_26000": parse_whole_number(F.col("region")) == 26_000,
