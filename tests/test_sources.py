@@ -102,6 +102,8 @@ def test_kafka_options_select_the_same_ranges():
         "startingOffsets": {"t": {"0": 11, "1": 5}},
         "endingOffsets": {"t": {"0": 12, "1": -1}},
     }
+    period = KafkaTopics.period(datetime(1970, 1, 1, 0, 1), datetime(1970, 1, 2))
+    assert (period["startingTimestamp"], period["endingTimestamp"]) == ("60000", "86400000")
 
 
 def test_kafka_records_become_messages(spark, table):

@@ -13,6 +13,7 @@ from weirhouse.plans.cursors import CURSOR_SCHEMA, CursorTable
 from weirhouse.sinks.files import Layout, overwrite, replace_folders, store
 from weirhouse.sinks.raw import land_documents
 from weirhouse.sinks.versions import VersionedTable
+from weirhouse.sinks.warehouse import CatalogWarehouse
 from weirhouse.sources.files import delimited, read_files, read_lake, read_snapshot
 from weirhouse.sources.raw import page_area, read_documents
 from weirhouse.streaming.rollup import RollupTable
@@ -162,3 +163,11 @@ def test_catalog_tables_are_created_appended_and_replaced(table, warehouse, conf
     assert warehouse.greatest("facts", "month") == 2
     warehouse.replace(table([(3, 4)], "month int, value int"), "facts", layout)
     assert warehouse.read("facts").select("month", "value").collect() == [(3, 4)]
+
+
+def test_a_table_that_the_catalog_forgot_is_taken_over(spark, table, root):
+    layout = Layout(["month"])
+    for month, namespace in enumerate(["first_application", "second_application"]):
+        warehouse = CatalogWarehouse(spark, namespace, f"{root}/with space")
+        warehouse.append(table([(5, month)], "value int, month int"), "facts", layout)
+    assert sorted(warehouse.read("facts").collect()) == [(5, 0), (5, 1)]

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.cards import feeds
 from weirhouse.cards.feeds import STATUSES, TRANSACTIONS, FeedFolder
-from weirhouse.functions.times import is_among
 from weirhouse.operators.joins import follow_up_join
-from weirhouse.plans.days import distinct_days, with_adjacent_days
-from weirhouse.sources.files import read_lake
+from weirhouse.plans.days import with_adjacent_days
+from weirhouse.sinks.files import Layout, replace_folders
+from weirhouse.sources.files import folder_days, read_files, read_lake
 from weirhouse.sources.tables import as_struct
+from weirhouse.storage import exists
 from weirhouse.streaming.rollup import RollupTable
 from weirhouse.streaming.start import append_batch, checkpoint_of, start_batches
 
@@ -27,6 +28,7 @@ _SEEN_SCHEMA = (
     "is_issue boolean, day date, card_num string, time timestamp_ntz, amount decimal(12,2), "
     "batch bigint"
 )
+_SEEN_LAYOUT = Layout(["day", "batch"], rebalance=False)
 _ACTIVATIONS_SCHEMA = (
     "card_num string, issued_at timestamp_ntz, transaction_time timestamp_ntz, "
     "delay_seconds bigint, amount decimal(12,2)"
@@ -61,8 +63,8 @@ def stream_activations(
     """Append each transaction made within `ACTIVATION_PERIOD` of an issue, whichever comes first.
 
     Lines may be arbitrarily late, so nothing can be forgotten. Rather than in a state store, the
-    lines seen so far are kept beside the checkpoint as Parquet sorted by day, and a batch reads
-    back only the days next to its own.
+    lines seen so far are kept beside the checkpoint in Parquet day folders, and a batch reads back
+    only its own days and those next to them.
     """
     issues = feeds.timed_lines(folder.stream(STATUSES).where(feeds.is_issued()), STATUSES, "time")
     uses = feeds.timed_transactions(folder.stream(TRANSACTIONS)).toDF("card_num", "time", "amount")
@@ -74,9 +76,9 @@ def stream_activations(
     seen_path = f"{checkpoint_of(matches_path)}/seen"
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.sortWithinPartitions("is_issue", "day"), batch_id, seen_path)
-        seen = read_lake(folder.spark, seen_path, _SEEN_SCHEMA)
-        append_batch(_new_activations(seen, batch_id), batch_id, matches_path)
+        replace_folders(batch.withColumn("batch", F.lit(batch_id)), seen_path, _SEEN_LAYOUT)
+        nearby = _lines_near_batch(folder.spark, seen_path, batch_id)
+        append_batch(_new_activations(nearby, batch_id), batch_id, matches_path)
 
     return start_batches(lines, "card_activations", matches_path, match, interval)
 
@@ -95,10 +97,16 @@ def _keep_first(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _lines_near_batch(spark: SparkSession, seen_path: str, batch_id: int) -> DataFrame:
+    """The stored lines of all batches on the days that a batch's lines can have partners on."""
+    folders = {day: f"{seen_path}/day={day}" for day in folder_days(spark, seen_path, "day")}
+    own_days = [day for day, path in folders.items() if exists(spark, f"{path}/batch={batch_id}")]
+    nearby = [folders[day] for day in with_adjacent_days(own_days) if day in folders]
+    return read_files(spark, nearby, _SEEN_SCHEMA, basePath=seen_path)
+
+
 def _new_activations(seen: DataFrame, batch_id: int) -> DataFrame:
     """The pairs whose later-arriving side came in this batch."""
-    days = distinct_days(seen.where(F.col("batch") == batch_id), "day")
-    seen = seen.where(is_among(F.col("day"), with_adjacent_days(days)))
     issues = (
         seen.where("is_issue")
         .groupBy("card_num", F.col("time").alias("issued_at"))

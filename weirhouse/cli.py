@@ -124,7 +124,7 @@ _DOMAINS = (
 _HINTS = {
     DataFrame: "Parquet path",
     Database: "JDBC URL, or folder of <table>.parquet",
-    Warehouse: "JDBC URL, or namespace of a persistent catalog",
+    Warehouse: "JDBC URL, or namespace of the catalog",
     Topics: "kafka://<servers>, or folder of archived messages",
     Transport: "URL template",
     FetchPolicy: 'JSON such as {"max_concurrency": 8}',

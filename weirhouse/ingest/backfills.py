@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.parsing import parse_date, parse_time
 from weirhouse.plans.days import day_windows
-from weirhouse.plans.offsets import offsets_at
 from weirhouse.sources.responses import FEED_ZONES
 from weirhouse.sources.topics import Topics
 
@@ -29,9 +28,12 @@ def plan_backfill(
 
 
 def replay_period(topics: Topics, since: datetime, until: datetime) -> DataFrame:
-    """Read again, as text, the range of offsets that each partition covered in a period."""
-    start, end = offsets_at(topics.read(), since, until)
-    return topics.read(start=start, end=end).select(
+    """Read again, as text, the range of offsets that each partition covered in a period.
+
+    Sending times do not always rise with offsets, so a range can hold messages from outside the
+    period. `Topics.read` takes explicit offsets instead.
+    """
+    return topics.read_period(since, until).select(
         "topic",
         "msg_partition",
         "msg_offset",

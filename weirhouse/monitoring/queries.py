@@ -39,8 +39,8 @@ def raw_json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that hold at least 1% of a watched key column."""
     reports = (
-        hot_keys(read_table(spark, data_dir, table), key).select(
-            F.lit(f"{table}.{key}").alias("key_column"), "*"
+        hot_keys(read_table(spark, data_dir, table), key).withColumn(
+            "key_column", F.lit(f"{table}.{key}")
         )
         for table, key in WATCHED_KEYS.items()
     )

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.operators.skew import task_group
+
 # 2**14 registers: sketches of at most 16 KB with a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
 def text_column_profile(df: DataFrame) -> DataFrame:
     """One row per column with its nulls, range, greatest length and estimated distinct values."""
-    return df.agg(F.array(*map(_describe, df.columns)).alias("profiles")).select(
-        F.inline("profiles")
-    )
+    partials = df.groupBy(task_group()).agg(*map(_partial_profile, df.columns))
+    profiles = partials.agg(F.array(*map(_merged_profile, df.columns)).alias("profiles"))
+    return profiles.select(F.inline("profiles"))
 
 
 def partition_profile(df: DataFrame) -> DataFrame:
@@ -23,17 +25,27 @@ def partition_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def _describe(name: str) -> Column:
+def _partial_profile(name: str) -> Column:
     text = F.col(name).cast("string")
-    sketched = F.hll_sketch_estimate(F.hll_sketch_agg(text, SKETCH_BITS))
-    # The sketch passes over empty text.
-    has_empty = F.min(text).eqNullSafe("").cast("bigint")
     return F.struct(
-        F.lit(name).alias("column_name"),
         F.count("*").alias("total_rows"),
         F.count_if(text.isNull()).alias("null_rows"),
         F.min(text).alias("min_text"),
         F.max(text).alias("max_text"),
         F.max(F.length(text)).alias("max_length"),
-        (sketched + has_empty).alias("distinct_values"),
+        # The sketch would pass over empty text, but not over its hash.
+        F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS).alias("sketch"),
+    ).alias(name)
+
+
+def _merged_profile(name: str) -> Column:
+    partial = F.col(name)
+    return F.struct(
+        F.lit(name).alias("column_name"),
+        F.zeroifnull(F.sum(partial.total_rows)).alias("total_rows"),
+        F.zeroifnull(F.sum(partial.null_rows)).alias("null_rows"),
+        F.min(partial.min_text).alias("min_text"),
+        F.max(partial.max_text).alias("max_text"),
+        F.max(partial.max_length).alias("max_length"),
+        F.hll_sketch_estimate(F.hll_union_agg(partial.sketch)).alias("distinct_values"),
     )

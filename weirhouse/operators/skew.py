@@ -14,6 +14,11 @@ def salt(buckets: int, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
+def task_group(groups: int = 256) -> Column:
+    """One of a few groups of tasks. Merging sketches by it first spares one task from all."""
+    return F.spark_partition_id() % groups
+
+
 def salted_totals(
     df: DataFrame, keys: Sequence[str], counted: str, summed: str, buckets: int = 10
 ) -> DataFrame:
@@ -56,24 +61,24 @@ def repeat_rows(df: DataFrame, copies: str, chunk: int = 1_000) -> DataFrame:
 def hot_keys(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """Estimate in one pass which values hold at least `share` of a column's non-null rows.
 
-    Tasks exchange fixed-size frequent-item sketches instead of keys. Every such value is
-    reported, and none below half that share. Gives `key_value, estimated_rows, total_rows`.
+    Tasks exchange fixed-size frequent-item sketches instead of keys. Every such value is reported,
+    and none below half that share. Gives `key_column, key_value, estimated_rows, total_rows`.
     """
     cutoff = 0.75 * share
     candidates = math.ceil(2 / share)
-    sketch = F.call_function(
-        "approx_top_k", F.col(column), F.lit(candidates), F.lit(30 * candidates)
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(30 * candidates))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {candidates})")
     return (
         df.where(F.col(column).isNotNull())
-        .agg(sketch.alias("frequent"), F.count("*").alias("total_rows"))
-        .select(F.inline("frequent"), "total_rows")
-        .where(F.col("count") >= F.col("total_rows") * cutoff)
+        .groupBy(task_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_rows"))
+        .groupBy(F.lit(column).alias("key_column"))
+        .agg(frequent.alias("frequent"), F.sum("total_rows").alias("total_rows"))
         .select(
-            F.col("item").cast("string").alias("key_value"),
-            F.col("count").alias("estimated_rows"),
-            "total_rows",
+            "key_column", F.inline("frequent").alias("key_value", "estimated_rows"), "total_rows"
         )
+        .where(F.col("estimated_rows") >= F.col("total_rows") * cutoff)
+        .withColumn("key_value", F.col("key_value").cast("string"))
     )
 
 

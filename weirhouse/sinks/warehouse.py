@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from weirhouse.sinks.files import FLAT, Layout
 from weirhouse.sources.database import JdbcDatabase
 from weirhouse.sources.tables import inline_table
-from weirhouse.storage import scratch_folder
+from weirhouse.storage import folder_values, scratch_folder
 
 
 class Warehouse(Protocol):
@@ -36,7 +36,11 @@ class Warehouse(Protocol):
 
 
 class CatalogWarehouse:
-    """Parquet tables in a namespace of the session's catalog, which is created if absent."""
+    """Parquet tables in a namespace of the session's catalog, which is created if absent.
+
+    Creating a table takes over the files already in its folder, so loads continue where they left
+    off even with a catalog that forgets its tables between applications.
+    """
 
     def __init__(self, spark: SparkSession, namespace: str, location: str | None = None) -> None:
         self.spark = spark
@@ -48,11 +52,19 @@ class CatalogWarehouse:
             spark.sql(statement + " LOCATION {location}", location=location)
 
     def create(self, table: str, schema: StructType, layout: Layout = FLAT) -> None:
+        catalog = self.spark.catalog
+        name = self._name(table)
+        if catalog.tableExists(name):
+            return
+        location = f"{catalog.getDatabase(self.namespace).locationUri}/{table}"
         folders = f"PARTITIONED BY ({', '.join(layout.folders)})" if layout.folders else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({schema.toNullable().toDDL()}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'static') {folders}"
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {folders} "
+            "OPTIONS (partitionOverwriteMode 'static') LOCATION {location}",
+            location=location,
         )
+        if layout.folders and folder_values(self.spark, location, layout.folders[0]):
+            catalog.recoverPartitions(name)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._name(table))

@@ -9,13 +9,14 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Literal, Protocol, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import MICROS, epoch_to_wall_clock
-from weirhouse.plans.offsets import PARTITION_KEY, Offsets
+from weirhouse.functions.times import MICROS, MILLIS, epoch_to_wall_clock
+from weirhouse.plans.offsets import PARTITION_KEY, Offsets, offsets_at
 from weirhouse.sinks.versions import commit_folder, is_committed
 from weirhouse.sources.files import read_lake, stream_files
 from weirhouse.sources.tables import SCHEMAS, inline_table, table_path
@@ -26,6 +27,9 @@ StartingPosition = Literal["earliest", "latest"]
 _MESSAGES = SCHEMAS["topic_messages"]
 _BOUNDS = "topic string, msg_partition int, bound bigint"
 _KAFKA_LATEST = -1
+_MESSAGES_PER_BATCH = str(1_000_000_000)
+# Lets many tasks share one busy topic partition.
+_MESSAGES_PER_TASK = str(1_000_000)
 
 
 class Topics(Protocol):
@@ -40,6 +44,9 @@ class Topics(Protocol):
         `end`, or to the last message where `end` names none.
         """
 
+    def read_period(self, since: datetime, until: datetime) -> DataFrame:
+        """Read all partitions between the first offsets sent at or after two UTC times."""
+
     def stream(
         self, topic: str | None, checkpoint: str, starting: StartingPosition = "earliest"
     ) -> DataFrame:
@@ -64,14 +71,17 @@ class KafkaTopics:
         if start is not None and not start:
             return inline_table(self.spark, [], _MESSAGES)
         selection = self.subscription(topic) if start is None else self.assignment(start, end or {})
-        reader = self.spark.read.format("kafka").options(**self._connection, **selection)
-        return _of_topic(self.from_records(reader.load()), topic)
+        return _of_topic(self._read(selection), topic)
+
+    def read_period(self, since: datetime, until: datetime) -> DataFrame:
+        return self._read({**self.subscription(None), **self.period(since, until)})
 
     def stream(
         self, topic: str | None, checkpoint: str, starting: StartingPosition = "earliest"
     ) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self._connection)
-        return self.from_records(reader.load(startingOffsets=starting, **self.subscription(topic)))
+        batches = {"startingOffsets": starting, "maxOffsetsPerTrigger": _MESSAGES_PER_BATCH}
+        options = {**batches, **self._connection, **self.subscription(topic)}
+        return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, topic: str) -> None:
         records = messages.select(
@@ -100,6 +110,16 @@ class KafkaTopics:
             "endingOffsets": json.dumps(ends),
         }
 
+    @staticmethod
+    def period(since: datetime, until: datetime) -> dict[str, str]:
+        """Connector options with which the brokers look up a period in their time index."""
+        start, end = (int(t.replace(tzinfo=UTC).timestamp() * MILLIS) for t in (since, until))
+        return {
+            "startingTimestamp": str(start),
+            "endingTimestamp": str(end),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:
         """The connector's rows as messages."""
@@ -109,12 +129,15 @@ class KafkaTopics:
             epoch_to_wall_clock(F.unix_micros("timestamp"), MICROS).alias("msg_time"),
         )
 
+    def _read(self, selection: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.read.format("kafka").options(**self._connection, **selection)
+        return self.from_records(reader.load())
+
     @property
     def _connection(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
-            # Lets many tasks share one busy topic partition.
-            "maxRecordsPerPartition": "1000000",
+            "maxRecordsPerPartition": _MESSAGES_PER_TASK,
             **self.options,
         }
 
@@ -147,6 +170,10 @@ class FileTopics:
             .select(messages.columns)
         )
 
+    def read_period(self, since: datetime, until: datetime) -> DataFrame:
+        start, end = offsets_at(self.read(), since, until)
+        return self.read(start=start, end=end)
+
     def stream(
         self, topic: str | None, checkpoint: str, starting: StartingPosition = "earliest"
     ) -> DataFrame:
