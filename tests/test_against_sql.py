@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.samples import plan_of
-from weirhouse.cli import reports
+from weirhouse.commands import reports
 
 
 def stated_queries():

@@ -2,16 +2,20 @@ import pytest
 
 from tests.samples import deliver, envelope, july
 from weirhouse import cli
+from weirhouse.commands import JOBS, READERS, reports
+from weirhouse.orders.table import stored_orders
 from weirhouse.sources.tables import read_table
 from weirhouse.sources.topics import FileTopics
 
 
-@pytest.mark.parametrize("group", ["run", "report"])
-def test_every_command_is_listed_with_its_purpose(group, capsys):
+@pytest.mark.parametrize(
+    ("group", "names"), [("run", JOBS), ("read", READERS), ("report", reports())]
+)
+def test_every_command_is_listed_with_its_purpose(group, names, capsys):
     with pytest.raises(SystemExit, match="0"):
         cli.main([group, "--help"])
     listing = capsys.readouterr().out
-    assert all(name in listing for name in (cli.JOBS if group == "run" else cli.reports()))
+    assert all(name in listing for name in names)
 
 
 def test_a_missing_option_is_a_usage_error(capsys):
@@ -37,3 +41,11 @@ def test_a_stream_is_awaited(spark, root):
 def test_a_report_can_be_saved(spark, data_dir, root):
     cli.main(f"--output {root}/out report order-newest-events --data-dir {data_dir}".split(), spark)
     assert spark.read.parquet(f"{root}/out").count() == 100
+
+
+def test_a_versioned_table_is_read_as_its_current_version(spark, table, root):
+    stored = stored_orders(spark, root)
+    stored.commit(table([(row_id, 1, "created", None) for row_id in range(3)], stored.schema))
+    for _ in range(2):
+        cli.main(f"run orders-delete-newest --orders {root} --table-path {root}".split(), spark)
+    assert [row.id for row in stored.read().collect()] == [0]

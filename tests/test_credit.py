@@ -113,7 +113,7 @@ def test_before_images_retract_from_the_movements(spark, root):
     for offset, values in [(0, [insert]), (1, [insert, update])]:
         deliver(topics, leads.TOPIC, values, offset=offset)
         leads.stream_bank_movements(topics, path).awaitTermination()
-    assert sorted(leads.bank_movements(spark, path).read().collect()) == [
+    assert sorted(leads.read_bank_movements(spark, path).collect()) == [
         (date(1970, 1, 1), "Bank", "new", 1, 1, 0),
         (date(1970, 1, 1), "Bank", "won", 1, 0, 0),
     ]

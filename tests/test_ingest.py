@@ -7,13 +7,9 @@ import pytest
 from tests.compare import rows_of
 from tests.samples import data_files, july
 from weirhouse.ingest.captures import capture_area, land_captures
-from weirhouse.ingest.copies import (
-    RowCountMismatch,
-    export_snapshot,
-    full_refresh,
-    parallel_extract,
-)
+from weirhouse.ingest.copies import export_snapshot, full_refresh, parallel_extract
 from weirhouse.ingest.increments import incremental_load, repair_lake
+from weirhouse.sinks.audit import RowCountMismatch
 from weirhouse.sources.database import Extent, SparkDatabase
 from weirhouse.sources.tables import SCHEMAS
 

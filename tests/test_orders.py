@@ -172,7 +172,7 @@ def test_late_messages_correct_their_own_hour(spark, topics, root):
     much_later = order(2, "shipped", "2024-07-09 08:59:59")
     first = [*inserts([1]), envelope(order(2), much_later), envelope(order(1), order(1))]
     run_with_crash(topics, live.stream_hourly_entries, f"{root}/hourly", first, inserts([1, 3]))
-    assert sorted(live.hourly_entries(spark, f"{root}/hourly").read().collect()) == [
+    assert sorted(live.read_hourly_entries(spark, f"{root}/hourly").collect()) == [
         (NOON, "created", 2, 2),
         (datetime(2024, 7, 9, 8), "shipped", 1, 0),
     ]

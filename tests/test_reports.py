@@ -143,5 +143,5 @@ def test_topic_progress_adds_up_across_restarts(spark, root):
     for offset, values in [(5, ['{"ts_ms":1719791999000}', None]), (0, ["{}", "[]"])]:
         deliver(source, "t", values, offset=offset)
         topics.stream_progress(source, path).awaitTermination()
-    figures = topics.topic_progress(spark, path).read().collect()
+    figures = topics.read_progress(spark, path).collect()
     assert figures == [("t", 0, datetime(2024, 7, 1), 4, 0, 6, 27, 2, 1_000)]

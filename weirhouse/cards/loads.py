@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.cards.feeds import FeedFolder, load_day
@@ -12,7 +12,7 @@ from weirhouse.cards.mart import MART_LAYOUT, MART_NAME, load_mart_days, read_ma
 from weirhouse.functions.times import date_literal, is_among, month_key
 from weirhouse.monitoring.loads import read_report, rebuild_report
 from weirhouse.plans.days import distinct_days, rows_per_day
-from weirhouse.sinks.audit import AuditLog
+from weirhouse.sinks.audit import AuditLog, RowCountMismatch
 from weirhouse.sinks.files import Layout, replace_folders
 from weirhouse.sinks.warehouse import Warehouse
 
@@ -53,9 +53,13 @@ def load_transactions(
 ) -> None:
     """Replace the load dates that some transaction lines cover, then log each date's row count."""
     dated = transactions.where(load_day().isNotNull())
-    replace_folders(dated, lake_path, TRANSACTIONS_LAYOUT)
-    written = rows_per_day(dated, F.col("load_date").cast("date"))
-    audit_log.record("card_transactions", written, run_time)
+    write = Observation()
+    observed = dated.observe(write, F.count("*").alias("rows"))
+    replace_folders(observed, lake_path, TRANSACTIONS_LAYOUT)
+    counts = rows_per_day(dated, F.col("load_date").cast("date"))
+    if sum(counts.values()) != write.get["rows"]:
+        raise RowCountMismatch("The transactions changed while they were being loaded.")
+    audit_log.record("card_transactions", counts, run_time)
 
 
 def run_card_flow(

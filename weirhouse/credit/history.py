@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import MILLIS, epoch_to_wall_clock, wall_clock_to_epoch
+from weirhouse.functions.times import MILLIS, date_literal, epoch_to_wall_clock, wall_clock_to_epoch
 from weirhouse.operators.changes import decode_changes, encode_changes, flat_images, keyed_changes
 from weirhouse.operators.merge import upsert
 from weirhouse.operators.snapshots import snapshot_changes, snapshot_history
@@ -22,10 +24,11 @@ def known_applications(spark: SparkSession, table_path: str) -> VersionedTable:
     return VersionedTable(spark, table_path, f"{_ROW_SCHEMA}, last_dt date")
 
 
-def merge_snapshot(snapshot: DataFrame, table_path: str) -> None:
+def merge_snapshot(snapshot: DataFrame, day: date, table_path: str) -> None:
     """Upsert one day's snapshot into the known applications. Absent ones stay."""
     table = known_applications(snapshot.sparkSession, table_path)
-    table.commit(upsert(table.read(), snapshot.withColumnRenamed("dt", "last_dt"), ["app_id"]))
+    seen = snapshot.drop("dt").withColumn("last_dt", date_literal(day))
+    table.commit(upsert(table.read(), seen, ["app_id"]))
 
 
 def rebuild_history(snapshots: DataFrame, history_path: str) -> DataFrame:

@@ -130,11 +130,6 @@ def read_replica(spark: SparkSession, table_path: str) -> DataFrame:
     )
 
 
-def bank_movements(spark: SparkSession, table_path: str) -> RollupTable:
-    """The stored daily movements of lead counts and amounts per bank and status."""
-    return RollupTable(spark, table_path, _MOVEMENTS_SCHEMA, _add_movements)
-
-
 def stream_bank_movements(
     topics: Topics, table_path: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -161,10 +156,15 @@ def stream_bank_movements(
             F.when(is_new, amount).otherwise(-amount).alias("net_amount"),
         )
     )
-    table = bank_movements(changes.sparkSession, table_path)
+    table = RollupTable(changes.sparkSession, table_path, _MOVEMENTS_SCHEMA, _add_movements)
     return start_batches(movements, "credit_lead_movements", table_path, table.merge, interval)
 
 
+def read_bank_movements(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored daily movements of lead counts and amounts per bank and status."""
+    return RollupTable(spark, table_path, _MOVEMENTS_SCHEMA, _add_movements).read()
+
+
 def _amount(encoded: Column) -> Column:
     return decimal_from_base64(encoded, precision=10, scale=2)
 

@@ -17,8 +17,8 @@ from weirhouse.storage import scratch_folder
 def applications_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last known row of every application, merged snapshot by snapshot."""
     table_path = scratch_folder(spark, "applications")
-    for _, snapshot in each_snapshot(_applications(spark, data_dir)):
-        history.merge_snapshot(snapshot, table_path)
+    for day, snapshot in each_snapshot(_applications(spark, data_dir)):
+        history.merge_snapshot(snapshot, day, table_path)
     return history.known_applications(spark, table_path).read()
 
 

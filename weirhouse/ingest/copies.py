@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import date_literal
 from weirhouse.plans.ranges import KeySplit
+from weirhouse.sinks.audit import RowCountMismatch
 from weirhouse.sinks.files import Layout, empty_folders, replace_folders, store
 from weirhouse.sources.database import Database, read_in_ranges
 
 SNAPSHOT_LAYOUT = Layout(["dt"], rebalance=False)
 
 
-class RowCountMismatch(RuntimeError):
-    """A copy does not have as many rows as its source reported."""
-
-
 def full_refresh(source: Database, table: str, lake_path: str) -> DataFrame:
     """Replace the lake copy of a small table over one connection, and return the copy."""
     return store(source.read(table), lake_path)

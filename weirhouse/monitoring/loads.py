@@ -13,8 +13,7 @@ from weirhouse.sinks.warehouse import Warehouse
 
 REPORT_TABLE = "load_report"
 
-# A folder name cannot tell empty text from null, so folders go by a copy of the mart's name.
-_REPORT_LAYOUT = Layout(["datamart"], sort_by=["created_at"])
+_REPORT_LAYOUT = Layout(["datamart_name"], sort_by=["created_at"])
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:
@@ -29,12 +28,17 @@ def rebuild_report(
 ) -> None:
     """Replace the monitoring table. Reruns with the same row count collapse into one row."""
     report = latest_entries(AuditLog(spark, log_path).read())
-    warehouse.replace(report.withColumn("datamart", F.col("datamart_name")), table, _REPORT_LAYOUT)
+    # A folder name cannot tell empty text from null, so a flag keeps the difference.
+    is_empty = F.col("datamart_name").eqNullSafe("")
+    warehouse.replace(report.withColumn("name_is_empty", is_empty), table, _REPORT_LAYOUT)
 
 
 def read_report(warehouse: Warehouse, table: str = REPORT_TABLE) -> DataFrame:
     """The monitoring table."""
-    return warehouse.read(table).drop("datamart")
+    name = F.when(F.col("name_is_empty"), "").otherwise(F.col("datamart_name"))
+    return warehouse.read(table).select(
+        name.alias("datamart_name"), "load_date", "total_rows", "created_at"
+    )
 
 
 def load_health(entries: DataFrame) -> DataFrame:

@@ -19,11 +19,6 @@ _SCHEMA = (
 )
 
 
-def topic_progress(spark: SparkSession, table_path: str) -> RollupTable:
-    """The stored volume, offsets, unreadable values and delay per partition and hour."""
-    return RollupTable(spark, table_path, _SCHEMA, _add_figures)
-
-
 def stream_progress(topics: Topics, table_path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the hourly figures of all topics up to date. A late message corrects its own hour."""
     messages = topics.stream(None, checkpoint_of(table_path))
@@ -40,10 +35,15 @@ def stream_progress(topics: Topics, table_path: str, interval: str | None = None
         F.col("value").isNull().cast("int").alias("unreadable"),
         F.try_subtract(sent_ms, "value.ts_ms").alias("max_delay_ms"),
     )
-    table = topic_progress(figures.sparkSession, table_path)
+    table = RollupTable(figures.sparkSession, table_path, _SCHEMA, _add_figures)
     return start_batches(figures, "topic_progress", table_path, table.merge, interval)
 
 
+def read_progress(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored volume, offsets, unreadable values and delay per partition and hour."""
+    return RollupTable(spark, table_path, _SCHEMA, _add_figures).read()
+
+
 def _add_figures(figures: DataFrame) -> DataFrame:
     folds = {
         "messages": F.sum,

@@ -87,15 +87,14 @@ def scan_changes(changes: DataFrame, keys: Sequence[str], **scans: Scan) -> Data
     return with_scans(changes, keys, CHANGE_ORDER, block, **scans)
 
 
-def last_changes(changes: DataFrame, key: str) -> DataFrame:
-    """Each key's last new image, null for a delete, with the position of its message."""
-    return latest_per_key(changes.select(key, "after", *CHANGE_ORDER), [key], CHANGE_ORDER)
-
-
 def apply_changes(
     table: DataFrame, changes: DataFrame, key: str, to_row: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
-    """Bring a table up to date with keyed changes. `to_row` turns an image into table columns."""
-    survivors = last_changes(changes, key).where(F.col("after").isNotNull())
+    """Bring a table up to date with each key's last change. `changes` is read twice.
+
+    `to_row` turns a row image into the table's columns.
+    """
+    last_changes = latest_per_key(changes.select(key, "after", *CHANGE_ORDER), [key], CHANGE_ORDER)
+    survivors = last_changes.where(F.col("after").isNotNull())
     untouched = table.join(changes.select(key).distinct(), key, "left_anti")
     return untouched.unionByName(survivors.select(*to_row(F.col("after")))).select(table.columns)

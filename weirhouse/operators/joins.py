@@ -96,7 +96,9 @@ def as_of_join(
     )
     long_keys = histories.where(is_long).select(key)
     if not long_keys.isEmpty():
-        long_events, long_states = (df.join(long_keys, key, "left_semi") for df in (events, states))
+        # Stored rows are no longer partitioned by key, so the scan can spread a hot one.
+        long_events = materialize(events.join(long_keys, key, "left_semi"))
+        long_states = materialize(states.join(long_keys, key, "left_semi"))
         joined = joined.unionByName(
             _scan_states(long_events, long_states, key, event_time, state_time)
         )

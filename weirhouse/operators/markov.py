@@ -26,7 +26,7 @@ def reach_probability(moves: DataFrame, goal: str, direct_limit: int = 2_000) ->
     moves = materialize(moves.where(F.col("source") != goal).select("source", "target", "moves"))
     few_moves = moves.limit(direct_limit + 1).collect()
     if len(few_moves) <= direct_limit:
-        return inline_table(moves.sparkSession, _solve(few_moves, goal), _SCHEMA)
+        return F.broadcast(inline_table(moves.sparkSession, _solve(few_moves, goal), _SCHEMA))
     return _iterate(moves, goal)
 
 

@@ -1,6 +1,7 @@
 """Changes and history derived from full daily copies of a keyed table.
 
-A key occurs at most once a day, so the calendar bounds every window here.
+A key occurs at most once a day, so the calendar bounds every window here, as it does the broadcast
+list of snapshot days.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def snapshot_changes(snapshots: DataFrame, key: str) -> DataFrame:
     departure = _change(F.col("next_day"), F.when(F.col("vanishes"), "d"), row, F.lit(None))
     return (
         snapshots.select(key, "dt", F.struct(*snapshots.drop("dt").columns).alias("row"))
-        .join(calendar, "dt")
+        .join(F.broadcast(calendar), "dt")
         .select(
             "*",
             F.when(

@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import MICROS, MILLIS, epoch_to_wall_clock, wall_clock_to_epoch
+from weirhouse.functions.times import (
+    MICROS,
+    MILLIS,
+    epoch_to_wall_clock,
+    wall_clock,
+    wall_clock_to_epoch,
+)
 from weirhouse.operators.changes import (
     CHANGE_ORDER,
     after_images,
@@ -69,6 +77,17 @@ def merge_changes(
     return stored_orders(orders.sparkSession, table_path).commit(merged)
 
 
+def table_as_of(orders: DataFrame, messages: DataFrame, moment: datetime) -> DataFrame:
+    """The table as it stood at a UTC time, to reproduce a past report or to undo a bad update.
+
+    `orders` is the table as it stood when the topic began. Changes without a time are left out.
+    """
+    had_happened = epoch_to_wall_clock(F.col("ts_ms"), MILLIS) <= wall_clock(moment)
+    changes = keyed_changes(order_changes(messages), "id").where(had_happened)
+    decoded = materialize(changes.select("id", "after", *CHANGE_ORDER))
+    return apply_changes(orders, decoded, "id", _table_row)
+
+
 def status_history(messages: DataFrame) -> DataFrame:
     """One row per version of a table row, with the period in which it was in force."""
     changes = first_deliveries(keyed_changes(order_changes(messages), "id"), "id", "after", "ts_ms")

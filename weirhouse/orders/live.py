@@ -50,11 +50,6 @@ def read_change_log(spark: SparkSession, log_path: str) -> DataFrame:
     return read_lake(spark, log_path, _CHANGE_LOG_SCHEMA)
 
 
-def hourly_entries(spark: SparkSession, table_path: str) -> RollupTable:
-    """The stored counts of rows that entered each status, by the hour of their own time."""
-    return RollupTable(spark, table_path, _HOURLY_SCHEMA, _add_entries)
-
-
 def stream_hourly_entries(
     topics: Topics, table_path: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -68,10 +63,15 @@ def stream_hourly_entries(
         "after.status",
         is_insert.cast("bigint").alias("inserted"),
     ).withColumn("entered", F.lit(1))
-    table = hourly_entries(entries.sparkSession, table_path)
+    table = RollupTable(entries.sparkSession, table_path, _HOURLY_SCHEMA, _add_entries)
     return start_batches(entries, "order_status_hourly", table_path, table.merge, interval)
 
 
+def read_hourly_entries(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored counts of rows that entered each status, by the hour of their own time."""
+    return RollupTable(spark, table_path, _HOURLY_SCHEMA, _add_entries).read()
+
+
 def stream_routes(topics: Topics, routes_path: str, interval: str | None = None) -> StreamingQuery:
     """Append each row version to the folder `route=on_time`, `route=late` or `route=undated`.
 

@@ -49,6 +49,13 @@ def order_events_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.merge_changes(orders, messages, f"{root}/table", f"{root}/quarantine")
 
 
+def order_table_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """The order table with the changes up to a moment applied."""
+    return changes.table_as_of(_orders(spark, data_dir), _messages(spark, data_dir), moment)
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every row, with the period in which it was in force."""
     history_path = scratch_folder(spark, "order_history")

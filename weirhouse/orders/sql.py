@@ -15,6 +15,18 @@ def row_fields(image: str, prefix: str = "") -> str:
     )
 
 
+def _merged(condition: str) -> str:
+    return f"""
+        WITH last_changes AS (
+            SELECT * FROM {ENVELOPES} WHERE id IS NOT NULL AND {condition}
+            QUALIFY row_number() OVER (
+                PARTITION BY id ORDER BY msg_offset DESC, msg_partition DESC) = 1)
+        SELECT * FROM order_events ANTI JOIN last_changes USING (id)
+        UNION ALL
+        SELECT id, order_id, status, make_timestamp(ts)
+        FROM (SELECT {row_fields("after")} FROM last_changes WHERE after IS NOT NULL)"""
+
+
 ORDER_LATEST_EVENT = """
 SELECT order_id, id, status, ts, count(*) OVER (PARTITION BY order_id) AS events
 FROM order_events
@@ -45,15 +57,9 @@ SELECT msg_partition, msg_offset, op, ts_ms, {row_fields("before", "before_")},
 FROM {ENVELOPES}
 """
 
-ORDER_EVENTS_MERGE_CHANGES = f"""
-WITH last_changes AS (
-    SELECT * FROM {ENVELOPES} WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_offset DESC, msg_partition DESC) = 1)
-SELECT * FROM order_events ANTI JOIN last_changes USING (id)
-UNION ALL
-SELECT id, order_id, status, make_timestamp(ts)
-FROM (SELECT {row_fields("after")} FROM last_changes WHERE after IS NOT NULL)
-"""
+ORDER_EVENTS_MERGE_CHANGES = _merged("true")
+
+ORDER_TABLE_AS_OF = _merged("epoch_ms(ts_ms) <= '2024-07-01'")
 
 ORDER_STATUS_HISTORY = f"""
 SELECT id,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from weirhouse.storage import materialize
 
 INITIAL_LOOKBACK = timedelta(days=7)
 
+_log = logging.getLogger(__name__)
+
 
 def land_quakes(
     transport: Transport,
@@ -55,6 +58,8 @@ def land_quakes(
     run_time = wall_clock(datetime.combine(today, time()))
     writes = _with_cursor_name(landed).select("table_name", "request_day", run_time)
     cursors.write(writes.toDF("table_name", "max_date", "updated_at"))
+    if failures := stopped.count():
+        _log.warning("A failed day stopped %d accounts before %s", failures, today)
     return stopped
 
 

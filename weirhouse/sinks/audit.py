@@ -15,6 +15,10 @@ from weirhouse.sources.tables import SCHEMAS, inline_table
 AUDIT_LAYOUT = Layout(file_format=delimited(",", header=False, multiline=True))
 
 
+class RowCountMismatch(RuntimeError):
+    """A load did not write as many rows as its source has."""
+
+
 @dataclass(frozen=True)
 class AuditLog:
     """A folder of headerless `datamart_name,load_date,total_rows,created_at` files."""

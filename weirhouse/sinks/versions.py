@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,6 +38,12 @@ def committed_numbers(spark: SparkSession, path: str, name: str) -> Iterator[int
     return (number for number in numbers if is_committed(spark, f"{path}/{name}={number}"))
 
 
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version below a path, if there is one."""
+    number = next(committed_numbers(spark, path, "version"), None)
+    return None if number is None else f"{path}/version={number}"
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table whose content is its newest complete `version=<n>` folder.
@@ -52,8 +57,8 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current version; empty before the first."""
-        newest = islice(committed_numbers(self.spark, self.path, "version"), 1)
-        return read_files(self.spark, [f"{self.path}/version={n}" for n in newest], self.schema)
+        folder = current_version(self.spark, self.path)
+        return read_files(self.spark, [folder] if folder else [], self.schema)
 
     def commit(self, df: DataFrame) -> DataFrame:
         """Store the next version, which may be derived from the current one, and return it."""

@@ -7,15 +7,21 @@ and then stops, which suits a scheduler.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from weirhouse.sinks.versions import commit_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk rather than on the heap, and is not looked up again just to count its rows.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def checkpoint_of(path: str) -> str:
@@ -38,19 +44,10 @@ def start_batches(
     handle: Callable[[DataFrame, int], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Pass each batch and its number to `handle`, which may see one again after a crash.
-
-    Unless the session chose a state store, state is kept on disk rather than on the heap.
-    """
+    """Pass each batch and its number to `handle`, which may see one again after a crash."""
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    settings = rows.sparkSession.conf
-    if settings.get(_STATE_STORE, None):
-        return _start(writer, name, path, interval)
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
+    with _defaults(rows.sparkSession, _STATE_SETTINGS):
         return _start(writer, name, path, interval)
-    finally:
-        settings.unset(_STATE_STORE)
 
 
 def append_batch(rows: DataFrame, batch_id: int, path: str) -> None:
@@ -63,3 +60,16 @@ def _start(writer: DataStreamWriter, name: str, path: str, interval: str | None)
     # The suffix lets one session run the same job for several outputs.
     named = writer.queryName(f"{name}_{zlib.crc32(path.encode()):08x}")
     return named.trigger(**trigger).start(checkpointLocation=checkpoint_of(path))
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings it has not chosen. A query keeps those it starts with."""
+    lent = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
