@@ -24,7 +24,7 @@ def test_first_rows_keep_ties_and_repeats(table):
     firsts = [("a", 1, "x"), ("a", 1, "x"), ("a", 1, "y")]
     others = [("a", 2, "z"), ("a", None, "z"), (None, 0, "z"), ("b", None, "z")]
     events = table(firsts + others, "key string, ts int, note string")
-    assert rows_of(ranking.first_rows_per_key(events, ["key"], "ts")) == Counter(firsts)
+    assert rows_of(joins.first_rows_per_key(events, ["key"], "ts")) == Counter(firsts)
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 10_000])
@@ -104,6 +104,18 @@ def test_many_to_many_left_join_equals_a_left_join(table):
     assert rows_of(joins.many_to_many_left_join(left, right, ["key"])) == rows_of(expected)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_parts_identical_rows(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    lines = spark.range(0, 3_000, 1, 16).selectExpr(key)
+    partners = spark.range(200).selectExpr("id % 100 AS key", "id AS partner")
+    salted = joins.salted_join(lines, partners, ["key"], how, skew.is_hot(lines, ["key"]))
+    placed = salted.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in placed) == rows_of(lines.join(partners, "key", how))
+    assert len({row.task for row in placed if row.key == (None if "anti" in how else 0)}) > 1
+
+
 def test_lookup_join_lets_spark_split_a_hot_key(spark, configure):
     configure(
         {

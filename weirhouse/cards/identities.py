@@ -24,7 +24,7 @@ def cookie_identities(orders: DataFrame) -> DataFrame:
         .groupBy("cookie")
         .agg(F.min(_CARD).alias("anchor"), (F.min(_CARD) != F.max(_CARD)).alias("shared"))
     )
-    edges = uses.join(cookies.where("shared"), "cookie").select(_CARD, "anchor")
+    edges = uses.distinct().join(cookies.where("shared"), "cookie").select(_CARD, "anchor")
     # A cookie is counted with its anchor card, and so exactly once in its identity.
     cards = (
         uses.select(_CARD, F.lit(0).alias("anchored"))

@@ -28,7 +28,7 @@ _SEEN_SCHEMA = (
     "is_issue boolean, day date, card_num string, time timestamp_ntz, amount decimal(12,2), "
     "batch bigint"
 )
-_SEEN_LAYOUT = Layout(["day", "batch"], rebalance=False)
+_SEEN_LAYOUT = Layout(["day", "batch"])
 _ACTIVATIONS_SCHEMA = (
     "card_num string, issued_at timestamp_ntz, transaction_time timestamp_ntz, "
     "delay_seconds bigint, amount decimal(12,2)"

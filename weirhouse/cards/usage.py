@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from weirhouse.cards import feeds
 from weirhouse.cards.feeds import STATUSES, TRANSACTIONS, FeedLines
 from weirhouse.cards.mart import starts_large
-from weirhouse.operators.joins import as_of_join, lookup_join, many_to_many_left_join
-from weirhouse.operators.ranking import first_rows_per_key
+from weirhouse.operators.joins import (
+    as_of_join,
+    first_rows_per_key,
+    lookup_join,
+    many_to_many_left_join,
+)
+from weirhouse.operators.skew import is_hot
 
 
 def first_transactions(transactions: DataFrame) -> DataFrame:
     """Every line that is tied for its card's earliest time."""
     lines = feeds.timed_lines(transactions, TRANSACTIONS, "transaction_time")
-    return first_rows_per_key(lines, ["card_num"], "transaction_time").select(
-        "card_num", "transaction_time", feeds.amount().alias("amount"), "load_date"
+    firsts = first_rows_per_key(
+        lines.select("card_num", "transaction_time", "amount", "load_date"),
+        keys=["card_num"],
+        order="transaction_time",
+        hot=is_hot(transactions, ["card_num"]),
     )
+    return firsts.withColumn("amount", feeds.amount())
 
 
 def orders_with_statuses(orders: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -40,6 +49,7 @@ def status_at_transaction(transactions: DataFrame, statuses: DataFrame) -> DataF
         key="card_num",
         event_time="transaction_time",
         state_time="status_time",
+        hot=is_hot(transactions, ["card_num"]),
     ).select(
         "card_num",
         "transaction_time",
@@ -63,7 +73,7 @@ def order_funnel(lines: FeedLines) -> DataFrame:
     )
     issues = lines.statuses.where(feeds.is_issued()).select("card_num_md5", "card_num")
     progress = (
-        lookup_join(issues, first_uses, ["card_num"])
+        lookup_join(issues.distinct(), first_uses, ["card_num"])
         .groupBy("card_num_md5")
         .agg(F.max("large").alias("large"), F.lit(True).alias("issued"))
     )

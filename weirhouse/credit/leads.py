@@ -80,10 +80,11 @@ def conversion_by_bank(
         .groupBy("user_id", bank, "lead_day")
         .agg(F.count("*").alias("leads"))
     )
-    applied = (
-        applications.join(products, "product_id")
-        .select("user_id", bank, F.col("created_date").cast("timestamp_ntz"))
+    applied = materialize(
+        applications.select("user_id", "product_id", "created_date")
         .distinct()
+        .join(products, "product_id")
+        .select("user_id", bank, F.col("created_date").cast("timestamp_ntz"))
     )
     converted = (
         follow_up_join(

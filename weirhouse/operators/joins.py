@@ -1,7 +1,8 @@
 """Joins that tolerate hot keys.
 
 None forces a broadcast. Spark broadcasts a side only if it is below the session's size threshold;
-beyond it both sides are shuffled, and adaptive execution splits the partitions of hot keys.
+beyond it both sides are shuffled, and adaptive execution splits the partitions of hot keys. That
+goes by compressed size, which hides a flood of identical rows, so joins of raw lines are salted.
 """
 
 from __future__ import annotations
@@ -9,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import seconds_between, wall_clock_to_epoch
 from weirhouse.operators.ranking import top_rows_per_key
 from weirhouse.operators.scans import max_before, with_scans
+from weirhouse.operators.skew import is_hot, salt
 from weirhouse.storage import materialize
 
 
@@ -29,18 +31,61 @@ def lookup_join(
     return facts.join(lookup.withColumn(keys[0], F.least(keys[0], keys[0])), list(keys), how)
 
 
-def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join that adds a `matched` flag and may have hot keys on either side.
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_left: Column,
+    hot_right: Column | None = None,
+) -> DataFrame:
+    """Join with the rows of hot keys spread over all tasks, and their partners copied to each.
 
-    Spark splits only the left side of an outer join, but both sides of an inner one.
+    The conditions, as from `is_hot`, say by the join keys alone which keys are hot on a side. Only
+    an inner join may spread its right side, since an outer one must see each left row once.
     """
-    matched = left.join(right, list(keys)).withColumn("matched", F.lit(True))
-    unmatched = lookup_join(left, right.select(*keys).distinct(), keys, "left_anti")
-    return matched.unionByName(
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"Cannot salt a {how} join.")
+    if hot_right is not None and how != "inner":
+        raise ValueError("Only an inner join can spread its right side.")
+    hot_right = F.lit(False) if hot_right is None else hot_right & ~hot_left
+    buckets = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def with_salt(side: DataFrame, spread: Column, copied: Column) -> DataFrame:
+        # The task number parts identical rows, and is the same when a lost task runs again.
+        own_salt = salt(buckets, F.spark_partition_id(), *side.columns)
+        every_salt = F.sequence(F.lit(0), F.lit(buckets - 1))
+        salts = F.when(spread, F.array(own_salt)).when(copied, every_salt).otherwise(F.lit([0]))
+        return side.withColumn("_salt", F.explode(salts))
+
+    salted_left = with_salt(left, hot_left, hot_right)
+    salted_right = with_salt(right, hot_right, hot_left)
+    return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join that adds a `matched` flag and may have hot keys on either side."""
+    hot_left = is_hot(left, keys)
+    matched = salted_join(left, right, keys, "inner", hot_left, is_hot(right, keys))
+    unmatched = salted_join(left, right.select(*keys).distinct(), keys, "left_anti", hot_left)
+    return matched.withColumn("matched", F.lit(True)).unionByName(
         unmatched.withColumn("matched", F.lit(False)), allowMissingColumns=True
     )
 
 
+def first_rows_per_key(
+    df: DataFrame, keys: Sequence[str], order: str, hot: Column | None = None
+) -> DataFrame:
+    """Keep all rows tied for their key's least `order`. Null keys and orders are dropped.
+
+    Unlike a ranking window, the join spreads the ties over tasks when they are many. `hot` saves
+    the pass that looks for the hot keys.
+    """
+    hot = is_hot(df, keys) if hot is None else hot
+    firsts = df.groupBy(*keys).agg(F.min(order).alias(order))
+    return salted_join(df, firsts, [*keys, order], "left_semi", hot).select(*df.columns)
+
+
 def follow_up_join(
     starts: DataFrame,
     events: DataFrame,
@@ -52,14 +97,16 @@ def follow_up_join(
     """Pair each start with its key's events from then until `within` later, both ends included.
 
     Adds `delay_seconds`. Time buckets are part of the join key, so a busy key is spread over
-    tasks and its rows only meet rows that are close in time.
+    tasks and its rows only meet rows that are close in time. `events` is read twice.
     """
     seconds = int(within.total_seconds())
     start_bucket = F.floor(wall_clock_to_epoch(F.col(start_time)) / seconds)
     event_bucket = F.floor(wall_clock_to_epoch(F.col(event_time)) / seconds)
+    starts = starts.withColumn("_bucket", F.explode(F.array(start_bucket, start_bucket + 1)))
+    events = events.withColumn("_bucket", event_bucket)
+    bucket_key = [*keys, "_bucket"]
     return (
-        starts.withColumn("_bucket", F.explode(F.array(start_bucket, start_bucket + 1)))
-        .join(events.withColumn("_bucket", event_bucket), [*keys, "_bucket"])
+        salted_join(events, starts, bucket_key, "inner", is_hot(events, bucket_key))
         .withColumn("delay_seconds", seconds_between(F.col(start_time), F.col(event_time)))
         .where(F.col("delay_seconds").between(0, seconds))
         .drop("_bucket")
@@ -73,13 +120,16 @@ def as_of_join(
     event_time: str,
     state_time: str,
     short_history: int = 32,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Give each event the columns of its key's latest state at or before the event's time.
 
     Of states with one time, the greatest by its other columns wins. Keys and times must not be
     null. A key with at most `short_history` states hands them to its events as one small array;
-    keys with more are resolved by a scan in daily blocks.
+    keys with more are resolved by a scan in daily blocks. `hot` saves the pass that looks for the
+    hot keys of the events.
     """
+    hot = is_hot(events, [key]) if hot is None else hot
     state = F.struct(state_time, *(c for c in states.columns if c not in (key, state_time)))
     states = states.select(key, state.alias("_state"))
     histories = materialize(
@@ -87,22 +137,19 @@ def as_of_join(
         .groupBy(key)
         .agg(F.collect_list("_state").alias("_history"))
     )
-    is_long = F.coalesce(F.array_size("_history"), F.lit(0)) > short_history
+    is_long = F.zeroifnull(F.array_size("_history")) > short_history
     in_force = F.array_max(F.filter("_history", lambda s: s[state_time] <= F.col(event_time)))
-    joined = (
-        events.join(histories, key, "left")
-        .where(~is_long)
-        .select(*events.columns, in_force.alias("_state"))
-    )
+    joined = salted_join(events, histories, [key], "left", hot)
+    resolved = joined.where(~is_long).select(*events.columns, in_force.alias("_state"))
     long_keys = histories.where(is_long).select(key)
     if not long_keys.isEmpty():
         # Stored rows are no longer partitioned by key, so the scan can spread a hot one.
-        long_events = materialize(events.join(long_keys, key, "left_semi"))
-        long_states = materialize(states.join(long_keys, key, "left_semi"))
-        joined = joined.unionByName(
-            _scan_states(long_events, long_states, key, event_time, state_time)
+        long_events = materialize(joined.where(is_long).select(events.columns))
+        long_states = salted_join(states, long_keys, [key], "left_semi", is_hot(states, [key]))
+        resolved = resolved.unionByName(
+            _scan_states(long_events, materialize(long_states), key, event_time, state_time)
         )
-    return joined.select(*events.columns, "_state.*")
+    return resolved.select(*events.columns, "_state.*")
 
 
 def _scan_states(
@@ -118,4 +165,5 @@ def _scan_states(
     day = F.col(event_time).cast("date")
     in_force = with_scans(moments, [key], [event_time], day, _earlier=max_before(F.col("_state")))
     in_force = in_force.select(key, event_time, F.greatest("_state", "_earlier").alias("_state"))
-    return events.join(in_force, [key, event_time], "left")
+    moment = [key, event_time]
+    return salted_join(events, in_force, moment, "left", is_hot(events, moment))

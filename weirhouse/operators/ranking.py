@@ -25,15 +25,6 @@ def latest_per_key(
     )
 
 
-def first_rows_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Keep all rows tied for their key's least `order`. Null keys and orders are dropped.
-
-    Unlike a ranking window, the join can be split among tasks when the ties are many.
-    """
-    firsts = df.groupBy(*keys).agg(F.min(order).alias(order))
-    return df.join(firsts, [*keys, order], "left_semi").select(*df.columns)
-
-
 def top_rows(df: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows by `order`, numbered from 1 in a leading `position` column."""
     position = F.row_number().over(Window.orderBy(*order)).alias("position")

@@ -8,6 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The share of a table's rows from which a key counts as hot.
+HOT_SHARE = 0.01
+
 
 def salt(buckets: int, *columns: str | Column) -> Column:
     """A bucket number that, unlike a random one, is the same when a lost task runs again."""
@@ -58,7 +61,7 @@ def repeat_rows(df: DataFrame, copies: str, chunk: int = 1_000) -> DataFrame:
     )
 
 
-def hot_keys(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
+def hot_keys(df: DataFrame, column: str, share: float = HOT_SHARE) -> DataFrame:
     """Estimate in one pass which values hold at least `share` of a column's non-null rows.
 
     Tasks exchange fixed-size frequent-item sketches instead of keys. Every such value is reported,
@@ -82,6 +85,13 @@ def hot_keys(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     )
 
 
+def is_hot(df: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition on `keys` that picks the at most 200 hot keys found by one pass over `df`."""
+    key_hash = F.xxhash64(*keys)
+    found = hot_keys(df.select(key_hash.alias("key_hash")), "key_hash").collect()
+    return key_hash.isin([int(row.key_value) for row in found])
+
+
 def even_slice(slices: int) -> Column:
     """Deal rows to slices in turn, each task starting at another slice."""
     turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
