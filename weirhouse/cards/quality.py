@@ -68,7 +68,7 @@ def line_verdict(feed: Feed) -> Column:
         "bad_time": feed.time().isNotNull(),
         "bad_value": value_is_valid,
     }
-    failures = (F.when(~passes.eqNullSafe(True), verdict) for verdict, passes in checks.items())
+    failures = (F.when(passes, None).otherwise(verdict) for verdict, passes in checks.items())
     return F.coalesce(*failures, F.lit("ok"))
 
 

@@ -92,7 +92,7 @@ JOBS = {
 
 # Outputs that take more than a plain Parquet scan to read.
 READERS = {
-    "card-mart": mart.read_mart,
+    "cards-mart": mart.read_mart,
     "cards-first-use": card_streams.read_first_transactions,
     "leads-replica": leads.read_replica,
     "leads-movements": leads.read_bank_movements,

@@ -5,7 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import (
+    FeatureHasher,
+    SQLTransformer,
+    VarianceThresholdSelector,
+    VectorAssembler,
+)
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,9 +78,9 @@ def _stages(examples: DataFrame) -> list:
         fit_standardizer(examples, _QUANTITIES),
         # Hashing needs no vocabulary, so the model stays small and takes unseen categories.
         FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=256),
-        VectorAssembler(
-            inputCols=[*standard_names(_QUANTITIES), "categories"], outputCol="features"
-        ),
+        VectorAssembler(inputCols=[*standard_names(_QUANTITIES), "categories"], outputCol="inputs"),
+        # Constant inputs, such as unused hash buckets, would make the equations singular.
+        VarianceThresholdSelector(featuresCol="inputs", outputCol="features"),
         # Reweighted least squares converges in a handful of passes over the examples.
         GeneralizedLinearRegression(
             family="binomial", regParam=0.01, tol=1e-3, predictionCol="approval_probability"

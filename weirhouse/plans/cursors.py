@@ -12,12 +12,10 @@ from weirhouse.functions.times import date_literal
 from weirhouse.operators.merge import upsert
 from weirhouse.operators.ranking import latest_per_key
 from weirhouse.sinks.versions import VersionedTable
-from weirhouse.storage import folder_values
+from weirhouse.storage import folder_values, list_names
 
 CURSOR_SCHEMA = "table_name string, max_date date, updated_at timestamp_ntz"
 
-_NO_DATA_ERRORS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
 
 def lake_cursor(spark: SparkSession, path: str, column: str, day_column: str) -> str | None:
     """The greatest time, as text, in a lake whose `day_column` folders hold that time's date.
@@ -25,12 +23,14 @@ def lake_cursor(spark: SparkSession, path: str, column: str, day_column: str) ->
     Only the newest folder with rows is opened. A missing or empty lake has no cursor. Any other
     failure is raised, because starting over would append the whole source a second time.
     """
+    if all(name.startswith(("_", ".")) for name in list_names(spark, path)):
+        return None
     days = [day for day in folder_values(spark, path, day_column) if day[0].isdigit()]
     for folder in [*(f"{path}/{day_column}={day}" for day in reversed(days)), path]:
         try:
             cursor = spark.read.parquet(folder).agg(F.max(column).cast("string")).first()[0]
         except AnalysisException as error:
-            if error.getCondition() not in _NO_DATA_ERRORS:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             continue
         if cursor is not None:
