@@ -6,10 +6,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+# The scratch folder behind each table that `materialize` has returned.
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a URI."""
@@ -65,9 +69,23 @@ def materialize(df: DataFrame) -> DataFrame:
 
     This cuts lineage in a way that survives lost executors, and tells Spark the real size.
     """
-    path = f"{scratch_folder(df.sparkSession, 'step')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession, "step")
+    df.write.parquet(f"{folder}/rows")
+    step = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+    _step_folders[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Delete the scratch files of materialized tables that nothing will read again.
+
+    Only folders that `materialize` made in this run can go; any other table is left alone.
+    """
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            filesystem, location = locate(step.sparkSession, folder)
+            filesystem.delete(location, True)
+            filesystem.cancelDeleteOnExit(location)
 
 
 @contextmanager
