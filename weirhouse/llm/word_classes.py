@@ -75,7 +75,7 @@ def gains(transitions: np.ndarray, before: np.ndarray, after: np.ndarray, own: f
     for counts, added in ((transitions, after), (transitions.T, before)):
         touched = counts[:, added > 0]
         total += (_n_log_n(touched + added[added > 0]) - _n_log_n(touched)).sum(axis=1)
-    inner, sizes = transitions.diagonal(), transitions.sum(axis=1)
+    inner, sizes = transitions.diagonal(), transitions.sum(axis=1) + before
     total += _n_log_n(inner + before + after + own) + _n_log_n(inner)
     total -= _n_log_n(inner + before) + _n_log_n(inner + after)
     return total - 2 * (_n_log_n(sizes + after.sum() + own) - _n_log_n(sizes))
