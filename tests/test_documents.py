@@ -19,6 +19,12 @@ MALFORMED = [
     '{"a":1,"unknown":tru}',
     '{"a":1,"unknown":"line\nbreak"}',
     "[1,2",
+    '{"a":1},"x":2',
+    '{"a":1},"":{"a":2}',
+    '{"a":1},"x":null}}',
+    '{"a":1}},"x":{"":{"a":2}',
+    '{"a":"mistyped"},"x":2',
+    '[1],"x":[2]',
 ]
 SCHEMA = "struct<a:bigint,list:array<double>,z:string>"
 
@@ -42,10 +48,21 @@ def test_a_mistyped_field_does_not_take_its_neighbours_along(table):
         '\n {"a": 1, "new": {"x": []}}\n': (1, None, None),
         '{"a":"many","list":[1,{},3],"z":"kept"}': (None, [1.0, None, 3.0], "kept"),
         '{"a":99999999999999999999,"list":7,"z":"kept"}': (None, None, "kept"),
+        '{"a":12.7,"list":[true,"1",[2],4.5]}': (None, [None, None, None, 4.5], None),
+        '{"a":true,"z":"kept"}': (None, None, "kept"),
+        '{"a":"12","z":12}': (None, None, "12"),
+        '{"a":[1],"x":1,"x":2,"z":"first","z":"last"}': (None, None, "last"),
     }
     assert parsed(table, cases) == cases
 
 
+def test_mistyped_elements_deep_inside_arrays_are_null(table):
+    text = '[7,{"id":1,"x":0,"x":0,"at":{"point":[1,"a"]}},{"id":1.5,"at":3},null]'
+    schema = "array<struct<id:bigint,at:struct<point:array<double>>>>"
+    (row,) = with_json(texts(table, [text]), "value", F.col("text"), schema).collect()
+    assert row.value == [None, (1, ([1.0, None],)), (None, None), None]
+
+
 def test_well_formedness(table):
     cases = {
         " {}": (True, True),
@@ -59,4 +76,4 @@ def test_well_formedness(table):
 def test_filters_do_not_repeat_the_parse(spark):
     documents = with_json(spark.range(3), "value", F.col("id").cast("string"), SCHEMA)
     picked = documents.where("value.a > 0 AND value.z IS NOT NULL").select("value.a", "value.z")
-    assert plan_of(picked).count("from_json(") == 1
+    assert plan_of(picked).count("from_json(") == plan_of(documents).count("from_json(")

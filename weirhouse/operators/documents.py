@@ -1,57 +1,95 @@
 """Strict JSON parsing: text that is not well-formed as a whole yields no field at all.
 
-Spark's parsers stop after the first value and may salvage the start of a broken one. So the
-text is framed by an object whose last field is only reached if the text is one complete value.
+Spark's parser stops after the first value and may salvage the start of a broken one. So the text
+becomes the first of two entries of an object, whose second key is a secret that no text can forge.
+Reading back exactly those two entries proves that the text was one complete value.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_rejected",
 }
+_SECRET = f"_{secrets.token_hex(8)}"
+_ANY_OBJECT = f"struct<{_SECRET}:boolean>"
 
 
 def with_json(df: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add a column holding `text` parsed as a declared struct or array type.
 
-    It is null if the text is malformed or is another kind of value. A field of another type is cast
-    if possible and is null otherwise; either way the other fields are kept.
+    It is null if the text is malformed or is another kind of value. A field or element of another
+    JSON type is null and its neighbours are kept: neither `12.7`, `true` nor `"12"` is an integer.
+    Only a string takes any value, as its JSON text. Of repeated keys the last counts.
     """
-    frame_type = f"struct<_value:{schema},_complete:boolean,_rejected:string>"
-    quick = F.col("_quick")
     frame = F.col("_frame")
-    # The variant parser takes twice as long but isolates mistyped fields, so it gets the rejects.
-    careful = F.try_parse_json(_framed(text)).try_cast(frame_type)
-    chosen = F.when(quick["_rejected"].isNull(), quick).otherwise(careful)
+    # The parser rejects a whole text for one mistyped field, so rejects get a slower second look.
+    salvaged = F.when(_is_well_formed(text, "string"), _salvage(text, DataType.fromDDL(schema)))
+    accepted = F.when(_is_intact(frame), frame[_SECRET][""])
+    value = F.when(frame["_rejected"].isNull(), accepted).otherwise(salvaged)
     return (
-        df.withColumn("_quick", F.from_json(_framed(text), frame_type, _STRICT))
+        df.withColumn("_frame", _parse_framed(text, schema))
         # Filters cannot move below a generator, where each would parse the text once more.
-        .withColumn("_frame", F.explode(F.array(chosen)))
-        .withColumn(name, F.when(frame["_complete"], frame["_value"]))
-        .drop("_quick", "_frame")
+        .withColumn(name, F.explode(F.array(value)))
+        .drop("_frame")
     )
 
 
 def is_json_object(text: Column) -> Column:
     """Whether text is a well-formed JSON object. Never null."""
-    return _is_well_formed(text, r"\{")
+    return text.rlike(r"\A\s*\{") & _is_well_formed(text, _ANY_OBJECT)
 
 
 def is_json_container(text: Column) -> Column:
     """Whether text is a well-formed JSON object or array. Never null."""
-    return _is_well_formed(text, r"[{\[]")
+    return text.rlike(r"\A\s*[{\[]") & _is_well_formed(text, "string")
+
+
+def _is_well_formed(text: Column, schema: str) -> Column:
+    return F.exists(F.array(_parse_framed(text, schema)), _is_intact)
+
+
+def _parse_framed(text: Column, schema: str) -> Column:
+    framed = F.concat(F.lit(f'{{"{_SECRET}":{{"":'), text, F.lit(f',"{_SECRET}":null}}}}'))
+    return F.from_json(framed, f"struct<{_SECRET}:map<string,{schema}>,_rejected:string>", _STRICT)
+
+
+def _is_intact(frame: Column) -> Column:
+    return frame["_rejected"].isNull() & F.map_keys(frame[_SECRET]).eqNullSafe(F.lit(["", _SECRET]))
+
+
+def _salvage(text: Column, kind: DataType) -> Column:
+    """Read well-formed text. The parser skips mistyped fields, but arrays need taking apart."""
+    wrapper = StructType([StructField("value", _with_raw_elements(kind))])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), wrapper, _STRICT)
+    # As a lambda's argument, the text is parsed once for all its fields.
+    return F.transform(F.array(parsed["value"]), lambda value: _read_elements(value, kind))[0]
 
 
-def _is_well_formed(text: Column, opening: str) -> Column:
-    frame = F.from_json(_framed(text), "_complete boolean, _rejected string", _STRICT)
-    accepted = F.struct(F.lit(True), F.lit(None).cast("string"))
-    return F.coalesce(text.rlike(rf"\A\s*{opening}") & (frame == accepted), F.lit(False))
+def _with_raw_elements(kind: DataType) -> DataType:
+    """The type with arrays that accept any element."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _with_raw_elements(f.dataType)) for f in kind])
+    if isinstance(kind, ArrayType):
+        as_text = isinstance(kind.elementType, StructType | ArrayType | StringType)
+        return ArrayType(StringType() if as_text else VariantType())
+    return kind
 
 
-def _framed(text: Column) -> Column:
-    return F.concat(F.lit('{"_value":'), text, F.lit(',"_complete":true}'))
+def _read_elements(value: Column, kind: DataType) -> Column:
+    raw = _with_raw_elements(kind)
+    if raw == kind:
+        return value
+    if isinstance(kind, StructType):
+        fields = (_read_elements(value[f.name], f.dataType).alias(f.name) for f in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if raw.elementType == VariantType():
+        value = F.transform(value, lambda element: F.to_json(element))
+    return F.transform(value, lambda element: _salvage(element, kind.elementType))
