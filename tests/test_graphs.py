@@ -62,8 +62,7 @@ def test_proximity_links_connect_what_all_pairs_would(table, positions, exact_pa
     assert groups_of(links) == expected
 
 
-@pytest.mark.parametrize("direct_limit", [100, 1])
-def test_reach_probability_with_loops_and_dead_ends(table, direct_limit):
+def test_reach_probability_with_loops_and_dead_ends(table):
     moves = [
         ("new", "held", 1),
         ("new", "done", 499),
@@ -76,7 +75,14 @@ def test_reach_probability_with_loops_and_dead_ends(table, direct_limit):
     ]
     frame = table(moves, "source string, target string, moves bigint")
     from_new = 0.499 / (1 - 1e-6)
-    chances = dict(reach_probability(frame, "done", direct_limit).collect())
+    chances = dict(reach_probability(frame, "done").collect())
     assert chances == pytest.approx(
         {"done": 1, "new": from_new, "held": from_new / 1_000}, abs=1e-11
     )
+
+
+def test_reach_probability_of_a_long_loop_that_hardly_leaks(table):
+    ring = [(f"s{n}", f"s{(n + 1) % 3_000}", 3_996) for n in range(3_000)]
+    moves = table([*ring, ("s0", "done", 1), ("s0", "lost", 3)], "source string, target string, moves long")
+    chances = dict(reach_probability(moves, "done").collect())
+    assert chances == pytest.approx({"done": 1, **{source: 0.25 for source, _, _ in ring}})

@@ -1,73 +1,83 @@
-"""Absorption probabilities of a Markov chain that is given by counted moves."""
+"""Absorption probabilities of a Markov chain that is given by counted moves.
+
+States are bypassed in rounds: a move into one is replaced by the moves out of it, and moves from a
+state to itself are dropped, since they only delay. This is Gaussian elimination by joins, exact
+however slowly a loop leaks. A round takes states that are not neighbours, those with the fewest
+links first, so a chain loses about a third of its states each time and stays sparse.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from itertools import count
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import lookup_join
 from weirhouse.sources.tables import inline_table
-from weirhouse.storage import materialize
-
-_SCHEMA = "state string, probability double"
-_TOLERANCE = 1e-12
+from weirhouse.storage import materialize, release
 
 
-def reach_probability(moves: DataFrame, goal: str, direct_limit: int = 2_000) -> DataFrame:
+def reach_probability(moves: DataFrame, goal: str) -> DataFrame:
     """The chance of ever reaching `goal`, as `state, probability`, for the states that can.
 
-    `moves` holds `source, target, moves`, one row per pair of different states. Up to
-    `direct_limit` pairs are solved as a linear system; larger chains are iterated with joins.
+    `moves` holds `source, target, moves`, one row per pair of different states.
     """
-    moves = materialize(moves.where(F.col("source") != goal).select("source", "target", "moves"))
-    few_moves = moves.limit(direct_limit + 1).collect()
-    if len(few_moves) <= direct_limit:
-        return F.broadcast(inline_table(moves.sparkSession, _solve(few_moves, goal), _SCHEMA))
-    return _iterate(moves, goal)
+    weight = F.col("moves").cast("double").alias("weight")
+    steps = materialize(moves.where(F.col("source") != goal).select("source", "target", weight))
+    for seed in count():
+        bypassed = materialize(_independent_states(steps, seed))
+        if bypassed.isEmpty():
+            break
+        before, steps = steps, materialize(_bypass(steps, bypassed, goal))
+        release(before, bypassed)
+    arrivals = _chances(steps).where(F.col("target") == goal).drop("target")
+    certain = inline_table(moves.sparkSession, [(goal, 1.0)], "state string, probability double")
+    return certain.union(arrivals)
 
 
-def _solve(moves: Sequence[Row], goal: str) -> list[tuple[str, float]]:
-    totals = defaultdict(int)
-    sources = defaultdict(set)
-    for source, target, count in moves:
-        totals[source] += count
-        sources[target].add(source)
-    # Closed loops would make the system singular, so only states that lead to the goal enter it.
-    hopeful, frontier = set(), {goal}
-    while frontier:
-        hopeful |= frontier
-        frontier = set().union(*(sources[state] for state in frontier)) - hopeful
-    index = {state: position for position, state in enumerate(sorted(hopeful))}
-    system = np.eye(len(index))
-    certain = system[index[goal]].copy()
-    for source, target, count in moves:
-        if target in index:
-            system[index[source], index[target]] -= count / totals[source]
-    return list(zip(index, np.linalg.solve(system, certain).clip(0, 1).tolist()))
+def _independent_states(steps: DataFrame, seed: int) -> DataFrame:
+    """The states with moves in and out that rank before all such neighbours, as `source`."""
+    ends = steps.selectExpr(
+        "stack(2, source, target, true, target, source, false) AS (state, other, leaves)"
+    )
+    rank = F.struct(F.count("*"), F.xxhash64(F.lit(seed), "state"), "state")
+    ranks = (
+        ends.groupBy("state")
+        .agg(rank.alias("rank"), (F.max("leaves") & ~F.min("leaves")).alias("is_passage"))
+        .where("is_passage")
+        .select("state", "rank")
+    )
+    rivals = (
+        lookup_join(ends, ranks.toDF("other", "rank"), ["other"], "inner")
+        .groupBy("state")
+        .agg(F.min("rank").alias("rival"))
+    )
+    winners = ranks.join(rivals, "state", "left").where("rival IS NULL OR rank < rival")
+    return winners.select(F.col("state").alias("source"))
 
 
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    """Add up the chances of arriving after exactly one, two, ... moves until they die out."""
-    totals = moves.groupBy("source").agg(F.sum("moves").alias("total"))
-    share = F.col("moves") / F.col("total")
-    steps = materialize(
-        lookup_join(moves, totals, ["source"]).select(
-            "source", F.col("target").alias("state"), share.alias("step")
+def _bypass(steps: DataFrame, bypassed: DataFrame, goal: str) -> DataFrame:
+    """Lead the moves into some states on to their successors. Dead ends become one null state."""
+    onward = _chances(lookup_join(steps, bypassed, ["source"], "left_semi"))
+    alive = steps.select(F.col("source").alias("target"), F.lit(True).alias("is_alive")).distinct()
+    target = F.col("target")
+    return (
+        lookup_join(steps, alive, ["target"])
+        .join(onward.toDF("target", "successor", "chance"), "target", "left")
+        .groupBy(
+            "source",
+            F.when(F.col("chance").isNotNull(), F.col("successor"))
+            .when(F.col("is_alive") | (target == goal), target)
+            .alias("reached"),
         )
+        .agg(F.sum(F.col("weight") * F.coalesce("chance", F.lit(1))))
+        .toDF("source", "target", "weight")
+        .where(~target.eqNullSafe(F.col("source")) & (F.col("weight") > 0))
     )
-    chances = inline_table(moves.sparkSession, [(goal, 1.0, 1.0)], f"{_SCHEMA}, gain double")
-    while chances.agg(F.max("gain")).first()[0] > _TOLERANCE:
-        gain = F.col("step") * F.col("gain")
-        gains = steps.join(chances.where(F.col("gain") > 0), "state").select(
-            F.col("source").alias("state"), gain.alias("probability"), gain.alias("gain")
-        )
-        chances = materialize(
-            gains.unionByName(chances.withColumn("gain", F.lit(0.0)))
-            .groupBy("state")
-            .agg(F.sum("probability").alias("probability"), F.sum("gain").alias("gain"))
-        )
-    return chances.select("state", F.least("probability", F.lit(1.0)).alias("probability"))
+
+
+def _chances(steps: DataFrame) -> DataFrame:
+    totals = steps.groupBy("source").agg(F.sum("weight").alias("total"))
+    shares = lookup_join(steps, totals, ["source"], "inner")
+    return shares.select("source", "target", (F.col("weight") / F.col("total")).alias("chance"))
