@@ -78,6 +78,15 @@ def test_instants_are_cut_toward_zero_and_dated_in_utc(check):
     check(seconds_and_date, cases, "bigint")
 
 
+def test_epochs_beyond_the_calendar_are_kept(check):
+    def round_trip(count):
+        instant = F.unix_millis(times.epoch_to_instant(count, times.MILLIS))
+        moment = times.epoch_to_wall_clock(count, times.MILLIS)
+        return F.struct(instant, times.wall_clock_to_epoch(moment, times.MILLIS))
+
+    check(round_trip, {count: (count, count) for count in (10**15, -(10**15))}, "bigint")
+
+
 def test_wall_clocks_and_epochs_keep_their_fractions(check):
     moments = {
         -1: datetime(1969, 12, 31, 23, 59, 59, 999_999),

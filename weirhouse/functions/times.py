@@ -1,6 +1,6 @@
 """Conversions between epoch counts, instants (`timestamp`) and wall clocks (`timestamp_ntz`).
 
-Wall clocks mean UTC. Epoch counts outside the years 1 to 9999 become null.
+Wall clocks mean UTC. Only an epoch count that would overflow a timestamp becomes null.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ MICROS = 1_000_000
 
 _EPOCH = datetime(1970, 1, 1)
 _SECONDS_PER_DAY = 86_400
-_FIRST_SECOND = -62_135_596_800
-_END_SECOND = 253_402_300_800
+# The whole days that 64 bits of microseconds hold on either side of 1970, in seconds.
+_LIMIT_SECONDS = 106_751_991 * _SECONDS_PER_DAY
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -38,13 +38,13 @@ def is_among(day: Column, days: Iterable[date]) -> Column:
 def epoch_to_instant(count: Column, per_second: int) -> Column:
     """An instant from `MILLIS` or `MICROS` since 1970, cut toward zero to whole seconds."""
     seconds = F.call_function("div", count, F.lit(per_second))
-    return F.when(_in_calendar(count, per_second), F.timestamp_seconds(seconds))
+    return F.when(_fits_timestamp(count, per_second), F.timestamp_seconds(seconds))
 
 
 def epoch_to_wall_clock(count: Column, per_second: int) -> Column:
     """A wall clock from `MILLIS` or `MICROS` since 1970, with its fraction kept."""
     moment = F.timestamp_add("MICROSECOND", count * (MICROS // per_second), wall_clock(_EPOCH))
-    return F.when(_in_calendar(count, per_second), moment)
+    return F.when(_fits_timestamp(count, per_second), moment)
 
 
 def wall_clock_to_epoch(moment: Column, per_second: int = 1) -> Column:
@@ -93,5 +93,5 @@ def days_until(start: Column, end: Column) -> Column:
     return F.when(start < end, F.transform(offsets, lambda offset: F.date_add(start, offset)))
 
 
-def _in_calendar(count: Column, per_second: int) -> Column:
-    return (count >= _FIRST_SECOND * per_second) & (count < _END_SECOND * per_second)
+def _fits_timestamp(count: Column, per_second: int) -> Column:
+    return count.between(-_LIMIT_SECONDS * per_second, _LIMIT_SECONDS * per_second)
