@@ -211,3 +211,10 @@ def test_changes_and_history_reproduce_every_snapshot(table):
         assert dict(replica.values()) == copy
         in_force = [row for row in history if row.valid_from <= day < (row.valid_to or july(31))]
         assert Counter((row.key, row.value) for row in in_force) == Counter(copy.items())
+
+
+def test_more_tasks_make_smaller_keys_hot(spark, configure):
+    rows = spark.range(20_000).selectExpr("if(id < 130, -1, id) AS key")
+    assert rows.where(skew.is_hot(rows, ["key"])).count() == 0
+    configure({"spark.sql.shuffle.partitions": "200"})
+    assert rows.where(skew.is_hot(rows, ["key"])).count() == 130

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirhouse.operators.joins import lookup_join
 from weirhouse.session import ship_module
-from weirhouse.storage import materialize
+from weirhouse.storage import materialize, release
 
 ship_module(__name__)
 
@@ -31,28 +32,23 @@ def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> Dat
     """
     edges = materialize(_simple_edges(edges))
     passes = []
-    while (size := edges.count()) > 0:
-        tasks = math.ceil(size / edges_per_task)
-        groups = _group_within_tasks(edges, tasks, seed=len(passes))
-        if tasks == 1:
-            passes.append(materialize(groups.select("node", F.col("root").alias("component"))))
-            break
+    while (tasks := math.ceil(edges.count() / edges_per_task)) > 1:
         # A node has at most one row per task, which bounds this window.
         by_priority = Window.partitionBy("node").orderBy("priority", "root")
-        groups = materialize(
-            groups.select("node", "root", F.first("root").over(by_priority).alias("component"))
-        )
-        passes.append(groups.select("node", "component").distinct())
-        edges = materialize(_simple_edges(groups.select("root", "component")))
-    if not passes:
-        return edges.toDF("node", "component")
-    labels = passes.pop()
-    while passes:
-        labels = materialize(
-            passes.pop()
-            .join(labels.toDF("component", "merged_into"), "component", "left")
-            .select("node", F.coalesce("merged_into", "component").alias("component"))
-        )
+        component = F.first("root").over(by_priority).alias("component")
+        groups = _group_within_tasks(edges, tasks, seed=len(passes))
+        passes.append(materialize(groups.select("node", "root", component)))
+        release(edges)
+        edges = materialize(_simple_edges(passes[-1].select("root", "component")))
+    groups = _group_within_tasks(edges, 1, seed=len(passes))
+    labels = materialize(groups.select("node", F.col("root").alias("component")))
+    release(edges)
+    for groups in reversed(passes):
+        members, merges = groups.select("node", "component").distinct(), labels
+        merged = lookup_join(members, merges.toDF("component", "merged_into"), ["component"])
+        component = F.coalesce("merged_into", "component").alias("component")
+        labels = materialize(merged.select("node", component))
+        release(groups, merges)
     return labels
 
 

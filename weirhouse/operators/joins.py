@@ -144,7 +144,7 @@ def as_of_join(
     long_keys = histories.where(is_long).select(key)
     if not long_keys.isEmpty():
         # Stored rows are no longer partitioned by key, so the scan can spread a hot one.
-        long_events = materialize(joined.where(is_long).select(events.columns))
+        long_events = materialize(salted_join(events, long_keys, [key], "left_semi", hot))
         long_states = salted_join(states, long_keys, [key], "left_semi", is_hot(states, [key]))
         resolved = resolved.unionByName(
             _scan_states(long_events, materialize(long_states), key, event_time, state_time)

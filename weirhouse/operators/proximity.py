@@ -73,11 +73,13 @@ def proximity_links(
         settled = pairs.where(witnessed).select("source", "target")
         unsettled = pairs.join(settled, ["source", "target"], "left_anti")
         few = (F.col("a.size") <= exact_pairs / F.col("b.size")) | F.lit(level == _FINEST_LEVEL)
-        links += [settled, _compare_points(unsettled.where(few), points, reach)]
-        crowded = unsettled.where(~few)
-        if crowded.isEmpty():
+        has_few, has_crowded = unsettled.agg(F.max(few), F.max(~few)).first()
+        links.append(settled)
+        if has_few:
+            links.append(_compare_points(unsettled.where(few), points, reach))
+        if not has_crowded:
             break
-        points, pairs = _halve(crowded, points, reach.cell(level + 1))
+        points, pairs = _halve(unsettled.where(~few), points, reach.cell(level + 1))
     return reduce(DataFrame.unionByName, links)
 
 

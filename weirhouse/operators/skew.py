@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # The share of a table's rows from which a key counts as hot.
 HOT_SHARE = 0.01
+# The least share that Spark's largest sketch can resolve. It bounds the hot keys to 32,000.
+_FINEST_SHARE = 1 / 16_000
 
 
 def salt(buckets: int, *columns: str | Column) -> Column:
@@ -86,9 +88,15 @@ def hot_keys(df: DataFrame, column: str, share: float = HOT_SHARE) -> DataFrame:
 
 
 def is_hot(df: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition on `keys` that picks the at most 200 hot keys found by one pass over `df`."""
+    """A condition on `keys` that picks the hot keys found by one pass over `df`.
+
+    A key is hot if it alone has as many rows as a shuffle gives one task, and always from
+    `HOT_SHARE` on. So the more tasks a table needs, the smaller the share that counts.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = min(HOT_SHARE, max(1 / tasks, _FINEST_SHARE))
     key_hash = F.xxhash64(*keys)
-    found = hot_keys(df.select(key_hash.alias("key_hash")), "key_hash").collect()
+    found = hot_keys(df.select(key_hash.alias("key_hash")), "key_hash", share).collect()
     return key_hash.isin([int(row.key_value) for row in found])
 
 
