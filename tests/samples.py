@@ -86,6 +86,11 @@ def data_files(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("part-*") if "_checkpoint" not in path.parts}
 
 
+def json_files(folder: str) -> dict[str, int]:
+    """The JSON files below a folder, each with a number that changes when it is replaced."""
+    return {str(f.relative_to(folder)): f.stat().st_ino for f in Path(folder).rglob("*.json")}
+
+
 def plan_of(df: DataFrame) -> str:
     """The physical plan; after `collect`, as it was finally executed."""
     return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

@@ -4,15 +4,16 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import connect, rows_of
-from tests.samples import NO_PAUSE, ScriptedTransport, data_files, deliver, july, responses
+from tests.samples import NO_PAUSE, ScriptedTransport, data_files, deliver, july, messages, responses
 from weirhouse.activities import queries, reports, sql, topic
 from weirhouse.activities.backfill import backfill_activities
 from weirhouse.activities.records import FEED, TOPIC
 from weirhouse.activities.silver import build_silver
 from weirhouse.activities.sport_model import predict_sports
-from weirhouse.sources.raw import page_area
+from weirhouse.sources.raw import read_pages
 from weirhouse.sources.topics import FileTopics
 
 
@@ -25,7 +26,7 @@ def test_a_backfill_lands_complete_days_and_replaces_all_their_pages(spark, tabl
         accounts = table([[1]], "account_id bigint")
         transport = ScriptedTransport(script)
         outcomes = backfill_activities(transport, accounts, root, july(1), july(5), NO_PAUSE)
-        landed = page_area(spark, root).read().collect()
+        landed = read_pages(spark, root).where("body != '[]'").collect()
         days = [tuple(row)[2:] for row in sorted(outcomes.collect())]
         return days, sorted((row.request_day.day, row.page) for row in landed)
 
@@ -85,19 +86,55 @@ def test_published_messages_equal_the_fetched_elements(spark, data_dir):
 def test_a_dump_keeps_every_field_and_reports_unreadable_messages(spark, root):
     topics = FileTopics(spark, f"{root}/topics")
     raw_root = f"{root}/raw"
+    with pytest.raises(FileNotFoundError):
+        topic.dump_topic(topics, july(1), raw_root)
+    deliver(topics, TOPIC, [])
     topic.dump_topic(topics, july(1), raw_root)
     assert not Path(raw_root).exists()
 
     activity = {"id": 1, "name": 'a "b"\n😀', "brand_new": [None]}
     # The unreadable values are made up for the test.
-    deliver(topics, TOPIC, [json.dumps(activity, indent=1), None, "[]", '{"id": 2', "{}"])
+    unusable = [None, "[]", '{"id": 2', '{"id":2},"x":2']
+    deliver(topics, TOPIC, [json.dumps(activity, indent=1), *unusable, "{}"])
     for _ in range(2):
         unreadable = topic.dump_topic(topics, july(1), raw_root)
-    assert sorted(row.msg_offset for row in unreadable.collect()) == [1, 2, 3]
+    assert sorted(row.msg_offset for row in unreadable.collect()) == [1, 2, 3, 4]
     (file,) = data_files(f"{raw_root}/run_date=2024-07-01")
     assert json.loads(file.read_bytes()) == [activity, {}]
 
 
+def test_dumped_files_are_bounded_by_bytes(spark, root):
+    topics = FileTopics(spark, f"{root}/topics")
+    deliver(topics, TOPIC, [json.dumps({"name": "x" * 88})] * 20)
+    topic.dump_topic(topics, july(1), f"{root}/raw", bytes_per_file=501)
+    assert [len(json.loads(file.read_bytes())) for file in data_files(f"{root}/raw")] == [5] * 4
+
+
+def test_weekly_totals_take_the_last_version_of_each_activity(spark):
+    def run(number, day, seconds, meters):
+        start = f"{july(day)}T23:30:00Z"
+        fields = {"start_date_local": start, "moving_time": seconds, "distance": meters}
+        return {"id": number, "sport_type": "Run", **fields}
+
+    body = json.dumps([run(1, 1, 9, 9), run(1, 1, 100, 400), run(2, 7, 300, 600), run(3, 8, 0, None)])
+    assert sorted(reports.weekly_totals(responses(spark, FEED, [body])).collect()) == [
+        (0, july(1), "Run", 2, 400, 1000.0, 0.0, 2.5),
+        (0, july(8), "Run", 1, 0, 0.0, 0.0, None),
+    ]
+
+
+def test_sources_are_compared_by_their_latest_versions(spark):
+    fetched = [{"id": number, "kudos_count": 5} for number in (1, 2, 3)]
+    sent = [*fetched[:2], {"id": 2, "kudos_count": 6}, {"id": 4}]
+    sources = responses(spark, FEED, [json.dumps(fetched)]), messages(spark, TOPIC, map(json.dumps, sent))
+    assert sorted(reports.reconcile_sources(*sources).collect()) == [
+        (1, "same", 5, 5),
+        (2, "different", 5, 6),
+        (3, "pages_only", 5, None),
+        (4, "topic_only", None, None),
+    ]
+
+
 def test_drift_tells_null_from_empty_and_absent(spark):
     body = json.dumps([{"a": None, "A": ""}, {"a": [], "b": {"nested": None}}, {}, None, 5])
     drift = reports.schema_drift(responses(spark, FEED, [body])).drop("request_day", "first_seen")
@@ -116,3 +153,14 @@ def test_sports_with_one_example_or_none(spark, test_from, expected):
     body = json.dumps([{"id": 1, "sport_type": "Run"}, {"id": 2, "distance": -1}])
     predicted = predict_sports(responses(spark, FEED, [body]), test_from).collect()
     assert [row.predicted_type for row in predicted] == [expected] * 2
+
+
+def test_held_out_sports_change_no_prediction(spark):
+    def answer(number, sport, *distances):
+        body = json.dumps([{"id": d, "sport_type": sport, "distance": d} for d in distances])
+        return responses(spark, FEED, [body], number).withColumn("request_day", F.lit(july(number)))
+
+    answers = answer(1, "Walk", 900, 1_100).union(answer(2, "Ride", 40_000, 60_000))
+    predicted = predict_sports(answers.union(answer(3, "Secret", 1_000, 50_000)), july(3))
+    held_out = predicted.where("split = 'test'").select("activity_id", "predicted_type")
+    assert sorted(held_out.collect()) == [(1_000, "Walk"), (50_000, "Ride")]

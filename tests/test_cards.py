@@ -9,7 +9,7 @@ import pytest
 from tests.brute_force import groups_of
 from tests.compare import connect, rows_of
 from tests.samples import failing, july
-from weirhouse.cards import live, loads, mart, quality, queries
+from weirhouse.cards import live, loads, mart, quality, queries, usage
 from weirhouse.cards.feeds import (
     FEEDS,
     ISSUED,
@@ -22,6 +22,7 @@ from weirhouse.cards.feeds import (
 )
 from weirhouse.functions.sql import readable, valid_date
 from weirhouse.sinks.audit import AuditLog
+from weirhouse.sinks.files import overwrite
 from weirhouse.sources.tables import SCHEMAS, as_struct
 
 RUN_TIME = datetime(2024, 7, 9, 12)
@@ -149,12 +150,16 @@ def test_only_restated_days_are_written_and_logged(spark, feed_lines, audit_log,
         [status("a", 1), status("a", 2), (*status("a", 3), "cards_status_2024-07-04.csv")],
         [late, *(transaction("a", "5", day) for day in (1, 2, 3))],
     )
+    earlier = feed_lines(*([line] for line in (order("a"), status("a"), transaction("a", "999"))))
+    overwrite(mart.build_mart(earlier), f"{root}/mart", mart.MART_LAYOUT)
     assert sorted(mart.restate_mart(lines, f"{root}/mart", audit_log, RUN_TIME).collect()) == [
         (july(1), 1, 1, 0, 0, False),
         (july(2), 1, 1, 0, 1, True),
         (july(3), 0, 1, 1, 0, True),
     ]
-    assert levels(spark, f"{root}/mart") == [("2024-07-02", True), ("2024-07-03", False)]
+    untouched, *restated = levels(spark, f"{root}/mart")
+    assert untouched == ("2024-07-01", True)
+    assert restated == [("2024-07-02", True), ("2024-07-03", False)]
     assert {row.load_date for row in audit_log.read().collect()} == {"2024-07-02", "2024-07-03"}
 
 
@@ -272,3 +277,16 @@ def test_estimated_percentiles_are_close_in_rank(spark, data_dir):
             last = bisect_right(amounts, estimate)
             slack = 0.002 * len(amounts) + 1
             assert first <= last and first - slack <= share * len(amounts) <= last + slack
+
+
+def test_each_step_of_the_funnel_counts_cards_of_the_step_before(feed_lines):
+    lines = feed_lines(
+        [order(card) for card in "aabcde"],
+        [*(status(card) for card in "abcz"), status("d", text=NOT_ISSUED)],
+        [
+            *(transaction(card, "300.01") for card in "adz"),
+            transaction("b", "300"),
+            transaction("b", "900", day=2),
+        ],
+    )
+    assert usage.order_funnel(lines).collect() == [("https://cards.example/", 5, 3, 2, 1)]

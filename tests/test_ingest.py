@@ -3,10 +3,11 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.compare import rows_of
-from tests.samples import data_files, july
-from weirhouse.ingest.captures import capture_area, land_captures
+from tests.samples import data_files, failing, json_files, july
+from weirhouse.ingest.captures import land_captures, read_captures
 from weirhouse.ingest.copies import export_snapshot, full_refresh, parallel_extract
 from weirhouse.ingest.increments import incremental_load, repair_lake
 from weirhouse.sinks.audit import RowCountMismatch
@@ -31,13 +32,18 @@ def test_an_empty_source_leaves_an_empty_readable_copy(spark, source, root):
     assert lake_rows(spark, root) == {}
 
 
-def test_an_extract_of_the_wrong_size_fails(source, root):
+def test_a_failed_read_or_size_check_keeps_the_earlier_copy(spark, source, root):
     class Shrinking(SparkDatabase):
         def extent(self, table, column):
             return Extent(1, 2, rows=2)
 
+    full_refresh(source([(7, THIRD)]), "installs", root)
     with pytest.raises(RowCountMismatch):
         parallel_extract(Shrinking(source([(1, FIRST)]).find), "installs", root, "user_id")
+    broken = SparkDatabase(lambda _: spark.range(3).withColumn("id", failing("id")))
+    with pytest.raises(PySparkException, match="disk full"):
+        full_refresh(broken, "installs", root)
+    assert lake_rows(spark, root) == {(7, THIRD): 1}
 
 
 def test_a_snapshot_replaces_only_its_own_day(spark, source, root):
@@ -94,8 +100,11 @@ def test_a_capture_replaces_only_the_one_of_its_own_second(spark, table, root):
     later = [poll(3, 1, '{"v": 3}'), poll(4, 1, "[\n]"), poll(5, 1, '{"v"'), poll(6, 0, "{}", 500)]
     for polls in ([poll(1, 0, '{"v": 1}'), poll(2, 1, '{"v": 2}')], later, later):
         land_captures(table(polls, SCHEMAS["api_responses"]), root)
-    landed = capture_area(spark, root).read().collect()
+    landed = read_captures(spark, root).collect()
     assert sorted(
         (row.captured_at.second, row.body) for row in landed
     ) == [(0, '{"v": 1}'), (1, "[\n]")]
-    assert not any(":" in str(path) or "%3A" in str(path) for path in data_files(root))
+    before = json_files(root)
+    assert "feed=weather/capture_date=2024-07-01/account_1_at_10-00-01.json" in before
+    land_captures(table([poll(7, 2, "{}")], SCHEMAS["api_responses"]), root)
+    assert before.items() < json_files(root).items()

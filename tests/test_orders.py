@@ -3,6 +3,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import connect, rows_of
 from tests.samples import data_files, deliver, envelope, july, messages, micros
@@ -190,3 +191,32 @@ def test_routing_remembers_the_newest_time_across_a_restart(spark, topics, root)
         (4, NOON, "undated"),
     ]
     assert spark.read.parquet(f"{root}/routes/route=late").count() == 1
+
+
+def test_routing_is_the_same_with_one_file_per_batch(spark, topics, root, monkeypatch):
+    deliver(topics, TOPIC, [envelope(None, order(2, time="2024-07-01 18:00:00"))], offset=20)
+    deliver(topics, TOPIC, inserts([1]), offset=10)
+    monkeypatch.setattr("weirhouse.sources.files._MAX_BATCH_BYTES", 1)
+    query = live.stream_routes(topics, f"{root}/routes")
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    routed = live.read_routes(spark, f"{root}/routes").select("id", "newest_before", "route")
+    assert sorted(routed.collect()) == [(1, None, "on_time"), (2, NOON, "on_time")]
+    deliver(topics, TOPIC, inserts([3]), offset=15)
+    with pytest.raises(StreamingQueryException, match="after higher offsets"):
+        live.stream_routes(topics, f"{root}/routes").awaitTermination()
+
+
+def test_a_redelivered_change_neither_revives_nor_rolls_back_a_row(spark, orders):
+    later = [envelope(order(1), None), envelope(order(2), order(2, "shipped"))]
+    too_new = envelope(order(2), None, ts_ms=micros("2024-07-01 12:00:01") // 1_000)
+    topic = messages(spark, TOPIC, [*inserts([1, 2]), *later, *inserts([1, 2]), too_new])
+    assert changes.table_as_of(orders([]), topic, NOON).collect() == [(2, 1, "shipped", NOON)]
+
+
+def test_a_batch_adds_one_file_to_a_quiet_date(topics, root):
+    for partition in range(4):
+        values = [envelope(None, order(day, time=f"{july(day)} 10:00:00")) for day in (1, 2)]
+        deliver(topics, TOPIC, values, partition=partition)
+    lake.stream_to_lake(topics, f"{root}/lake").awaitTermination()
+    assert len(data_files(f"{root}/lake")) == 2

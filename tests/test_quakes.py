@@ -1,8 +1,12 @@
 import hashlib
+import os
 from collections import Counter
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.brute_force import close_pairs, groups_of
 from tests.compare import connect, rows_of
@@ -10,9 +14,8 @@ from tests.samples import NO_PAUSE, ScriptedTransport, collection, feature, july
 from weirhouse.plans.cursors import CursorTable
 from weirhouse.quakes import catalogue, events, landing, live, loads, queries, regions, sql
 from weirhouse.sinks.files import append
-from weirhouse.sinks.raw import land_documents
+from weirhouse.sinks.raw import land_pages
 from weirhouse.sources.database import SparkDatabase
-from weirhouse.sources.raw import page_area
 from weirhouse.sources.tables import SCHEMAS
 
 # A deliberately cut-off body, made up for these tests.
@@ -32,11 +35,11 @@ def lookup(table):
 
 
 @pytest.fixture
-def land(spark, table, root):
+def land(table, root):
     def land_page(account, day, body):
         schema = "account_id bigint, page int, request_day date, body string"
         page = table([(account, 1, july(day), body)], schema)
-        land_documents(page, page_area(spark, f"{root}/raw"), ["account_id"])
+        land_pages(page, f"{root}/raw")
 
     return land_page
 
@@ -78,35 +81,62 @@ def test_a_failed_day_holds_back_only_its_own_account(spark, table, root):
     assert run(before_its_cursor) == ([], [*first_account, (2, 1, 3), (2, 2, 3), (2, 3, 3)])
 
 
-def test_a_daily_load_adds_only_what_the_table_lacks(spark, land, warehouse, root):
-    land(1, 1, day_of_events(1, "a", "a", None))
+def test_nothing_is_asked_for_after_a_failed_day(spark, table, root):
+    # The answer of the second day is no response at all, so asking for it would fail the job.
+    transport = ScriptedTransport({(1, 1, 1): [(503,)], (1, 2, 1): [()]})
+    accounts, cursors = table([[1]], "account_id bigint"), CursorTable(spark, f"{root}/cursors")
+    period = (july(3), july(1), NO_PAUSE)
+    stopped = landing.land_quakes(transport, accounts, f"{root}/raw", cursors, *period)
+    assert stopped.collect() == [(1, july(1), 503)]
+
+
+def test_a_daily_load_leaves_exactly_the_current_events(spark, land, warehouse, root):
+    def load(*days):
+        malformed = loads.load_days(spark, f"{root}/raw", warehouse, "quakes", *days)
+        loaded = Counter(row.event_id for row in warehouse.read("quakes").collect())
+        return loaded, malformed.drop("file").collect()
+
+    land(1, 1, day_of_events(1, "a", "withdrawn", None))
     land(2, 1, CUT_OFF)
-    land(1, 2, day_of_events(2, "other day"))
-    malformed = loads.load_days(spark, f"{root}/raw", warehouse, "quakes", july(1), july(1))
-    assert malformed.collect() == [(2, 1, july(1))]
+    land(1, 2, day_of_events(2, "b"))
+    assert load() == ({"a": 1, "withdrawn": 1, None: 1, "b": 1}, [(2, 1, july(1))])
+    land(1, 1, day_of_events(1, "a", "a"))
     land(2, 1, day_of_events(1, "a"))
-    for _ in range(2):
-        loads.load_days(spark, f"{root}/raw", warehouse, "quakes", july(1), july(1))
-    assert rows_of(warehouse.read("quakes").select("event_id")) == {("a",): 3, (None,): 1}
-
-
-def test_the_enriched_load_appends_only_later_dates(land, lookup, warehouse, root):
-    arguments = (
-        f"{root}/raw",
-        SparkDatabase(lambda _: lookup),
-        f"{root}/regions",
-        warehouse,
-        "quakes",
-    )
+    land(1, 2, collection())
+    assert load(july(1), july(1)) == ({"a": 3, "b": 1}, [])
+    assert load() == ({"a": 3}, [])
+
+
+def test_a_daily_load_takes_foreign_files_and_refuses_unknown_layouts(spark, warehouse, root):
+    for day, folder in enumerate(["2024/07/01", "request_day=2024-07-02"], 1):
+        Path(root, folder).mkdir(parents=True)
+        Path(root, folder, "data.json").write_text(day_of_events(day, "x"))
+    loads.load_days(spark, root, warehouse, "quakes")
+    loaded = warehouse.read("quakes").select("request_day", "account_id", "event_id")
+    assert sorted(loaded.collect()) == [(july(1), None, "x"), (july(2), None, "x")]
+    Path(root, "2024", "events.json").write_text(collection())
+    with pytest.raises(ValueError, match="not a day folder"):
+        loads.load_days(spark, root, warehouse, "quakes")
+
+
+def test_the_enriched_load_appends_later_dates_and_skips_old_files(land, lookup, warehouse, root):
+    source = SparkDatabase(lambda _: lookup)
+    load = partial(loads.load_enriched, f"{root}/raw", source, f"{root}/regions", warehouse)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        loads.load_enriched(*arguments)
+        load("quakes")
     land(1, 2, day_of_events(2, "first"))
-    loads.load_enriched(*arguments)
+    load("quakes")
+    # An edit that keeps the file's size and time would show if the file were opened again.
+    covered = Path(root, "raw/2024/07/02/account_1_page_1.json")
+    written = covered.stat().st_mtime_ns
+    covered.write_text(day_of_events(9, "decoy"))
+    os.utime(covered, ns=(written, written))
     land(2, 2, day_of_events(2, "too late"))
-    land(1, 3, day_of_events(3, "next"))
-    land(1, 1, day_of_events(3, "in an unread folder"))
-    loads.load_enriched(*arguments, since=july(2))
-    assert sorted(row.id for row in warehouse.read("quakes").collect()) == ["first", "next"]
+    land(1, 1, day_of_events(3, "in an old folder"))
+    load("quakes")
+    assert rows_of(warehouse.read("quakes").select("id")) == {("first",): 1, ("in an old folder",): 1}
+    load("rebuilt")
+    assert warehouse.read("rebuilt").count() == 3
 
 
 def test_the_flow_stops_at_a_failed_step_and_then_finishes(spark, table, lookup, warehouse, root):
@@ -172,3 +202,48 @@ def test_a_region_can_span_the_180th_meridian(spark):
     assert proposed.collect() == [("asked", "unlabelled", None, "Isles")]
     untaught = regions.propose_regions(answers, test_from=july(1)).collect()
     assert [row.predicted_region for row in untaught] == [None] * 3
+
+
+def test_held_out_regions_change_no_prediction(spark):
+    taught = responses(spark, events.FEED, [collection(feature("a", (9, 9), place="Town, Taught"))])
+    later = collection(*(feature(name, (0, 0), place="Town, Secret") for name in "bcd"))
+    held_out = responses(spark, events.FEED, [later], 1).withColumn("request_day", F.lit(july(2)))
+    proposed = regions.propose_regions(taught.union(held_out), test_from=july(2)).collect()
+    assert [row.predicted_region for row in proposed] == ["Taught"] * 4
+
+
+def test_daily_figures_count_each_event_once_in_its_latest_revision(spark, lookup):
+    time = micros("2024-07-01 23:59:59") // 1_000
+    body = collection(
+        feature("b", time=time, place="X, Shire", mag=9.0, updated=1),
+        feature("b", time=time, place="X, Shire", mag=4.0, updated=2, felt=3, tsunami=1),
+        feature("a", time=time, place="Y, Shire", mag=4.0, felt=2),
+        feature("c", time=time, place="Z, Shire", mag=1.0),
+        feature("d", time=time + 1_000, place="Open Sea"),
+    )
+    stats = catalogue.daily_stats(responses(spark, events.FEED, [body]), lookup)
+    assert sorted(stats.collect()) == [
+        ("Shire", july(1), 3, 1, 5, 3.0, 4.0, "a"),
+        ("Zone A", july(2), 1, 0, 0, None, None, None),
+    ]
+
+
+def test_places_without_a_region_are_audited_and_proposed(spark, table, land, lookup, root):
+    body = collection(
+        feature("named", place="Town, Shire"),
+        feature("listed", place="open SEA"),
+        feature("one", place=" Deep Trench", mag=2.0),
+        feature("two", place="deep trench", mag=3.0),
+        feature("stray", place="Ridge"),
+    )
+    listed = lookup.union(table([("Ridge", "Zone C", "wrong hash")], SCHEMAS["place_regions"]))
+    unmapped = regions.unmapped_places(responses(spark, events.FEED, [body]), listed)
+    assert sorted(unmapped.drop("place_hash").collect()) == [
+        ("deep trench", 2, 3.0, False),
+        ("ridge", 1, None, True),
+    ]
+    land(1, 1, body)
+    append(listed, f"{root}/regions")
+    audit = regions.audit_regions(spark, f"{root}/raw", f"{root}/regions").select("id", "region")
+    offers = [("listed", region) for region in ("Zone A", "Zone B", None)]
+    assert rows_of(audit) == Counter([*offers, ("one", None), ("two", None), ("stray", None)])

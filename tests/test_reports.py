@@ -1,4 +1,4 @@
-"""Customs, install and monitoring jobs."""
+"""Customs, install, credit and monitoring jobs."""
 
 import json
 from collections import Counter
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 
 from tests.compare import connect, rows_of
 from tests.samples import data_files, deliver, july, messages, plan_of, responses
+from weirhouse.credit import summary
 from weirhouse.installs.audience import rolling_users, store_daily_summaries
+from weirhouse.installs.reports import daily_report, load_hourly_grid
 from weirhouse.monitoring import feeds, loads, topics
 from weirhouse.monitoring.queries import WATCHED_KEYS, hot_keys_approx
 from weirhouse.sources.tables import SCHEMAS, as_struct, read_table
 from weirhouse.sources.topics import FileTopics
-from weirhouse.trade import layouts, queries, records
+from weirhouse.trade import layouts, queries, records, reports
+
+INSTALLS = "user_id bigint, os string, ts timestamp_ntz"
 
 
 @pytest.fixture
@@ -145,3 +149,74 @@ def test_topic_progress_adds_up_across_restarts(spark, root):
         topics.stream_progress(source, path).awaitTermination()
     figures = topics.read_progress(spark, path).collect()
     assert figures == [("t", 0, datetime(2024, 7, 1), 4, 0, 6, 27, 2, 1_000)]
+
+
+def test_countries_are_ranked_by_lines_and_then_by_name(customs):
+    lines = customs(*({"country": name} for name in [None, "de", "NA", "DE", "NA", "FR"]))
+    ranked = reports.country_profile(lines).collect()
+    assert ranked == [("NA", 2), ("DE", 1), ("FR", 1), ("de", 1), (None, 1)]
+
+
+def test_balances_and_top_commodities_merge_spellings(customs):
+    declared = [
+        ("01/2016", "DE", "IM", "0101000000", "10"),
+        ("01/2016", " de", "ex", "0202000000", "25.505"),
+        ("01/2017", "DE", "IM", "0101999999", "20"),
+        ("02/2017", "DE", "IM", "0404000000", "15"),
+        ("13/2017", "DE", "IM", "0303000000", "15"),
+        ("02/2017", "DE", "IM", "0505000000", "99,9"),
+    ]
+    names = "month", "country", "direction_eng", "code", "value"
+    lines = customs(*(dict(zip(names, line)) for line in declared))
+    assert sorted(reports.monthly_balance(lines).collect()) == [
+        ("DE", date(2016, 1, 1), 10, Decimal("25.51"), Decimal("15.51"), None),
+        ("DE", date(2017, 1, 1), 20, 0, -20, Decimal("15.51")),
+        ("DE", date(2017, 2, 1), 15, 0, -15, None),
+    ]
+    assert sorted(reports.top_commodities(lines, count=2).collect()) == [
+        ("DE", "EX", 1, "0202", Decimal("25.51"), 1.0),
+        ("DE", "IM", 1, "0101", 30, 0.5),
+        ("DE", "IM", 2, "0303", 15, 0.25),
+    ]
+
+
+def test_users_are_new_only_on_their_first_day(table):
+    seen = [(1, "iOS", 1), (1, " ios", 1), (1, "iOS", 2), (2, "iOS", 2), (None, "", 2)]
+    rows = [(user, system, datetime(2024, 7, day)) for user, system, day in seen]
+    assert sorted(daily_report(table([*rows, (3, "iOS", None)], INSTALLS)).collect()) == [
+        (july(1), "ios", 2, 1, 1),
+        (july(2), "ios", 2, 2, 1),
+        (july(2), "unknown", 1, 0, 0),
+    ]
+
+
+def test_a_later_grid_updates_its_own_hours_and_keeps_older_ones(table, warehouse):
+    old, recent = datetime(2024, 5, 25, 3), datetime(2024, 7, 1, 9)
+    for run_time, times in [(recent, [old, recent]), (datetime(2024, 7, 21, 9, 30), [recent] * 2)]:
+        installs = table([(1, "iOS", time + timedelta(minutes=59)) for time in times], INSTALLS)
+        load_hourly_grid(installs, warehouse, "grid", run_time)
+    grid = warehouse.read("grid").select("hour_start", "os", "month_key", "installs")
+    assert grid.count() == 2 * (1_000 + 20 * 24)
+    counted = sorted(grid.where("installs > 0").collect())
+    assert counted == [(old, "iOS", 202405, 1), (recent, "iOS", 202407, 2)]
+
+
+def test_unmatched_applications_are_told_apart_by_reason(table):
+    asked = [(july(2), product, Decimal(10)) for product in (1, 1, 2, 3, 4, None)]
+    applications = table(asked, "dt date, product_id bigint, requested_amount decimal(15,2)")
+    products = table([(july(2), 1), (july(1), 1), (july(1), 2)], "dt date, product_id bigint")
+    assert sorted(summary.unmatched_audit(applications, products).drop("dt").collect()) == [
+        ("matched", 2, 1, 20),
+        ("no_product", 1, 0, 10),
+        ("other_day", 1, 1, 10),
+        ("unknown_product", 2, 2, 20),
+    ]
+
+
+def test_a_wrong_input_path_raises_instead_of_emptying_the_output(spark, warehouse, root):
+    for job in (summary.build_summary, summary.build_all_snapshots_summary):
+        with pytest.raises(FileNotFoundError):
+            job(spark, f"{root}/misspelt", f"{root}/silver")
+    with pytest.raises(FileNotFoundError):
+        loads.rebuild_report(spark, f"{root}/misspelt", warehouse)
+    assert not data_files(root)

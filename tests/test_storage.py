@@ -7,15 +7,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.samples import data_files, failing, july
+from tests.samples import data_files, failing, json_files, july
 from weirhouse import storage
 from weirhouse.plans.cursors import CURSOR_SCHEMA, CursorTable
 from weirhouse.sinks.files import Layout, overwrite, replace_folders, store
-from weirhouse.sinks.raw import land_documents
+from weirhouse.sinks.raw import land_pages
 from weirhouse.sinks.versions import VersionedTable
-from weirhouse.sinks.warehouse import CatalogWarehouse
+from weirhouse.sinks.warehouse import CatalogWarehouse, complete_days
 from weirhouse.sources.files import delimited, read_files, read_lake, read_snapshot
-from weirhouse.sources.raw import page_area, read_documents
+from weirhouse.sources.raw import read_documents, read_pages
 from weirhouse.streaming.rollup import RollupTable
 
 AWKWARD_TEXTS = [
@@ -40,6 +40,14 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert folder != storage.scratch_folder(spark, "probe")
 
 
+def test_only_materialized_tables_can_be_released(spark, root):
+    step, foreign = storage.materialize(spark.range(3)), store(spark.range(3), root)
+    files = step.inputFiles()
+    storage.release(step, foreign)
+    assert not any(storage.exists(spark, file) for file in files)
+    assert foreign.count() == 3
+
+
 def test_a_working_copy_is_released_after_a_failure(spark):
     rows = spark.range(17)
     with pytest.raises(ZeroDivisionError), storage.cached(rows):
@@ -49,14 +57,23 @@ def test_a_working_copy_is_released_after_a_failure(spark):
 
 
 @pytest.mark.parametrize("header", [True, False])
-@pytest.mark.parametrize("multiline", [True, False])
-def test_delimited_files_lose_nothing(table, root, header, multiline):
-    values = AWKWARD_TEXTS + (["two\nlines", "two\r\nlines", "end\r"] if multiline else [])
+@pytest.mark.parametrize("line_breaks", [[], ["two\nlines", "two\r\nlines"], ["end\r"]])
+def test_delimited_files_lose_nothing(table, root, header, line_breaks):
+    values = AWKWARD_TEXTS + line_breaks
     rows = table([(a, b) for a in values for b in values], "a string, b string")
-    layout = Layout(file_format=delimited(";", header, multiline))
+    layout = Layout(file_format=delimited(";", header))
     assert rows_of(store(rows, root, layout)) == rows_of(rows)
 
 
+def test_only_files_with_quoted_line_breaks_go_through_one_task(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "large.csv").write_text("a;b\n" + '12" disc;"x;""y"""\n' * 1_000)
+    (tmp_path / "with break.csv").write_text('a;b\n5" disc;"two\nlines"\n')
+    rows = read_files(spark, [str(tmp_path)], "a string, b string", delimited(";"))
+    assert rows_of(rows) == {('12" disc', 'x;"y"'): 1_000, ('5" disc', "two\nlines"): 1}
+    assert rows.where("a LIKE '12%'").select(F.spark_partition_id()).distinct().count() >= 4
+
+
 def test_a_wrong_header_is_an_error(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b;a\n1;2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
@@ -119,16 +136,17 @@ def test_the_last_cursor_write_wins_even_if_it_moves_back(spark, table, root):
     ]
 
 
-def test_landing_replaces_by_label_and_keeps_text_unchanged(spark, table, root):
-    area = page_area(spark, root)
+def test_landing_writes_plain_json_and_touches_no_other_file(spark, table, root):
     schema = "account_id bigint, page int, request_day date, body string"
-    kept = [(2, 1, july(1), ' [\r\n  "é😀\\n"\n]\n'), (1, 1, july(2), "[2]")]
-    replaced = [(1, 1, july(1), "[0]"), (1, 2, july(1), "[1]")]
-    land_documents(table(kept + replaced, schema), area, ["account_id"])
-    other_day = data_files(f"{root}/request_day=2024-07-02")
-    land_documents(table([(1, 1, july(1), "[9]")], schema), area, ["account_id"])
-    assert rows_of(area.read()) == Counter([*kept, (1, 1, july(1), "[9]")])
-    assert data_files(f"{root}/request_day=2024-07-02") == other_day
+    kept = [(-2, 1, july(1), ' {\r\n  "v": "é😀\\n"\n}\n'), (1, 1, july(2), '{"v":"b"}')]
+    land_pages(table([*kept, (1, 1, july(1), '{"v":"old"}')], schema), root)
+    before, newer = json_files(root), (1, 1, july(1), '{"v":"new"}')
+    land_pages(table([newer], schema), root)
+    assert rows_of(read_pages(spark, root).drop("file")) == Counter([*kept, newer])
+    changed = [name for name, number in json_files(root).items() if number != before[name]]
+    assert changed == ["2024/07/01/account_1_page_1.json"]
+    plain = spark.read.json(f"{root}/*/*/*", multiLine=True)
+    assert sorted(row.v for row in plain.collect()) == ["b", "new", "é😀\n"]
 
 
 def test_plain_json_files_in_any_layout_are_documents_too(spark, tmp_path):
@@ -160,11 +178,30 @@ def test_catalog_tables_are_created_appended_and_replaced(table, warehouse, conf
     warehouse.append(table([(1, 9), (1, 3), (2, 5)], "month int, value int"), "facts", layout)
     warehouse.append(table([(7, 2)], "value int, month int"), "facts", layout)
     assert [row.value for row in warehouse.read("facts").where("month = 1").collect()] == [3, 9]
-    assert warehouse.greatest("facts", "month") == 2
     warehouse.replace(table([(3, 4)], "month int, value int"), "facts", layout)
     assert warehouse.read("facts").select("month", "value").collect() == [(3, 4)]
 
 
+def test_days_are_replaced_and_an_emptied_one_is_not_the_last(table, warehouse):
+    schema, layout = "value int, day date", Layout(["day"])
+    warehouse.append(table([(n, july(n)) for n in (1, 2, 3)] + [(0, None)], schema), "facts", layout)
+    warehouse.replace_days(table([(9, july(2))], schema), "facts", layout, [july(2), july(3)])
+    assert sorted(warehouse.read("facts").collect()) == [(0, None), (1, july(1)), (9, july(2))]
+    assert warehouse.last_day("facts", "day") == 19_906
+
+
+def test_an_append_only_store_completes_days_but_refuses_revised_ones(table, warehouse):
+    def load(*values):
+        rows = table([(value, july(1)) for value in values], "value int, day date")
+        complete_days(warehouse, rows, "facts", Layout(["day"]), [july(1)])
+
+    load(1)
+    load(1, 1, 2)
+    with pytest.raises(RuntimeError, match="outdated rows"):
+        load(1, 1, 3)
+    assert sorted(row.value for row in warehouse.read("facts").collect()) == [1, 1, 2]
+
+
 def test_a_table_that_the_catalog_forgot_is_taken_over(spark, table, root):
     layout = Layout(["month"])
     for month, namespace in enumerate(["first_application", "second_application"]):

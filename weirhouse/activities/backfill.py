@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from weirhouse.activities.records import FEED
 from weirhouse.operators.joins import lookup_join
 from weirhouse.plans.days import day_windows
-from weirhouse.sinks.raw import land_documents
+from weirhouse.sinks.raw import land_pages
 from weirhouse.sources.api import FetchPolicy, Paging, Transport, fetch_pages
-from weirhouse.sources.raw import page_area
 from weirhouse.sources.responses import FEED_ZONES
 from weirhouse.storage import materialize
 
@@ -46,6 +45,5 @@ def backfill_activities(
         F.sum("throttled").alias("throttled"),
     )
     complete = outcomes.where(F.col("outcome") == "landed").select(_DAY)
-    area = page_area(accounts.sparkSession, raw_root)
-    land_documents(lookup_join(pages, complete, _DAY, "left_semi"), area, replace_by=["account_id"])
+    land_pages(lookup_join(pages, complete, _DAY, "left_semi"), raw_root, PAGE_SIZE)
     return outcomes

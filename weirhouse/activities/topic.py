@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.activities.records import TOPIC, activity_type, page_elements
@@ -40,17 +40,22 @@ def dump_topic(
     raw_root: str,
     topic: str = TOPIC,
     offsets_per_file: int = 10_000,
+    bytes_per_file: int = 32 << 20,
 ) -> DataFrame:
     """Write a whole topic as JSON array files under a run date, replacing that date.
 
-    A file covers one range of a partition's offsets, which bounds its size. Nothing is written if
-    no message is readable. Returns the unreadable messages.
+    A file covers one range of a partition's offsets and is closed at about `bytes_per_file`.
+    Nothing is written if no message is readable. Returns the unreadable messages.
     """
     text = F.col("msg_value").cast("string")
     messages = topics.read(topic).withColumn("readable", is_json_object(text))
     entry = F.when(F.col("readable"), F.struct("msg_offset", text.alias("text")))
     texts = F.sort_array(F.collect_list(entry))["text"]
-    files = messages.groupBy("msg_partition", F.floor(F.col("msg_offset") / offsets_per_file)).agg(
+    in_range = Window.partitionBy("msg_partition", "range").orderBy("msg_offset")
+    part = F.floor(F.sum(F.octet_length("msg_value")).over(in_range) / bytes_per_file)
+    ranged = messages.withColumn("range", F.floor(F.col("msg_offset") / offsets_per_file))
+    placed = ranged.withColumn("part", part)
+    files = placed.groupBy("msg_partition", "range", "part").agg(
         F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]")).alias("body"),
         F.count_if("readable").alias("dumped"),
         F.count_if(~F.col("readable")).alias("unreadable"),

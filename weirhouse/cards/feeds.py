@@ -6,13 +6,15 @@ import re
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.functions.parsing import parse_date, parse_decimal, parse_time
-from weirhouse.sources.files import delimited, read_files, stream_files
+from weirhouse.session import concurrently
+from weirhouse.sources.files import FileFormat, delimited, literal_path, read_files, stream_files
 from weirhouse.sources.tables import SCHEMAS, read_table
 from weirhouse.storage import list_names
 
@@ -21,6 +23,8 @@ ISSUED = "выдана"
 NOT_ISSUED = "не выдана"
 LARGE_AMOUNT = 300
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -56,9 +60,9 @@ class Feed:
         """Whether a line came in the file in which it was due."""
         return F.col("file_name") == self.due_file()
 
-    def read(self, spark: SparkSession, paths: list[str], multiline: bool = False) -> DataFrame:
+    def read(self, spark: SparkSession, paths: list[str], where: Column | None = None) -> DataFrame:
         """The lines of some files, folders or globs."""
-        return read_files(spark, paths, self.file_schema, delimited(";", multiline=multiline))
+        return read_files(spark, paths, self.file_schema, delimited(";"), where)
 
 
 ORDERS = Feed("card_orders", "cards_", "card_order_dt")
@@ -82,14 +86,10 @@ class FeedLines(NamedTuple):
 
 @dataclass(frozen=True)
 class FeedFolder:
-    """The folder that receives the feeds. A large file may come as a folder of parts.
-
-    Set `multiline` if quoted fields can hold line breaks.
-    """
+    """The folder that receives the feeds. A large file may come as a folder of parts."""
 
     spark: SparkSession
     path: str
-    multiline: bool = False
 
     def days(self, feed: Feed) -> list[date]:
         """The dates for which a feed has a file, in order."""
@@ -102,20 +102,28 @@ class FeedFolder:
 
     def on_time_lines(self, days: list[date]) -> FeedLines:
         """The lines of some days that came in their own day's file. A missing file is empty."""
-        return FeedLines(*(self._on_time(feed, set(days)) for feed in FEEDS))
+        return FeedLines(*concurrently(self.spark, partial(self._on_time, days=set(days)), FEEDS))
+
+    def arrivals(self, feed: Feed) -> DataFrame:
+        """A stream of the `feed, path` of the status or transaction files, dated or not.
+
+        Streaming the names lets each batch find out which of its files can be split.
+        """
+        pattern = f"{self.path}/{feed.prefix}*.csv"
+        files = stream_files(self.spark, pattern, _FILE_LISTING, FileFormat("binaryFile"))
+        return files.select(F.lit(feed.table).alias("feed"), "path")
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """The lines of the status or transaction feed as its files appear, dated or not."""
-        file_format = delimited(";", multiline=self.multiline)
-        files = f"{self.path}/{feed.prefix}*.csv"
-        return stream_files(self.spark, files, feed.file_schema, file_format)
+    def arrived_lines(self, arrivals: DataFrame, *feeds: Feed) -> list[DataFrame]:
+        """The lines of each feed in a batch of arrivals."""
+        files = arrivals.collect()
+        return [
+            feed.read(self.spark, [literal_path(f.path) for f in files if f.feed == feed.table])
+            for feed in feeds
+        ]
 
     def _on_time(self, feed: Feed, days: set[date]) -> DataFrame:
         files = [f"{self.path}/{feed.prefix}{day}.csv" for day in self.days(feed) if day in days]
-        lines = feed.read(self.spark, files, self.multiline)
-        if not files:
-            return lines
-        return lines.where(F.col("_metadata.file_path").contains(feed.due_file()))
+        return feed.read(self.spark, files, F.col("_metadata.file_path").contains(feed.due_file()))
 
 
 def amount() -> Column:

@@ -39,22 +39,23 @@ def stream_first_transactions(
     folder: FeedFolder, table_path: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each card's first transaction up to date; an earlier one that comes late replaces it."""
-    lines = feeds.timed_transactions(folder.stream(TRANSACTIONS))
-    candidates = lines.toDF("card_num", "first_time", "first_amount")
     table = RollupTable(folder.spark, table_path, _FIRSTS_SCHEMA, _keep_first)
-    counted = candidates.withColumn("transactions", F.lit(1))
-    return start_batches(counted, "card_first_transactions", table_path, table.merge, interval)
+
+    def merge(arrivals: DataFrame, batch_id: int) -> None:
+        (lines,) = folder.arrived_lines(arrivals, TRANSACTIONS)
+        candidates = feeds.timed_transactions(lines).toDF("card_num", "first_time", "first_amount")
+        table.merge(candidates.withColumn("transactions", F.lit(1)), batch_id)
+
+    files = folder.arrivals(TRANSACTIONS)
+    return start_batches(files, "card_first_transactions", table_path, merge, interval)
 
 
 def read_first_transactions(spark: SparkSession, table_path: str) -> DataFrame:
     """Each card's first time, its largest amount then, and its number of transactions."""
     is_large = (F.col("first_amount") > feeds.LARGE_AMOUNT).eqNullSafe(True)
     cards = RollupTable(spark, table_path, _FIRSTS_SCHEMA, _keep_first).read()
-    return cards.select(
-        "card_num", "first_time", "first_amount", is_large.alias(
-            "transaction_level"
-        ), "transactions"
-    )
+    level = is_large.alias("transaction_level")
+    return cards.select("card_num", "first_time", "first_amount", level, "transactions")
 
 
 def stream_activations(
@@ -66,21 +67,16 @@ def stream_activations(
     lines seen so far are kept beside the checkpoint in Parquet day folders, and a batch reads back
     only its own days and those next to them.
     """
-    issues = feeds.timed_lines(folder.stream(STATUSES).where(feeds.is_issued()), STATUSES, "time")
-    uses = feeds.timed_transactions(folder.stream(TRANSACTIONS)).toDF("card_num", "time", "amount")
-    lines = (
-        issues.select(F.lit(True).alias("is_issue"), "card_num", "time")
-        .unionByName(uses.withColumn("is_issue", F.lit(False)), allowMissingColumns=True)
-        .withColumn("day", F.to_date("time"))
-    )
     seen_path = f"{checkpoint_of(matches_path)}/seen"
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        replace_folders(batch.withColumn("batch", F.lit(batch_id)), seen_path, _SEEN_LAYOUT)
+    def match(arrivals: DataFrame, batch_id: int) -> None:
+        lines = _issues_and_uses(*folder.arrived_lines(arrivals, STATUSES, TRANSACTIONS))
+        replace_folders(lines.withColumn("batch", F.lit(batch_id)), seen_path, _SEEN_LAYOUT)
         nearby = _lines_near_batch(folder.spark, seen_path, batch_id)
         append_batch(_new_activations(nearby, batch_id), batch_id, matches_path)
 
-    return start_batches(lines, "card_activations", matches_path, match, interval)
+    files = folder.arrivals(STATUSES).union(folder.arrivals(TRANSACTIONS))
+    return start_batches(files, "card_activations", matches_path, match, interval)
 
 
 def read_activations(spark: SparkSession, matches_path: str) -> DataFrame:
@@ -97,6 +93,16 @@ def _keep_first(candidates: DataFrame) -> DataFrame:
     )
 
 
+def _issues_and_uses(statuses: DataFrame, transactions: DataFrame) -> DataFrame:
+    issues = feeds.timed_lines(statuses.where(feeds.is_issued()), STATUSES, "time")
+    uses = feeds.timed_transactions(transactions).toDF("card_num", "time", "amount")
+    return (
+        issues.select(F.lit(True).alias("is_issue"), "card_num", "time")
+        .unionByName(uses.withColumn("is_issue", F.lit(False)), allowMissingColumns=True)
+        .withColumn("day", F.to_date("time"))
+    )
+
+
 def _lines_near_batch(spark: SparkSession, seen_path: str, batch_id: int) -> DataFrame:
     """The stored lines of all batches on the days that a batch's lines can have partners on."""
     folders = {day: f"{seen_path}/day={day}" for day in folder_days(spark, seen_path, "day")}
@@ -106,17 +112,20 @@ def _lines_near_batch(spark: SparkSession, seen_path: str, batch_id: int) -> Dat
 
 
 def _new_activations(seen: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs whose later-arriving side came in this batch."""
+    """The pairs whose later-arriving side came in this batch. Old lines never meet old ones."""
     issues = (
         seen.where("is_issue")
         .groupBy("card_num", F.col("time").alias("issued_at"))
         .agg(F.min("batch").alias("issue_batch"))
     )
     uses = seen.where(~F.col("is_issue")).withColumnRenamed("time", "transaction_time")
-    return (
-        follow_up_join(
-            issues, uses, ["card_num"], "issued_at", "transaction_time", ACTIVATION_PERIOD
-        )
-        .where(F.greatest("issue_batch", "batch") == batch_id)
-        .select(as_struct(_ACTIVATIONS_SCHEMA).names)
-    )
+
+    def pairs(starts: DataFrame, events: DataFrame) -> DataFrame:
+        times = "issued_at", "transaction_time"
+        joined = follow_up_join(starts, events, ["card_num"], *times, ACTIVATION_PERIOD)
+        return joined.select(as_struct(_ACTIVATIONS_SCHEMA).names)
+
+    new_issues = issues.where(F.col("issue_batch") == batch_id)
+    is_new = F.col("batch") == batch_id
+    found = pairs(issues, uses.where(is_new))
+    return found.union(pairs(new_issues, uses.where(~is_new))) if batch_id else found

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.cards.feeds import FeedFolder, load_day
-from weirhouse.cards.mart import MART_LAYOUT, MART_NAME, load_mart_days, read_mart
+from weirhouse.cards.mart import MART_LAYOUT, MART_NAME, load_mart_days, read_mart_folders
 from weirhouse.functions.times import date_literal, is_among, month_key
 from weirhouse.monitoring.loads import read_report, rebuild_report
 from weirhouse.plans.days import distinct_days, rows_per_day
 from weirhouse.sinks.audit import AuditLog, RowCountMismatch
 from weirhouse.sinks.files import Layout, replace_folders
 from weirhouse.sinks.warehouse import Warehouse
+from weirhouse.storage import folder_values, required
 
 # The lines come in daily files, so they need no shuffle to fall into day folders.
 TRANSACTIONS_LAYOUT = Layout(["load_date"], file_format=MART_LAYOUT.file_format, rebalance=False)
@@ -33,15 +34,17 @@ def load_warehouse(
 
     Folders of loaded dates are not opened. Returns the rows rejected for having no valid load date.
     """
-    mart = (
-        read_mart(spark, lake_path)
-        .where(F.col("partition_date") >= str(first_day))
-        .withColumns({"load_date": load_day(), "load_month": month_key(load_day())})
-    )
-    warehouse.create(table, mart.drop("partition_date").schema, _WAREHOUSE_LAYOUT)
+
+    def read(folders: list[str]) -> DataFrame:
+        typed = {"load_date": load_day(), "load_month": month_key(load_day())}
+        return read_mart_folders(spark, lake_path, folders).withColumns(typed).drop("partition_date")
+
+    folders = folder_values(spark, required(spark, lake_path), "partition_date")
+    warehouse.create(table, read([]).schema, _WAREHOUSE_LAYOUT)
     stored = warehouse.read(table).where(F.col("load_month") >= month_key(date_literal(first_day)))
     loaded = distinct_days(stored, "load_date")
-    offered = mart.where(~F.col("partition_date").isin(*map(str, loaded))).drop("partition_date")
+    unloaded = set(folders).difference(map(str, loaded))
+    offered = read([name for name in unloaded if name >= str(first_day)])
     is_dated = F.col("load_date").isNotNull()
     fresh = offered.where(is_dated & ~is_among(F.col("load_date"), loaded))
     warehouse.append(fresh, table, _WAREHOUSE_LAYOUT)

@@ -13,12 +13,12 @@ from weirhouse.operators.joins import lookup_join
 from weirhouse.plans.days import rows_per_day
 from weirhouse.sinks.audit import AuditLog
 from weirhouse.sinks.files import Layout, empty_folders, replace_folders
-from weirhouse.sources.files import delimited, folder_days, read_lake
+from weirhouse.sources.files import delimited, folder_days, read_folders, read_lake
 from weirhouse.sources.tables import as_struct
 from weirhouse.storage import materialize
 
 MART_NAME = "debit_cards"
-MART_LAYOUT = Layout(["partition_date"], file_format=delimited(",", multiline=True))
+MART_LAYOUT = Layout(["partition_date"], file_format=delimited(","))
 
 _SCHEMA = (
     "card_order_dt string, card_num string, cookie string, url string, transaction_level boolean, "
@@ -68,6 +68,11 @@ def read_mart(spark: SparkSession, lake_path: str) -> DataFrame:
     return read_lake(spark, lake_path, _SCHEMA, MART_LAYOUT.file_format)
 
 
+def read_mart_folders(spark: SparkSession, lake_path: str, names: list[str]) -> DataFrame:
+    """The mart files of some partition dates."""
+    return read_folders(spark, lake_path, "partition_date", names, _SCHEMA, MART_LAYOUT.file_format)
+
+
 def load_mart_days(
     folder: FeedFolder,
     lake_path: str,
@@ -93,14 +98,11 @@ def backfill_mart(
     lake_path: str,
     first_day: date = date.min,
     last_day: date = date.max,
-    multiline: bool = False,
 ) -> None:
     """Rebuild a range of days from whole feeds, late lines included, and keep all other days."""
     in_range = F.col("load_date").between(str(first_day), str(last_day))
     paths = (orders_path, statuses_path, transactions_path)
-    lines = (
-        feed.read(spark, [path], multiline).where(in_range) for feed, path in zip(FEEDS, paths)
-    )
+    lines = (feed.read(spark, [path], in_range) for feed, path in zip(FEEDS, paths))
     stored = folder_days(spark, lake_path, "partition_date")
     days = [day for day in stored if first_day <= day <= last_day]
     _replace_days(build_mart(FeedLines(*lines)), lake_path, days)

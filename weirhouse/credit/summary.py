@@ -12,6 +12,7 @@ from weirhouse.ingest.copies import SNAPSHOT_LAYOUT
 from weirhouse.sinks.files import replace_folders, store
 from weirhouse.sources.files import read_lake, read_snapshot
 from weirhouse.sources.tables import SCHEMAS, as_struct
+from weirhouse.storage import required
 
 # The tables below the bronze root, and their schemas.
 BRONZE_TABLES = {
@@ -51,9 +52,8 @@ def build_all_snapshots_summary(
     It counts an application once per snapshot, and serves to reconcile silver data built that way.
     """
     applications, products = (
-        read_lake(
-            spark, f"{bronze_root}/{table}", schema
-        ) for table, schema in BRONZE_TABLES.items()
+        read_lake(spark, required(spark, f"{bronze_root}/{table}"), schema)
+        for table, schema in BRONZE_TABLES.items()
     )
     one_per_bank = products.groupBy("bank_name").agg(F.min("product_id").alias("product_id"))
     return store(summarize(applications, one_per_bank), silver_path)
@@ -134,6 +134,6 @@ def _totals(applications: DataFrame, *keys: str) -> DataFrame:
 
 def _snapshots(spark: SparkSession, bronze_root: str, as_of: date) -> list[DataFrame]:
     return [
-        read_snapshot(spark, f"{bronze_root}/{table}", schema, as_of)
+        read_snapshot(spark, required(spark, f"{bronze_root}/{table}"), schema, as_of)
         for table, schema in BRONZE_TABLES.items()
     ]

@@ -9,20 +9,25 @@ from weirhouse.functions.times import second_start
 from weirhouse.operators.documents import is_json_container
 from weirhouse.operators.ranking import latest_per_key
 from weirhouse.sinks.raw import land_documents
-from weirhouse.sources.raw import RawArea
+from weirhouse.sources.raw import read_documents
 from weirhouse.sources.responses import successful
 
 POLLED_FEEDS = ("weather", "repo_events")
 CAPTURE_KEY = ["feed", "account_id", "captured_at"]
 
+_CAPTURE_FILE = r"/feed=([^/]+)/capture_date=([^/]+)/account_(-?\d+)_at_([\d-]+)\.json\z"
 
-def capture_area(spark: SparkSession, raw_root: str) -> RawArea:
-    """Captures lie in folders by feed and date. Their times are labels, so paths have no colons."""
-    return RawArea(
-        spark,
-        raw_root,
-        folder_schema="feed string, capture_date date",
-        label_schema="account_id bigint, captured_at timestamp_ntz",
+
+def read_captures(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The `feed, account_id, captured_at, capture_date, body` of all landed captures."""
+    feed, day, account, time = (F.regexp_extract("file", _CAPTURE_FILE, n) for n in range(1, 5))
+    moment = F.concat_ws(" ", day, F.translate(time, "-", ":"))
+    return read_documents(spark, raw_root).select(
+        feed.alias("feed"),
+        account.cast("bigint").alias("account_id"),
+        moment.cast("timestamp_ntz").alias("captured_at"),
+        day.cast("date").alias("capture_date"),
+        "body",
     )
 
 
@@ -35,5 +40,8 @@ def land_captures(responses: DataFrame, raw_root: str) -> None:
         .select(*CAPTURE_KEY, "response_id", "body")
     )
     newest = latest_per_key(captures, CAPTURE_KEY, ["response_id"])
-    area = capture_area(responses.sparkSession, raw_root)
-    land_documents(newest.withColumn("capture_date", F.to_date("captured_at")), area, area.labels)
+    # Hadoop paths cannot hold colons.
+    day_and_time = F.split(F.translate(F.col("captured_at").cast("string"), ":", "-"), " ")
+    parts = "feed", day_and_time[0], "account_id", day_and_time[1]
+    file = F.format_string("feed=%s/capture_date=%s/account_%s_at_%s.json", *parts)
+    land_documents(newest.withColumn("file", file), raw_root)

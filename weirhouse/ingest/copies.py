@@ -12,24 +12,31 @@ from weirhouse.plans.ranges import KeySplit
 from weirhouse.sinks.audit import RowCountMismatch
 from weirhouse.sinks.files import Layout, empty_folders, replace_folders, store
 from weirhouse.sources.database import Database, read_in_ranges
+from weirhouse.storage import materialize, release
 
 SNAPSHOT_LAYOUT = Layout(["dt"], rebalance=False)
 
 
 def full_refresh(source: Database, table: str, lake_path: str) -> DataFrame:
-    """Replace the lake copy of a small table over one connection, and return the copy."""
-    return store(source.read(table), lake_path)
+    """Replace the lake copy of a small table over one connection, and return the copy.
+
+    The earlier copy stays until the whole table has been read.
+    """
+    return _publish(materialize(source.read(table)), lake_path)
 
 
 def parallel_extract(
     source: Database, table: str, lake_path: str, split_column: str, ranges: int = 8
 ) -> DataFrame:
-    """Replace the lake copy of a large table, read as concurrent key ranges, and check its size."""
+    """Replace the lake copy of a large table, read as concurrent key ranges.
+
+    The earlier copy stays until the whole table has been read and its size is checked.
+    """
     low, high, expected = source.extent(table, split_column)
-    copy = store(source.read(table, KeySplit(split_column, low, high, ranges)), lake_path)
-    if (copied := copy.count()) != expected:
+    extract = materialize(source.read(table, KeySplit(split_column, low, high, ranges)))
+    if (copied := extract.count()) != expected:
         raise RowCountMismatch(f"{table} has {expected} rows, but {copied} were copied.")
-    return copy
+    return _publish(extract, lake_path)
 
 
 def export_snapshot(
@@ -51,3 +58,9 @@ def export_snapshot(
     replace_folders(rows.observe(written, F.count("*").alias("rows")), path, SNAPSHOT_LAYOUT)
     if written.get["rows"] == 0:
         empty_folders(rows, path, SNAPSHOT_LAYOUT, [day])
+
+
+def _publish(extract: DataFrame, lake_path: str) -> DataFrame:
+    copy = store(extract, lake_path)
+    release(extract)
+    return copy

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import wall_clock
 from weirhouse.ingest.backfills import cursor_writes, plan_backfill, replay_period
-from weirhouse.ingest.captures import CAPTURE_KEY, capture_area, land_captures
+from weirhouse.ingest.captures import land_captures, read_captures
 from weirhouse.ingest.copies import parallel_extract
 from weirhouse.plans.cursors import CursorTable
 from weirhouse.sources.database import SparkDatabase
@@ -29,7 +29,7 @@ def poll_capture_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather and repository payloads, as read back from the raw area."""
     raw_root = f"{scratch_folder(spark, 'captures')}/raw"
     land_captures(read_table(spark, data_dir, "api_responses"), raw_root)
-    return capture_area(spark, raw_root).read().select(*CAPTURE_KEY, "capture_date", "body")
+    return read_captures(spark, raw_root)
 
 
 def api_day_windows(spark: SparkSession, data_dir: str, end: date = date(2024, 7, 17)) -> DataFrame:

@@ -11,6 +11,7 @@ from weirhouse.functions.text import normalized
 from weirhouse.functions.times import hour_start, month_key, wall_clock
 from weirhouse.sinks.files import Layout
 from weirhouse.sinks.warehouse import Warehouse
+from weirhouse.storage import materialize
 
 GRID_PLATFORMS = ["iOS", "Android"]
 GRID_COLUMNS = ["hours_back", "os", "hour_start", "dt", "month_key", "installs"]
@@ -64,5 +65,8 @@ def hourly_grid(installs: DataFrame, run_time: datetime, hours: int = 1_000) ->
 def load_hourly_grid(
     installs: DataFrame, warehouse: Warehouse, table: str, run_time: datetime
 ) -> None:
-    """Fill a warehouse table, created if absent, with the grid that ends at the run time."""
-    warehouse.replace(hourly_grid(installs, run_time), table, GRID_LAYOUT)
+    """Put the grid that ends at the run time into a warehouse table, keeping all other hours."""
+    grid = materialize(hourly_grid(installs, run_time))
+    warehouse.create(table, grid.schema, GRID_LAYOUT)
+    kept = warehouse.read(table).join(grid, "hour_start", "left_anti")
+    warehouse.replace(grid.unionByName(materialize(kept)), table, GRID_LAYOUT)

@@ -10,6 +10,7 @@ from weirhouse.functions.times import days_until
 from weirhouse.sinks.audit import AuditLog
 from weirhouse.sinks.files import Layout
 from weirhouse.sinks.warehouse import Warehouse
+from weirhouse.storage import required
 
 REPORT_TABLE = "load_report"
 
@@ -27,7 +28,7 @@ def rebuild_report(
     spark: SparkSession, log_path: str, warehouse: Warehouse, table: str = REPORT_TABLE
 ) -> None:
     """Replace the monitoring table. Reruns with the same row count collapse into one row."""
-    report = latest_entries(AuditLog(spark, log_path).read())
+    report = latest_entries(AuditLog(spark, required(spark, log_path)).read())
     # A folder name cannot tell empty text from null, so a flag keeps the difference.
     is_empty = F.col("datamart_name").eqNullSafe("")
     warehouse.replace(report.withColumn("name_is_empty", is_empty), table, _REPORT_LAYOUT)

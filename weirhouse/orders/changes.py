@@ -80,11 +80,12 @@ def merge_changes(
 def table_as_of(orders: DataFrame, messages: DataFrame, moment: datetime) -> DataFrame:
     """The table as it stood at a UTC time, to reproduce a past report or to undo a bad update.
 
-    `orders` is the table as it stood when the topic began. Changes without a time are left out.
+    `orders` is the table as it stood when the topic began. Changes without a time are left out. A
+    change that is delivered again counts only at its first place, so it cannot undo later ones.
     """
     had_happened = epoch_to_wall_clock(F.col("ts_ms"), MILLIS) <= wall_clock(moment)
     changes = keyed_changes(order_changes(messages), "id").where(had_happened)
-    decoded = materialize(changes.select("id", "after", *CHANGE_ORDER))
+    decoded = materialize(first_deliveries(changes, "id", "after"))
     return apply_changes(orders, decoded, "id", _table_row)
 
 

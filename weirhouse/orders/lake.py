@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.times import MICROS, epoch_to_instant, utc_date
+from weirhouse.operators.skew import salt
 from weirhouse.orders.changes import TOPIC, new_order_rows
 from weirhouse.sinks.files import Layout, store
 from weirhouse.sources.files import read_lake
@@ -15,13 +16,22 @@ from weirhouse.storage import overlaps
 from weirhouse.streaming.start import checkpoint_of, start_appending
 
 _LAKE_SCHEMA = "id bigint, order_id bigint, status string, ts_utc timestamp, event_date date"
+_OFFSETS_PER_WRITER = 1_000_000
 
 
-def row_versions(messages: DataFrame) -> DataFrame:
-    """The new row of each insert and update. Deletes and unreadable messages give nothing."""
+def row_versions(messages: DataFrame, writers_per_date: int = 16) -> DataFrame:
+    """The new row of each insert and update. Deletes and unreadable messages give nothing.
+
+    Late rows put many dates into every task, so rows are gathered by date. A busy date is shared
+    among up to `writers_per_date` tasks by ranges of offsets.
+    """
     ts_utc = epoch_to_instant(F.col("ts"), MICROS)
-    return new_order_rows(messages).select(
-        "id", "order_id", "status", ts_utc.alias("ts_utc"), utc_date(ts_utc).alias("event_date")
+    writer = salt(writers_per_date, F.floor(F.col("msg_offset") / _OFFSETS_PER_WRITER))
+    return (
+        new_order_rows(messages)
+        .withColumns({"ts_utc": ts_utc, "event_date": utc_date(ts_utc)})
+        .repartition("event_date", writer)
+        .select("id", "order_id", "status", "ts_utc", "event_date")
     )
 
 
@@ -41,18 +51,21 @@ def stream_to_lake(
     starting: StartingPosition = "earliest",
     message_limit: int | None = None,
     interval: str | None = None,
+    writers_per_date: int = 16,
 ) -> StreamingQuery:
     """Append row versions to day folders exactly once, resuming from the checkpoint.
 
     With `message_limit`, only that many messages pass in the query's lifetime, restarts included,
-    and rows and checkpoint go to `trial_path(lake_path)`.
+    and rows and checkpoint go to `trial_path(lake_path)`. A batch adds at most `writers_per_date`
+    files to a day.
     """
     is_trial = message_limit is not None
     path, name = (trial_path(lake_path), f"{topic}_trial") if is_trial else (lake_path, topic)
     messages = topics.stream(topic, checkpoint_of(path), starting)
     if is_trial:
         messages = messages.limit(message_limit)
-    return start_appending(row_versions(messages), name, path, ["event_date"], interval)
+    rows = row_versions(messages, writers_per_date)
+    return start_appending(rows, name, path, ["event_date"], interval)
 
 
 def read_order_lake(spark: SparkSession, lake_path: str) -> DataFrame:

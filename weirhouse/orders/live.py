@@ -30,6 +30,7 @@ _ROUTED_SCHEMA = (
     "msg_partition int, msg_offset bigint, id bigint, event_time timestamp_ntz, "
     "newest_before timestamp_ntz, route string"
 )
+_PLACE = ["msg_partition", "msg_offset"]
 _ROUTED_LAYOUT = Layout(["route", "batch"], rebalance=False)
 
 
@@ -76,26 +77,34 @@ def stream_routes(topics: Topics, routes_path: str, interval: str | None = None)
     """Append each row version to the folder `route=on_time`, `route=late` or `route=undated`.
 
     A row is late if its time lags the newest earlier one of its topic partition by more than
-    `ALLOWED_DELAY`. A partition's messages must arrive in offset order, as they do from Kafka.
+    `ALLOWED_DELAY`. Messages are taken in offset order however the stream cuts its batches. One that
+    turns up after higher offsets were routed raises, since it might have changed their routes.
     """
-    event_time = epoch_to_wall_clock(F.col("ts"), MICROS).alias("event_time")
     messages = topics.stream(TOPIC, checkpoint_of(routes_path))
-    rows = new_order_rows(messages).select("msg_partition", "msg_offset", "id", event_time)
-    newest = RollupTable(
-        rows.sparkSession,
+    progress = RollupTable(
+        messages.sparkSession,
         f"{checkpoint_of(routes_path)}/newest",
-        "msg_partition int, event_time timestamp_ntz",
-        lambda times: times.groupBy("msg_partition").agg(F.max("event_time").alias("event_time")),
+        "msg_partition int, msg_offset bigint, event_time timestamp_ntz",
+        lambda rows: rows.groupBy("msg_partition").agg(
+            F.max("msg_offset").alias("msg_offset"), F.max("event_time").alias("event_time")
+        ),
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            newest.merge(batch.select("msg_partition", "event_time"), batch_id)
-            routed = _with_route(batch, newest.read(before=batch_id))
+        so_far = progress.read(before=batch_id)
+        offsets = so_far.select("msg_partition", "msg_offset").dropna()
+        done = {(TOPIC, partition): offset for partition, offset in offsets.collect()}
+        if done:
+            _refuse_stragglers(batch, offsets, routes_path)
+        event_time = epoch_to_wall_clock(F.col("ts"), MICROS).alias("event_time")
+        rows = new_order_rows(topics.in_offset_order(batch, done))
+        with cached(rows.select(*_PLACE, "id", event_time)) as timed:
+            progress.merge(timed.drop("id"), batch_id)
+            routed = _with_route(timed, so_far.drop("msg_offset"))
             numbered = routed.withColumn("batch", F.lit(batch_id))
             replace_folders(numbered, routes_path, _ROUTED_LAYOUT)
 
-    return start_batches(rows, "order_routes", routes_path, route, interval)
+    return start_batches(messages, "order_routes", routes_path, route, interval)
 
 
 def read_routes(spark: SparkSession, routes_path: str) -> DataFrame:
@@ -109,11 +118,22 @@ def _add_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_stragglers(batch: DataFrame, offsets: DataFrame, routes_path: str) -> None:
+    """Raise if a batch has a row at or below its partition's last offset that was not routed."""
+    marked = batch.join(offsets.toDF("msg_partition", "last_offset"), "msg_partition")
+    behind = new_order_rows(marked.where(F.col("msg_offset") <= F.col("last_offset")))
+    if (lowest := behind.agg(F.min("msg_offset")).first()[0]) is None:
+        return
+    routed = read_routes(batch.sparkSession, routes_path).where(F.col("msg_offset") >= lowest)
+    if missed := behind.join(routed, _PLACE, "left_anti").select(_PLACE).first():
+        raise ValueError(f"{missed} arrived after higher offsets had been routed.")
+
+
 def _with_route(batch: DataFrame, newest_so_far: DataFrame) -> DataFrame:
     event_time = F.col("event_time")
     route = (
         F.when(event_time.isNull(), "undated")
-        .when(F.col("newest_before") - event_time > F.lit(ALLOWED_DELAY), "late")
+        .when(event_time < F.try_subtract("newest_before", F.lit(ALLOWED_DELAY)), "late")
         .otherwise("on_time")
     )
     return (

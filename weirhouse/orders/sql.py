@@ -15,10 +15,10 @@ def row_fields(image: str, prefix: str = "") -> str:
     )
 
 
-def _merged(condition: str) -> str:
+def _merged(changes: str, condition: str) -> str:
     return f"""
         WITH last_changes AS (
-            SELECT * FROM {ENVELOPES} WHERE id IS NOT NULL AND {condition}
+            SELECT * FROM {changes} WHERE id IS NOT NULL AND {condition}
             QUALIFY row_number() OVER (
                 PARTITION BY id ORDER BY msg_offset DESC, msg_partition DESC) = 1)
         SELECT * FROM order_events ANTI JOIN last_changes USING (id)
@@ -57,9 +57,9 @@ SELECT msg_partition, msg_offset, op, ts_ms, {row_fields("before", "before_")},
 FROM {ENVELOPES}
 """
 
-ORDER_EVENTS_MERGE_CHANGES = _merged("true")
+ORDER_EVENTS_MERGE_CHANGES = _merged(ENVELOPES, "true")
 
-ORDER_TABLE_AS_OF = _merged("epoch_ms(ts_ms) <= '2024-07-01'")
+ORDER_TABLE_AS_OF = _merged(FIRST_ENVELOPES, "epoch_ms(ts_ms) <= '2024-07-01'")
 
 ORDER_STATUS_HISTORY = f"""
 SELECT id,

@@ -12,14 +12,16 @@ from weirhouse.functions.times import wall_clock
 from weirhouse.plans.cursors import CursorTable
 from weirhouse.plans.days import day_windows
 from weirhouse.quakes.events import FEED, with_features
-from weirhouse.sinks.raw import land_documents
+from weirhouse.sinks.raw import land_pages
 from weirhouse.sources.api import FetchPolicy, Paging, Transport, fetch_pages
-from weirhouse.sources.raw import page_area
+from weirhouse.sources.raw import read_pages
 from weirhouse.sources.responses import FEED_ZONES
 from weirhouse.storage import materialize
 
 INITIAL_LOOKBACK = timedelta(days=7)
 
+_PAGING = Paging(records_field="features")
+
 _log = logging.getLogger(__name__)
 
 
@@ -34,27 +36,15 @@ def land_quakes(
 ) -> DataFrame:
     """Land each account's days from its cursor until yesterday, then move the cursors.
 
-    An account without a cursor starts at `first_day`, by default a week ago. Days are fetched side
-    by side, but nothing after an account's first failed day is landed, so its cursor never skips
-    a gap. Returns the accounts stopped that way: `account_id, failed_day, http_status`.
+    An account without a cursor starts at `first_day`, by default a week ago. Accounts are fetched
+    side by side. Each one stops at its first failed day, so its cursor never skips a gap. Returns
+    the accounts stopped that way: `account_id, failed_day, http_status`.
     """
     starts = cursors.look_up(_with_cursor_name(accounts), first_day or today - INITIAL_LOOKBACK)
     requests = day_windows(starts, F.col("max_date"), F.lit(today), F.lit(FEED_ZONES[FEED]))
-    pages = materialize(fetch_pages(requests, transport, Paging(records_field="features"), policy))
-    stopped = (
-        pages.where(F.col("records").isNull())
-        .groupBy("account_id")
-        .agg(
-            F.min("request_day").alias("failed_day"),
-            F.min_by("http_status", "request_day").alias("http_status"),
-        )
-    )
-    landed = (
-        pages.where(F.col("records") > 0)
-        .join(stopped.drop("http_status"), "account_id", "left")
-        .where(F.col("request_day") < F.coalesce("failed_day", F.lit(today)))
-    )
-    land_documents(landed, page_area(accounts.sparkSession, raw_root), replace_by=["account_id"])
+    pages = materialize(fetch_pages(requests, transport, _PAGING, policy, stop_at_failure=True))
+    stopped, landed = _failures(pages), pages.where(F.col("records") > 0)
+    land_pages(landed, raw_root)
     run_time = wall_clock(datetime.combine(today, time()))
     writes = _with_cursor_name(landed).select("table_name", "request_day", run_time)
     cursors.write(writes.toDF("table_name", "max_date", "updated_at"))
@@ -65,7 +55,7 @@ def land_quakes(
 
 def landed_days(spark: SparkSession, raw_root: str, cursors: CursorTable) -> DataFrame:
     """An inventory of the raw area: each document's checksum and size, and its account's cursor."""
-    documents = page_area(spark, raw_root).read().withColumn("body_md5", F.md5("body"))
+    documents = read_pages(spark, raw_root).withColumn("body_md5", F.md5("body"))
     return cursors.look_up(_with_cursor_name(with_features(documents))).select(
         "account_id",
         "request_day",
@@ -75,6 +65,11 @@ def landed_days(spark: SparkSession, raw_root: str, cursors: CursorTable) -> Dat
     )
 
 
+def _failures(pages: DataFrame) -> DataFrame:
+    failed = pages.where(F.col("records").isNull())
+    return failed.select("account_id", F.col("request_day").alias("failed_day"), "http_status")
+
+
 def _with_cursor_name(accounts: DataFrame) -> DataFrame:
     """Add the `table_name` under which an account's cursor is stored."""
     return accounts.withColumn("table_name", F.concat_ws("/", F.lit(FEED), "account_id"))

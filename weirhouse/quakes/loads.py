@@ -8,24 +8,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import date_literal
 from weirhouse.ingest.copies import full_refresh
-from weirhouse.operators.merge import missing_rows
 from weirhouse.plans.cursors import CursorTable
 from weirhouse.quakes import events
 from weirhouse.quakes.landing import land_quakes
-from weirhouse.sinks.files import Layout
+from weirhouse.sinks.files import Layout, overwrite
 from weirhouse.sinks.warehouse import Warehouse
 from weirhouse.sources.api import FetchPolicy, Transport
 from weirhouse.sources.database import Database
-from weirhouse.sources.raw import page_area, read_documents
+from weirhouse.sources.files import read_lake
+from weirhouse.sources.raw import landed_between, list_documents, read_documents, read_pages
 from weirhouse.storage import materialize
 
 REGIONS_TABLE = "place_regions"
 ENRICHED_COLUMNS = ["id", "ts", "place", "region", *events.MEASURES, "load_date"]
 
-# What some warehouses report as the greatest date of an empty table.
-_NO_DATE = date(1970, 1, 1)
+_RECORD_SCHEMA = "file string, modified timestamp, size bigint, last_day int"
 _DAILY_LAYOUT = Layout(["request_day"])
 _ENRICHED_LAYOUT = Layout(["load_date"])
 
@@ -42,13 +40,14 @@ def load_days(
 ) -> DataFrame:
     """Flatten the raw files of a range of request days into a table of events.
 
-    Only rows that the table lacks for those days are appended, so a rerun adds nothing and a load
-    that broke off is completed. Returns the malformed files: `account_id, page, request_day`.
+    Each day that has a raw folder is replaced, so a rerun changes nothing and a day that was fetched
+    again loses its withdrawn events. Returns the malformed files: `account_id, page, request_day,
+    file`.
     """
-    in_range = F.col("request_day").between(date_literal(first_day), date_literal(last_day))
-    documents = page_area(spark, raw_root).read().where(in_range)
-    collections = materialize(events.with_features(documents))
+    days = landed_between(spark, raw_root, first_day, last_day)
+    collections = materialize(events.with_features(read_pages(spark, raw_root, days)))
     rows = events.flatten(collections).select(
+        "account_id",
         F.col("id").alias("event_id"),
         F.col("magnitude").cast("float"),
         "place",
@@ -58,9 +57,7 @@ def load_days(
         "latitude",
         "request_day",
     )
-    warehouse.create(table, rows.schema, _DAILY_LAYOUT)
-    loaded = warehouse.read(table).where(in_range)
-    warehouse.append(rows if loaded.isEmpty() else missing_rows(rows, loaded), table, _DAILY_LAYOUT)
+    warehouse.replace_days(rows, table, _DAILY_LAYOUT, days)
     malformed = collections.where(F.col("features").isNull()).drop("features")
     if skipped := malformed.count():
         _log.warning("Skipped %d malformed files below %s", skipped, raw_root)
@@ -68,31 +65,31 @@ def load_days(
 
 
 def load_enriched(
-    raw_path: str,
-    source: Database,
-    regions_path: str,
-    warehouse: Warehouse,
-    table: str,
-    since: date | None = None,
+    raw_path: str, source: Database, regions_path: str, warehouse: Warehouse, table: str
 ) -> None:
     """Refresh the regions, then append the events that are dated after the table's last date.
 
-    All files below `raw_path` are read, or with `since` only the day folders from then on. Events
-    that come in for a date already loaded are not added; `quakes.live` catches those.
+    The raw files may lie in any layout. `<regions_path>_read_files` records those that a run has
+    covered, with a date that none of their events exceeds; while they are unchanged and the table
+    has that date, they are not opened again. Events that come in for a date already loaded are not
+    added; `quakes.live` catches those.
     """
     regions = full_refresh(source, REGIONS_TABLE, regions_path)
-    if since is None:
-        documents = read_documents(regions.sparkSession, raw_path)
-    else:
-        pages = page_area(regions.sparkSession, raw_path).read()
-        documents = pages.where(F.col("request_day") >= date_literal(since))
-    features = events.flatten(events.with_features(documents))
-    rows = events.enrich(features, regions).select(ENRICHED_COLUMNS)
-    warehouse.create(table, rows.schema, _ENRICHED_LAYOUT)
-    last_date = warehouse.greatest(table, "load_date")
-    if last_date not in (None, _NO_DATE):
-        rows = rows.where(F.col("load_date") > date_literal(last_date))
-    warehouse.append(rows, table, _ENRICHED_LAYOUT)
+    spark, record_path = regions.sparkSession, f"{regions_path.rstrip('/')}_read_files"
+    files = materialize(list_documents(spark, raw_path))
+    features = events.flatten(events.with_features(read_documents(spark, raw_path)))
+    rows = events.enrich(features, regions)
+    warehouse.create(table, rows.select(ENRICHED_COLUMNS).schema, _ENRICHED_LAYOUT)
+    # Some warehouses report 1970-01-01, which is day 0, as the last date of an empty table.
+    if last_day := warehouse.last_day(table, "load_date"):
+        covered = read_lake(spark, record_path, _RECORD_SCHEMA).where(F.col("last_day") <= last_day)
+        unread = files.join(covered, files.columns, "left_anti")
+        oldest = unread.agg(F.min(F.unix_micros("modified"))).first()[0]
+        rows = rows.where(F.col("modified") >= F.timestamp_micros(F.lit(oldest).cast("bigint")))
+        rows = rows.where(F.unix_date("load_date") > last_day)
+    warehouse.append(rows.select(ENRICHED_COLUMNS), table, _ENRICHED_LAYOUT)
+    reached = F.lit(warehouse.last_day(table, "load_date")).cast("int")
+    overwrite(files.withColumn("last_day", reached), record_path)
 
 
 def run_quake_flow(
@@ -105,19 +102,17 @@ def run_quake_flow(
     today: date,
     first_day: date | None = None,
     policy: FetchPolicy = FetchPolicy(),
-    load_since: date | None = None,
     stop_after_landing: bool = False,
 ) -> DataFrame:
     """Fetch and land new days, move the cursors, refresh the regions and load the warehouse.
 
     A step that fails raises, so no later one runs; the flow is then simply run again. It keeps
-    `raw`, `cursors` and `regions` below `lake_root`. `load_since` spares a daily run from reading
-    older raw days again. Returns the accounts that a failed day stopped.
+    `raw`, `cursors` and `regions` below `lake_root`. Returns the accounts that a failed day stopped.
     """
     raw_root = f"{lake_root}/raw"
     regions_path = f"{lake_root}/regions"
     cursors = CursorTable(accounts.sparkSession, f"{lake_root}/cursors")
     stopped = land_quakes(transport, accounts, raw_root, cursors, today, first_day, policy)
     if not stop_after_landing:
-        load_enriched(raw_root, source, regions_path, warehouse, table, load_since)
+        load_enriched(raw_root, source, regions_path, warehouse, table)
     return stopped

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from weirhouse.sinks.files import Layout, append
 from weirhouse.sources.files import delimited, read_lake
 from weirhouse.sources.tables import SCHEMAS, inline_table
+from weirhouse.storage import make_folder
 
-AUDIT_LAYOUT = Layout(file_format=delimited(",", header=False, multiline=True))
+AUDIT_LAYOUT = Layout(file_format=delimited(",", header=False))
 
 
 class RowCountMismatch(RuntimeError):
@@ -30,6 +31,7 @@ class AuditLog:
         """Append one entry per load date. Call it only once the rows are written."""
         created_at = f"{run_time:%Y-%m-%d %H:%M:%S}"
         entries = [(mart, str(day), rows, created_at) for day, rows in sorted(rows_per_day.items())]
+        make_folder(self.spark, self.path)
         if entries:
             table = inline_table(self.spark, entries, SCHEMAS["mart_load_log"])
             append(table.coalesce(1), self.path, AUDIT_LAYOUT)

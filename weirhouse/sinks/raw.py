@@ -1,37 +1,88 @@
-"""Landing documents in a raw area."""
+"""Landing raw documents as files with names of their own.
+
+Spark's writers cannot name files, so tasks write them through PyArrow, which reaches local and
+mounted disks, HDFS, S3 and Google Cloud Storage. A file appears whole or not at all, and a task
+that runs again writes the same files.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import count
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.sinks.files import Layout, replace_folders
-from weirhouse.sources.raw import LABEL_END, RAW_TEXT, RawArea
-from weirhouse.storage import materialize
+from weirhouse.session import ship_module
+from weirhouse.sources.raw import page_file
+from weirhouse.storage import locate, make_folder
+
+ship_module(__name__)
 
 
-def replace_documents(documents: DataFrame, area: RawArea) -> None:
-    """Replace whole folders by documents, given as folder columns, label columns and a `body`."""
-    label = F.to_json(F.struct(*area.labels))
-    record = F.concat(label, F.lit(LABEL_END), F.coalesce("body", F.lit("")))
-    records = documents.select(record.alias("value"), *area.folders)
-    replace_folders(records, area.root, Layout(area.folders, file_format=RAW_TEXT))
+def land_documents(documents: DataFrame, raw_root: str) -> None:
+    """Write each `body` to its `file` below the root, replacing that file and no other."""
+    _land(documents.select("file", "body"), raw_root)
 
 
-def land_documents(documents: DataFrame, area: RawArea, replace_by: Sequence[str]) -> None:
-    """Add documents in place of those in the same folder with the same `replace_by` labels.
+def land_pages(pages: DataFrame, raw_root: str, page_size: int | None = None) -> None:
+    """Write each `body` to the file of its `account_id, request_day, page`.
 
-    Only folders that get new documents are read and written again. `documents` is evaluated twice
-    unless the area is empty.
+    With a `page_size`, a page with fewer `records` is the last of its day. Later pages that an
+    earlier fetch has left are then replaced by empty arrays.
     """
-    if not area.is_empty():
-        keys = materialize(documents.select(*area.folders, *replace_by))
-        touched = keys.agg(*(F.collect_set(name) for name in area.folders)).first()
-        landed = area.read()
-        for name, folder_names in zip(area.folders, touched):
-            landed = landed.where(F.col(name).cast("string").isin(*map(str, folder_names)))
-        kept = landed.join(keys, keys.columns, "left_anti")
-        documents = documents.select(kept.columns).union(kept)
-    replace_documents(documents, area)
+    columns = [page_file(F.col("page")).alias("file"), "body"]
+    if page_size is not None:
+        later = F.when(F.col("records") < page_size, page_file(F.lit("{}")))
+        columns += ["page", later.alias("later_pages")]
+    _land(pages.select(columns), raw_root)
+
+
+def _land(documents: DataFrame, raw_root: str) -> None:
+    spark = documents.sparkSession
+    make_folder(spark, raw_root)
+    filesystem, location = locate(spark, raw_root)
+    uri, endpoint = filesystem.makeQualified(location), filesystem.getConf().get("fs.s3a.endpoint")
+    written = documents.mapInArrow(partial(_write_batches, str(uri), endpoint), "file string")
+    written.write.save(format="noop", mode="append")
+
+
+def _write_batches(
+    uri: str, endpoint: str | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    store, root = _open_store(uri, endpoint)
+    for batch in batches:
+        for document in batch.to_pylist():
+            _put(store, f"{root}/{document['file']}", document["body"] or "")
+            for page in count(document["page"] + 1) if document.get("later_pages") else ():
+                stale = f"{root}/{document['later_pages'].format(page)}"
+                if not store.get_file_info(stale).is_file:
+                    break
+                _put(store, stale, "[]")
+        yield batch.select(["file"])
+
+
+def _open_store(uri: str, endpoint: str | None) -> tuple[fs.FileSystem, str]:
+    scheme, _, path = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    if scheme == "s3a":
+        return fs.S3FileSystem(endpoint_override=endpoint), path.lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
+
+def _put(store: fs.FileSystem, path: str, text: str) -> None:
+    """Object stores show only finished uploads; elsewhere a hidden draft is renamed."""
+    folder = path.rpartition("/")[0]
+    has_folders = store.type_name in ("local", "hdfs")
+    draft = f"{folder}/.{uuid.uuid4().hex}" if has_folders else path
+    if has_folders:
+        store.create_dir(folder)
+    with store.open_output_stream(draft) as stream:
+        stream.write(text.encode())
+    if has_folders:
+        store.move(draft, path)

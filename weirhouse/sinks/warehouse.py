@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any, Protocol
+from datetime import date
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from weirhouse.sinks.files import FLAT, Layout
+from weirhouse.functions.times import is_among
+from weirhouse.operators.merge import missing_rows
+from weirhouse.plans.days import distinct_days
+from weirhouse.sinks.files import FLAT, Layout, empty_folders, replace_folders
 from weirhouse.sources.database import JdbcDatabase
 from weirhouse.sources.tables import inline_table
-from weirhouse.storage import folder_values, scratch_folder
+from weirhouse.storage import folder_values, materialize, scratch_folder
 
 
 class Warehouse(Protocol):
@@ -25,8 +29,8 @@ class Warehouse(Protocol):
     def read(self, table: str) -> DataFrame:
         """Scan a table."""
 
-    def greatest(self, table: str, column: str) -> Any:
-        """A column's greatest value, or `None`."""
+    def last_day(self, table: str, column: str) -> int | None:
+        """A date column's greatest value, in days since 1970: dirty dates can pass the year 9999."""
 
     def append(self, df: DataFrame, table: str, layout: Layout = FLAT) -> None:
         """Add rows to a table, creating it if needed."""
@@ -34,6 +38,9 @@ class Warehouse(Protocol):
     def replace(self, df: DataFrame, table: str, layout: Layout = FLAT) -> None:
         """Replace a table's rows, creating it if needed."""
 
+    def replace_days(self, df: DataFrame, table: str, layout: Layout, days: list[date]) -> None:
+        """Make `df` the rows of some days of the layout's folder column, and keep all others."""
+
 
 class CatalogWarehouse:
     """Parquet tables in a namespace of the session's catalog, which is created if absent.
@@ -56,7 +63,7 @@ class CatalogWarehouse:
         name = self._name(table)
         if catalog.tableExists(name):
             return
-        location = f"{catalog.getDatabase(self.namespace).locationUri}/{table}"
+        location = self._location(table)
         folders = f"PARTITIONED BY ({', '.join(layout.folders)})" if layout.folders else ""
         self.spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {folders} "
@@ -69,8 +76,14 @@ class CatalogWarehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._name(table))
 
-    def greatest(self, table: str, column: str) -> Any:
-        return self.read(table).agg(F.max(column)).first()[0]
+    def last_day(self, table: str, column: str) -> int | None:
+        rows, day = self.read(table), F.unix_date(F.col(column).try_cast("date"))
+        if not (names := folder_values(self.spark, self._location(table), column)):
+            return rows.agg(F.max(day)).first()[0]
+        # Folder names give the candidates, so only the last folder with rows is opened.
+        listed = inline_table(self.spark, zip(names), f"{column} string").select(day).dropna()
+        newest_first = sorted((number for (number,) in listed.collect()), reverse=True)
+        return next((n for n in newest_first if not rows.where(day == n).isEmpty()), None)
 
     def append(self, df: DataFrame, table: str, layout: Layout = FLAT) -> None:
         self._insert(df, table, layout, overwrite=False)
@@ -78,6 +91,17 @@ class CatalogWarehouse:
     def replace(self, df: DataFrame, table: str, layout: Layout = FLAT) -> None:
         self._insert(df, table, layout, overwrite=True)
 
+    def replace_days(self, df: DataFrame, table: str, layout: Layout, days: list[date]) -> None:
+        self.create(table, df.schema, layout)
+        (column,), location = layout.folders, self._location(table)
+        rows = df.select(self.read(table).columns)
+        stored = set(map(str, days)).intersection(folder_values(self.spark, location, column))
+        replace_folders(rows, location, layout)
+        if stored:
+            emptied = stored.difference(map(str, distinct_days(rows, column)))
+            empty_folders(rows, location, layout, map(date.fromisoformat, emptied))
+        self.spark.catalog.recoverPartitions(self._name(table))
+
     def _insert(self, df: DataFrame, table: str, layout: Layout, overwrite: bool) -> None:
         self.create(table, df.schema, layout)
         in_table_order = df.select(self.read(table).columns)
@@ -86,13 +110,17 @@ class CatalogWarehouse:
     def _name(self, table: str) -> str:
         return f"{self.namespace}.{table}"
 
+    def _location(self, table: str) -> str:
+        return f"{self.spark.catalog.getDatabase(self.namespace).locationUri}/{table}"
+
 
 @dataclass(frozen=True)
 class JdbcWarehouse:
     """Tables of a JDBC database, written over a bounded number of connections.
 
-    Each task is one transaction. For stores without transactions, set `isolationLevel` to `NONE`
-    in `write_options`; a task that fails midway can then leave rows behind.
+    Each connection is one transaction, so only with `connections=1` is an append all or nothing.
+    With more, delete the dates of a failed append before running it again, or they count as loaded.
+    For stores without transactions, set `isolationLevel` to `NONE` in `write_options`.
     """
 
     database: JdbcDatabase
@@ -105,8 +133,9 @@ class JdbcWarehouse:
     def read(self, table: str) -> DataFrame:
         return self.database.read(table)
 
-    def greatest(self, table: str, column: str) -> Any:
-        return self.database.extent(table, column).high
+    def last_day(self, table: str, column: str) -> int | None:
+        day = self.database.extent(table, column).high
+        return day and (day - date(1970, 1, 1)).days
 
     def append(self, df: DataFrame, table: str, layout: Layout = FLAT) -> None:
         self._write(df.repartition(self.connections), table, "append")
@@ -114,11 +143,25 @@ class JdbcWarehouse:
     def replace(self, df: DataFrame, table: str, layout: Layout = FLAT) -> None:
         self._write(df.repartition(self.connections), table, "overwrite")
 
+    def replace_days(self, df: DataFrame, table: str, layout: Layout, days: list[date]) -> None:
+        complete_days(self, df, table, layout, days)
+
     def _write(self, df: DataFrame, table: str, mode: str) -> None:
         defaults = {"batchsize": "10000", "truncate": "true", **self.database.properties}
         df.write.jdbc(self.database.url, table, mode, {**defaults, **self.write_options})
 
 
+def complete_days(
+    warehouse: Warehouse, df: DataFrame, table: str, layout: Layout, days: list[date]
+) -> None:
+    """`replace_days` for a store that Spark cannot delete from: add what is missing, or raise."""
+    warehouse.create(table, df.schema, layout)
+    loaded = materialize(warehouse.read(table).where(is_among(F.col(layout.folders[0]), days)))
+    if not missing_rows(loaded, df).isEmpty():
+        raise RuntimeError(f"{table} has outdated rows. Delete the days being loaded and run again.")
+    warehouse.append(missing_rows(df, loaded), table, layout)
+
+
 def scratch_warehouse(spark: SparkSession) -> CatalogWarehouse:
     """A new, empty warehouse whose files last until the application exits."""
     location = scratch_folder(spark, "warehouse")

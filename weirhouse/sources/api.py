@@ -117,29 +117,41 @@ class Paging:
 
 
 def fetch_pages(
-    requests: DataFrame, transport: Transport, paging: Paging, policy: FetchPolicy
+    requests: DataFrame,
+    transport: Transport,
+    paging: Paging,
+    policy: FetchPolicy,
+    stop_at_failure: bool = False,
 ) -> DataFrame:
     """Fetch every page of each `account_id, request_day` row, giving rows of `PAGE_SCHEMA`.
 
-    `records` is null for a page that failed. Each evaluation calls the API anew, so store the
+    `records` is null for a page that failed. With `stop_at_failure`, an account's days are taken in
+    order and none is asked for after a failed one. Each evaluation calls the API anew, so store the
     result before using it.
     """
-    schema = as_struct(PAGE_SCHEMA)
+    schema, day = as_struct(PAGE_SCHEMA), ["account_id", "request_day"]
     fetch = partial(_fetch_request, transport.get, paging, policy)
     return (
         transport.prepare(requests)
-        .repartition(policy.max_concurrency, "account_id", "request_day")
-        .mapInArrow(partial(_fetch_batches, fetch, to_arrow_schema(schema)), schema)
+        .repartition(policy.max_concurrency, *(["account_id"] if stop_at_failure else day))
+        .sortWithinPartitions(day)
+        .mapInArrow(partial(_fetch_batches, fetch, to_arrow_schema(schema), stop_at_failure), schema)
     )
 
 
 def _fetch_batches(
-    fetch: Callable[[dict], Iterator[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    fetch: Callable[[dict], Iterator[dict]],
+    schema: pa.Schema,
+    stop_at_failure: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    failed = set()
     for batch in batches:
         pages, characters = [], 0
         for request in batch.to_pylist():
-            for page in fetch(request):
+            for page in () if request["account_id"] in failed else fetch(request):
+                if stop_at_failure and page["records"] is None:
+                    failed = {request["account_id"]}
                 pages.append(page)
                 characters += len(page["body"] or "")
                 if characters >= _BATCH_CHARACTERS:

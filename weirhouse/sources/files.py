@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from weirhouse.sources.tables import as_struct, inline_table
@@ -27,11 +29,10 @@ class FileFormat:
 PARQUET = FileFormat("parquet", write_options={"compression": "snappy"})
 
 
-def delimited(separator: str, header: bool = True, multiline: bool = False) -> FileFormat:
-    """CSV in which spaces, quotes, empty text and nulls all come back as they were written.
+def delimited(separator: str, header: bool = True) -> FileFormat:
+    """CSV in which spaces, quotes, line breaks, empty text and nulls come back as written.
 
-    A header is checked against the declared schema. `multiline` allows line breaks inside quoted
-    fields, at the price that a file can no longer be split among tasks.
+    A header is checked against the declared schema.
     """
     shared = {
         "sep": separator,
@@ -41,7 +42,7 @@ def delimited(separator: str, header: bool = True, multiline: bool = False) -> F
         "ignoreTrailingWhiteSpace": False,
     }
     # With a null marker that text never holds, an empty field is null but a quoted "" is not.
-    reading = {"nullValue": "\uffff", "enforceSchema": not header, "multiLine": multiline}
+    reading = {"nullValue": "\uffff", "enforceSchema": not header}
     return FileFormat("csv", {**shared, **reading}, shared)
 
 
@@ -50,13 +51,27 @@ def read_files(
     paths: Sequence[str],
     schema: str | StructType,
     file_format: FileFormat = PARQUET,
+    where: Column | None = None,
     **options: str,
 ) -> DataFrame:
-    """Scan files, folders or globs, all of which must exist. No paths give no rows."""
+    """Scan files, folders or globs, all of which must exist. No paths give no rows.
+
+    A CSV file is split among tasks unless a quoted field in it holds a line break. A first pass,
+    which is itself split, finds those files. `where` may refer to a row's file by `_metadata`.
+    """
     if not paths:
         return inline_table(spark, [], schema)
-    reader = spark.read.format(file_format.name).options(**file_format.read_options, **options)
-    return reader.schema(schema).load(list(paths))
+
+    def scan(**parsing: bool) -> DataFrame:
+        settings = {**file_format.read_options, **options, **parsing}
+        rows = spark.read.load(list(paths), file_format.name, schema, **settings)
+        return rows if where is None else rows.where(where)
+
+    is_csv = file_format.name == "csv"
+    if not is_csv or not (whole := _files_with_line_breaks(spark, paths, file_format)):
+        return scan()
+    is_whole = F.col("_metadata.file_path").isin(whole)
+    return scan().where(~is_whole).union(scan(multiLine=True).where(is_whole))
 
 
 def stream_files(
@@ -75,6 +90,26 @@ def read_lake(
     return read_files(spark, paths, schema, file_format).select(as_struct(schema).names)
 
 
+def read_folders(
+    spark: SparkSession,
+    path: str,
+    column: str,
+    values: Iterable[object],
+    schema: str | StructType,
+    file_format: FileFormat = PARQUET,
+) -> DataFrame:
+    """Scan the `column=value` folders that a lake table has of some values, and list no other."""
+    present = sorted(set(map(str, values)).intersection(folder_values(spark, path, column)))
+    folders = [literal_path(f"{path}/{column}={value}") for value in present]
+    rows = read_files(spark, folders, schema, file_format, basePath=path)
+    return rows.select(as_struct(schema).names)
+
+
+def literal_path(path: str) -> str:
+    """A path in a form that readers do not take for a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def folder_days(spark: SparkSession, path: str, column: str = "dt") -> list[date]:
     """The dates for which a lake table has a folder, in order."""
     return sorted(map(date.fromisoformat, folder_values(spark, path, column)))
@@ -85,5 +120,17 @@ def read_snapshot(
 ) -> DataFrame:
     """Scan only the latest `dt` folder on or before a day. Without one the table is empty."""
     days = [day for day in folder_days(spark, path) if day <= as_of]
-    folders = [f"{path}/dt={day}" for day in days[-1:]]
-    return read_files(spark, folders, schema, basePath=path).select(as_struct(schema).names)
+    return read_folders(spark, path, "dt", days[-1:], schema)
+
+
+def _files_with_line_breaks(
+    spark: SparkSession, paths: Sequence[str], file_format: FileFormat
+) -> list[str]:
+    """The CSV files in which some line ends inside a quoted field."""
+    separator = re.escape(file_format.read_options["sep"])
+    opened = '"(?:[^"]++|"")*+'
+    field = f'(?:{opened}"|(?!"))[^{separator}]*+'
+    line = F.col("value")
+    is_unfinished = line.contains('"') & line.rlike(rf"\A(?:{field}{separator})*+{opened}\z")
+    lines = spark.read.text(list(paths), recursiveFileLookup=True).where(is_unfinished)
+    return [path for (path,) in lines.select("_metadata.file_path").distinct().collect()]

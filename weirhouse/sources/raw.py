@@ -1,71 +1,86 @@
-"""Raw JSON documents, kept character for character.
+"""Raw JSON documents: one ordinary file per API answer, kept character for character.
 
-To avoid a file per payload, documents are packed into splittable text files. Each ends in the ASCII
-record separator and may follow a JSON label and the unit separator; well-formed JSON can contain
-neither. An ordinary file with one document, indented or not, is read just the same.
+What a document answers is in its path, so any JSON reader opens it, replacing one touches no other,
+and a load lists only the folders of its own days.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.sources.files import FileFormat, read_files
-from weirhouse.sources.tables import as_struct
-from weirhouse.storage import folder_values
+from weirhouse.sources.tables import inline_table
+from weirhouse.storage import list_names, required
 
-LABEL_END = "\x1f"
-RAW_TEXT = FileFormat("text", {"lineSep": "\x1e"}, {"lineSep": "\x1e"})
+_DAY_FOLDER = r"(?:request_day=)?(\d{4})[/-](\d\d)[/-](\d\d)"
+_PAGE_FILE = r"/account_(-?\d+)_page_(-?\d+)\.json\z"
 
 
-@dataclass(frozen=True)
-class RawArea:
-    """A tree of labelled documents. Both schemas are DDL: of its folders and of its labels."""
+def read_documents(spark: SparkSession, *paths: str) -> DataFrame:
+    """The `file, modified, body` of all documents below folders or globs, in any layout."""
+    if not paths:
+        return inline_table(spark, [], "file string, modified timestamp, body string")
+    return spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_modification_time AS modified", "value AS body"
+    )
 
-    spark: SparkSession
-    root: str
-    folder_schema: str
-    label_schema: str
 
-    @property
-    def folders(self) -> list[str]:
-        """The columns that name folders."""
-        return as_struct(self.folder_schema).names
+def list_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The `file, modified, size` of the same documents, without opening them."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "modificationTime", "length").toDF("file", "modified", "size")
 
-    @property
-    def labels(self) -> list[str]:
-        """The columns stored beside each document."""
-        return as_struct(self.label_schema).names
 
-    def is_empty(self) -> bool:
-        """Whether nothing has been landed yet."""
-        return not folder_values(self.spark, self.root, self.folders[0])
+def day_path() -> Column:
+    """The folder of a `request_day`: `YYYY/MM/DD`."""
+    return F.translate(F.col("request_day").cast("string"), "-", "/")
 
-    def read(self) -> DataFrame:
-        """The labels, folder columns and `body` of every document."""
-        paths = [] if self.is_empty() else [self.root]
-        records = read_files(self.spark, paths, f"value string, {self.folder_schema}", RAW_TEXT)
-        label = F.from_json(F.left("value", _label_length() - 1), self.label_schema)
-        labels = (label[name].alias(name) for name in self.labels)
-        return records.select(*labels, *self.folders, _body())
 
+def page_file(page: Column) -> Column:
+    """Where a page of an `account_id` and `request_day` lies below the raw root."""
+    return F.format_string("%s/account_%s_page_%s.json", day_path(), "account_id", page)
 
-def page_area(spark: SparkSession, raw_root: str) -> RawArea:
-    """The raw area of an API that is fetched by day: all accounts' pages in one folder per day."""
-    return RawArea(spark, raw_root, "request_day date", "account_id bigint, page int")
 
+def read_pages(spark: SparkSession, raw_root: str, days: list[date] | None = None) -> DataFrame:
+    """The `account_id, page, request_day, file, body` of the documents of some days, or of all.
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The `file` and `body` of all documents below a folder or glob, whatever its layout."""
-    records = read_files(spark, [path], "value string", RAW_TEXT, recursiveFileLookup="true")
-    return records.select(F.col("_metadata.file_path").alias("file"), _body())
+    Account and page are null for a file that another tool has named, such as `data.json`.
+    """
+    folders = day_folders(spark, raw_root)
+    wanted = set(folders.values() if days is None else days)
+    documents = read_documents(spark, *(path for path, day in folders.items() if day in wanted))
+    day = F.regexp_replace("file", rf"\A.*/{_DAY_FOLDER}/.*\z", "$1-$2-$3")
+    return documents.select(
+        F.regexp_extract("file", _PAGE_FILE, 1).try_cast("bigint").alias("account_id"),
+        F.regexp_extract("file", _PAGE_FILE, 2).try_cast("int").alias("page"),
+        day.cast("date").alias("request_day"),
+        "file",
+        "body",
+    )
 
 
-def _label_length() -> Column:
-    return F.instr("value", LABEL_END)
+def day_folders(spark: SparkSession, raw_root: str) -> dict[str, date]:
+    """The folders `YYYY/MM/DD` and `request_day=YYYY-MM-DD` below a root, with their dates.
 
+    A missing root or anything else in it raises, so that no file is passed over in silence.
+    """
+    required(spark, raw_root)
+    found, unopened = {}, [""]
+    while unopened:
+        parent = unopened.pop()
+        for name in list_names(spark, f"{raw_root}/{parent}"):
+            if dated := re.fullmatch(_DAY_FOLDER, parent + name):
+                found[f"{raw_root}/{parent}{name}"] = date(*map(int, dated.groups()))
+            elif re.fullmatch(r"\d{4}(/\d\d)?", parent + name):
+                unopened.append(f"{parent}{name}/")
+            elif not name.startswith(("_", ".")):
+                raise ValueError(f"{raw_root}/{parent}{name} is not a day folder.")
+    return found
 
-def _body() -> Column:
-    return F.substr("value", _label_length() + 1).alias("body")
+
+def landed_between(spark: SparkSession, raw_root: str, first: date, last: date) -> list[date]:
+    """The days of a range that have a folder, in order."""
+    return sorted({day for day in day_folders(spark, raw_root).values() if first <= day <= last})

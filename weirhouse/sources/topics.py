@@ -20,13 +20,14 @@ from weirhouse.plans.offsets import PARTITION_KEY, Offsets, offsets_at
 from weirhouse.sinks.versions import commit_folder, is_committed
 from weirhouse.sources.files import read_lake, stream_files
 from weirhouse.sources.tables import SCHEMAS, inline_table, table_path
-from weirhouse.storage import exists
+from weirhouse.storage import exists, make_folder, required
 
 StartingPosition = Literal["earliest", "latest"]
 
 _MESSAGES = SCHEMAS["topic_messages"]
 _BOUNDS = "topic string, msg_partition int, bound bigint"
 _KAFKA_LATEST = -1
+_LEAST_OFFSET = -(2**63)
 _MESSAGES_PER_BATCH = str(1_000_000_000)
 # Lets many tasks share one busy topic partition.
 _MESSAGES_PER_TASK = str(1_000_000)
@@ -52,6 +53,9 @@ class Topics(Protocol):
     ) -> DataFrame:
         """Subscribe for the query that owns `checkpoint`. Only its first start uses `starting`."""
 
+    def in_offset_order(self, batch: DataFrame, done: Offsets) -> DataFrame:
+        """All messages after the offsets that are `done`, up to the last ones of a streamed batch."""
+
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Send `msg_key` and `msg_value` as bytes, and return once all are accepted."""
 
@@ -83,6 +87,9 @@ class KafkaTopics:
         options = {**batches, **self._connection, **self.subscription(topic)}
         return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
 
+    def in_offset_order(self, batch: DataFrame, done: Offsets) -> DataFrame:
+        return batch
+
     def publish(self, messages: DataFrame, topic: str) -> None:
         records = messages.select(
             F.col("msg_key").cast("binary").alias("key"),
@@ -154,7 +161,8 @@ class FileTopics:
         self, topic: str | None = None, start: Offsets | None = None, end: Offsets | None = None
     ) -> DataFrame:
         _check_range(start, end)
-        messages = _of_topic(read_lake(self.spark, self.path, _MESSAGES), topic)
+        archive = read_lake(self.spark, required(self.spark, self.path), _MESSAGES)
+        messages = _of_topic(archive, topic)
         if start is None:
             return messages
         ranges = inline_table(
@@ -192,8 +200,16 @@ class FileTopics:
             .select(messages.columns)
         )
 
+    def in_offset_order(self, batch: DataFrame, done: Offsets) -> DataFrame:
+        """Files are batched by age, so lower offsets may lie in files that are still waiting."""
+        greatest = batch.groupBy(PARTITION_KEY).agg(F.max("msg_offset")).collect()
+        end = {(topic, partition): offset + 1 for topic, partition, offset in greatest}
+        start = {key: done[key] + 1 if key in done else _LEAST_OFFSET for key in end}
+        return self.read(start=start, end=end)
+
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Append with offsets that have gaps but keep the order of the rows within each task."""
+        make_folder(self.spark, self.path)
         last_offset = self.read(topic).agg(F.max("msg_offset")).first()[0] or 0
         numbered = messages.withColumn("offset", F.monotonically_increasing_id() + last_offset + 1)
         route = F.coalesce(F.col("msg_key").cast("string"), F.col("offset").cast("string"))

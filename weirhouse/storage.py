@@ -28,6 +28,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def required(spark: SparkSession, path: str) -> str:
+    """The path of a job's input. A missing one raises, or it would pass for an empty table."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"The input {path} does not exist.")
+    return path
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there, so that an output without rows still exists."""
+    filesystem, location = locate(spark, path)
+    filesystem.mkdirs(location)
+
+
 def overlaps(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
     located = (locate(spark, path) for path in (one, other))

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from weirhouse.functions.parsing import parse_whole_number
 from weirhouse.operators.skew import even_slice, key_slice, slice_profile
 from weirhouse.session import concurrently
-from weirhouse.sinks.files import Layout, store
-from weirhouse.sources.files import delimited
-from weirhouse.storage import cached
+from weirhouse.sinks.files import Layout, overwrite, store
+from weirhouse.sources.files import delimited, read_folders, read_lake
+from weirhouse.storage import cached, materialize, release
 from weirhouse.trade.records import with_load_day
 
 LayoutName = Literal["flat", "dated", "dated_compact", "single_file"]
 
-_FLAT = Layout(file_format=delimited(";", multiline=True))
+_FLAT = Layout(file_format=delimited(";"))
 _DATED = replace(_FLAT, folders=["load_dt"], rebalance=False)
 
 
@@ -32,17 +32,8 @@ def write_layout(lines: DataFrame, path: str, layout: LayoutName) -> DataFrame:
     `flat` and `dated` scale to any size. `dated_compact` writes each date, and `single_file`
     everything, through one task; they are for consumers that need exactly one file.
     """
-    dated = with_load_day(lines)
-    match layout:
-        case "flat":
-            return store(dated, path, _FLAT)
-        case "dated":
-            return store(dated, path, _DATED)
-        case "dated_compact":
-            return store(dated.repartition("load_dt"), path, replace(_DATED, rows_per_file=None))
-        case "single_file":
-            return store(dated.repartition(1), path, replace(_FLAT, rows_per_file=None))
-    raise ValueError(f"Unknown layout: {layout!r}")
+    rows, arrangement = _arrange(with_load_day(lines), layout)
+    return store(rows, path, arrangement)
 
 
 def rewrite_layouts(
@@ -53,14 +44,23 @@ def rewrite_layouts(
 ) -> DataFrame:
     """Write all lines in several layouts, and read one load date back from each.
 
-    From a layout with date folders, only that date's folder is opened.
+    The lines are parsed once. From a layout with date folders, only that date's folder is opened.
     """
+    dated = materialize(with_load_day(lines))
 
     def rewrite(layout: LayoutName) -> DataFrame:
-        copy = write_layout(lines, f"{root}/{layout}", layout)
+        spark, path = lines.sparkSession, f"{root}/{layout}"
+        rows, arrangement = _arrange(dated, layout)
+        overwrite(rows, path, arrangement)
+        if arrangement.folders:
+            copy = read_folders(spark, path, "load_dt", [day], rows.schema, arrangement.file_format)
+        else:
+            copy = read_lake(spark, path, rows.schema, arrangement.file_format)
         return copy.where(F.col("load_dt") == day).select(F.lit(layout).alias("layout"), "*")
 
-    return reduce(DataFrame.union, concurrently(lines.sparkSession, rewrite, layouts))
+    copies = concurrently(lines.sparkSession, rewrite, layouts)
+    release(dated)
+    return reduce(DataFrame.union, copies)
 
 
 def cut_extracts(lines: DataFrame, root: str) -> DataFrame:
@@ -87,3 +87,16 @@ def preview_slices(lines: DataFrame, slices: int = 8) -> DataFrame:
     spreads = {"even": even_slice(slices), "by_load_date": key_slice(slices, "load_date")}
     profile = slice_profile(lines, "load_date", slices, spreads)
     return profile.withColumnRenamed("slice_keys", "load_dates")
+
+
+def _arrange(dated: DataFrame, layout: LayoutName) -> tuple[DataFrame, Layout]:
+    match layout:
+        case "flat":
+            return dated, _FLAT
+        case "dated":
+            return dated, _DATED
+        case "dated_compact":
+            return dated.repartition("load_dt"), replace(_DATED, rows_per_file=None)
+        case "single_file":
+            return dated.repartition(1), replace(_FLAT, rows_per_file=None)
+    raise ValueError(f"Unknown layout: {layout!r}")

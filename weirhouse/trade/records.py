@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions import parsing
 from weirhouse.sinks.files import Layout, store
-from weirhouse.sources.files import delimited
+from weirhouse.sources.files import delimited, read_files
 
 _RENAMES = {"direction_eng": "direction", "measure_eng": "measure"}
 
 
-def read_customs(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_customs(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the file, with the columns that its header names, all as text."""
-    return spark.read.options(**delimited(";", multiline=multiline).read_options).csv(path)
+    file_format = delimited(";")
+    header = spark.read.options(**file_format.read_options).csv(path).schema
+    return read_files(spark, [path], header, file_format)
 
 
 def trade_value() -> Column:
