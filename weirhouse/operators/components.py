@@ -10,7 +10,6 @@ analysis", 2020).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import lookup_join
+from weirhouse.operators.skew import salt
 from weirhouse.session import ship_module
 from weirhouse.storage import materialize, release
 
@@ -68,18 +68,14 @@ def _group_within_tasks(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     node_type = edges.schema["source"].dataType.simpleString()
     priorities = (F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in edges.columns)
     return (
-        edges.repartition(tasks, "source", "target")
-        .select("source", "target", *priorities)
-        .mapInArrow(_group_nodes, f"node {node_type}, root {node_type}, priority bigint")
+        edges.select("source", "target", *priorities, salt(tasks, "source", "target").alias("task"))
+        .groupBy("task")
+        .applyInArrow(_group_nodes, f"node {node_type}, root {node_type}, priority bigint")
     )
 
 
-def _group_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _group_nodes(edges: pa.Table) -> pa.Table:
     """Give each node of a task's edges the node of least priority that they connect it to."""
-    batches = list(batches)
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
     ends = pa.concat_arrays(edges[0].chunks + edges[1].chunks).dictionary_encode()
     nodes = ends.dictionary
     codes = ends.indices.to_numpy()
@@ -88,7 +84,7 @@ def _group_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     by_priority = np.argsort(priority)
     rank = np.argsort(by_priority)
     roots = by_priority[_least_connected(*np.split(rank[codes], 2), len(nodes))[rank]]
-    yield pa.record_batch([nodes, nodes.take(roots), priority[roots]], ["node", "root", "priority"])
+    return pa.table([nodes, nodes.take(roots), priority[roots]], ["node", "root", "priority"])
 
 
 def _least_connected(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
