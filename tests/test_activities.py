@@ -1,6 +1,7 @@
 import json
 from collections import Counter
 from datetime import datetime
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import connect, rows_of
 from tests.samples import NO_PAUSE, ScriptedTransport, data_files, deliver, july, messages, responses
-from weirhouse.activities import queries, reports, sql, topic
+from weirhouse.activities import flow, queries, reports, routes, sql, topic
 from weirhouse.activities.backfill import backfill_activities
 from weirhouse.activities.records import FEED, TOPIC
 from weirhouse.activities.silver import build_silver
@@ -164,3 +165,57 @@ def test_held_out_sports_change_no_prediction(spark):
     predicted = predict_sports(answers.union(answer(3, "Secret", 1_000, 50_000)), july(3))
     held_out = predicted.where("split = 'test'").select("activity_id", "predicted_type")
     assert sorted(held_out.collect()) == [(1_000, "Walk"), (50_000, "Ride")]
+
+
+def test_the_flow_survives_a_stop_and_takes_in_foreign_files(spark, table, warehouse, root):
+    foreign = Path(root, "raw/2023/01/01/data.json")
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text('[{"sport_type":"Run","start_date_local":"2024-07-09T23:00:00Z","distance":5}]')
+    transport = ScriptedTransport({(1, 1, 1): [(429,), *page(100)], (1, 1, 2): page(3)})
+    inputs = transport, table([[1]], "account_id bigint"), f"{root}/raw"
+    outputs = f"{root}/silver", warehouse, "activities"
+    for stop in (True, False):
+        failed = flow.run_activity_flow(*inputs, *outputs, july(1), july(3), NO_PAUSE, stop)
+        assert spark.catalog.tableExists(f"{warehouse.namespace}.activities") != stop
+    assert failed.collect() == [(1, july(2))]
+    assert rows_of(flow.reconcile_load(*outputs)) == Counter(
+        [(None, None, 103, 103, 0, 0.0), ("Run", july(9), 1, 1, 0, 5.0)]
+    )
+
+
+def decode_route(route):
+    numbers, value, shift = [], 0, 0
+    for code in (ord(character) - 63 for character in route or ""):
+        if not 0 <= code < 64:
+            return []
+        value, shift = value | code % 32 << shift, shift + 5
+        if code < 32:
+            numbers.append(-(value + 1) // 2 if value % 2 else value // 2)
+            value = shift = 0
+    points = list(zip(accumulate(numbers[::2]), accumulate(numbers[1::2])))
+    strays = any(abs(lat) > 90e5 or abs(lon) > 180e5 for lat, lon in points)
+    return [] if shift or len(numbers) % 2 or strays else points
+
+
+def test_routes_are_decoded_whole_or_not_at_all(table):
+    # The damaged routes are made up for the test.
+    texts = ["@A??", "a________?@", "_cidP?", "_cidP?A?@?", "@A?", "@A_", "@A !", "~~~~~~~~@?", "", None]
+    points = routes.route_points(table(enumerate(texts), "id bigint, route string"))
+    expected = [(n, *row) for n, text in enumerate(texts) for row in decode_route(text)]
+    assert expected == [(0, -1, 1), (0, -1, 1), (1, 1, -1), (2, 9_000_000, 0)]
+    assert sorted(points.drop("position").collect()) == expected
+
+
+def test_the_heat_map_equals_a_plain_decoding(spark, data_dir):
+    with connect(data_dir) as connection:
+        fetched = connection.sql(
+            f"""SELECT element->>'id', element->>'$.map.summary_polyline' FROM {sql.PAGE_ELEMENTS}
+            WHERE (element->>'id') IS NOT NULL ORDER BY response_id, place_in_body"""
+        ).fetchall()
+    points, activities = Counter(), Counter()
+    for route in dict(fetched).values():
+        cells = [(lat // 100, lon // 100) for lat, lon in decode_route(route)]
+        points.update(cells)
+        activities.update(set(cells))
+    expected = Counter((*cell, points[cell], activities[cell]) for cell in points)
+    assert rows_of(queries.activity_route_heatmap(spark, data_dir)) == expected != {}

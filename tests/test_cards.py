@@ -290,3 +290,11 @@ def test_each_step_of_the_funnel_counts_cards_of_the_step_before(feed_lines):
         ],
     )
     assert usage.order_funnel(lines).collect() == [("https://cards.example/", 5, 3, 2, 1)]
+
+
+def test_rolling_spend_crosses_midnight_and_drops_what_is_a_day_old(feed_lines):
+    uses = [("5", 1, "10:00:00"), ("12,50", 1, "10:00:00"), ("-1.25", 2, "09:59:59")]
+    uses += [("100", 2, "10:00:00"), ("7", 4, "00:00:00")]
+    lines = feed_lines([], [], [*(transaction("a", *use) for use in uses), transaction("b", "9")])
+    spend = sorted(usage.rolling_spend(lines.transactions).collect())
+    assert [row[2:] for row in spend] == [(2, 5), (3, 3.75), (2, 98.75), (1, 7), (1, 9)]

@@ -247,3 +247,16 @@ def test_places_without_a_region_are_audited_and_proposed(spark, table, land, lo
     audit = regions.audit_regions(spark, f"{root}/raw", f"{root}/regions").select("id", "region")
     offers = [("listed", region) for region in ("Zone A", "Zone B", None)]
     assert rows_of(audit) == Counter([*offers, ("one", None), ("two", None), ("stray", None)])
+
+
+def test_catching_up_replaces_fetched_days_and_keeps_failed_ones(table, warehouse, root):
+    def run(*bodies):
+        transport = ScriptedTransport({(n, 1, 1): [(200, body)] for n, body in enumerate(bodies)})
+        accounts = table([[0], [1], [2]], "account_id bigint")
+        failed = loads.catch_up(transport, accounts, root, warehouse, "quakes", july(1), None, NO_PAUSE)
+        loaded = warehouse.read("quakes").select("account_id", "event_id")
+        return sorted(loaded.collect()), failed.collect()
+
+    assert run(*(day_of_events(1, name) for name in "abc")) == (list(enumerate("abc")), [])
+    again = run(day_of_events(1, "revised"), collection(), CUT_OFF)
+    assert again == ([(0, "revised"), (2, "c")], [(2, july(1), 200)])

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.activities import records, reports, sport_model, topic
+from weirhouse.activities import records, reports, routes, sport_model, topic
 from weirhouse.operators.documents import with_json
 from weirhouse.sources.raw import read_documents
 from weirhouse.sources.tables import read_table
@@ -53,6 +53,11 @@ def activities_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.schema_drift(_responses(spark, data_dir))
 
 
+def activity_route_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route points and activities per map cell."""
+    return routes.route_heatmap(_responses(spark, data_dir))
+
+
 def activity_type_model(
     spark: SparkSession, data_dir: str, test_from: date = date(2024, 7, 7)
 ) -> DataFrame:

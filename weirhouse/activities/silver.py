@@ -36,12 +36,15 @@ def to_silver(documents: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_lake_table(spark: SparkSession, raw_root: str, silver_path: str) -> DataFrame:
+    """Replace the silver table in the lake, by activity type, from all raw files."""
+    return store(to_silver(read_documents(spark, raw_root)), silver_path, Layout(["activity_type"]))
+
+
 def build_silver(
     spark: SparkSession, raw_root: str, silver_path: str, warehouse: Warehouse, table: str
 ) -> DataFrame:
-    """Replace the silver table in the lake, by activity type, and its copy in the warehouse."""
-    silver = store(
-        to_silver(read_documents(spark, raw_root)), silver_path, Layout(["activity_type"])
-    )
+    """Replace the silver table in the lake and its copy in the warehouse."""
+    silver = rebuild_lake_table(spark, raw_root, silver_path)
     warehouse.replace(silver, table)
     return silver

@@ -88,3 +88,8 @@ def card_cookie_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of each load date's amounts."""
     return usage.amount_quantiles(read_table(spark, data_dir, TRANSACTIONS.table))
+
+
+def card_rolling_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's use in the 24 hours up to each of its transactions."""
+    return usage.rolling_spend(read_table(spark, data_dir, TRANSACTIONS.table))

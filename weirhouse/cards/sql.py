@@ -158,3 +158,12 @@ LEFT JOIN ({CARD_FIRST_TRANSACTIONS}) t ON s.card_num = t.card_num
 WHERE o.card_num_md5 IS NOT NULL
 GROUP BY page
 """
+
+CARD_ROLLING_SPEND = f"""
+SELECT DISTINCT card_num, transaction_time, count(*) OVER last_day AS transactions_24h,
+    coalesce(sum(amount) OVER last_day, 0)::DECIMAL(22,2) AS amount_24h
+FROM {TIMED_TRANSACTIONS}
+WINDOW last_day AS (
+    PARTITION BY card_num ORDER BY transaction_time
+    RANGE BETWEEN INTERVAL 86399 SECONDS PRECEDING AND CURRENT ROW)
+"""

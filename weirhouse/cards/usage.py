@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.cards import feeds
 from weirhouse.cards.feeds import STATUSES, TRANSACTIONS, FeedLines
 from weirhouse.cards.mart import starts_large
+from weirhouse.functions.times import wall_clock_to_epoch
 from weirhouse.operators.joins import (
     as_of_join,
     first_rows_per_key,
@@ -16,6 +17,8 @@ from weirhouse.operators.joins import (
 )
 from weirhouse.operators.skew import is_hot
 
+_DAY_SECONDS = 86_400
+
 
 def first_transactions(transactions: DataFrame) -> DataFrame:
     """Every line that is tied for its card's earliest time."""
@@ -60,6 +63,36 @@ def status_at_transaction(transactions: DataFrame, statuses: DataFrame) -> DataF
     )
 
 
+def rolling_spend(transactions: DataFrame) -> DataFrame:
+    """At each time a card was used, its number of lines and their sum in the 24 hours up to then.
+
+    Lines exactly 24 hours older are out, and unreadable amounts count as 0. A moment enters the
+    totals in its own day and leaves them in the next, so running sums within one day of one card
+    suffice. However busy the card, that is at most two rows per second.
+    """
+    moments = (
+        feeds.timed_transactions(transactions)
+        .groupBy("card_num", "transaction_time")
+        .agg(F.count("*").alias("lines"), F.zeroifnull(F.sum("amount")).alias("amount"))
+        .withColumn("leaves", F.explode(F.lit([0, 1])))
+    )
+    second = wall_clock_to_epoch(F.col("transaction_time")) + F.col("leaves") * _DAY_SECONDS
+    whole_day = Window.partitionBy("card_num", "day")
+
+    def rolling(name: str) -> Column:
+        leaving = F.col(name) * F.col("leaves")
+        changes = F.sum(F.col(name) - 2 * leaving).over(whole_day.orderBy("second"))
+        return F.sum(leaving).over(whole_day) + changes
+
+    return (
+        moments.withColumns({"second": second, "day": F.floor(second / _DAY_SECONDS)})
+        .withColumn("transactions_24h", rolling("lines"))
+        .withColumn("amount_24h", rolling("amount").cast("decimal(22,2)"))
+        .where("leaves = 0")
+        .select("card_num", "transaction_time", "transactions_24h", "amount_24h")
+    )
+
+
 def order_funnel(lines: FeedLines) -> DataFrame:
     """Per order page, the cards ordered, issued, used, and first used for a large amount.
 

@@ -9,6 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from weirhouse.activities.backfill import backfill_activities
+from weirhouse.activities.flow import reconcile_load, run_activity_flow
 from weirhouse.activities.silver import build_silver
 from weirhouse.activities.topic import dump_topic, publish_activities
 from weirhouse.cards import mart, quality
@@ -67,6 +68,7 @@ JOBS = {
     "cards-activations": card_streams.stream_activations,
     "quakes-land": landing.land_quakes,
     "quakes-daily": quake_loads.load_days,
+    "quakes-catch-up": quake_loads.catch_up,
     "quakes-enrich": quake_loads.load_enriched,
     "quakes-flow": quake_loads.run_quake_flow,
     "quakes-audit": regions.audit_regions,
@@ -76,6 +78,8 @@ JOBS = {
     "activities-publish": publish_activities,
     "activities-dump": dump_topic,
     "activities-silver": build_silver,
+    "activities-flow": run_activity_flow,
+    "activities-reconcile": reconcile_load,
     "installs-grid": load_hourly_grid,
     "installs-summarize": store_daily_summaries,
     "installs-users": rolling_users,
@@ -92,6 +96,7 @@ JOBS = {
 
 # Outputs that take more than a plain Parquet scan to read.
 READERS = {
+    "captures": captures.read_captures,
     "cards-mart": mart.read_mart,
     "cards-first-use": card_streams.read_first_transactions,
     "leads-replica": leads.read_replica,
@@ -112,6 +117,7 @@ _DOMAINS = (
     "orders",
     "quakes",
     "trade",
+    "weather",
 )
 
 

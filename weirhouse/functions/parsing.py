@@ -39,6 +39,11 @@ def parse_time(text: Column) -> Column:
     return F.when(has_shape(text, f"{_DATE} {_CLOCK}"), text.try_cast("timestamp_ntz"))
 
 
+def parse_minute(text: Column) -> Column:
+    """A real wall-clock time written exactly as `YYYY-MM-DDTHH:MM`."""
+    return F.when(has_shape(text, rf"{_DATE}T\d\d:\d\d"), text.try_cast("timestamp_ntz"))
+
+
 def parse_local_time(text: Column) -> Column:
     """An ISO wall-clock time. A final `Z`, which some APIs put on local times, is ignored."""
     shape = rf"{_DATE}[T ]{_CLOCK}(?:\.\d+)?Z?"

@@ -44,10 +44,13 @@ def salted_totals(
     )
 
 
-def repeat_rows(df: DataFrame, copies: str, chunk: int = 1_000) -> DataFrame:
+def repeat_rows(
+    df: DataFrame, copies: str, chunk: int = 1_000, number: str | None = None
+) -> DataFrame:
     """Give each row as often as its `copies` column says, and drop that column.
 
-    Large counts are cut into chunks that are spread over tasks before they are expanded.
+    Large counts are cut into chunks that are spread over tasks before they are expanded. `number`
+    names a column to add, which counts the copies of a row from 0.
     """
     count = F.col(copies).cast("bigint")
     start = F.col("_start")
@@ -59,7 +62,7 @@ def repeat_rows(df: DataFrame, copies: str, chunk: int = 1_000) -> DataFrame:
         .withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(chunk))))
         .repartition(tasks, *kept, "_start")
         .withColumn("_copy", F.explode(F.sequence(start, F.least(start + chunk, count) - 1)))
-        .select(*kept)
+        .select(*kept, *([F.col("_copy").alias(number)] if number else []))
     )
 
 

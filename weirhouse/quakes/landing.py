@@ -53,6 +53,28 @@ def land_quakes(
     return stopped
 
 
+def land_range(
+    transport: Transport,
+    accounts: DataFrame,
+    raw_root: str,
+    first_day: date,
+    last_day: date,
+    policy: FetchPolicy = FetchPolicy(),
+) -> DataFrame:
+    """Fetch a range of days anew, whatever the cursors say, and return the fetches that failed.
+
+    Any well-formed collection, even an empty one, replaces its account's day. A failed fetch leaves
+    that day as it was and stops nothing.
+    """
+    end = F.date_add(F.lit(last_day), 1)
+    requests = day_windows(accounts, F.lit(first_day), end, F.lit(FEED_ZONES[FEED]))
+    pages = materialize(fetch_pages(requests, transport, _PAGING, policy))
+    land_pages(pages.where(F.col("records").isNotNull()), raw_root)
+    if failures := _failures(pages).count():
+        _log.warning("Could not fetch %d days of earthquakes", failures)
+    return _failures(pages)
+
+
 def landed_days(spark: SparkSession, raw_root: str, cursors: CursorTable) -> DataFrame:
     """An inventory of the raw area: each document's checksum and size, and its account's cursor."""
     documents = read_pages(spark, raw_root).withColumn("body_md5", F.md5("body"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from weirhouse.ingest.copies import full_refresh
 from weirhouse.plans.cursors import CursorTable
 from weirhouse.quakes import events
-from weirhouse.quakes.landing import land_quakes
+from weirhouse.quakes.landing import land_quakes, land_range
 from weirhouse.sinks.files import Layout, overwrite
 from weirhouse.sinks.warehouse import Warehouse
 from weirhouse.sources.api import FetchPolicy, Transport
@@ -64,6 +64,27 @@ def load_days(
     return malformed
 
 
+def catch_up(
+    transport: Transport,
+    accounts: DataFrame,
+    raw_root: str,
+    warehouse: Warehouse,
+    table: str,
+    first_day: date,
+    last_day: date | None = None,
+    policy: FetchPolicy = FetchPolicy(),
+) -> DataFrame:
+    """Fetch a day or a range of days, land them, and load each from its own raw files.
+
+    Running it again picks up revised and withdrawn events. Returns the fetches that failed, whose
+    earlier events stay: `account_id, failed_day, http_status`.
+    """
+    days = first_day, last_day or first_day
+    failed = land_range(transport, accounts, raw_root, *days, policy)
+    load_days(accounts.sparkSession, raw_root, warehouse, table, *days)
+    return failed
+
+
 def load_enriched(
     raw_path: str, source: Database, regions_path: str, warehouse: Warehouse, table: str
 ) -> None:
