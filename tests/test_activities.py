@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import connect, rows_of
-from tests.samples import NO_PAUSE, ScriptedTransport, data_files, deliver, july, messages, responses
+from tests.samples import (
+    NO_PAUSE,
+    ScriptedTransport,
+    data_files,
+    deliver,
+    july,
+    messages,
+    responses,
+)
 from weirhouse.activities import flow, queries, reports, routes, sql, topic
 from weirhouse.activities.backfill import backfill_activities
 from weirhouse.activities.records import FEED, TOPIC
@@ -117,7 +125,8 @@ def test_weekly_totals_take_the_last_version_of_each_activity(spark):
         fields = {"start_date_local": start, "moving_time": seconds, "distance": meters}
         return {"id": number, "sport_type": "Run", **fields}
 
-    body = json.dumps([run(1, 1, 9, 9), run(1, 1, 100, 400), run(2, 7, 300, 600), run(3, 8, 0, None)])
+    runs = [run(1, 1, 9, 9), run(1, 1, 100, 400), run(2, 7, 300, 600), run(3, 8, 0, None)]
+    body = json.dumps(runs)
     assert sorted(reports.weekly_totals(responses(spark, FEED, [body])).collect()) == [
         (0, july(1), "Run", 2, 400, 1000.0, 0.0, 2.5),
         (0, july(8), "Run", 1, 0, 0.0, 0.0, None),
@@ -127,8 +136,9 @@ def test_weekly_totals_take_the_last_version_of_each_activity(spark):
 def test_sources_are_compared_by_their_latest_versions(spark):
     fetched = [{"id": number, "kudos_count": 5} for number in (1, 2, 3)]
     sent = [*fetched[:2], {"id": 2, "kudos_count": 6}, {"id": 4}]
-    sources = responses(spark, FEED, [json.dumps(fetched)]), messages(spark, TOPIC, map(json.dumps, sent))
-    assert sorted(reports.reconcile_sources(*sources).collect()) == [
+    pages = responses(spark, FEED, [json.dumps(fetched)])
+    published = messages(spark, TOPIC, map(json.dumps, sent))
+    assert sorted(reports.reconcile_sources(pages, published).collect()) == [
         (1, "same", 5, 5),
         (2, "different", 5, 6),
         (3, "pages_only", 5, None),
@@ -170,7 +180,8 @@ def test_held_out_sports_change_no_prediction(spark):
 def test_the_flow_survives_a_stop_and_takes_in_foreign_files(spark, table, warehouse, root):
     foreign = Path(root, "raw/2023/01/01/data.json")
     foreign.parent.mkdir(parents=True)
-    foreign.write_text('[{"sport_type":"Run","start_date_local":"2024-07-09T23:00:00Z","distance":5}]')
+    run = {"sport_type": "Run", "start_date_local": "2024-07-09T23:00:00Z", "distance": 5}
+    foreign.write_text(json.dumps([run]))
     transport = ScriptedTransport({(1, 1, 1): [(429,), *page(100)], (1, 1, 2): page(3)})
     inputs = transport, table([[1]], "account_id bigint"), f"{root}/raw"
     outputs = f"{root}/silver", warehouse, "activities"
@@ -199,7 +210,8 @@ def decode_route(route):
 
 def test_routes_are_decoded_whole_or_not_at_all(table):
     # The damaged routes are made up for the test.
-    texts = ["@A??", "a________?@", "_cidP?", "_cidP?A?@?", "@A?", "@A_", "@A !", "~~~~~~~~@?", "", None]
+    texts = ["@A??", "a________?@", "_cidP?"]
+    texts += ["_cidP?A?@?", "@A?", "@A_", "@A !", "~~~~~~~~@?", "", None]
     points = routes.route_points(table(enumerate(texts), "id bigint, route string"))
     expected = [(n, *row) for n, text in enumerate(texts) for row in decode_route(text)]
     assert expected == [(0, -1, 1), (0, -1, 1), (1, 1, -1), (2, 9_000_000, 0)]

@@ -83,6 +83,7 @@ def test_reach_probability_with_loops_and_dead_ends(table):
 
 def test_reach_probability_of_a_long_loop_that_hardly_leaks(table):
     ring = [(f"s{n}", f"s{(n + 1) % 3_000}", 3_996) for n in range(3_000)]
-    moves = table([*ring, ("s0", "done", 1), ("s0", "lost", 3)], "source string, target string, moves long")
+    leaks = [("s0", "done", 1), ("s0", "lost", 3)]
+    moves = table(ring + leaks, "source string, target string, moves bigint")
     chances = dict(reach_probability(moves, "done").collect())
     assert chances == pytest.approx({"done": 1, **{source: 0.25 for source, _, _ in ring}})

@@ -59,9 +59,7 @@ def test_the_lookup_wins_over_the_second_piece(spark, lookup):
 
 
 def test_a_failed_day_holds_back_only_its_own_account(spark, table, root):
-    accounts = table(
-        [[1], [2]], "account_id bigint"
-    )
+    accounts = table([[1], [2]], "account_id bigint")
     cursors = CursorTable(spark, f"{root}/cursors")
     script = {(a, day, 1): [(200, day_of_events(day, "x"))] for a in (1, 2) for day in (1, 2, 3)}
     script[1, 2, 1] = [(200, collection())]
@@ -132,9 +130,9 @@ def test_the_enriched_load_appends_later_dates_and_skips_old_files(land, lookup,
     covered.write_text(day_of_events(9, "decoy"))
     os.utime(covered, ns=(written, written))
     land(2, 2, day_of_events(2, "too late"))
-    land(1, 1, day_of_events(3, "in an old folder"))
+    land(1, 1, day_of_events(3, "old folder"))
     load("quakes")
-    assert rows_of(warehouse.read("quakes").select("id")) == {("first",): 1, ("in an old folder",): 1}
+    assert sorted(row.id for row in warehouse.read("quakes").collect()) == ["first", "old folder"]
     load("rebuilt")
     assert warehouse.read("rebuilt").count() == 3
 
@@ -253,7 +251,7 @@ def test_catching_up_replaces_fetched_days_and_keeps_failed_ones(table, warehous
     def run(*bodies):
         transport = ScriptedTransport({(n, 1, 1): [(200, body)] for n, body in enumerate(bodies)})
         accounts = table([[0], [1], [2]], "account_id bigint")
-        failed = loads.catch_up(transport, accounts, root, warehouse, "quakes", july(1), None, NO_PAUSE)
+        failed = loads.catch_up(transport, accounts, root, warehouse, "quakes", july(1))
         loaded = warehouse.read("quakes").select("account_id", "event_id")
         return sorted(loaded.collect()), failed.collect()
 

@@ -184,7 +184,8 @@ def test_catalog_tables_are_created_appended_and_replaced(table, warehouse, conf
 
 def test_days_are_replaced_and_an_emptied_one_is_not_the_last(table, warehouse):
     schema, layout = "value int, day date", Layout(["day"])
-    warehouse.append(table([(n, july(n)) for n in (1, 2, 3)] + [(0, None)], schema), "facts", layout)
+    rows = [(0, None), *((day, july(day)) for day in (1, 2, 3))]
+    warehouse.append(table(rows, schema), "facts", layout)
     warehouse.replace_days(table([(9, july(2))], schema), "facts", layout, [july(2), july(3)])
     assert sorted(warehouse.read("facts").collect()) == [(0, None), (1, july(1)), (9, july(2))]
     assert warehouse.last_day("facts", "day") == 19_906

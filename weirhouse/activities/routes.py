@@ -23,8 +23,8 @@ _PAIR = f"({_NUMBER})({_NUMBER})"
 def route_points(routes: DataFrame) -> DataFrame:
     """Decode one `route` per `id` into `id, position, lat, lon`, in 0.00001 degrees.
 
-    A route gives no point at all if it is null, has foreign characters, ends inside a pair or leaves
-    the globe.
+    A route gives no point at all if it is null, has foreign characters, ends inside a pair or
+    leaves the globe.
     """
     steps = F.arrays_zip(
         *(F.regexp_extract_all("route", F.lit(_PAIR), n).alias(f"step_{n}") for n in (1, 2))
@@ -54,7 +54,8 @@ def route_heatmap(responses: DataFrame, cell_units: int = 100) -> DataFrame:
     """
     routes = latest_from_pages(responses, "map").selectExpr("id", "map.summary_polyline AS route")
     cells = (
-        F.floor(F.col(axis) / cell_units).cast("int").alias(f"{axis}_cell") for axis in ("lat", "lon")
+        F.floor(F.col(axis) / cell_units).cast("int").alias(f"{axis}_cell")
+        for axis in ("lat", "lon")
     )
     return (
         route_points(routes)

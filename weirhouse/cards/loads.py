@@ -36,8 +36,8 @@ def load_warehouse(
     """
 
     def read(folders: list[str]) -> DataFrame:
-        typed = {"load_date": load_day(), "load_month": month_key(load_day())}
-        return read_mart_folders(spark, lake_path, folders).withColumns(typed).drop("partition_date")
+        rows = read_mart_folders(spark, lake_path, folders).drop("partition_date")
+        return rows.withColumns({"load_date": load_day(), "load_month": month_key(load_day())})
 
     folders = folder_values(spark, required(spark, lake_path), "partition_date")
     warehouse.create(table, read([]).schema, _WAREHOUSE_LAYOUT)

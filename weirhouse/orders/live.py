@@ -77,8 +77,8 @@ def stream_routes(topics: Topics, routes_path: str, interval: str | None = None)
     """Append each row version to the folder `route=on_time`, `route=late` or `route=undated`.
 
     A row is late if its time lags the newest earlier one of its topic partition by more than
-    `ALLOWED_DELAY`. Messages are taken in offset order however the stream cuts its batches. One that
-    turns up after higher offsets were routed raises, since it might have changed their routes.
+    `ALLOWED_DELAY`. Messages are taken in offset order however the stream cuts its batches. One
+    that turns up after higher offsets were routed raises, since it might have changed their routes.
     """
     messages = topics.stream(TOPIC, checkpoint_of(routes_path))
     progress = RollupTable(

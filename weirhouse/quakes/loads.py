@@ -40,9 +40,9 @@ def load_days(
 ) -> DataFrame:
     """Flatten the raw files of a range of request days into a table of events.
 
-    Each day that has a raw folder is replaced, so a rerun changes nothing and a day that was fetched
-    again loses its withdrawn events. Returns the malformed files: `account_id, page, request_day,
-    file`.
+    Each day that has a raw folder is replaced, so a rerun changes nothing and a day that was
+    fetched again loses its withdrawn events. Returns the malformed files: `account_id, page,
+    request_day, file`.
     """
     days = landed_between(spark, raw_root, first_day, last_day)
     collections = materialize(events.with_features(read_pages(spark, raw_root, days)))
@@ -128,7 +128,7 @@ def run_quake_flow(
     """Fetch and land new days, move the cursors, refresh the regions and load the warehouse.
 
     A step that fails raises, so no later one runs; the flow is then simply run again. It keeps
-    `raw`, `cursors` and `regions` below `lake_root`. Returns the accounts that a failed day stopped.
+    `raw`, `cursors` and `regions` below `lake_root`. Returns the accounts stopped by a failure.
     """
     raw_root = f"{lake_root}/raw"
     regions_path = f"{lake_root}/regions"

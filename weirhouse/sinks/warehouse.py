@@ -30,7 +30,7 @@ class Warehouse(Protocol):
         """Scan a table."""
 
     def last_day(self, table: str, column: str) -> int | None:
-        """A date column's greatest value, in days since 1970: dirty dates can pass the year 9999."""
+        """A column's last date in days since 1970, as dirty dates can pass the year 9999."""
 
     def append(self, df: DataFrame, table: str, layout: Layout = FLAT) -> None:
         """Add rows to a table, creating it if needed."""
@@ -158,7 +158,7 @@ def complete_days(
     warehouse.create(table, df.schema, layout)
     loaded = materialize(warehouse.read(table).where(is_among(F.col(layout.folders[0]), days)))
     if not missing_rows(loaded, df).isEmpty():
-        raise RuntimeError(f"{table} has outdated rows. Delete the days being loaded and run again.")
+        raise RuntimeError(f"{table} has outdated rows. Delete these days and run again.")
     warehouse.append(missing_rows(df, loaded), table, layout)
 
 

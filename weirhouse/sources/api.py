@@ -131,11 +131,12 @@ def fetch_pages(
     """
     schema, day = as_struct(PAGE_SCHEMA), ["account_id", "request_day"]
     fetch = partial(_fetch_request, transport.get, paging, policy)
+    fetch_all = partial(_fetch_batches, fetch, to_arrow_schema(schema), stop_at_failure)
     return (
         transport.prepare(requests)
         .repartition(policy.max_concurrency, *(["account_id"] if stop_at_failure else day))
         .sortWithinPartitions(day)
-        .mapInArrow(partial(_fetch_batches, fetch, to_arrow_schema(schema), stop_at_failure), schema)
+        .mapInArrow(fetch_all, schema)
     )
 
 

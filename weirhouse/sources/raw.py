@@ -23,9 +23,9 @@ def read_documents(spark: SparkSession, *paths: str) -> DataFrame:
     """The `file, modified, body` of all documents below folders or globs, in any layout."""
     if not paths:
         return inline_table(spark, [], "file string, modified timestamp, body string")
-    return spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_modification_time AS modified", "value AS body"
-    )
+    texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+    described = texts.select("_metadata.file_path", "_metadata.file_modification_time", "value")
+    return described.toDF("file", "modified", "body")
 
 
 def list_documents(spark: SparkSession, path: str) -> DataFrame:

@@ -54,7 +54,7 @@ class Topics(Protocol):
         """Subscribe for the query that owns `checkpoint`. Only its first start uses `starting`."""
 
     def in_offset_order(self, batch: DataFrame, done: Offsets) -> DataFrame:
-        """All messages after the offsets that are `done`, up to the last ones of a streamed batch."""
+        """All messages after the offsets that are `done`, up to the last of a streamed batch."""
 
     def publish(self, messages: DataFrame, topic: str) -> None:
         """Send `msg_key` and `msg_value` as bytes, and return once all are accepted."""

@@ -45,11 +45,12 @@ def hourly_series(responses: DataFrame) -> DataFrame:
             F.max("windspeed").alias("wind"),
         )
     )
-    spans = with_scans(hours, ["account_id"], ["hour"], F.year("hour"), next=next_row("hour", "mean"))
     length = F.coalesce(seconds_between(F.col("hour"), F.col("next.hour")) / 3_600, F.lit(1))
     slope, step = (F.col("next.mean") - F.col("mean")) / length, F.col("step")
-    filled = repeat_rows(spans.withColumns({"length": length, "slope": slope}), "length", number="step")
-    return filled.select(
+    spans = with_scans(
+        hours, ["account_id"], ["hour"], F.year("hour"), next=next_row("hour", "mean")
+    ).withColumns({"length": length, "slope": slope})
+    return repeat_rows(spans, "length", number="step").select(
         "account_id",
         F.timestamp_add("HOUR", step, "hour").alias("hour_start"),
         F.when(step == 0, F.col("readings")).otherwise(0).alias("readings"),

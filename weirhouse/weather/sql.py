@@ -28,8 +28,8 @@ grid AS (
     SELECT account_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour_start
     FROM hours GROUP BY account_id)
 SELECT g.account_id, hour_start, if(a.hour = b.hour, a.readings, 0) AS readings,
-    a.degrees + if(a.hour = b.hour, 0,
-        (b.degrees - a.degrees) * epoch(hour_start - a.hour) / epoch(b.hour - a.hour)) AS temperature,
+    a.degrees + if(a.hour = b.hour, 0, (b.degrees - a.degrees)
+        * epoch(hour_start - a.hour) / epoch(b.hour - a.hour)) AS temperature,
     if(a.hour = b.hour, a.wind, NULL) AS max_windspeed
 FROM grid g
 ASOF JOIN hours a ON g.account_id = a.account_id AND hour_start >= a.hour
