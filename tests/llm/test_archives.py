@@ -8,7 +8,12 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.llm.samples import by_id
-from weirhouse.llm.revisits import deduplicate, deduplicate_archives, page_captures, resolve_revisits
+from weirhouse.llm.revisits import (
+    deduplicate,
+    deduplicate_archives,
+    page_captures,
+    resolve_revisits,
+)
 from weirhouse.llm.warc import read_archives, write_archives
 
 
@@ -49,7 +54,7 @@ def test_every_payload_comes_back_and_large_ones_are_stored_once(spark, table, r
     written = b"".join(members(f"{root}/out"))
     assert (written.count(large.encode()), written.count(small.encode())) == (1, 2)
     assert written.count(b"\r\nWARC-Refers-To-Date: 2024-07-01T00:00:00Z\r\n") == 38
-    assert sum(member.startswith(b"WARC/1.1\r\n") for member in members(f"{root}/out")) == len(pages)
+    assert [member[:8] for member in members(f"{root}/out")] == [b"WARC/1.1"] * len(pages)
     records = by_id(resolve_revisits(read_archives(spark, f"{root}/out")), "page_id")
     assert {key: row.payload.decode() for key, row in records.items()} == pages | {42: ""}
     revisits = {key: row.refers_to for key, row in records.items() if row.record_type == "revisit"}

@@ -53,8 +53,8 @@ def test_clustering_finds_the_kinds_of_words_and_predicts_new_text(corpus):
 
 @pytest.mark.parametrize("trained", [True, False])
 def test_scores_follow_from_plain_counts(corpus, trained):
-    long_word = "w" * 5_000
-    texts = with_odd_texts([*map(sentences, range(12)), f"{long_word}\t{long_word}", "unseen noun1"])
+    long_words = "\t".join(["w" * 5_000] * 2)
+    texts = with_odd_texts([*map(sentences, range(12)), long_words, "unseen noun1"])
     training = {key: text for key, text in texts.items() if trained and key not in (0, 13, -4)}
     model = train_class_model(corpus(training), 3, 1, clustered_words=15, listed_words=40)
     classes = dict(zip(model.frequent["word"].to_pylist(), model.frequent["class"].to_pylist()))

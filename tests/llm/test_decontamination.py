@@ -39,9 +39,10 @@ def test_contamination_matches_a_full_scan(corpus, table):
         (6, "a " * 12),
         (7, " ".join(chooser.choices("ab", k=14))),
     ]
+    shouted = "-".join(item).encode().upper().decode()
     texts = with_odd_texts(
         [
-            f"{prose(3, 5)} {'-'.join(item).encode().upper().decode()} {prose(4, 5)} {' '.join(item[:10])}",
+            f"{prose(3, 5)} {shouted} {prose(4, 5)} {' '.join(item[:10])}",
             " ".join(item[:9]),
             " ".join([*item[:5], "inserted", *item[5:10]]),
             "Échec et mat; échec et mat",

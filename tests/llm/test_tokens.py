@@ -99,5 +99,6 @@ def test_packed_sequences_give_back_every_document(corpus, tokenizer):
     assert pieces.keys() == texts.keys()
     for doc_id, text in texts.items():
         ids = [*ids_of(tokenizer, text), 2]
-        assert sorted(pieces[doc_id]) == [(at, ids[at : at + 128]) for at in range(0, len(ids), 128)]
+        windows = [(start, ids[start : start + 128]) for start in range(0, len(ids), 128)]
+        assert sorted(pieces[doc_id]) == windows
     assert padding < 0.02 * sum(len(ids) for own in pieces.values() for _, ids in own)

@@ -49,7 +49,8 @@ def pack_documents(
     Sequence ids are unique but not consecutive.
     """
     context = docs.sparkSession.sparkContext
-    packer = _ShardPacker(context.broadcast(read_definition(tokenizer_path)), window, end_id, pad_id)
+    definition = context.broadcast(read_definition(tokenizer_path))
+    packer = _ShardPacker(definition, window, end_id, pad_id)
     texts = document_texts(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
     shards = math.ceil(n_bytes / shard_bytes)

@@ -122,9 +122,11 @@ class PrefixCounter:
         counts = [0]
         for spelling, (start, stop) in self._split(lowered):
             word, before = lowered[start:stop], counts[-1]
-            # Part of a contraction such as 'll is two words.
-            is_contraction = word[0] == "'" and len(word) == 3
-            own = self._unstable_counts(word) if is_contraction else self._word_counts(word, spelling)
+            if word[0] == "'" and len(word) == 3:
+                # Half of a contraction such as 'll is two words.
+                own = self._unstable_counts(word)
+            else:
+                own = self._word_counts(word, spelling)
             counts += [before] * (start + 1 - len(counts)) + [before + count for count in own]
         return counts[1:] + counts[-1:] * (len(text) + 1 - len(counts))
 
@@ -139,7 +141,7 @@ class PrefixCounter:
         counts, settled, start, words = [], 0, 0, []
         for end, character in enumerate(text):
             before, words = words, self._words(text[start : end + 1])
-            # Once a letter or digit opens a word that cannot become a contraction, the rest is fixed.
+            # A letter or digit that opens a word settles the earlier ones, bar an apostrophe.
             opens = character.isalnum() and words == before + self._words(character)
             if opens and before and before[-1] != "'":
                 settled, start, words = counts[-1], end, words[len(before) :]

@@ -48,8 +48,8 @@ def longest_prefix_within(budget: Column | int) -> Column:
     """
     length = F.size("prefix_tokens")
     fits = F.transform(F.reverse("prefix_tokens"), lambda tokens: tokens <= budget)
-    longest = length + 1 - F.nullif(F.array_position(fits, True), F.lit(0))
-    return F.when(F.col("n_tokens") <= budget, length).otherwise(F.coalesce(longest, F.lit(0)))
+    longest = length + 1 - F.array_position(F.concat(fits, F.lit([True])), True)
+    return F.when(F.col("n_tokens") <= budget, length).otherwise(longest)
 
 
 def _count_prefixes(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ SEED_TERMS = (
 ).split()
 # Words that aim a term at the reader, that report its use, and that deny it.
 _ADDRESSING = {"you", "your", "youre", "yourself", "ur"}
-_REPORTING = {"called", "insult", "quote", "quoted", "said", "says", "slur", "term", "word", "wrote"}
+_REPORTING = set("called insult quote quoted said says slur term word wrote".split())
 _DENYING = {"aren", "isn", "never", "nobody", "not", "wasn"}
 
 # What the parts of a hit and its context add to the log odds of abuse.
@@ -114,10 +114,10 @@ def learn_lexicon(
     evidence = {seed: (0, 0) for seed in seeds}
     for rows in (learned.orderBy(F.desc("n_toxic"), "term").limit(max_terms), seen):
         evidence |= {term: (n_toxic, n_clean) for term, n_toxic, n_clean in rows.collect()}
-    terms = {
-        term: min(math.log((toxic + _SEED_SUPPORT * (term in seeds)) / (clean + 2)), _STRONGEST_TERM)
-        for term, (toxic, clean) in evidence.items()
-    }
+    terms = {}
+    for term, (n_toxic, n_clean) in evidence.items():
+        odds = (n_toxic + _SEED_SUPPORT * (term in seeds)) / (n_clean + 2)
+        terms[term] = min(math.log(odds), _STRONGEST_TERM)
     return Lexicon(terms, _ordinary_neighbours(counts, list(terms), max_terms))
 
 

@@ -85,9 +85,9 @@ def _render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _render(record: dict) -> bytes:
     block = record["http_head"] + (record["payload"] or b"")
-    digest = record["digest"] and f"sha1:{base64.b32encode(bytes.fromhex(record['digest'])).decode()}"
+    digest = base64.b32encode(bytes.fromhex(record["digest"] or "")).decode()
     values = {name: record[column] for column, name in _FIELDS.items()} | {
-        "WARC-Payload-Digest": digest,
+        "WARC-Payload-Digest": f"sha1:{digest}" if digest else None,
         "WARC-Profile": _REVISIT_PROFILE if record["record_type"] == "revisit" else None,
         "WARC-Page-ID": record["page_id"],
         "Content-Type": "application/http;msgtype=response",
