@@ -64,15 +64,21 @@ def test_context_separates_abuse_from_quotation(corpus):
     result = by_id(score_toxicity(corpus(texts), Lexicon(dict.fromkeys(SEED_TERMS, 2.5))))
     assert result.keys() == texts.keys()
     assert [texts[doc_id] for doc_id in sorted(result) if result[doc_id].toxic] == abusive
-    assert result[1].hits[0][:5] == (3, "morron", "moron", 1, False)
+    assert result[1].hits[0][:5] == (3, "morron", 1, "moron", False)
     assert result[-1][1:] == (0.0, False, [])
 
 
+def test_an_ambiguous_term_needs_company_in_its_passage(corpus):
+    texts = {1: "pig", 2: f"pig {prose(1, 100)} rat", 3: f"pig {prose(1, 200)} rat", 4: 'pig "rat"'}
+    result = by_id(score_toxicity(corpus(texts), Lexicon({"pig": 0.0, "rat": 0.0})))
+    assert [result[doc_id].toxic for doc_id in texts] == [False, True, False, False]
+
+
 def test_learning_finds_stems_and_spares_bystanders(corpus, table):
     endings = ["le", "ing", "ish", "ers"]
-    toxic = [f"{prose(n, 9)} zorb{endings[n % 4]} zorb{endings[n % 3]}" for n in range(40)]
+    toxic = [f"{prose(n, 9)} zorb{endings[n % 4]} zorb{endings[n % 3]}" for n in range(160)]
     toxic += [f"bystander zorble {n}" for n in range(5)]
-    clean = [f"{prose(n, 40)} your lower shelf" for n in range(100)]
+    clean = [f"{prose(n % 160, 9 + n // 160)} your lower shelf" for n in range(400)]
     texts = with_odd_texts(toxic + clean)
     labels = [(doc_id, int(0 <= doc_id < len(toxic))) for doc_id in texts]
     lexicon = learn_lexicon(corpus(texts), table([*labels, (0, 0), (1, None), (None, 1)], LABELS))

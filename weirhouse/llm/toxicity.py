@@ -8,6 +8,7 @@ from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,12 +29,16 @@ _REPORTING = set("called insult quote quoted said says slur term word wrote".spl
 _DENYING = {"aren", "isn", "never", "nobody", "not", "wasn"}
 
 # What the parts of a hit and its context add to the log odds of abuse.
-_STRONGEST_TERM = 2.5
+_STRONGEST_TERM, _STRONGEST_HIT = 2.5, 3.5
 _EDITS = (0.0, -2.0, -2.5)
-_ADDRESSED, _PILED_UP = 1.5, 1.0
+_ADDRESSED = _ACCOMPANIED = 1.5
 _QUOTED, _REPORTED, _DENIED = -3.5, -2.0, -3.5
 # A seed term starts as if this many toxic documents had it.
-_SEED_SUPPORT = 30
+_SEED_SUPPORT = 100
+# Abuse seldom stops at one term: about one toxic use in this many stands alone.
+_USES_PER_LONE_USE = 8
+# The hits on either side that can keep a hit company.
+_NEIGHBOURS = 8
 
 _WORD = re.compile(r"[^\W_]+")
 _QUOTATION = re.compile(
@@ -46,8 +51,8 @@ _HIT = pa.struct(
     {
         "position": pa.int32(),
         "word": pa.string(),
-        "term": pa.string(),
         "edits": pa.int32(),
+        "term": pa.string(),
         "quoted": pa.bool_(),
         "score": pa.float64(),
     }
@@ -56,29 +61,30 @@ _HIT = pa.struct(
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log odds of abuse for each term, and ordinary words that only look like misspellings."""
+    """The log odds of abuse for each term alone, and ordinary words that only resemble terms."""
 
     terms: Mapping[str, float]
     ordinary: frozenset[str] = frozenset()
 
 
 def score_toxicity(
-    docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7, window: int = 5
+    docs: DataFrame, lexicon: Lexicon, threshold: float = 0.7, window: int = 5, passage: int = 150
 ) -> DataFrame:
     """Give each document `score, toxic, hits`, without a shuffle. The score is its worst hit's.
 
-    A hit scores higher if the `window` words on either side address the reader or hold another
-    term, and lower if it is misspelled, quoted, reported or denied. So one misspelled word is toxic
-    only in abusive company, and a quoted insult is not. A text without hits, such as a null or
-    empty one, scores 0. `hits` lists `position, word, term, edits, quoted, score`.
+    A hit scores higher if the `window` words on either side address the reader, or the `passage`
+    words hold other terms. It scores lower if it is misspelled, quoted, reported or denied. So a
+    misspelled or ambiguous word is toxic only in abusive company, and a quoted insult is not. A
+    text without hits, such as a null or empty one, scores 0. `hits` lists `position, word, edits,
+    term, quoted, score`.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(vars(lexicon))
-    hit = "position int, word string, term string, edits int, quoted boolean, score double"
+    hit = "position int, word string, edits int, term string, quoted boolean, score double"
     score = F.coalesce(F.array_max("hits.score"), F.lit(0.0))
     return (
         document_texts(docs)
         .mapInArrow(
-            lambda batches: _Scorer(Lexicon(**shipped.value), window).score(batches),
+            lambda batches: _Scorer(Lexicon(**shipped.value), window, passage).score(batches),
             f"doc_id bigint, hits array<struct<{hit}>>",
         )
         .select("doc_id", score.alias("score"), (score >= threshold).alias("toxic"), "hits")
@@ -91,7 +97,7 @@ def learn_lexicon(
     seeds: Sequence[str] = SEED_TERMS,
     max_examples: int = 30_000,
     max_terms: int = 20_000,
-    min_precision: float = 0.9,
+    min_precision: float = 0.75,
 ) -> Lexicon:
     """Learn the words and stems that mark abuse from `labels` (`doc_id, toxic` as 0 or 1).
 
@@ -110,15 +116,16 @@ def learn_lexicon(
         )
     )
     learned = _telling_terms(uses.where("toxic"), counts, min_precision)
-    seen = counts.where(F.col("word").isin(list(seeds)))
+    is_seed = F.col("word").isin(list(seeds))
+    strongest = learned.orderBy(F.desc("n_toxic"), "term").limit(max_terms)
     evidence = {seed: (0, 0) for seed in seeds}
-    for rows in (learned.orderBy(F.desc("n_toxic"), "term").limit(max_terms), seen):
+    for rows in (strongest, counts.where(is_seed)):
         evidence |= {term: (n_toxic, n_clean) for term, n_toxic, n_clean in rows.collect()}
     terms = {}
     for term, (n_toxic, n_clean) in evidence.items():
-        odds = (n_toxic + _SEED_SUPPORT * (term in seeds)) / (n_clean + 2)
-        terms[term] = min(math.log(odds), _STRONGEST_TERM)
-    return Lexicon(terms, _ordinary_neighbours(counts, list(terms), max_terms))
+        odds = (n_toxic + _SEED_SUPPORT * (term in seeds)) / (n_clean + 1)
+        terms[term] = math.log(odds / _USES_PER_LONE_USE)
+    return Lexicon(terms, _ordinary_neighbours(counts.where(~is_seed), list(terms), max_terms))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -184,21 +191,28 @@ def _telling_terms(toxic_uses: DataFrame, counts: DataFrame, min_precision: floa
 
 
 def _ordinary_neighbours(counts: DataFrame, terms: list[str], limit: int) -> frozenset[str]:
-    """The words that would pass for misspelled terms, but mostly occur in clean examples."""
+    """The words that would pass for forms of a term, but mostly occur in clean examples."""
 
-    def misspellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lookalikes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(terms)
         for batch in batches:
-            matches = map(matcher.match, batch["word"].to_pylist())
-            yield batch.filter([bool(match and match.edits) for match in matches])
+            yield batch.filter([bool(matcher.match(word)) for word in batch["word"].to_pylist()])
 
-    found = counts.where("n_clean >= n_toxic").mapInArrow(misspellings, counts.schema)
+    found = counts.where("n_clean > n_toxic").mapInArrow(lookalikes, counts.schema)
     return frozenset(row.word for row in found.orderBy(F.desc("n_clean"), "word").take(limit))
 
 
+class _Hit(NamedTuple):
+    position: int
+    word: str
+    edits: int
+    term: str
+    quoted: bool
+
+
 class _Scorer:
-    def __init__(self, lexicon: Lexicon, window: int):
-        self._lexicon, self._window = lexicon, window
+    def __init__(self, lexicon: Lexicon, window: int, passage: int):
+        self._lexicon, self._window, self._passage = lexicon, window, passage
         self._matcher = Matcher(lexicon.terms)
         self._match = lru_cache(1 << 18)(self._look_up)
 
@@ -219,20 +233,31 @@ class _Scorer:
         if not suspects:
             return
         quote_edges = [edge for found in _QUOTATION.finditer(text) for edge in found.span()]
-        for position, found in enumerate(_WORD.finditer(text)):
-            if (word := words[position]) in suspects:
-                edits, term = self._match(word)
-                quoted = bisect(quote_edges, found.start()) % 2 == 1
-                odds = self._lexicon.terms[term] + _EDITS[edits]
-                odds += self._context(words, position, suspects, quoted)
-                yield position, word, term, edits, quoted, 1 / (1 + math.exp(-odds))
-
-    def _context(self, words: list[str], position: int, suspects: set[str], quoted: bool) -> float:
-        before = words[max(0, position - self._window) : position]
-        around = {*before, *words[position + 1 : position + 1 + self._window]} - {words[position]}
+        hits = [
+            _Hit(position, word, *self._match(word), bisect(quote_edges, found.start()) % 2 == 1)
+            for position, (word, found) in enumerate(zip(words, _WORD.finditer(text)))
+            if word in suspects
+        ]
+        for number, hit in enumerate(hits):
+            nearest = hits[max(0, number - _NEIGHBOURS) : number + _NEIGHBOURS + 1]
+            odds = self._evidence(hit, nearest) + self._context(hit, words)
+            yield *hit, 1 / (1 + math.exp(-odds))
+
+    def _evidence(self, hit: _Hit, nearest: list[_Hit]) -> float:
+        """The log odds of a hit with its company. Misspelled words count only from close by."""
+        company = set()
+        for other in nearest:
+            reach = self._window if other.edits else self._passage
+            if abs(other.position - hit.position) <= reach and not other.quoted:
+                company.add(other.word)
+        own = min(self._lexicon.terms[hit.term], _STRONGEST_TERM) + _EDITS[hit.edits]
+        return min(own + _ACCOMPANIED * len(company - {hit.word}), _STRONGEST_HIT)
+
+    def _context(self, hit: _Hit, words: list[str]) -> float:
+        before = words[max(0, hit.position - self._window) : hit.position]
+        after = words[hit.position + 1 : hit.position + 1 + self._window]
         return (
-            (_QUOTED if quoted else _ADDRESSED * bool(around & _ADDRESSING))
-            + _PILED_UP * bool(around & suspects)
+            (_QUOTED if hit.quoted else _ADDRESSED * bool(_ADDRESSING.intersection(before + after)))
             + _REPORTED * bool(_REPORTING.intersection(before))
             + _DENIED * bool(_DENYING.intersection(before[-3:]))
         )
