@@ -1,10 +1,11 @@
 """The lexicon matcher against edit distance, and scores in context. All abuse here is made up."""
 
 import math
+import random
 from functools import cache
+from itertools import product
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import pytest
 
 from tests.llm.samples import by_id, prose, with_odd_texts
 from weirhouse.llm.lexicon import Matcher, allowed_edits
@@ -26,9 +27,10 @@ def distance(one, other):
     )
 
 
-@settings(deadline=None, database=None, max_examples=200)
-@given(*[st.lists(st.text("ab", min_size=1, max_size=11), min_size=5, max_size=30)] * 2)
-def test_the_automaton_finds_the_nearest_term(terms, words):
+@pytest.mark.parametrize("seed", range(3))
+def test_the_automaton_finds_the_nearest_term(seed):
+    words = ["".join(letters) for size in range(1, 11) for letters in product("ab", repeat=size)]
+    terms = random.Random(seed).sample(words[:200], 8) + random.Random(seed).sample(words, 8)
     matcher = Matcher(terms)
     for word in words:
         near = [(distance(word[1:], term[1:]), term) for term in terms if term[0] == word[0]]
@@ -40,7 +42,7 @@ def test_stems_take_any_ending_and_digits_stand_for_letters():
     match = Matcher(["grub*", "idiot"]).match
     assert match("grub") == match("grubbiest") == (0, "grub*")
     assert match("1d10t") == (0, "idiot")
-    assert match("gru") is match("grab") is match("agrub") is None
+    assert match("gru") is match("grab") is match("agrub") is match("adiot") is None
 
 
 def test_context_separates_abuse_from_quotation(corpus):

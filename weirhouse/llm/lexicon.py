@@ -95,9 +95,14 @@ def _moves(position: _Position, readings: set[str]) -> Iterator[_Position]:
         if owed in readings:
             yield _Position(node, edits)
         return
-    in_tail = bool(node.term) and node.term.endswith(STEM_MARK)
-    yield _Position(node, edits + (not in_tail))
-    for key, child in node.children.items():
-        yield _Position(child, edits + (key not in readings))
-        for swapped in readings & child.children.keys():
-            yield _Position(child.children[swapped], edits + 1, key)
+    if node.term and node.term.endswith(STEM_MARK):
+        yield position
+    for letter in readings & node.children.keys():
+        yield _Position(node.children[letter], edits)
+    # The root has no budget, which is what makes the first letter binding.
+    if edits < node.budget:
+        yield _Position(node, edits + 1)
+        for letter, child in node.children.items():
+            yield _Position(child, edits + 1)
+            for swapped in readings & child.children.keys():
+                yield _Position(child.children[swapped], edits + 1, letter)
