@@ -7,8 +7,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import by_id, prose, with_odd_texts
+from weirhouse.llm import near_duplicates
 from weirhouse.llm.batches import mix
 from weirhouse.llm.near_duplicates import near_duplicate_classes
 from weirhouse.llm.weighted_minhash import consistent_samples
@@ -42,7 +44,7 @@ def edited(text, seed, edits):
 
 def test_classes_are_the_components_of_all_similar_pairs(corpus, monkeypatch):
     monkeypatch.setattr("weirhouse.llm.shingles._BLOCK_BYTES", 100_000)
-    monkeypatch.setattr("weirhouse.llm.near_duplicates._PIVOT_GROWTH", 8)
+    monkeypatch.setattr("weirhouse.llm.near_duplicates._PIVOTS", 2)
     chain = prose(1, 400).split()
     texts = with_odd_texts(
         [
@@ -69,3 +71,15 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(size):
     agreeing = consistent_samples(features, one, 4000) == consistent_samples(features, other, 4000)
     similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
     assert agreeing.mean() == pytest.approx(similarity, abs=0.025)
+
+
+def test_a_bucket_of_strangers_loses_no_link(corpus, monkeypatch):
+    monkeypatch.setattr("weirhouse.llm.near_duplicates._PIVOTS", 2)
+    mark_pivots = near_duplicates._with_first_pivots
+
+    def in_one_bucket(members):
+        return mark_pivots(members.withColumn("bucket", F.lit(0)))
+
+    monkeypatch.setattr(near_duplicates, "_with_first_pivots", in_one_bucket)
+    texts = {seed: edited(prose(seed % 5, 120), seed, seed % 3) for seed in range(120)}
+    assert by_id(near_duplicate_classes(corpus(texts), bands=1)) == all_pairs_classes(texts)

@@ -1,9 +1,12 @@
 """Classes of near-duplicate documents, by weighted MinHash over TF-IDF shingles.
 
-Texts whose samples agree in a whole band share a bucket. A bucket is never expanded into all its
-pairs: its members are compared with a few pivots, the pivots leave, and this repeats with more
-pivots only while the bucket still spans several classes. In the end any two texts of a bucket are
-in one class or known to be too different.
+Texts whose samples agree in a whole band share a bucket. A bucket is never expanded into its pairs.
+Each member is compared with one pivot, which settles the usual bucket of near copies.
+
+The texts of buckets that still span several classes are settled exactly by prefix filtering (Xiao
+and others, "Efficient similarity joins for near duplicate detection", 2008): similar texts must
+share one of their rarest shingles, with enough weight left after it. In the end any two texts of a
+bucket are in one class or known to be too different.
 """
 
 from __future__ import annotations
@@ -22,9 +25,13 @@ from weirhouse.llm.shingles import ENTRY, shingle_vectors
 from weirhouse.llm.weighted_minhash import consistent_samples, overlap
 from weirhouse.operators.components import connected_components, with_component
 from weirhouse.operators.joins import lookup_join
+from weirhouse.sources.tables import as_struct
 from weirhouse.storage import release
 
-_PIVOT_GROWTH = 64
+# A text in a bucket. `shared` bounds the weight that it has in common with another member, and
+# members with the same `previous` need not be compared in this bucket.
+_MEMBER = "doc_id bigint, total double, shared double, previous bigint, bucket bigint"
+_PIVOTS = 1024
 # Sums of weights round differently in different orders; a tie with the threshold must still count.
 _ROUNDING = 1e-9
 
@@ -56,8 +63,7 @@ def near_duplicate_classes(
         .where((F.col("shared") > 0) & (F.col("shared") >= least * F.col("total")))
     )
     members = vectors.mapInArrow(
-        partial(_band_buckets, bands=bands, band_samples=band_samples),
-        "doc_id bigint, total double, shared double, bucket bigint",
+        partial(_band_buckets, bands=bands, band_samples=band_samples), _MEMBER
     )
     labelled = with_component(groups, "first_id", _link_buckets(stored(members), vectors, least))
     classes = labelled.groupBy("component").agg(
@@ -70,20 +76,28 @@ def near_duplicate_classes(
 
 def _link_buckets(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """The components, as `node, component`, of all similar pairs that share a bucket."""
+
+    def compare(marked: DataFrame) -> DataFrame:
+        return stored(_verified(_pivot_pairs(marked, threshold), vectors, threshold))
+
     members = stored(_with_first_pivots(members))
-    links, pivots = None, 1
-    while True:
-        found = stored(_verified(_pivot_pairs(members, threshold), vectors, threshold))
-        if links is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
+    links = compare(members)
+    components = connected_components(links)
+    in_doubt = _unsettled(members.where("NOT is_pivot"), components).select("doc_id").distinct()
+    waiting = stored(
+        vectors.join(in_doubt, "doc_id").mapInArrow(
+            partial(_prefix_buckets, threshold=threshold), _MEMBER
+        )
+    )
+    # Pivots leave after their round. Classes that have merged by then are not compared again.
+    pivots = _PIVOTS
+    while not (members := stored(_with_pivots(_unsettled(waiting, components), pivots))).isEmpty():
+        if not (found := compare(members)).isEmpty():
+            links = links.union(found)
+            release(components)
             components = connected_components(links)
-        pivots = min(pivots * _PIVOT_GROWTH, 1 << 62)
-        waiting = members.where("NOT is_pivot").drop("is_pivot", "component")
-        unsettled = stored(_with_more_pivots(with_component(waiting, "doc_id", components), pivots))
-        release(members)
-        members = unsettled
-        if members.isEmpty():
-            return components
+        waiting, pivots = members.where("NOT is_pivot"), 16 * pivots
+    return components
 
 
 def _with_first_pivots(members: DataFrame) -> DataFrame:
@@ -101,9 +115,10 @@ def _with_first_pivots(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_more_pivots(members: DataFrame, pivots: int) -> DataFrame:
-    """Keep the buckets of several components; mark about `pivots` members outside the largest."""
-    unsettled = (
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets with several components, the `largest` one and its `outsiders`."""
+    members = with_component(members.select(as_struct(_MEMBER).names), "doc_id", components)
+    mixed = (
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
@@ -113,24 +128,27 @@ def _with_more_pivots(members: DataFrame, pivots: int) -> DataFrame:
         )
         .where("outsiders > 0")
     )
-    # A text has the same turn in all its buckets, so their pairs coincide and are verified once.
+    return lookup_join(members, mixed, ["bucket"], "inner")
+
+
+def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
+    """Mark about `pivots` outsiders of each bucket. A text has the same turn in all its buckets."""
     turn = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    is_pivot = (F.col("component") != F.col("largest")) & (turn * F.col("outsiders") <= pivots)
-    return lookup_join(members, unsettled, ["bucket"], "inner").select(
-        *members.columns, is_pivot.alias("is_pivot")
-    )
+    is_outsider = F.col("component") != F.col("largest")
+    return members.withColumn("is_pivot", is_outsider & (turn * F.col("outsiders") <= pivots))
 
 
 def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """Pair pivots with their bucket's members of other components, if their weights allow it."""
     pivots = members.where("is_pivot").select(
-        "bucket", F.struct("doc_id", "component", "total", "shared").alias("pivot")
+        "bucket", F.struct("doc_id", "component", "total", "shared", "previous").alias("pivot")
     )
     pivot = F.col("pivot")
     most_common = F.least("shared", pivot["shared"])
     return (
         members.join(pivots, "bucket")
         .where(F.col("component") != pivot["component"])
+        .where(F.col("previous") != pivot["previous"])
         .where(~F.col("is_pivot") | (F.col("doc_id") < pivot["doc_id"]))
         .where(most_common >= threshold * (F.col("total") + pivot["total"] - most_common))
         .select(F.col("doc_id").alias("source"), pivot["doc_id"].alias("target"))
@@ -162,13 +180,32 @@ def _band_buckets(
         samples = np.empty((len(batch), bands * band_samples), np.uint64)
         for row, vector in enumerate(batch["vector"]):
             entries = np.frombuffer(vector.as_buffer(), ENTRY)
+            features, weights = entries["shingle"], entries["weight"]
             if own_weights[row] > 0:
-                entries = np.append(entries, np.array((own_features[row], own_weights[row]), ENTRY))
-            samples[row] = consistent_samples(
-                entries["shingle"], entries["weight"], bands * band_samples
-            )
+                features = np.append(features, own_features[row])
+                weights = np.append(weights, own_weights[row])
+            samples[row] = consistent_samples(features, weights, bands * band_samples)
         buckets = np.tile(np.arange(bands, dtype=np.uint64), len(batch))
         for sample in samples.reshape(-1, band_samples).T:
             buckets = mix(buckets + sample)
         members = batch.drop_columns("vector").take(np.repeat(np.arange(len(batch)), bands))
+        members = members.append_column("previous", members["doc_id"])
         yield members.append_column("bucket", pa.array(buckets.view(np.int64)))
+
+
+def _prefix_buckets(
+    batches: Iterator[pa.RecordBatch], threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """List each text under every shingle that can be the rarest it shares with a similar one."""
+    for batch in filter(len, batches):
+        members = []
+        for doc_id, total, vector in zip(*batch.drop_columns("shared").to_pydict().values()):
+            entries = np.frombuffer(vector, ENTRY)
+            entries = entries[np.argsort(entries["texts"], kind="stable")]
+            remaining = entries["weight"][::-1].cumsum()[::-1]
+            size = np.count_nonzero(remaining >= threshold * total)
+            chain = np.append(doc_id, entries["shingle"][:size].astype(np.int64))
+            same = np.full(size, doc_id), np.full(size, total)
+            members.append((*same, remaining[:size], chain[:-1], chain[1:]))
+        names = ["doc_id", "total", "shared", "previous", "bucket"]
+        yield pa.record_batch([np.concatenate(column) for column in zip(*members)], names)

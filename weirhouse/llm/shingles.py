@@ -28,7 +28,7 @@ from weirhouse.llm.batches import (
 from weirhouse.llm.corpus import shard_count
 from weirhouse.operators.skew import salt
 
-ENTRY = np.dtype([("shingle", "<u8"), ("weight", "<f8")])
+ENTRY = np.dtype([("shingle", "<u8"), ("weight", "<f8"), ("texts", "<f4")])
 _REPORT = np.dtype([("shingle", "u8"), ("texts", "u4"), ("block", "u4")])
 _TOTAL = np.dtype([("shingle", "u8"), ("texts", "i8")])
 _BLOCK_BYTES = 6 << 20
@@ -111,6 +111,7 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, n_texts: int) -> pa.T
     shared = (frequencies > 1)[counts.codes]
     entries = np.empty(np.count_nonzero(shared), ENTRY)
     entries["shingle"], entries["weight"] = counts.shingles[counts.codes[shared]], weights[shared]
+    entries["texts"] = frequencies[counts.codes[shared]]
     rows = counts.rows[shared]
     return pa.table(
         {
