@@ -8,13 +8,13 @@ that runs again writes the same files.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.session import ship_module
@@ -23,6 +23,8 @@ from weirhouse.storage import locate, make_folder
 
 ship_module(__name__)
 
+OpenStore = Callable[[], tuple[fs.FileSystem, str]]
+
 
 def land_documents(documents: DataFrame, raw_root: str) -> None:
     """Write each `body` to its `file` below the root, replacing that file and no other."""
@@ -42,19 +44,23 @@ def land_pages(pages: DataFrame, raw_root: str, page_size: int | None = None) ->
     _land(pages.select(columns), raw_root)
 
 
+def store_opener(spark: SparkSession, path: str) -> OpenStore:
+    """A function with which a task reaches a path that Spark knows, as a file system and a path."""
+    filesystem, location = locate(spark, path)
+    endpoint = filesystem.getConf().get("fs.s3a.endpoint")
+    return partial(_open_store, str(filesystem.makeQualified(location)), endpoint)
+
+
 def _land(documents: DataFrame, raw_root: str) -> None:
-    spark = documents.sparkSession
-    make_folder(spark, raw_root)
-    filesystem, location = locate(spark, raw_root)
-    uri, endpoint = filesystem.makeQualified(location), filesystem.getConf().get("fs.s3a.endpoint")
-    written = documents.mapInArrow(partial(_write_batches, str(uri), endpoint), "file string")
-    written.write.save(format="noop", mode="append")
+    make_folder(documents.sparkSession, raw_root)
+    write = partial(_write_batches, store_opener(documents.sparkSession, raw_root))
+    documents.mapInArrow(write, "file string").write.save(format="noop", mode="append")
 
 
 def _write_batches(
-    uri: str, endpoint: str | None, batches: Iterator[pa.RecordBatch]
+    open_store: OpenStore, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    store, root = _open_store(uri, endpoint)
+    store, root = open_store()
     for batch in batches:
         for document in batch.to_pylist():
             _put(store, f"{root}/{document['file']}", document["body"] or "")
