@@ -87,8 +87,9 @@ def test_each_stage_drops_its_own_cases_only(spark, table, corpus, root, tokeniz
     pieces = corpus_pipeline.pack(spark, docs, root).collect()
     ids = {key: tokenizer.encode(text).ids + [2] for key, text in texts.items()}
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
-    for doc_id, start, length, checksum, *_ in pieces:
-        assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
+    for piece in pieces:
+        expected = np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4").tobytes()
+        assert (piece.ids, piece.ids_crc32) == (expected, zlib.crc32(expected))
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, empty_dir):

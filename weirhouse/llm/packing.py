@@ -66,6 +66,25 @@ def pack_documents(
     )
 
 
+def piece_rows(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with the `ids` at its place and their checksum."""
+    first_byte, n_bytes = (F.col("offset") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int")
+    return (
+        sequences.select("sequence_id", "ids", F.inline("pieces"))
+        .withColumn("ids", F.substring("ids", first_byte, n_bytes))
+        .select(
+            "doc_id",
+            "start",
+            "length",
+            F.crc32("ids").alias("ids_crc32"),
+            "doc_tokens",
+            "sequence_id",
+            "offset",
+            "ids",
+        )
+    )
+
+
 def best_fit(lengths: Sequence[int], window: int) -> Iterator[tuple[int, int]]:
     """Put each piece into the fullest sequence that has room, giving its number and the offset."""
     open_sequences = _CapacityTree(window)

@@ -12,7 +12,7 @@ from weirhouse.llm.corpus import covered, stored
 from weirhouse.llm.decontamination import find_contamination
 from weirhouse.llm.exact_duplicates import exact_duplicate_groups
 from weirhouse.llm.near_duplicates import near_duplicate_classes
-from weirhouse.llm.packing import pack_documents
+from weirhouse.llm.packing import pack_documents, piece_rows
 from weirhouse.llm.repeated_lines import remove_repeated_lines
 from weirhouse.llm.repeated_substrings import remove_repeated_substrings
 from weirhouse.llm.revisits import deduplicate, page_captures, resolve_revisits
@@ -94,7 +94,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return piece_manifest(pack_documents(read_table(spark, data_dir, "documents")))
+    return piece_rows(pack_documents(read_table(spark, data_dir, "documents"))).drop("ids")
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 2048) -> DataFrame:
@@ -132,20 +132,6 @@ def trained_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return learn_lexicon(read_table(spark, data_dir, "documents"), labels)
 
 
-def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum of the ids at its place."""
-    first_byte, n_bytes = (F.col("offset") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int")
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32(F.substring("ids", first_byte, n_bytes)).alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-    )
-
-
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
