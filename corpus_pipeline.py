@@ -14,8 +14,8 @@ from weirhouse.llm.corpus import stored, unique_rows, without
 from weirhouse.llm.decontamination import find_contamination
 from weirhouse.llm.exact_duplicates import exact_duplicate_groups
 from weirhouse.llm.near_duplicates import near_duplicate_classes
-from weirhouse.llm.packing import pack_documents
-from weirhouse.llm.queries import piece_manifest, trained_lexicon
+from weirhouse.llm.packing import pack_documents, piece_rows
+from weirhouse.llm.queries import trained_lexicon
 from weirhouse.llm.toxicity import score_toxicity
 from weirhouse.sources.tables import read_table
 from weirhouse.storage import release
@@ -43,8 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 4,096 tokens, and list the pieces."""
-    return piece_manifest(pack_documents(docs))
+    """Pack the documents into sequences of 4,096 tokens, as one row of ids per piece."""
+    return piece_rows(pack_documents(docs))
 
 
 STAGES = [
