@@ -28,7 +28,8 @@ from weirhouse.llm.word_classes import BIGRAM, END, FIRST_WORD, RARE, exchange_c
 END_TOKEN, _RARE_TOKEN = "", " "
 _LISTED_BYTES = 64
 _SHARD_TOKENS = 2 << 20
-_SLICE_BYTES = 4 << 20
+_GROUP_TOKENS = 1 << 19
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -134,7 +135,7 @@ def train_class_model(
     clustered = spark.sparkContext.broadcast(frequent["word"].take(np.arange(n_words)))
     shards = shard_count(spark, n_tokens, _SHARD_TOKENS)
     bigrams = texts.mapInArrow(lambda rows: _count_bigrams(rows, clustered.value, shards), PACKED)
-    groups = max(8, math.ceil(n_tokens / _SHARD_TOKENS))
+    groups = max(8, math.ceil(n_tokens / _GROUP_TOKENS))
     assigned, transitions = exchange_clustering(
         bigrams, n_words, FIRST_WORD + classes, rounds, groups
     )
@@ -172,19 +173,16 @@ def _numbered(words: Words, listed: pa.ChunkedArray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        counts = [pa.table({"word": [END_TOKEN], "count": [len(batch)]})]
-        for words in map(_words, text_slices([batch], _SLICE_BYTES)):
-            counts.append(pa.table({"word": words.distinct, "count": np.bincount(words.codes)}))
-        by_word = pa.concat_tables(counts).group_by("word", use_threads=False)
-        totals = by_word.aggregate([("count", "sum")])
-        yield from totals.rename_columns(["word", "count"]).to_batches()
+    for batch in text_slices(batches, _SLICE_BYTES):
+        words = _words(batch)
+        yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
+        yield pa.record_batch({"word": [END_TOKEN], "count": [len(batch)]})
 
 
 def _count_bigrams(
     batches: Iterator[pa.RecordBatch], clustered: pa.ChunkedArray, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 4 * _SLICE_BYTES):
+    for batch in text_slices(batches, 3 * _SLICE_BYTES):
         parts = text_slices([batch], _SLICE_BYTES)
         runs = (_numbered(_words(part), clustered).astype(np.uint64) for part in parts)
         found = np.concatenate([tokens[:-1] << 32 | tokens[1:] for tokens in runs])

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import lookup_join
+from weirhouse.session import with_settings
 from weirhouse.storage import materialize
 
 BROADCAST_BYTES = 32 << 20
 SPANS = "array<struct<start: int, stop: int>>"
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Batches for Python lie outside the executor's heap, once on either side.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def unique_rows(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -36,13 +39,8 @@ def document_texts(docs: DataFrame) -> DataFrame:
 
 def stored(df: DataFrame) -> DataFrame:
     """Write a step to shared scratch space, and free its shuffle files once it is safely there."""
-    settings = df.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with with_settings(df.sparkSession, _DROP_SHUFFLE_FILES | SMALL_BATCHES):
         return materialize(df)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
 
 
 def broadcast_if_small(df: DataFrame, row_bytes: Column | int = 32) -> DataFrame:

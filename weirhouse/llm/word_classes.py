@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from weirhouse.llm.batches import PACKED, pack, run_starts, unpack
-from weirhouse.llm.corpus import stored
+from weirhouse.llm.corpus import SMALL_BATCHES, stored
+from weirhouse.session import with_settings
 from weirhouse.storage import release
 
 # Two word numbers that are classes of their own: the end of a text, and any rare word.
@@ -27,7 +28,9 @@ FIRST_WORD = 2
 # A pair of word numbers, the left one in the upper 32 bits.
 BIGRAM = np.dtype([("pair", "u8"), ("count", "i8")])
 _NEIGHBOUR = np.dtype([("word", "u4"), ("neighbour", "u4"), ("follows", "?"), ("count", "i8")])
-_MAX_GROUPS = 1024
+_MAX_GROUPS = 4096
+# A group of words is one row of megabytes, of which Spark would otherwise hold thousands at once.
+_ONE_GROUP_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
 
 
 def exchange_clustering(
@@ -45,6 +48,15 @@ def exchange_clustering(
         .groupBy("shard")
         .applyInArrow(_sort_by_word, PACKED)
     )
+    with with_settings(bigrams.sparkSession, _ONE_GROUP_AT_A_TIME | SMALL_BATCHES):
+        best = _best_round(neighbours, n_words, n_classes, rounds)
+    release(neighbours)
+    return best
+
+
+def _best_round(
+    neighbours: DataFrame, n_words: int, n_classes: int, rounds: int
+) -> tuple[np.ndarray, np.ndarray]:
     # The most frequent words start in classes of their own, and all others in the last one.
     classes = np.minimum(np.arange(n_words), n_classes - 1)
     transitions = _class_bigrams(neighbours, classes, n_classes)
@@ -57,7 +69,6 @@ def exchange_clustering(
         transitions = _class_bigrams(neighbours, classes, n_classes)
         if likelihood(transitions) > likelihood(best[1]):
             best = classes, transitions
-    release(neighbours)
     return best
 
 
