@@ -86,8 +86,7 @@ def merged_spans(intervals: DataFrame) -> DataFrame:
 
 def with_spans(texts: DataFrame, intervals: DataFrame) -> DataFrame:
     """Add the merged `spans` of each document, an empty list if it has no interval."""
-    spans = broadcast_if_small(stored(merged_spans(intervals)), 32 + 32 * F.size("spans"))
-    return texts.join(spans, "doc_id", "left").withColumn(
+    return texts.join(stored(merged_spans(intervals)), "doc_id", "left").withColumn(
         "spans", F.coalesce("spans", F.array().cast(SPANS))
     )
 

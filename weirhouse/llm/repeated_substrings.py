@@ -30,7 +30,6 @@ from weirhouse.llm.batches import (
     unpack,
 )
 from weirhouse.llm.corpus import (
-    broadcast_if_small,
     document_texts,
     shard_count,
     stored,
@@ -109,7 +108,7 @@ def _repeats(texts: DataFrame, stretches: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.struct("start", "stop", shard, split.alias("split"))).alias("stretches")
     )
     refined = stored(
-        texts.join(broadcast_if_small(wanted, 32 + 48 * F.size("stretches")), "doc_id")
+        texts.join(wanted, "doc_id")
         .mapInArrow(_cut_stretches, "shard int, split boolean, doc_id long, start int, data binary")
         .groupBy("shard")
         .applyInArrow(lambda rows: _refine(rows, length, meetings), f"{_INTERVAL}, {PACKED}")
