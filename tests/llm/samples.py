@@ -25,7 +25,7 @@ def with_odd_texts(texts: Iterable[str]) -> dict[int, str]:
         -1: "",
         -2: "",
         -3: " \t\r\n",
-        -4: "日本語 😀 é \x00 İSTANBUL",
+        -4: "日本語 😀 e\u0301 \x00 İSTANBUL",
         2**62: prose(-77, 30_000),
     }
     return dict(enumerate(texts)) | odd

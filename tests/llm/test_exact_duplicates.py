@@ -30,7 +30,7 @@ def test_a_shard_grows_forgets_and_never_misses_a_live_key():
 
 
 def test_groups_are_those_of_equal_normalised_texts(corpus):
-    spaced = ["a b", "a  b", "a\t\n\v\f\r b", "a\nb", "a b ", "A b", "a b", " "]
+    spaced = ["a b", "a  b", "a\t\n\v\f\r b", "a\nb", "a b ", "A b", "a\u00a0b", " "]
     texts = with_odd_texts([*spaced, *["hot"] * 300, *(prose(n % 400, 5) for n in range(600))])
     normal = {doc_id: re.sub("[ \t-\r]+", " ", text) for doc_id, text in texts.items()}
     expected = {}

@@ -18,8 +18,8 @@ from weirhouse.llm.tokenization import ChunkCache, read_definition
 
 # Pieces on which normalising, splitting or special strings behave unusually.
 TRICKY = [
-    *"aaeslrvtJIΣİßÿé''..,!=1²日😀 \n\t\x00\x1c\x85\xa0 ",
-    *"̸̣́̇̌क़각Åﬁ",
+    *"aaeslrvtJIΣİßÿé''..,!=1²日😀 \n\t\x00\x1c\x85\xa0\u2003",
+    *"\u0301\u0307\u030c\u0323\u0338\u0958\u1100\u1161\u11a8\u212bﬁ",
     *["'ll", "'RE", " The", "ing", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>"],
 ]
 
@@ -41,7 +41,7 @@ def test_every_prefix_is_counted_as_the_tokenizer_would(tokenizer):
     chooser = random.Random(1)
     names = sorted(name.removesuffix("</w>") for name in tokenizer.get_vocab() if name.isascii())
     texts = tricky_texts(4_000) + ["".join(chooser.choices(names, k=2)) for _ in range(3_000)]
-    texts += [unit * 70 for unit in ("a", "ha", "!", ".", "😂", "é")]
+    texts += [unit * 70 for unit in ("a", "ha", "!", ".", "😂", "e\u0301")]
     cache = ChunkCache(PrefixCounter(read_definition()).steps, "int16", capacity=10_000)
     for start in range(0, len(texts), 500):
         steps, offsets = cache.apply(pa.array(texts).slice(start, 500))
@@ -50,7 +50,8 @@ def test_every_prefix_is_counted_as_the_tokenizer_would(tokenizer):
 
 
 def test_stored_counts_answer_budget_and_truncation_questions(corpus, tokenizer):
-    texts = with_odd_texts([prose(1, 30), "internationalization", "a" * 50_000, *tricky_texts(40)])
+    long_words = ["internationalization", "a" * 50_000, "e\u0301" * 20_000]
+    texts = with_odd_texts([prose(1, 30), *long_words, *tricky_texts(40)])
     questions = {f"within_{budget}": longest_prefix_within(budget) for budget in (0, 1, 7)}
     counted = prefix_token_counts(corpus(texts))
     result = by_id(counted.withColumns({**questions, "in_nine": tokens_in_prefix(9)}))

@@ -15,6 +15,7 @@ from array import array
 from functools import lru_cache
 from itertools import accumulate
 from operator import sub
+from unicodedata import category
 
 from tokenizers import Tokenizer, normalizers
 
@@ -50,8 +51,9 @@ class PrefixTable:
 
     def counts(self, word: str) -> list[int]:
         """The count of each prefix as a word of its own, by length. Valid until the next call."""
-        shared = 0
-        for old, new in zip(self._word, word):
+        # A long word that grows differs only at its end, which one comparison can tell.
+        shared = len(head) if word.startswith(head := self._word[:-16]) else 0
+        for old, new in zip(self._word[shared:], word[shared:]):
             if old != new:
                 break
             shared += 1
@@ -137,15 +139,24 @@ class PrefixCounter:
         return [counts[end] for end in accumulate(map(len, map(str.encode, word)))]
 
     def _unstable_counts(self, text: str) -> list[int]:
-        """Counts where a character can alter those before it, as a combining accent does."""
-        counts, settled, start, words = [], 0, 0, []
+        """Counts where a character can alter those before it, as a combining accent does.
+
+        Only the text from `start` is split anew for each prefix. The words before it have `settled`
+        tokens, and `stem` is what lies before it of its own first word.
+        """
+        counts, settled, start, stem, before = [], 0, 0, "", ""
         for end, character in enumerate(text):
-            before, words = words, self._words(text[start : end + 1])
-            # A letter or digit that opens a word settles the earlier ones, bar an apostrophe.
-            opens = character.isalnum() and words == before + self._words(character)
-            if opens and before and before[-1] != "'":
-                settled, start, words = counts[-1], end, words[len(before) :]
-            counts.append(settled + sum(self._table.counts(word)[-1] for word in words))
+            tail, own = self._words(text[start : end + 1]), self._words(character)
+            words = [stem + word for word in tail[:1]] + tail[1:]
+            sizes = [self._table.counts(word)[-1] for word in words]
+            counts.append(settled + sum(sizes))
+            is_appended = len(own) == 1 and "".join(tail) == before + own[0]
+            # Marks may still be reordered, and an apostrophe may still open a contraction.
+            may_change = category(character)[0] == "M" or "'" in text[max(0, end - 2) : end + 1]
+            if is_appended and not may_change:
+                settled, start, tail = counts[-1] - sizes[-1], end, own
+                stem = words[-1].removesuffix(own[0])
+            before = "".join(tail)
         return counts
 
     def _words(self, text: str) -> list[str]:
