@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import os
 from collections import Counter
@@ -122,17 +123,20 @@ def test_the_enriched_load_appends_later_dates_and_skips_old_files(land, lookup,
     load = partial(loads.load_enriched, f"{root}/raw", source, f"{root}/regions", warehouse)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load("quakes")
-    land(1, 2, day_of_events(2, "first"))
+    covered, content = Path(root, "raw/old.json.gz"), day_of_events(2, "first").encode()
+    covered.parent.mkdir()
+    covered.write_bytes(gzip.compress(content))
     load("quakes")
-    # An edit that keeps the file's size and time would show if the file were opened again.
-    covered = Path(root, "raw/2024/07/02/account_1_page_1.json")
-    written = covered.stat().st_mtime_ns
-    covered.write_text(day_of_events(9, "decoy"))
-    os.utime(covered, ns=(written, written))
+    # Made-up damage that keeps the file's size and time fails any job that opens it again.
+    before = covered.stat()
+    covered.write_bytes(b"?" * before.st_size)
+    os.utime(covered, ns=(before.st_atime_ns, before.st_mtime_ns))
     land(2, 2, day_of_events(2, "too late"))
     land(1, 1, day_of_events(3, "old folder"))
-    load("quakes")
+    for _ in range(2):
+        load("quakes")
     assert sorted(row.id for row in warehouse.read("quakes").collect()) == ["first", "old folder"]
+    covered.write_bytes(gzip.compress(content))
     load("rebuilt")
     assert warehouse.read("rebuilt").count() == 3
 

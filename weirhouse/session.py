@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A small increment can still span many folders, which are best written side by side.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Raw answers are small files, of which a task should take hundreds.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
