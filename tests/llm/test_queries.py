@@ -1,10 +1,12 @@
-"""The reports on the sample tables and on empty ones, and the pipeline on planted cases."""
+"""The reports on sample, empty and null tables, and the pipeline on planted cases."""
 
 import os
 import zlib
+from hashlib import sha1, sha256
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,14 +19,19 @@ from weirhouse.storage import materialize
 
 TABLES = ["documents", "benchmark", "labels", "pages"]
 STATED = ["benchmark_contamination", "repeated_lines", "archived_pages", "exact_duplicates"]
-UNSTATED = [
-    "near_duplicates",
-    "language_model_scores",
-    "repeated_substrings",
-    "packed_pieces",
-    "token_counts",
-    "toxicity_scores",
-]
+# What each report says about a row whose text is null.
+OF_NULLS = {
+    "benchmark_contamination": {"n_words": 0, "items_sha256": sha256().hexdigest()},
+    "near_duplicates": {"class_id": 0, "class_size": 3},
+    "repeated_lines": {"n_removed": 0, "text": ""},
+    "language_model_scores": {"n_tokens": 1, "n_known": 1},
+    "repeated_substrings": {"n_bytes": 0, "kept_sha256": sha256().hexdigest()},
+    "archived_pages": {"payload_digest": sha1().hexdigest(), "record_type": "response"},
+    "packed_pieces": {"length": 1, "ids_crc32": zlib.crc32(b"\2\0\0\0")},
+    "token_counts": {"n_tokens": 0, "over_limit": False, "chars_within_limit": 0},
+    "exact_duplicates": {"keep_id": 0, "text_sha256": sha256().hexdigest()},
+    "toxicity_scores": {"score": 0.0, "predicted": 0},
+}
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +43,17 @@ def empty_dir(data_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def null_dir(data_dir, tmp_path_factory):
+    """Tables of three rows that have ids and nothing else."""
+    folder = str(tmp_path_factory.mktemp("nulls"))
+    for name in TABLES:
+        schema = pq.read_schema(table_path(data_dir, name))
+        rows = [{schema.names[0]: number} for number in range(3)]
+        pq.write_table(pa.Table.from_pylist(rows, schema), table_path(folder, name))
+    return folder
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_report_matches_its_sql(spark, data_dir, name):
     with duckdb.connect() as connection:
@@ -46,11 +64,17 @@ def test_report_matches_its_sql(spark, data_dir, name):
     assert_same_table(result.select(result.columns[: expected.num_columns]).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", STATED + UNSTATED)
+@pytest.mark.parametrize("name", OF_NULLS)
 def test_empty_tables_give_an_empty_report(spark, empty_dir, name):
     assert getattr(queries, name)(spark, empty_dir).collect() == []
 
 
+@pytest.mark.parametrize(("name", "expected"), OF_NULLS.items(), ids=list(OF_NULLS))
+def test_null_texts_are_reported_as_empty(spark, null_dir, name, expected):
+    rows = getattr(queries, name)(spark, null_dir).select(*expected).collect()
+    assert [row.asDict() for row in rows] == [expected] * 3
+
+
 def test_toxicity_is_right_on_held_out_labels(spark, data_dir):
     larger_dir = os.path.join(os.path.dirname(data_dir), "sf0.1")
     scores = queries.toxicity_scores(spark, larger_dir).where("held_out")
