@@ -130,9 +130,12 @@ def learn_lexicon(
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """Store `example, toxic, words` for a bounded sample of the labelled documents."""
+    labelled = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
+    n_labelled = labelled.agg(F.approx_count_distinct("doc_id")).first()[0]
+    # Only about twice the sample gets as far as the task that picks it.
+    likely_rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * n_labelled
     sample = (
-        labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic"))
-        .dropna()
+        labelled.where(likely_rank <= 2 * limit)
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
