@@ -8,6 +8,8 @@ are left out, rows that share an id are one document, and an empty table gives a
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.llm.corpus import stored, unique_rows, without
@@ -17,6 +19,7 @@ from weirhouse.llm.near_duplicates import near_duplicate_classes
 from weirhouse.llm.packing import pack_documents, piece_rows
 from weirhouse.llm.queries import trained_lexicon
 from weirhouse.llm.toxicity import score_toxicity
+from weirhouse.session import build_session
 from weirhouse.sources.tables import read_table
 from weirhouse.storage import release
 
@@ -65,5 +68,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
+    parser.add_argument("folder", help="holds the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.folder).write.parquet(options.output)
+
+
 def _dropping(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return without(unique_rows(docs), stored(rejected.select("doc_id")))
+
+
+if __name__ == "__main__":
+    main()
