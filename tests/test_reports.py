@@ -15,6 +15,7 @@ from weirhouse.installs.audience import rolling_users, store_daily_summaries
 from weirhouse.installs.reports import daily_report, load_hourly_grid
 from weirhouse.monitoring import feeds, loads, topics
 from weirhouse.monitoring.queries import WATCHED_KEYS, hot_keys_approx
+from weirhouse.orders.lake import compact_lake
 from weirhouse.sources.tables import SCHEMAS, as_struct, read_table
 from weirhouse.sources.topics import FileTopics
 from weirhouse.trade import layouts, queries, records, reports
@@ -214,7 +215,7 @@ def test_unmatched_applications_are_told_apart_by_reason(table):
 
 
 def test_a_wrong_input_path_raises_instead_of_emptying_the_output(spark, warehouse, root):
-    for job in (summary.build_summary, summary.build_all_snapshots_summary):
+    for job in (summary.build_summary, summary.build_all_snapshots_summary, compact_lake):
         with pytest.raises(FileNotFoundError):
             job(spark, f"{root}/misspelt", f"{root}/silver")
     with pytest.raises(FileNotFoundError):

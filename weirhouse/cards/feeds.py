@@ -16,7 +16,7 @@ from weirhouse.functions.parsing import parse_date, parse_decimal, parse_time
 from weirhouse.session import concurrently
 from weirhouse.sources.files import FileFormat, delimited, literal_path, read_files, stream_files
 from weirhouse.sources.tables import SCHEMAS, read_table
-from weirhouse.storage import list_names
+from weirhouse.storage import list_names, required
 
 # The two statuses a card can have, and the amount above which a transaction counts as large.
 ISSUED = "выдана"
@@ -94,7 +94,7 @@ class FeedFolder:
     def days(self, feed: Feed) -> list[date]:
         """The dates for which a feed has a file, in order."""
         days = []
-        for name in list_names(self.spark, self.path):
+        for name in list_names(self.spark, required(self.spark, self.path)):
             if dated := re.fullmatch(feed.name_pattern, name):
                 with suppress(ValueError):
                     days.append(date.fromisoformat(dated[1]))

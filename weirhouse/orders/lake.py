@@ -12,7 +12,7 @@ from weirhouse.orders.changes import TOPIC, new_order_rows
 from weirhouse.sinks.files import Layout, store
 from weirhouse.sources.files import read_lake
 from weirhouse.sources.topics import StartingPosition, Topics
-from weirhouse.storage import overlaps
+from weirhouse.storage import overlaps, required
 from weirhouse.streaming.start import checkpoint_of, start_appending
 
 _LAKE_SCHEMA = "id bigint, order_id bigint, status string, ts_utc timestamp, event_date date"
@@ -77,6 +77,6 @@ def compact_lake(spark: SparkSession, lake_path: str, compact_path: str) -> Data
     """Rewrite the streamed lake elsewhere as few sorted files a day, with equal rows counted."""
     if overlaps(spark, lake_path, compact_path):
         raise ValueError("The compacted lake must lie apart from the stream's folder.")
-    rows = read_order_lake(spark, lake_path)
+    rows = read_order_lake(spark, required(spark, lake_path))
     distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
     return store(distinct, compact_path, Layout(["event_date"], sort_by=["id"]))
