@@ -146,7 +146,7 @@ class _ShardPacker:
 
         def encode(chunk: str) -> bytes:
             if plain := PLAIN_CHUNK.fullmatch(chunk):
-                ids = [token.id for token in tokenize_word(spelled(plain[2]))]
+                ids = [token.id for token in tokenize_word(spelled(plain[2].lower()))]
             else:
                 ids = tokenizer.encode(chunk, add_special_tokens=False).ids
             return array("I", ids).tobytes()

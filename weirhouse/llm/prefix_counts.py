@@ -22,6 +22,8 @@ from tokenizers import Tokenizer, normalizers
 from weirhouse.llm.tokenization import PLAIN_CHUNK, spelled
 
 _WORD_END = "</w>"
+# Tokens with their negated lengths, longest first.
+Candidates = list[tuple[int, int]]
 
 
 class PrefixTable:
@@ -38,15 +40,16 @@ class PrefixTable:
         ranks |= {left + right: rank for rank, (left, right) in enumerate(merges)}
         self._halves = [(ranks[left], ranks[right]) for left, right in merges]
         self._merged = {halves: rank for rank, halves in enumerate(self._halves)}
-        self._inner = {name: rank for name, rank in ranks.items() if not name.endswith(_WORD_END)}
-        self._final = {
-            name.removesuffix(_WORD_END): ranks[name] for name in ranks.keys() - self._inner
-        }
-        self._longest = max(map(len, self._inner | self._final))
-        self._may_follow = lru_cache(1 << 17)(self._stay_apart)
+        # For every beginning of a token: the token that it is inside a word and at the end of one.
+        spellings = {name.removesuffix(_WORD_END) for name in ranks}
+        beginnings = {name[: end + 1] for name in spellings for end in range(len(name))}
+        self._tokens = {text: (ranks.get(text), ranks.get(text + _WORD_END)) for text in beginnings}
+        self._may_follow = lru_cache(1 << 18)(self._stay_apart)
+        self._endings = lru_cache(1 << 16)(self._find_endings)
         self._word = ""
-        # Per prefix length: its last token and count inside a word, and its count as a whole word.
-        self._rows: list[tuple[int | None, int]] = [(None, 0)]
+        # Per prefix length: its last token and count inside a word, its longest ending that begins
+        # a token, and its count as a whole word.
+        self._rows: list[tuple[int | None, int, str]] = [(None, 0, "")]
         self._counts = [0]
 
     def counts(self, word: str) -> list[int]:
@@ -57,20 +60,30 @@ class PrefixTable:
             if old != new:
                 break
             shared += 1
-        del self._rows[shared + 1 :], self._counts[shared + 1 :]
-        self._word = word
-        for end in range(shared + 1, len(word) + 1):
-            self._counts.append(self._extend(self._final, end)[1])
-            self._rows.append(self._extend(self._inner, end))
-        return self._counts
-
-    def _extend(self, tokens: dict[str, int], end: int) -> tuple[int, int]:
-        word = self._word
-        for start in range(max(0, end - self._longest), end):
-            if (token := tokens.get(word[start:end])) is not None:
-                before, count = self._rows[start]
-                if before is None or self._may_follow(before, token):
-                    return token, count + 1
+        rows, counts, self._word = self._rows, self._counts, word
+        del rows[shared + 1 :], counts[shared + 1 :]
+        for symbol in word[shared:]:
+            ending, inner, final = self._endings(rows[-1][2] + symbol)
+            counts.append(self._choose(final)[1])
+            rows.append((*self._choose(inner), ending))
+        return counts
+
+    def _find_endings(self, text: str) -> tuple[str, Candidates, Candidates]:
+        """The longest ending that begins a token, and the inner and final tokens among them all."""
+        endings = [text[start:] for start in range(len(text)) if text[start:] in self._tokens]
+        inner, final = (
+            [(-len(ending), token) for ending, token in zip(endings, tokens) if token is not None]
+            for tokens in zip(*map(self._tokens.get, endings))
+        )
+        return endings[0], inner, final
+
+    def _choose(self, candidates: Candidates) -> tuple[int, int]:
+        """The one candidate that may follow the prefix before it, and the count that results."""
+        for back, token in candidates:
+            before, count, _ = self._rows[back]
+            # The single byte comes last, so it is right if no other was.
+            if back == -1 or before is None or self._may_follow(before, token):
+                return token, count + 1
         raise ValueError("The vocabulary cannot spell this text.")
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -107,7 +120,8 @@ class PrefixCounter:
     def counts(self, chunk: str) -> list[int]:
         """The count after each character."""
         if plain := PLAIN_CHUNK.fullmatch(chunk):
-            return [0] * len(plain[1]) + self._word_counts(plain[2], spelled(plain[2]))
+            word = plain[2].lower()
+            return [0] * len(plain[1]) + self._word_counts(word, spelled(word))
         counts = [0]
         # A special string is ordinary text until its last character makes it one token.
         for special in self._special.finditer(chunk):

@@ -6,6 +6,7 @@ or budget is then a built-in expression on the stored counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,9 @@ from weirhouse.llm.corpus import document_texts
 from weirhouse.llm.prefix_counts import PrefixCounter
 from weirhouse.llm.tokenization import ChunkCache, read_definition
 
+# A task solves each distinct word once, so small input splits are merged up to this much text.
+_TASK_BYTES = 160 << 20
+
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Give each document `n_bytes, n_tokens, prefix_tokens`, without a shuffle.
@@ -27,8 +31,12 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str | None = None) -> D
     begin or end tokens; a special string inside a text is one token. A null or empty text has no
     tokens and an empty list.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
-    return document_texts(docs).mapInArrow(
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(read_definition(tokenizer_path))
+    texts = document_texts(docs)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(math.ceil(n_bytes / _TASK_BYTES), context.defaultParallelism)
+    return texts.coalesce(tasks).mapInArrow(
         lambda batches: _count_prefixes(batches, definition.value),
         "doc_id bigint, n_bytes bigint, n_tokens bigint, prefix_tokens array<int>",
     )
@@ -53,7 +61,7 @@ def longest_prefix_within(budget: Column | int) -> Column:
 
 
 def _count_prefixes(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
-    cache = ChunkCache(PrefixCounter(definition).steps, "int16")
+    cache = ChunkCache(PrefixCounter(definition).steps, "int16", capacity=48 << 20)
     for batch in text_slices(batches):
         steps, offsets = cache.apply(batch["text"])
         running = np.zeros(len(steps) + 1, np.int32)

@@ -23,8 +23,8 @@ from weirhouse.llm.batches import cut_bytes, flat_bytes
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # The split pattern of the tokenizers that can be cut into chunks.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# Spacing, then lower-case Latin-1 letters: one word that normalisation leaves alone.
-PLAIN_CHUNK = re.compile("([ \t-\r]*)([a-zß-öø-ÿ]+)")
+# Spacing, then Latin-1 letters: one word that normalisation only lower-cases.
+PLAIN_CHUNK = re.compile("([ \t-\r]*)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 
 # Byte-level vocabularies spell a visible byte as itself, and the others as U+0100 and onwards.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
