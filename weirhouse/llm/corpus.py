@@ -86,7 +86,9 @@ def merged_spans(intervals: DataFrame) -> DataFrame:
 
 def with_spans(texts: DataFrame, intervals: DataFrame) -> DataFrame:
     """Add the merged `spans` of each document, an empty list if it has no interval."""
-    return texts.join(stored(merged_spans(intervals)), "doc_id", "left").withColumn(
+    # Spark goes by file size, which understates these lists twentyfold, so it must not broadcast.
+    spans = stored(merged_spans(intervals)).hint("merge")
+    return texts.join(spans, "doc_id", "left").withColumn(
         "spans", F.coalesce("spans", F.array().cast(SPANS))
     )
 
