@@ -75,6 +75,16 @@ def test_null_texts_are_reported_as_empty(spark, null_dir, name, expected):
     assert [row.asDict() for row in rows] == [expected] * 3
 
 
+def test_repeats_of_one_or_two_lines_are_deleted(spark, corpus, root):
+    paragraph, pair = prose(1, 60), f"{prose(2, 30)}\n{prose(3, 30)}"
+    first = f"{paragraph}\n{pair}\nfooter"
+    texts = {1: first, 2: paragraph, 3: f"above\n{pair}\nbelow", 4: "own\n footer\nown"}
+    corpus(texts).write.parquet(table_path(root, "documents"))
+    result = by_id(queries.repeated_lines(spark, root))
+    expected = {1: (first, 0), 2: ("", 1), 3: ("above\nbelow", 2), 4: ("own", 2)}
+    assert {doc_id: (row.text, row.n_removed) for doc_id, row in result.items()} == expected
+
+
 def test_toxicity_is_right_on_held_out_labels(spark, data_dir):
     larger_dir = os.path.join(os.path.dirname(data_dir), "sf0.1")
     scores = queries.toxicity_scores(spark, larger_dir).where("held_out")

@@ -43,7 +43,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occur earlier."""
+    """Each document without the lines that occur earlier, alone or in runs of any length."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_removed", _length("spans").alias("n_runs"), "text"
     )
