@@ -51,13 +51,27 @@ def test_clustering_finds_the_kinds_of_words_and_predicts_new_text(corpus):
     assert scores[2].perplexity > 20 * scores[1].perplexity
 
 
+def test_every_word_that_reaches_the_minimum_count_is_clustered(corpus):
+    # One noun is too long for the list of frequent words, another too seldom.
+    nouns = ["n" * 100] * 9 + ["seldom"] * 5 + ["rare"] * 4
+    texts = [*map(sentences, range(60)), *(f"Det7 {noun} vÉrb7" for noun in nouns)]
+    model = train_class_model(corpus(dict(enumerate(texts))), 4, 4, listed_words=21)
+    assert model.transitions[RARE].sum() == 4
+    classes = dict(model.vocabulary.select("word", "class").collect())
+    assert [word for word, number in classes.items() if number == RARE] == ["rare"]
+    used = [{classes[tokens_of(word)[0]] for word in kind} for kind in KINDS]
+    assert sum(map(len, used)) == len(set.union(*used))
+    assert {classes["n" * 100], classes["seldom"]} <= used[1]
+
+
 @pytest.mark.parametrize("trained", [True, False])
 def test_scores_follow_from_plain_counts(corpus, trained):
     long_words = "\t".join(["w" * 5_000] * 2)
     texts = with_odd_texts([*map(sentences, range(12)), long_words, "unseen noun1"])
     training = {key: text for key, text in texts.items() if trained and key not in (0, 13, -4)}
-    model = train_class_model(corpus(training), 3, 1, clustered_words=15, listed_words=40)
+    model = train_class_model(corpus(training), 3, 1, listed_words=40)
     classes = dict(zip(model.frequent["word"].to_pylist(), model.frequent["class"].to_pylist()))
+    classes |= dict(model.vocabulary.select("word", "class").collect())
 
     def steps(text):
         return pairwise([END, *(classes.get(token, RARE) for token in tokens_of(text))])

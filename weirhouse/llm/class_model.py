@@ -4,8 +4,9 @@ After Brown and others, "Class-based n-gram models of natural language", 1992: a
 is that of its class following the class before, times that of the class emitting the token. Tokens
 are the words between ASCII white space, with A to Z lower-cased, and one end per text.
 
-Every word of the training texts keeps its exact count, in a table that stays distributed. Only a
-bounded list of frequent words is sent to the tasks; the others are looked up with a join.
+Every word of the training texts keeps its exact count and its class, in a table that stays
+distributed. Only a bounded list of frequent words is sent to the tasks; the others are looked up
+with a join.
 """
 
 from __future__ import annotations
@@ -17,27 +18,42 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.llm.batches import PACKED, Words, mix, offsets_of, pack, split_words, text_slices
+from weirhouse.llm.batches import (
+    PACKED,
+    Words,
+    mix,
+    offsets_of,
+    pack,
+    run_starts,
+    split_words,
+    text_slices,
+)
 from weirhouse.llm.corpus import document_texts, shard_count, stored
-from weirhouse.llm.word_classes import BIGRAM, END, FIRST_WORD, RARE, exchange_clustering
+from weirhouse.llm.word_classes import BIGRAM, END, FIRST_WORD, RARE, exchange_clustering, reassign
+from weirhouse.storage import release
 
 # No word is empty or holds a space, so these names cannot clash with one.
 END_TOKEN, _RARE_TOKEN = "", " "
 _LISTED_BYTES = 64
 _SHARD_TOKENS = 2 << 20
 _GROUP_TOKENS = 1 << 19
+_PLACED_TOKENS = 1 << 18
 _SLICE_BYTES = 3 << 20
+# A token that is not listed, between two classes. The class of a neighbour that is not listed
+# either is null, and if that neighbour follows, `next` is its word.
+_UNLISTED = "word string, before int, after int, next string"
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """All word counts, the frequent words with their classes, and the class statistics.
+    """All words, a list of the frequent ones, and the class statistics.
 
-    `frequent` has `word, count, class`, starting with the rows `END` and `RARE`. `class_words` is
-    the number of outcomes of each class; one outcome of `RARE` stands for any unknown word.
+    `vocabulary` and `frequent` have `word, count, class`, the latter starting with the rows `END`
+    and `RARE`. `class_words` is the number of outcomes of each class; one outcome of `RARE` stands
+    for any unknown word.
     """
 
     vocabulary: DataFrame
@@ -71,17 +87,20 @@ class ClassModel:
             document_texts(docs).mapInArrow(
                 lambda batches: _score_listed(batches, *shipped.value),
                 "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, "
-                "log_steps double, unlisted array<string>",
+                f"log_steps double, unlisted array<struct<{_UNLISTED}>>",
             )
         )
-        unlisted = (
-            partial_scores.select("doc_id", F.explode("unlisted").alias("word"))
-            .join(self.vocabulary, "word", "left")
-            .select(
-                "doc_id",
-                F.col("count").isNotNull().cast("bigint").alias("n_known"),
-                F.log10(F.coalesce("count", F.lit(0)) + self.smoothing).alias("log_counts"),
-            )
+        cells = F.lit(steps.ravel())
+
+        def step(left: str, right: str) -> Column:
+            return F.coalesce(F.get(cells, F.col(left) * len(steps) + F.col(right)), F.lit(0.0))
+
+        tokens = partial_scores.select("doc_id", F.inline("unlisted"))
+        unlisted = _look_up(tokens, self.vocabulary).select(
+            "doc_id",
+            F.col("count").isNotNull().cast("bigint").alias("n_known"),
+            F.log10(F.coalesce("count", F.lit(0)) + self.smoothing).alias("log_counts"),
+            (step("before", "class") + step("class", "after")).alias("log_steps"),
         )
         listed = partial_scores.drop("unlisted")
         log_mass = math.log10(self.n_tokens + self.smoothing * (self.n_distinct + 1))
@@ -105,33 +124,35 @@ def train_class_model(
     docs: DataFrame,
     classes: int = 48,
     rounds: int = 6,
-    clustered_words: int = 30_000,
     min_count: int = 5,
     listed_words: int = 200_000,
     smoothing: float = 0.1,
 ) -> ClassModel:
     """Count all tokens and bigrams of the documents, and cluster their words into `classes`.
 
-    The `clustered_words` most frequent words with at least `min_count` occurrences are exchanged
-    between classes. All others share the class `RARE`, in which each keeps its own count.
-    `listed_words` only bounds what is broadcast. Without documents, all counts are zero and the
-    model consists of its smoothing.
+    Every word with at least `min_count` occurrences is clustered. The others share the class
+    `RARE`, in which each keeps its own count. Up to `listed_words` frequent words are broadcast and
+    exchanged for `rounds`; all further words then make one exchange step each, in a distributed
+    pass. Without documents, all counts are zero and the model consists of its smoothing.
     """
     spark, texts = docs.sparkSession, document_texts(docs)
-    vocabulary = stored(
+    counts = stored(
         texts.mapInArrow(_count_words, "word string, count bigint")
         .groupBy("word")
         .agg(F.sum("count").alias("count"))
     )
-    n_tokens, n_ends, n_distinct = (
+    is_end = F.col("word") == END_TOKEN
+    n_tokens, n_ends, n_distinct, n_eligible = (
         total or 0
-        for total in vocabulary.agg(
-            F.sum("count"), F.sum(F.when(F.col("word") == END_TOKEN, F.col("count"))), F.count("*")
+        for total in counts.agg(
+            F.sum("count"),
+            F.sum(F.when(is_end, F.col("count"))),
+            F.count("*"),
+            F.count_if(~is_end & (F.col("count") >= min_count)),
         ).first()
     )
-    frequent = _frequent_words(vocabulary, n_tokens, n_ends, max(listed_words, clustered_words))
-    eligible = np.count_nonzero(frequent["count"].to_numpy()[FIRST_WORD:] >= min_count)
-    n_words = FIRST_WORD + min(clustered_words, eligible)
+    frequent = _frequent_words(counts, n_tokens, n_ends, listed_words)
+    n_words = FIRST_WORD + np.count_nonzero(frequent["count"].to_numpy()[FIRST_WORD:] >= min_count)
     clustered = spark.sparkContext.broadcast(frequent["word"].take(np.arange(n_words)))
     shards = shard_count(spark, n_tokens, _SHARD_TOKENS)
     bigrams = texts.mapInArrow(lambda rows: _count_bigrams(rows, clustered.value, shards), PACKED)
@@ -139,15 +160,75 @@ def train_class_model(
     assigned, transitions = exchange_clustering(
         bigrams, n_words, FIRST_WORD + classes, rounds, groups
     )
-    class_words = np.bincount(assigned, minlength=FIRST_WORD + classes)
-    class_words[RARE] += n_distinct - bool(n_ends) - (n_words - FIRST_WORD)
     listed_classes = np.pad(assigned, (0, len(frequent) - n_words), constant_values=RARE)
-    frequent = frequent.append_column("class", pa.array(listed_classes))
+    frequent = frequent.append_column("class", pa.array(listed_classes, pa.int32()))
+    word_classes = spark.createDataFrame(frequent.select(["word", "class"]).slice(0, n_words))
+    if n_eligible > n_words - FIRST_WORD:
+        placed, transitions = _place_unlisted(texts, frequent, transitions, min_count)
+        word_classes = word_classes.union(placed)
+    vocabulary = stored(
+        counts.join(word_classes.hint("merge"), "word", "left").fillna(RARE, "class")
+    )
+    release(counts)
+    class_words = np.bincount([END, RARE], minlength=FIRST_WORD + classes)
+    for number, size in vocabulary.where(~is_end).groupBy("class").count().collect():
+        class_words[number] += size
     return ClassModel(
         vocabulary, frequent, transitions, class_words, n_tokens, n_distinct, smoothing
     )
 
 
+def _place_unlisted(
+    texts: DataFrame, frequent: pa.Table, transitions: np.ndarray, min_count: int
+) -> tuple[DataFrame, np.ndarray]:
+    """`word, class` of the unlisted words that reach `min_count`, and the transitions with them."""
+    spark = texts.sparkSession
+    shipped = spark.sparkContext.broadcast(frequent)
+    tokens = stored(
+        texts.mapInArrow(
+            lambda batches: _count_unlisted(batches, shipped.value), f"{_UNLISTED}, uses bigint"
+        )
+    )
+    shards = shard_count(spark, int(transitions[RARE].sum()), _PLACED_TOKENS)
+    placed = stored(
+        tokens.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(shards)))
+        .groupBy("shard")
+        .applyInArrow(lambda rows: _place(rows, transitions, min_count), "word string, class int")
+    )
+
+    def change(left: Column, right: Column, uses: Column) -> Column:
+        return F.struct(left.alias("left"), right.alias("right"), uses.alias("uses"))
+
+    # A shard does not see the moves of others, so the steps are recounted with all of them made.
+    before, home, after, uses = map(F.col, ("before", "class", "after", "uses"))
+    rare = F.lit(RARE)
+    changes = F.array(
+        change(before, rare, -uses),
+        change(before, home, uses),
+        change(rare, F.when(F.isnull("next"), after).otherwise(rare), -uses),
+        change(home, after, uses),
+    )
+    steps = _look_up(tokens, placed.hint("merge")).select(F.inline(changes)).dropna()
+    recounted = transitions.copy()
+    for left, right, total in steps.groupBy("left", "right").sum("uses").collect():
+        recounted[left, right] += total
+    release(tokens)
+    return placed, recounted
+
+
+def _look_up(tokens: DataFrame, words: DataFrame) -> DataFrame:
+    """Join `_UNLISTED` tokens to a table with `word, class`, and fill in every class `after`."""
+    following = words.where(F.col("class") != RARE).select("word", "class").toDF("next", "after")
+    is_settled = F.isnull("next")
+    paired = tokens.where(~is_settled).drop("after").join(following.hint("merge"), "next", "left")
+    return (
+        tokens.where(is_settled)
+        .unionByName(paired)
+        .join(words, "word", "left")
+        .fillna(RARE, ["class", "after"])
+    )
+
+
 def _frequent_words(vocabulary: DataFrame, n_tokens: int, n_ends: int, limit: int) -> pa.Table:
     """The two special tokens, then up to `limit` short words by falling count."""
     words = (
@@ -190,10 +271,57 @@ def _count_bigrams(
         yield from pack(mix(pairs) % shards, BIGRAM, pairs, counts).to_batches()
 
 
+def _unlisted(words: Words, numbers: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """A row for each field of the `_UNLISTED` tokens, with words as their codes and -1 for null."""
+    at = np.flatnonzero(numbers == RARE)
+    codes, path = np.insert(words.codes, words.offsets, -1), classes[numbers]
+    path[at] = -1
+    following = np.where(path[at + 1] < 0, codes[at + 1], -1)
+    return np.stack([codes[at], path[at - 1], path[at + 1], following])
+
+
+def _spelled(words: Words, fields: np.ndarray) -> pa.RecordBatch:
+    word, before, after, following = (pa.array(row, pa.int32(), mask=row < 0) for row in fields)
+    word, following = words.distinct.take(word), words.distinct.take(following)
+    return pa.record_batch({"word": word, "before": before, "after": after, "next": following})
+
+
+def _count_unlisted(
+    batches: Iterator[pa.RecordBatch], frequent: pa.Table
+) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, _SLICE_BYTES):
+        words = _words(batch)
+        fields = _unlisted(words, _numbered(words, frequent["word"]), frequent["class"].to_numpy())
+        fields = fields[:, np.lexsort(fields)]
+        starts = run_starts(*fields)
+        uses = pa.array(np.diff(starts, append=fields.shape[1]))
+        yield _spelled(words, fields[:, starts]).append_column("uses", uses)
+
+
+def _place(tokens: pa.Table, transitions: np.ndarray, min_count: int) -> pa.Table:
+    """Move each word of a shard that reaches `min_count` from `RARE` to its best class."""
+    words = tokens["word"].combine_chunks().dictionary_encode()
+    codes = words.indices.to_numpy()
+    eligible = np.bincount(codes, tokens["uses"].to_numpy()) >= min_count
+    tokens, rows = tokens.filter(eligible[codes]), offsets_of(eligible)[codes[eligible[codes]]]
+    uses, n_words = tokens["uses"].to_numpy().astype(float), np.count_nonzero(eligible)
+    sides = np.zeros((2, n_words, len(transitions)))
+    for side, name in zip(sides, ("before", "after")):
+        np.add.at(side, (rows, tokens[name].fill_null(RARE).to_numpy()), uses)
+    is_own = pc.equal(tokens["word"], tokens["next"]).fill_null(False).to_numpy()
+    own = np.bincount(rows, uses * is_own, n_words)
+    sides[:, :, RARE] -= own
+    counts = transitions.copy()
+    targets = [reassign(counts, RARE, *neighbours) for neighbours in zip(*sides, own)]
+    return pa.table(
+        {"word": words.dictionary.filter(eligible), "class": pa.array(targets, pa.int32())}
+    )
+
+
 def _score_listed(
     batches: Iterator[pa.RecordBatch], frequent: pa.Table, steps: np.ndarray, smoothing: float
 ) -> Iterator[pa.RecordBatch]:
-    """Sum all class steps and the counts of listed words; hand back the words not listed."""
+    """Sum the counts of listed words and the steps between them; hand back the other tokens."""
     counts, classes = frequent["count"].to_numpy(), frequent["class"].to_numpy()
     log_counts = np.log10(counts + smoothing)
     log_counts[RARE] = 0
@@ -203,16 +331,17 @@ def _score_listed(
         tokens, path = numbers[1:], classes[numbers]
         starts = words.offsets[:-1] + np.arange(len(batch))
         is_unlisted = tokens[tokens != END] == RARE
+        log_steps = steps[path[:-1], path[1:]] * ((numbers[:-1] != RARE) & (tokens != RARE))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(words.offsets) + 1,
                 "n_known": np.add.reduceat(counts[tokens] > 0, starts, dtype=np.int64),
                 "log_counts": np.add.reduceat(log_counts[tokens], starts),
-                "log_steps": np.add.reduceat(steps[path[:-1], path[1:]], starts),
+                "log_steps": np.add.reduceat(log_steps, starts),
                 "unlisted": pa.ListArray.from_arrays(
                     offsets_of(is_unlisted)[words.offsets].astype(np.int32),
-                    words.distinct.take(words.codes[is_unlisted]),
+                    _spelled(words, _unlisted(words, numbers, classes)).to_struct_array(),
                 ),
             }
         )

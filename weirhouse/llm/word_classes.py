@@ -155,13 +155,20 @@ def _move(neighbours: np.ndarray, classes: np.ndarray, transitions: np.ndarray)
     own = neighbours["count"][is_own].sum() / 2
     sides = classes[neighbours["neighbour"]] + n_classes * neighbours["follows"]
     before, after = np.bincount(sides, neighbours["count"] * ~is_own, 2 * n_classes).reshape(2, -1)
+    classes[word] = reassign(transitions, classes[word], before, after, own)
 
-    def add(sign: int) -> None:
-        home = classes[word]
-        transitions[home] += sign * after
-        transitions[:, home] += sign * before
-        transitions[home, home] += sign * own
 
-    add(-1)
-    classes[word] = FIRST_WORD + gains(transitions, before, after, own)[FIRST_WORD:].argmax()
-    add(1)
+def reassign(
+    transitions: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, own: float
+) -> int:
+    """The best class for a word that is now in `home`. Its counts in `transitions` move there."""
+
+    def add(target: int, sign: int) -> None:
+        transitions[target] += sign * after
+        transitions[:, target] += sign * before
+        transitions[target, target] += sign * own
+
+    add(home, -1)
+    best = FIRST_WORD + int(gains(transitions, before, after, own)[FIRST_WORD:].argmax())
+    add(best, 1)
+    return best
