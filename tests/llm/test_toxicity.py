@@ -33,7 +33,7 @@ def test_the_automaton_finds_the_nearest_term(seed):
     terms = random.Random(seed).sample(words[:200], 8) + random.Random(seed).sample(words, 8)
     matcher = Matcher(terms)
     for word in words:
-        near = [(distance(word[1:], term[1:]), term) for term in terms if term[0] == word[0]]
+        near = [(distance(word, term), term) for term in terms]
         allowed = [(edits, term) for edits, term in near if edits <= allowed_edits(term)]
         assert matcher.match(word) == min(allowed, default=None)
 
@@ -42,7 +42,15 @@ def test_stems_take_any_ending_and_digits_stand_for_letters():
     match = Matcher(["grub*", "idiot"]).match
     assert match("grub") == match("grubbiest") == (0, "grub*")
     assert match("1d10t") == (0, "idiot")
-    assert match("gru") is match("grab") is match("agrub") is match("adiot") is None
+    assert match("gru") is match("grab") is match("agrub") is None
+
+
+def test_an_edit_may_touch_the_first_letter():
+    # Misspellings made up for the test.
+    match = Matcher(SEED_TERMS).match
+    assert match("diiot") == match("adiot") == match("diot") == match("xidiot") == (1, "idiot")
+    assert match("tsupid") == (1, "stupid")
+    assert match("adiom") is None
 
 
 def test_context_separates_abuse_from_quotation(corpus):

@@ -49,19 +49,20 @@ class _Position(NamedTuple):
 class Matcher:
     """Finds the nearest term of a word. A term that ends in `*` matches all words that begin so.
 
-    An edit inserts, deletes or replaces a letter or swaps two. The first letter must be right. A
-    digit in place of the letter it resembles is no edit.
+    An edit inserts, deletes or replaces a letter or swaps two, anywhere in the word. A digit in
+    place of the letter it resembles is no edit.
     """
 
     def __init__(self, terms: Iterable[str]):
         root = _Node()
         for term in terms:
             node = root
+            root.budget = max(root.budget, allowed_edits(term))
             for letter in term:
                 node = node.children.setdefault(letter, _Node())
                 node.budget = max(node.budget, allowed_edits(term))
             node.term = term
-        self._start = frozenset([_Position(root, 0)])
+        self._start = _with_skips([_Position(root, 0)])
         self._step = lru_cache(1 << 16)(_next_state)
 
     def match(self, word: str) -> Match | None:
@@ -76,16 +77,21 @@ class Matcher:
 
 def _next_state(state: frozenset[_Position], letter: str) -> frozenset[_Position]:
     readings = {letter, _LOOKALIKES.get(letter, letter)}
-    waiting = [moved for position in state for moved in _moves(position, readings)]
+    return _with_skips([moved for position in state for moved in _moves(position, readings)])
+
+
+def _with_skips(waiting: list[_Position]) -> frozenset[_Position]:
+    """The positions within budget, and all that they reach without reading a letter."""
     reached = set()
     while waiting:
         node, edits, owed = position = waiting.pop()
         if edits <= node.budget and position not in reached:
             reached.add(position)
-            if not owed:
-                # Leaving out a letter of the term is an edit; entering the tail of a stem is free.
-                skips = node.children.items()
-                waiting += [_Position(child, edits + (key != STEM_MARK)) for key, child in skips]
+            # Leaving out a letter of the term is an edit; entering the tail of a stem is free.
+            if not owed and edits < node.budget:
+                waiting += [_Position(child, edits + 1) for child in node.children.values()]
+            if not owed and STEM_MARK in node.children:
+                waiting.append(_Position(node.children[STEM_MARK], edits))
     return frozenset(reached)
 
 
@@ -99,7 +105,6 @@ def _moves(position: _Position, readings: set[str]) -> Iterator[_Position]:
         yield position
     for letter in readings & node.children.keys():
         yield _Position(node.children[letter], edits)
-    # The root has no budget, which is what makes the first letter binding.
     if edits < node.budget:
         yield _Position(node, edits + 1)
         for letter, child in node.children.items():
