@@ -57,6 +57,24 @@ def test_every_layout_holds_the_same_lines(customs, root):
     assert "PartitionFilters: [isnotnull(load_dt" in plan_of(one_day)
 
 
+@pytest.mark.parametrize("layout", ["dated_compact", "single_file"])
+def test_one_file_is_written_by_several_tasks(spark, root, configure, monkeypatch, layout):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"})
+    lines = spark.range(0, 40_000, 1, 4).selectExpr("string(id) code", "'2024-01-01' load_date")
+    save, n_parts = layouts.Layout.save, []
+
+    def counting_save(*arguments, **options):
+        save(*arguments, **options)
+        n_parts.append(len(data_files(root)))
+
+    monkeypatch.setattr(layouts.Layout, "save", counting_save)
+    layouts.write_layout(lines, f"{root}/copy", layout)
+    assert n_parts[-1] > 1
+    (joined,) = data_files(root)
+    header, *codes = (line.split(";")[0] for line in joined.read_text().splitlines())
+    assert (header, sorted(map(int, codes))) == ("code", list(range(40_000)))
+
+
 def test_column_and_slice_profiles_agree_with_exact_counts(spark, data_dir):
     columns = queries.trade_column_profile_approx(spark, data_dir).collect()
     with connect(data_dir) as connection:

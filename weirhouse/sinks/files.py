@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from contextlib import closing
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from weirhouse.session import concurrently
 from weirhouse.sources.files import PARQUET, FileFormat, read_lake
+from weirhouse.storage import folder_values, list_names, locate, scratch_folder, touch
 
 
 @dataclass(frozen=True)
@@ -48,6 +51,45 @@ def overwrite(df: DataFrame, path: str, layout: Layout = FLAT) -> None:
     layout.save(df, path, "overwrite", partitionOverwriteMode="static")
 
 
+def overwrite_joined(df: DataFrame, path: str, layout: Layout) -> None:
+    """Replace a whole CSV table, with one file per folder.
+
+    Many tasks write parts without a header, so only copying a folder's bytes together is serial.
+    The table gets its `_SUCCESS` marker once all folders are joined.
+    """
+    spark, csv = df.sparkSession, layout.file_format
+    header = f"{scratch_folder(spark, 'header')}/rows"
+    overwrite(df.drop(*layout.folders).limit(0), header, Layout(file_format=csv))
+    options = {"header": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    headerless = replace(csv, write_options={**csv.write_options, **options})
+    overwrite(df, path, replace(layout, file_format=headerless))
+    folders = [path]
+    for column in layout.folders:
+        folders = [
+            f"{folder}/{column}={value}"
+            for folder in folders
+            for value in folder_values(spark, folder, column)
+        ]
+
+    def parts_of(folder: str) -> list:
+        names = (name for name in list_names(spark, folder) if name.startswith("part-"))
+        return [locate(spark, f"{folder}/{name}") for name in names]
+
+    def join(folder: str) -> None:
+        written = parts_of(folder)
+        filesystem, location = locate(spark, f"{folder}/part-00000.csv")
+        with closing(filesystem.create(location, False)) as joined:
+            for home, part in heading + written:
+                with closing(home.open(part)) as source:
+                    source.transferTo(joined)
+        for home, part in written:
+            home.delete(part, False)
+
+    heading = parts_of(header)
+    concurrently(spark, join, folders)
+    touch(spark, f"{path}/_SUCCESS")
+
+
 def store(df: DataFrame, path: str, layout: Layout = FLAT) -> DataFrame:
     """Replace a whole table and return a scan of it."""
     overwrite(df, path, layout)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weirhouse.functions.parsing import parse_whole_number
 from weirhouse.operators.skew import even_slice, key_slice, slice_profile
 from weirhouse.session import concurrently
-from weirhouse.sinks.files import Layout, overwrite, store
+from weirhouse.sinks.files import Layout, overwrite, overwrite_joined, store
 from weirhouse.sources.files import delimited, read_folders, read_lake
 from weirhouse.storage import cached, materialize, release
 from weirhouse.trade.records import with_load_day
@@ -24,16 +24,23 @@ LayoutName = Literal["flat", "dated", "dated_compact", "single_file"]
 
 _FLAT = Layout(file_format=delimited(";"))
 _DATED = replace(_FLAT, folders=["load_dt"], rebalance=False)
+_WRITERS = {
+    "flat": (overwrite, _FLAT),
+    "dated": (overwrite, _DATED),
+    "dated_compact": (overwrite_joined, replace(_DATED, rebalance=True)),
+    "single_file": (overwrite_joined, _FLAT),
+}
 
 
 def write_layout(lines: DataFrame, path: str, layout: LayoutName) -> DataFrame:
     """Replace a `;` copy of the lines, with their `load_dt` added, and return a scan of it.
 
-    `flat` and `dated` scale to any size. `dated_compact` writes each date, and `single_file`
-    everything, through one task; they are for consumers that need exactly one file.
+    All layouts are written by many tasks. `dated_compact` then copies the bytes of each date, and
+    `single_file` all of them, into one file; they are for consumers that need exactly one.
     """
-    rows, arrangement = _arrange(with_load_day(lines), layout)
-    return store(rows, path, arrangement)
+    dated = with_load_day(lines)
+    arrangement = _write(dated, path, layout)
+    return read_lake(lines.sparkSession, path, dated.schema, arrangement.file_format)
 
 
 def rewrite_layouts(
@@ -50,12 +57,11 @@ def rewrite_layouts(
 
     def rewrite(layout: LayoutName) -> DataFrame:
         spark, path = lines.sparkSession, f"{root}/{layout}"
-        rows, arrangement = _arrange(dated, layout)
-        overwrite(rows, path, arrangement)
+        arrangement, schema = _write(dated, path, layout), dated.schema
         if arrangement.folders:
-            copy = read_folders(spark, path, "load_dt", [day], rows.schema, arrangement.file_format)
+            copy = read_folders(spark, path, "load_dt", [day], schema, arrangement.file_format)
         else:
-            copy = read_lake(spark, path, rows.schema, arrangement.file_format)
+            copy = read_lake(spark, path, schema, arrangement.file_format)
         return copy.where(F.col("load_dt") == day).select(F.lit(layout).alias("layout"), "*")
 
     copies = concurrently(lines.sparkSession, rewrite, layouts)
@@ -89,14 +95,9 @@ def preview_slices(lines: DataFrame, slices: int = 8) -> DataFrame:
     return profile.withColumnRenamed("slice_keys", "load_dates")
 
 
-def _arrange(dated: DataFrame, layout: LayoutName) -> tuple[DataFrame, Layout]:
-    match layout:
-        case "flat":
-            return dated, _FLAT
-        case "dated":
-            return dated, _DATED
-        case "dated_compact":
-            return dated.repartition("load_dt"), replace(_DATED, rows_per_file=None)
-        case "single_file":
-            return dated.repartition(1), replace(_FLAT, rows_per_file=None)
-    raise ValueError(f"Unknown layout: {layout!r}")
+def _write(dated: DataFrame, path: str, layout: LayoutName) -> Layout:
+    if layout not in _WRITERS:
+        raise ValueError(f"Unknown layout: {layout!r}")
+    write, arrangement = _WRITERS[layout]
+    write(dated, path, arrangement)
+    return arrangement
