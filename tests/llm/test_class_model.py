@@ -2,15 +2,19 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import by_id, with_odd_texts
+from weirhouse.llm import class_model, word_classes
+from weirhouse.llm.batches import PACKED, pack
 from weirhouse.llm.class_model import END_TOKEN, train_class_model
-from weirhouse.llm.word_classes import END, RARE, gains, likelihood
+from weirhouse.llm.word_classes import BIGRAM, END, RARE, gains, likelihood
 
 # A made-up language whose sentences take one word of each kind in turn.
 KINDS = [[f"{kind}{number}" for number in range(8)] for kind in ("Det", "noun", "vÉrb")]
@@ -64,6 +68,37 @@ def test_every_word_that_reaches_the_minimum_count_is_clustered(corpus):
     assert {classes["n" * 100], classes["seldom"]} <= used[1]
 
 
+def test_counting_bigrams_holds_few_tokens_at_once():
+    names = np.array([f"w{number}" for number in range(4_000)])
+    picks = np.random.default_rng(1).integers(0, len(names), (4_000, 400))
+    batch = pa.record_batch({"text": [" ".join(words) for words in names[picks].tolist()]})
+    listed = pa.chunked_array([[END_TOKEN, " ", *names]])
+    tracemalloc.start()
+    try:
+        assert sum(map(len, class_model._count_bigrams([batch], listed, 8)))
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_neighbours_lie_in_small_rows_and_are_read_as_whole_groups(table, configure, monkeypatch):
+    left, right = np.divmod(np.arange(300**2, dtype=np.uint64), 300)
+    uses = np.random.default_rng(1).integers(1, 50, len(left))
+    packed = pack(left % 4, BIGRAM, left << 32 | right, uses)
+    bigrams = table([tuple(row.values()) for row in packed.to_pylist()], PACKED)
+    best_round = word_classes._best_round
+
+    def with_small_rows(neighbours, *settings):
+        assert max(sum(map(len, row[1:])) for row in neighbours.collect()) < 32 << 10
+        return best_round(neighbours, *settings)
+
+    monkeypatch.setattr(word_classes, "_best_round", with_small_rows)
+    classes, transitions = word_classes.exchange_clustering(bigrams, 300, 6, 2, 2)
+    assert (transitions.ravel() == np.bincount(classes[left] * 6 + classes[right], uses)).all()
+    configure({"spark.sql.files.maxRecordsPerFile": "7", "spark.sql.files.maxPartitionBytes": "9k"})
+    assert (word_classes.exchange_clustering(bigrams, 300, 6, 2, 2)[0] == classes).all()
+
+
 @pytest.mark.parametrize("trained", [True, False])
 def test_scores_follow_from_plain_counts(corpus, trained):
     long_words = "\t".join(["w" * 5_000] * 2)

@@ -29,6 +29,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = 2 << 20) -> Itera
             yield batch.slice(start, stop - start)
 
 
+def free_unused_memory() -> None:
+    """Return to the system what the allocators of Arrow and NumPy keep of freed arrays."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets between which each text lies."""
     if not len(texts):
@@ -97,6 +103,12 @@ def pack(shards: np.ndarray, layout: np.dtype, *columns: np.ndarray | int) -> pa
     return pa.table({"shard": numbers, "records": pa.array(rows, pa.binary())})
 
 
+def in_small_batches(rows: pa.Table, size: int = 1 << 20) -> pa.Table:
+    """The same rows in batches of about `size` bytes, which the executor takes in one at a time."""
+    per_batch = max(1, len(rows) * size // max(rows.nbytes, size))
+    return pa.Table.from_batches(rows.to_batches(per_batch), rows.schema)
+
+
 def unpack(rows: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     """The records of `PACKED` rows."""
     width = layout.itemsize

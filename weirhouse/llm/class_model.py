@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from weirhouse.llm.batches import (
     PACKED,
     Words,
+    free_unused_memory,
+    in_small_batches,
     mix,
     offsets_of,
     pack,
@@ -38,10 +40,14 @@ from weirhouse.storage import release
 # No word is empty or holds a space, so these names cannot clash with one.
 END_TOKEN, _RARE_TOKEN = "", " "
 _LISTED_BYTES = 64
-_SHARD_TOKENS = 2 << 20
+_SHARD_TOKENS = 1 << 19
 _GROUP_TOKENS = 1 << 19
 _PLACED_TOKENS = 1 << 18
-_SLICE_BYTES = 3 << 20
+# Counting gains from long slices, as it adds up within them. Scoring does not.
+_COUNTED_BYTES = 4 << 20
+_SCORED_BYTES = 2 << 20
+# Executors reuse Arrow buffers of up to 4 MB. Larger ones pile up outside their heap.
+_TEXT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
 # A token that is not listed, between two classes. The class of a neighbour that is not listed
 # either is null, and if that neighbour follows, `next` is its word.
 _UNLISTED = "word string, before int, after int, next string"
@@ -88,7 +94,8 @@ class ClassModel:
                 lambda batches: _score_listed(batches, *shipped.value),
                 "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, "
                 f"log_steps double, unlisted array<struct<{_UNLISTED}>>",
-            )
+            ),
+            _TEXT_BATCHES,
         )
         cells = F.lit(steps.ravel())
 
@@ -139,7 +146,8 @@ def train_class_model(
     counts = stored(
         texts.mapInArrow(_count_words, "word string, count bigint")
         .groupBy("word")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("count").alias("count")),
+        _TEXT_BATCHES,
     )
     is_end = F.col("word") == END_TOKEN
     n_tokens, n_ends, n_distinct, n_eligible = (
@@ -187,13 +195,15 @@ def _place_unlisted(
     tokens = stored(
         texts.mapInArrow(
             lambda batches: _count_unlisted(batches, shipped.value), f"{_UNLISTED}, uses bigint"
-        )
+        ),
+        _TEXT_BATCHES,
     )
     shards = shard_count(spark, int(transitions[RARE].sum()), _PLACED_TOKENS)
     placed = stored(
         tokens.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(shards)))
         .groupBy("shard")
-        .applyInArrow(lambda rows: _place(rows, transitions, min_count), "word string, class int")
+        .applyInArrow(lambda rows: _place(rows, transitions, min_count), "word string, class int"),
+        _TEXT_BATCHES,
     )
 
     def change(left: Column, right: Column, uses: Column) -> Column:
@@ -243,18 +253,28 @@ def _frequent_words(vocabulary: DataFrame, n_tokens: int, n_ends: int, limit: in
     return pa.concat_tables([special, words]).combine_chunks()
 
 
+def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Slice a task's texts. Workers are reused, so they give back the memory they have freed."""
+    free_unused_memory()
+    yield from text_slices(batches, size)
+    free_unused_memory()
+
+
 def _words(batch: pa.RecordBatch) -> Words:
     return split_words(pc.ascii_lower(batch["text"]))
 
 
 def _numbered(words: Words, listed: pa.ChunkedArray) -> np.ndarray:
     """The tokens as places in a list, with `END` after each text and before the first."""
-    numbers = pc.index_in(words.distinct, listed).fill_null(RARE).to_numpy()
+    # The second argument becomes a hash table, and a slice has far fewer words than the list.
+    codes = pc.index_in(listed, words.distinct).fill_null(-1).to_numpy()
+    numbers, present = np.full(len(words.distinct), RARE, np.int32), np.flatnonzero(codes >= 0)
+    numbers[codes[present]] = present
     return np.insert(numbers[words.codes], words.offsets, END)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in _slices(batches, _COUNTED_BYTES):
         words = _words(batch)
         yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
         yield pa.record_batch({"word": [END_TOKEN], "count": [len(batch)]})
@@ -263,12 +283,11 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_bigrams(
     batches: Iterator[pa.RecordBatch], clustered: pa.ChunkedArray, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, 3 * _SLICE_BYTES):
-        parts = text_slices([batch], _SLICE_BYTES)
-        runs = (_numbered(_words(part), clustered).astype(np.uint64) for part in parts)
-        found = np.concatenate([tokens[:-1] << 32 | tokens[1:] for tokens in runs])
-        pairs, counts = np.unique(found, return_counts=True)
-        yield from pack(mix(pairs) % shards, BIGRAM, pairs, counts).to_batches()
+    for batch in _slices(batches, _COUNTED_BYTES):
+        tokens = _numbered(_words(batch), clustered).astype(np.uint64)
+        pairs, counts = np.unique(tokens[:-1] << 32 | tokens[1:], return_counts=True)
+        del tokens
+        yield from in_small_batches(pack(mix(pairs) % shards, BIGRAM, pairs, counts)).to_batches()
 
 
 def _unlisted(words: Words, numbers: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -289,7 +308,7 @@ def _spelled(words: Words, fields: np.ndarray) -> pa.RecordBatch:
 def _count_unlisted(
     batches: Iterator[pa.RecordBatch], frequent: pa.Table
 ) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in _slices(batches, _COUNTED_BYTES):
         words = _words(batch)
         fields = _unlisted(words, _numbered(words, frequent["word"]), frequent["class"].to_numpy())
         fields = fields[:, np.lexsort(fields)]
@@ -325,7 +344,7 @@ def _score_listed(
     counts, classes = frequent["count"].to_numpy(), frequent["class"].to_numpy()
     log_counts = np.log10(counts + smoothing)
     log_counts[RARE] = 0
-    for batch in text_slices(batches, _SLICE_BYTES):
+    for batch in _slices(batches, _SCORED_BYTES):
         words = _words(batch)
         numbers = _numbered(words, frequent["word"])
         tokens, path = numbers[1:], classes[numbers]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ def document_texts(docs: DataFrame) -> DataFrame:
     return unique_rows(docs.select(F.col("doc_id").cast("bigint"), text.alias("text")))
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, settings: Mapping[str, str] = SMALL_BATCHES) -> DataFrame:
     """Write a step to shared scratch space, and free its shuffle files once it is safely there."""
-    with with_settings(df.sparkSession, _DROP_SHUFFLE_FILES | SMALL_BATCHES):
+    with with_settings(df.sparkSession, {**_DROP_SHUFFLE_FILES, **settings}):
         return materialize(df)
 
 

@@ -11,14 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from weirhouse.llm.batches import PACKED, pack, run_starts, unpack
-from weirhouse.llm.corpus import SMALL_BATCHES, stored
+from weirhouse.llm.batches import (
+    PACKED,
+    cut_bytes,
+    flat_bytes,
+    in_small_batches,
+    pack,
+    run_starts,
+    unpack,
+)
+from weirhouse.llm.corpus import stored
 from weirhouse.session import with_settings
 from weirhouse.storage import release
 
@@ -29,8 +37,18 @@ FIRST_WORD = 2
 BIGRAM = np.dtype([("pair", "u8"), ("count", "i8")])
 _NEIGHBOUR = np.dtype([("word", "u4"), ("neighbour", "u4"), ("follows", "?"), ("count", "i8")])
 _MAX_GROUPS = 4096
-# A group of words is one row of megabytes, of which Spark would otherwise hold thousands at once.
-_ONE_GROUP_AT_A_TIME = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
+# A group of words is stored as consecutive pieces, each field as the bytes of an array. Rows of
+# megabytes would need buffers outside the executor's heap, which pile up from round to round.
+_PIECE = "shard int, " + ", ".join(f"{name} binary" for name in _NEIGHBOUR.names)
+_PIECE_RECORDS = 1024
+# The pieces of a group stay together, as no file is split when it is written or read.
+_WHOLE_GROUPS = {
+    "spark.sql.files.maxRecordsPerFile": "0",
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
 
 
 def exchange_clustering(
@@ -46,9 +64,10 @@ def exchange_clustering(
         bigrams.groupBy("shard")
         .applyInArrow(lambda rows: _deal_to_words(rows, groups), PACKED)
         .groupBy("shard")
-        .applyInArrow(_sort_by_word, PACKED)
+        .applyInArrow(_sort_by_word, _PIECE),
+        _WHOLE_GROUPS,
     )
-    with with_settings(bigrams.sparkSession, _ONE_GROUP_AT_A_TIME | SMALL_BATCHES):
+    with with_settings(bigrams.sparkSession, _WHOLE_GROUPS):
         best = _best_round(neighbours, n_words, n_classes, rounds)
     release(neighbours)
     return best
@@ -83,13 +102,15 @@ def gains(transitions: np.ndarray, before: np.ndarray, after: np.ndarray, own: f
     `before` and `after` count its neighbours by class, and `own` how often it follows itself.
     """
     total = np.zeros(len(transitions))
-    for counts, added in ((transitions, after), (transitions.T, before)):
-        touched = counts[:, added > 0]
-        total += (_n_log_n(touched + added[added > 0]) - _n_log_n(touched)).sum(axis=1)
+    for counts, added in ((transitions.T, after), (transitions, before)):
+        (used,) = added.nonzero()
+        touched = counts[used]
+        total += (_n_log_n(touched + added[used, None]) - _n_log_n(touched)).sum(axis=0)
     inner, sizes = transitions.diagonal(), transitions.sum(axis=1) + before
-    total += _n_log_n(inner + before + after + own) + _n_log_n(inner)
-    total -= _n_log_n(inner + before) + _n_log_n(inner + after)
-    return total - 2 * (_n_log_n(sizes + after.sum() + own) - _n_log_n(sizes))
+    entered = inner + before
+    cells = entered + after + own, inner, entered, inner + after, sizes + (after.sum() + own), sizes
+    both, neither, left, right, grown, size = _n_log_n(np.array(cells))
+    return total + (both + neither) - (left + right) - 2 * (grown - size)
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -104,20 +125,28 @@ def _deal_to_words(rows: pa.Table, groups: int) -> pa.Table:
     left, right = pairs >> 32, pairs & 0xFFFFFFFF
     words, others = np.concatenate([left, right]), np.concatenate([right, left])
     follows = np.repeat([True, False], len(pairs))
-    return pack(words % groups, _NEIGHBOUR, words, others, follows, counts)
+    return in_small_batches(pack(words % groups, _NEIGHBOUR, words, others, follows, counts))
 
 
 def _sort_by_word(rows: pa.Table) -> pa.Table:
     records = unpack(rows, _NEIGHBOUR)
     order = np.argsort(records["word"], kind="stable")
-    group = np.full(len(records), rows["shard"][0].as_py())
-    return pack(group, _NEIGHBOUR, *(records[name][order] for name in _NEIGHBOUR.names))
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield unpack(batch.slice(row, 1), _NEIGHBOUR)
+    cuts = np.append(np.arange(0, len(records), _PIECE_RECORDS), len(records))
+    fields = {name: cut_bytes(records[name][order], cuts) for name in _NEIGHBOUR.names}
+    group = pa.repeat(rows["shard"][0], len(cuts) - 1)
+    return in_small_batches(pa.table({"shard": group, **fields}))
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Put the pieces of each group together, as one array per field of `_NEIGHBOUR`."""
+    runs = (
+        batch.slice(start, stop - start)
+        for batch in batches
+        for start, stop in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)])
+    )
+    for _, group in groupby(runs, lambda run: run["shard"][0].as_py()):
+        pieces = pa.concat_batches(list(group))
+        yield [flat_bytes(pieces[name])[0].view(_NEIGHBOUR[name]) for name in _NEIGHBOUR.names]
 
 
 def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
@@ -125,9 +154,9 @@ def _class_bigrams(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_classes**2)
-        for group in _groups(batches):
-            cells = classes[group["word"]] * n_classes + classes[group["neighbour"]]
-            total += np.bincount(cells, group["count"] * group["follows"], len(total))
+        for words, others, follows, uses in _groups(batches):
+            cells = classes.take(words) * n_classes + classes.take(others)
+            total += np.bincount(cells, uses * follows, len(total))
         yield pa.record_batch({"cell": np.flatnonzero(total), "count": total[total > 0]})
 
     cells = neighbours.mapInArrow(count, "cell bigint, count double").toArrow()
@@ -139,36 +168,31 @@ def _exchange(
     batches: Iterator[pa.RecordBatch], classes: np.ndarray, transitions: np.ndarray, turn: int
 ) -> Iterator[pa.RecordBatch]:
     """Move every other word of each group. A group sees its own moves, but not those of others."""
-    for group in _groups(batches):
+    n_classes = len(transitions)
+    for words, others, follows, uses in _groups(batches):
         moved, counts = classes.copy(), transitions.copy()
-        for start, stop in list(pairwise([*run_starts(group["word"]), len(group)]))[turn::2]:
-            if group["word"][start] >= FIRST_WORD:
-                _move(group[start:stop], moved, counts)
-        words = np.flatnonzero(moved != classes)
-        yield pa.record_batch({"word": words, "target": moved[words]})
-
-
-def _move(neighbours: np.ndarray, classes: np.ndarray, transitions: np.ndarray) -> None:
-    """Take one word out of its class and put it into the best, updating both arrays."""
-    word, n_classes = neighbours["word"][0], len(transitions)
-    is_own = neighbours["neighbour"] == word
-    own = neighbours["count"][is_own].sum() / 2
-    sides = classes[neighbours["neighbour"]] + n_classes * neighbours["follows"]
-    before, after = np.bincount(sides, neighbours["count"] * ~is_own, 2 * n_classes).reshape(2, -1)
-    classes[word] = reassign(transitions, classes[word], before, after, own)
+        is_own = words == others
+        own = dict(zip(words[is_own].tolist(), uses[is_own].astype(float)))
+        sides, uses = n_classes * follows, np.where(is_own, 0.0, uses)
+        for start, stop in list(pairwise([*run_starts(words).tolist(), len(words)]))[turn::2]:
+            if (word := int(words[start])) >= FIRST_WORD:
+                cells = moved.take(others[start:stop]) + sides[start:stop]
+                around = np.bincount(cells, uses[start:stop], 2 * n_classes)
+                before, after = around[:n_classes], around[n_classes:]
+                moved[word] = reassign(counts, moved[word], before, after, own.get(word, 0.0))
+        changed = np.flatnonzero(moved != classes)
+        yield pa.record_batch({"word": changed, "target": moved[changed]})
 
 
 def reassign(
     transitions: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, own: float
 ) -> int:
     """The best class for a word that is now in `home`. Its counts in `transitions` move there."""
-
-    def add(target: int, sign: int) -> None:
-        transitions[target] += sign * after
-        transitions[:, target] += sign * before
-        transitions[target, target] += sign * own
-
-    add(home, -1)
+    transitions[home] -= after
+    transitions[:, home] -= before
+    transitions[home, home] -= own
     best = FIRST_WORD + int(gains(transitions, before, after, own)[FIRST_WORD:].argmax())
-    add(best, 1)
+    transitions[best] += after
+    transitions[:, best] += before
+    transitions[best, best] += own
     return best
