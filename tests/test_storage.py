@@ -1,3 +1,4 @@
+import gzip
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -158,6 +159,24 @@ def test_plain_json_files_in_any_layout_are_documents_too(spark, tmp_path):
     ] == [file.read_text()]
 
 
+def test_more_small_documents_do_not_mean_more_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    bodies = [f"[{number}]" for number in range(600)]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.json").write_text(body)
+    documents = read_documents(spark, str(tmp_path))
+    rows = documents.select("body", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.body for row in rows) == sorted(bodies)
+    assert len({row.task for row in rows}) == spark.sparkContext.defaultParallelism
+
+
+def test_compressed_documents_are_unpacked(spark, tmp_path):
+    (tmp_path / "plain.json").write_text("[1]")
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b"[2]"))
+    documents = read_documents(spark, str(tmp_path)).collect()
+    assert sorted(row.body for row in documents) == ["[1]", "[2]"]
+
+
 def test_a_rollup_survives_replays_and_new_generations(spark, table, root):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("total").alias("total"))

@@ -20,12 +20,23 @@ _PAGE_FILE = r"/account_(-?\d+)_page_(-?\d+)\.json\z"
 
 
 def read_documents(spark: SparkSession, *paths: str) -> DataFrame:
-    """The `file, modified, body` of all documents below folders or globs, in any layout."""
+    """The `file, modified, body` of all documents below folders or globs, in any layout.
+
+    Spark would start a task for every few dozen small files, which costs far more than reading
+    them. So they are read, one after another, by one task per shuffle partition or core.
+    """
     if not paths:
         return inline_table(spark, [], "file string, modified timestamp, body string")
-    texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
-    described = texts.select("_metadata.file_path", "_metadata.file_modification_time", "value")
-    return described.toDF("file", "modified", "body")
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    body = F.col("content").cast("string")
+    # The text reader takes several times as long to open a file, but it unpacks compressed ones.
+    if not files.where(~F.col("_metadata.file_name").endswith(".json")).isEmpty():
+        files = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True)
+        body = F.col("value")
+    described = files.select("_metadata.file_path", "_metadata.file_modification_time", body)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    return described.toDF("file", "modified", "body").coalesce(tasks)
 
 
 def list_documents(spark: SparkSession, path: str) -> DataFrame:
