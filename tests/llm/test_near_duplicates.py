@@ -25,11 +25,15 @@ def all_pairs_classes(texts):
     spread = Counter(shingle for found in counts.values() for shingle in found)
     rarity = {s: 1 + math.log((1 + len(counts)) / (1 + n)) for s, n in spread.items()}
     vectors = {t: Counter({s: n * rarity[s] for s, n in c.items()}) for t, c in counts.items()}
-    totals = {text: vector.total() for text, vector in vectors.items()}
+    weightings = [(each, {t: v.total() for t, v in each.items()}) for each in (vectors, counts)]
+
+    def is_similar(a, b, vectors, totals):
+        common = (vectors[a] & vectors[b]).total()
+        return common and common / (totals[a] + totals[b] - common) >= 0.8
+
     classes = {doc_id: {doc_id} for doc_id in texts}
     for (one, a), (other, b) in combinations(texts.items(), 2):
-        common = (vectors[a] & vectors[b]).total()
-        if a == b or (common and common / (totals[a] + totals[b] - common) >= 0.8):
+        if a == b or any(is_similar(a, b, *weighting) for weighting in weightings):
             merged = classes[one] | classes[other]
             classes |= dict.fromkeys(merged, merged)
     return {key: (key, min(found), len(found), key == min(found)) for key, found in classes.items()}
@@ -54,12 +58,32 @@ def test_classes_are_the_components_of_all_similar_pairs(corpus, monkeypatch):
             *(edited(prose(3, 200), seed, 1 + seed % 4) for seed in range(80)),
             *(f"{prose(4, 100)} {prose(seed, 40)}" for seed in range(10, 20)),
             *("two words", "TWO  words", "words two", "la " * 300, "la " * 280, "la " * 100),
+            *(edited(prose(5, 200), seed, 1 + seed % 8) for seed in range(80)),
         ]
     )
     expected = all_pairs_classes(texts)
     assert by_id(near_duplicate_classes(corpus(texts))) == expected
     assert expected[57][1] == 41
-    assert 1 < len({expected[doc_id][1] for doc_id in range(58, 138)}) < 80
+    assert {expected[doc_id][1] for doc_id in range(58, 138)} == {58}
+    assert 1 < len({expected[doc_id][1] for doc_id in range(154, 234)}) < 80
+
+
+def test_near_copies_are_found_however_many_there_are(corpus):
+    def variant(text, seed):
+        words = text.split()
+        for at in random.Random(seed).sample(range(len(words)), 3):
+            words[at] = f"edit{seed}"
+        return " ".join(words)
+
+    texts, expected = {}, {}
+    for first, copies in ((1_000, 1), (2_000, 20), (3_000, 400)):
+        texts[first] = prose(first, 200)
+        texts |= {first + n: variant(texts[first], n) for n in range(1, copies + 1)}
+        expected |= dict.fromkeys(range(first, first + copies + 1), first)
+    for seed in range(20):
+        texts[seed], expected[seed] = f"{prose(3_000, 150)} {prose(seed, 50)}", seed
+    result = by_id(near_duplicate_classes(corpus(texts)))
+    assert {doc_id: row.class_id for doc_id, row in result.items()} == expected
 
 
 @pytest.mark.parametrize("size", [3, 600])

@@ -85,6 +85,16 @@ def test_repeats_of_one_or_two_lines_are_deleted(spark, corpus, root):
     assert {doc_id: (row.text, row.n_removed) for doc_id, row in result.items()} == expected
 
 
+def test_copied_passages_go_as_whole_runs_beside_the_shorter_repeats(spark, corpus, root):
+    lines = [prose(seed, 8) for seed in range(6)]
+    passage = "\n\n".join(lines)
+    texts = {1: passage, 2: f"above\n{passage}\nbelow\n{lines[2]}", 3: "\n".join(lines[::-1])}
+    corpus(texts).write.parquet(table_path(root, "documents"))
+    result = by_id(queries.repeated_lines(spark, root))
+    expected = {1: (0, 0, passage, 0), 2: (12, 2, "above\nbelow", 11), 3: (6, 1, "", 0)}
+    assert {doc_id: row[2:] for doc_id, row in result.items()} == expected
+
+
 def test_toxicity_is_right_on_held_out_labels(spark, data_dir):
     larger_dir = os.path.join(os.path.dirname(data_dir), "sf0.1")
     scores = queries.toxicity_scores(spark, larger_dir).where("held_out")

@@ -1,5 +1,9 @@
 """Classes of near-duplicate documents, by weighted MinHash over TF-IDF shingles.
 
+TF-IDF alone would hide the most copied texts: the more near copies a text has, the less their
+shared shingles weigh against each copy's own edits. So every text is also sampled and compared by
+its plain shingle counts, which no other text affects. Each weighting has buckets of its own.
+
 Texts whose samples agree in a whole band share a bucket. A bucket is never expanded into its pairs.
 Each member is compared with one pivot, which settles the usual bucket of near copies.
 
@@ -30,7 +34,10 @@ from weirhouse.storage import release
 
 # A text in a bucket. `shared` bounds the weight that it has in common with another member, and
 # members with the same `previous` need not be compared in this bucket.
-_MEMBER = "doc_id bigint, total double, shared double, previous bigint, bucket bigint"
+_MEMBER = (
+    "doc_id bigint, by_rarity boolean, total double, shared double, previous bigint, bucket bigint"
+)
+_VECTOR_KEY = ["doc_id", "by_rarity"]
 _PIVOTS = 1024
 # Sums of weights round differently in different orders; a tie with the threshold must still count.
 _ROUNDING = 1e-9
@@ -45,10 +52,10 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Give each document `class_id, class_size, kept`; the least id names a class and is kept.
 
-    Two texts are linked if the weighted Jaccard similarity of their vectors, as `shingle_vectors`
-    makes them from all distinct texts, is at least `threshold`. A class is what links connect.
-    Every link is verified on the full vectors. With the default bands, a pair at 0.8 goes unseen
-    once in 70,000 times, and a pair at 0.85 once in ten million.
+    Two texts are linked if the weighted Jaccard similarity of their TF-IDF vectors, or that of
+    their shingle counts, is at least `threshold`; `shingle_vectors` makes both from all distinct
+    texts. A class is what links connect. Every link is verified on the full vectors. With the
+    default bands, a pair at 0.8 goes unseen once in 70,000 times, and at 0.85 once in ten million.
 
     Identical texts are always one class; null equals empty. A text without words has no other link.
     """
@@ -83,9 +90,9 @@ def _link_buckets(members: DataFrame, vectors: DataFrame, threshold: float) -> D
     members = stored(_with_first_pivots(members))
     links = compare(members)
     components = connected_components(links)
-    in_doubt = _unsettled(members.where("NOT is_pivot"), components).select("doc_id").distinct()
+    in_doubt = _unsettled(members.where("NOT is_pivot"), components).select(_VECTOR_KEY).distinct()
     waiting = stored(
-        vectors.join(in_doubt, "doc_id").mapInArrow(
+        vectors.join(in_doubt, _VECTOR_KEY).mapInArrow(
             partial(_prefix_buckets, threshold=threshold), _MEMBER
         )
     )
@@ -151,15 +158,16 @@ def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("previous") != pivot["previous"])
         .where(~F.col("is_pivot") | (F.col("doc_id") < pivot["doc_id"]))
         .where(most_common >= threshold * (F.col("total") + pivot["total"] - most_common))
-        .select(F.col("doc_id").alias("source"), pivot["doc_id"].alias("target"))
+        .select(F.col("doc_id").alias("source"), pivot["doc_id"].alias("target"), "by_rarity")
         .distinct()
     )
 
 
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     for end in ("source", "target"):
-        side = vectors.select("doc_id", "total", "vector")
-        pairs = pairs.join(side.toDF(end, f"{end}_total", f"{end}_vector"), end)
+        side = vectors.select(*_VECTOR_KEY, "total", "vector")
+        key = [end, "by_rarity"]
+        pairs = pairs.join(side.toDF(*key, f"{end}_total", f"{end}_vector"), key)
     common = F.arrow_udf(_overlaps, "double")("source_vector", "target_vector")
     both = F.col("source_total") + F.col("target_total")
     return pairs.where(common >= both * threshold / (1 + threshold)).select("source", "target")
@@ -185,7 +193,8 @@ def _band_buckets(
                 features = np.append(features, own_features[row])
                 weights = np.append(weights, own_weights[row])
             samples[row] = consistent_samples(features, weights, bands * band_samples)
-        buckets = np.tile(np.arange(bands, dtype=np.uint64), len(batch))
+        by_rarity = batch["by_rarity"].to_numpy(zero_copy_only=False)
+        buckets = (bands * by_rarity[:, None] + np.arange(bands)).astype(np.uint64).ravel()
         for sample in samples.reshape(-1, band_samples).T:
             buckets = mix(buckets + sample)
         members = batch.drop_columns("vector").take(np.repeat(np.arange(len(batch)), bands))
@@ -199,13 +208,14 @@ def _prefix_buckets(
     """List each text under every shingle that can be the rarest it shares with a similar one."""
     for batch in filter(len, batches):
         members = []
-        for doc_id, total, vector in zip(*batch.drop_columns("shared").to_pydict().values()):
+        columns = batch.drop_columns("shared").to_pydict().values()
+        for doc_id, by_rarity, total, vector in zip(*columns):
             entries = np.frombuffer(vector, ENTRY)
             entries = entries[np.argsort(entries["texts"], kind="stable")]
             remaining = entries["weight"][::-1].cumsum()[::-1]
             size = np.count_nonzero(remaining >= threshold * total)
-            chain = np.append(doc_id, entries["shingle"][:size].astype(np.int64))
-            same = np.full(size, doc_id), np.full(size, total)
+            chain = np.append(doc_id, entries["shingle"][:size].astype(np.int64) ^ by_rarity)
+            same = np.full(size, doc_id), np.full(size, by_rarity), np.full(size, total)
             members.append((*same, remaining[:size], chain[:-1], chain[1:]))
-        names = ["doc_id", "total", "shared", "previous", "bucket"]
+        names = [*_VECTOR_KEY, "total", "shared", "previous", "bucket"]
         yield pa.record_batch([np.concatenate(column) for column in zip(*members)], names)

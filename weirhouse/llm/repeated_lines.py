@@ -11,13 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weirhouse.llm.corpus import covered, document_texts, stored, with_spans
+from weirhouse.llm.corpus import covered, document_texts, merged_spans, stored, with_spans
 from weirhouse.operators.joins import lookup_join
 
 _BLANKS = " \t\v\f\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, gram_lines: int = 1) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 1, gram_lines: int = 1, shorter_too: bool = False
+) -> DataFrame:
     """Delete each run of at least `min_lines` lines that also begins at an earlier place.
 
     Places are ordered by `doc_id`, then by line, so there are no ties and the first occurrence of
@@ -29,6 +31,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, gram_lines: int =
     By default a run is a single line. Each line is then a fingerprint, so every repeat goes however
     few lines it has, and blank lines stay. A greater `min_lines` spares the shorter repeats.
     Shorter grams give fewer fingerprints but more false leads; the result is the same.
+
+    With `shorter_too`, an exact check of the lines that the runs have left deletes the shorter
+    repeats as well. A further column `n_in_runs` then counts the lines that went with full runs.
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines.")
@@ -36,15 +41,21 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, gram_lines: int =
     fingerprints = stored(winnow(texts, min_lines, gram_lines))
     shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
     runs = _extend(lookup_join(fingerprints, shared, ["fingerprint"], "left_semi"), min_lines)
-    place = F.struct("doc_id", "start")
-    firsts = runs.groupBy("run").agg(F.min(place).alias("first"))
-    later = lookup_join(runs, firsts, ["run"], "inner").where(place > F.col("first"))
+    later, counts = _later(runs), []
+    if shorter_too:
+        in_runs = stored(merged_spans(later))
+        later = in_runs.select("doc_id", F.inline("spans"))
+        later = later.union(_later(stored(_lines_outside(texts, later))))
+        lengths = in_runs.select("doc_id", covered("spans").alias("n_in_runs"))
+        texts = texts.join(lengths.hint("merge"), "doc_id", "left").fillna(0, "n_in_runs")
+        counts = ["n_in_runs"]
     return with_spans(texts, later).select(
         "doc_id",
         F.arrow_udf(_delete_lines, "string")("text", "spans").alias("text"),
         F.size(F.split("text", "\n")).cast("bigint").alias("n_lines"),
         covered("spans").alias("n_removed"),
         "spans",
+        *counts,
     )
 
 
@@ -61,10 +72,7 @@ def winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     picks = F.collect_list("pick").over(in_order.rowsBetween(-slack, 0))
     reach = in_order.rowsBetween(-slack, min_lines - 1)
     return (
-        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-        .withColumn("content", F.btrim("content", F.lit(_BLANKS)))
-        .where("content != ''")
-        .select("doc_id", "line", F.xxhash64("content").alias("hash"))
+        _hashed_lines(texts)
         .withColumn("fingerprint", gram)
         .withColumn("pick", F.when(is_full, least["line"]))
         .withColumn("around", F.collect_list(F.struct("line", "hash")).over(reach))
@@ -74,6 +82,16 @@ def winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     )
 
 
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """`doc_id, line, hash` of the lines that are not blank."""
+    return (
+        texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+        .withColumn("content", F.btrim("content", F.lit(_BLANKS)))
+        .where("content != ''")
+        .select("doc_id", "line", F.xxhash64("content").alias("hash"))
+    )
+
+
 def _extend(fingerprints: DataFrame, min_lines: int) -> DataFrame:
     """Extend each fingerprint backwards and forwards in every way that gives a full run.
 
@@ -93,6 +111,22 @@ def _extend(fingerprints: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
+def _lines_outside(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each line that no `doc_id, start, stop` span covers, as a run of its own."""
+    line = F.col("line")
+    inside = spans.select("doc_id", F.explode(F.sequence("start", F.col("stop") - 1)).alias("line"))
+    outside = _hashed_lines(texts).join(inside.hint("merge"), ["doc_id", "line"], "left_anti")
+    return outside.select("doc_id", line, line + 1, "hash").toDF("doc_id", "start", "stop", "run")
+
+
+def _later(runs: DataFrame) -> DataFrame:
+    """`doc_id, start, stop` of every place of a `run` but its first."""
+    place = F.struct("doc_id", "start")
+    firsts = runs.groupBy("run").agg(F.min(place).alias("first"))
+    later = lookup_join(runs, firsts, ["run"], "inner").where(place > F.col("first"))
+    return later.select("doc_id", "start", "stop")
+
+
 def _delete_lines(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     def remaining(text: str, spans: list[dict]) -> str:
         deleted = {line for span in spans for line in range(span["start"], span["stop"])}

@@ -1,4 +1,4 @@
-"""TF-IDF vectors of word shingles, with document frequencies counted over the whole corpus.
+"""Count and TF-IDF vectors of word shingles, with document frequencies over the whole corpus.
 
 Texts are dealt to blocks of a few megabytes. A block reports each of its distinct shingles once,
 with a count, and is told the totals of those that several texts have. So a shingle that is in most
@@ -44,12 +44,13 @@ class _Counts(NamedTuple):
 
 
 def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int) -> DataFrame:
-    """Weigh the shingles of a corpus of known size: `doc_id, total, shared, vector`.
+    """Weigh the shingles of a corpus of known size: `doc_id, by_rarity, total, shared, vector`.
 
     A shingle is `width` consecutive lower-cased words, split at white space, or all the words of a
-    shorter text. It weighs its count in the text times `1 + ln((1 + n_texts) / (1 + texts with
-    it))`. `vector` holds, as sorted `ENTRY` records, the shingles that another text has too, and
-    `shared` is their weight. The rest count only towards `total`, as they can match nothing.
+    shorter text. Each text has two rows. In one a shingle weighs its count in the text; in that
+    `by_rarity`, its count times `1 + ln((1 + n_texts) / (1 + texts with it))`. `vector` holds, as
+    sorted `ENTRY` records, the shingles that another text has too, and `shared` is their weight.
+    The rest count only towards `total`, as they can match nothing.
     """
     blocks = shard_count(texts.sparkSession, n_bytes, _BLOCK_BYTES)
     blocked = texts.withColumn("block", salt(blocks, "doc_id"))
@@ -64,7 +65,7 @@ def shingle_vectors(texts: DataFrame, n_texts: int, n_bytes: int, width: int) ->
         .cogroup(totals.groupBy("shard"))
         .applyInArrow(
             lambda block, answers: _weigh(block, answers, width, n_texts),
-            "doc_id bigint, total double, shared double, vector binary",
+            "doc_id bigint, by_rarity boolean, total double, shared double, vector binary",
         )
     )
 
@@ -107,17 +108,23 @@ def _weigh(block: pa.Table, answers: pa.Table, width: int, n_texts: int) -> pa.T
     counts, totals = _count_shingles(block, width), unpack(answers, _TOTAL)
     frequencies = np.ones(len(counts.shingles))
     frequencies[np.searchsorted(counts.shingles, totals["shingle"])] = totals["texts"]
-    weights = counts.repeats * (1 + np.log((1 + n_texts) / (1 + frequencies)))[counts.codes]
+    rarity = (1 + np.log((1 + n_texts) / (1 + frequencies)))[counts.codes]
     shared = (frequencies > 1)[counts.codes]
-    entries = np.empty(np.count_nonzero(shared), ENTRY)
-    entries["shingle"], entries["weight"] = counts.shingles[counts.codes[shared]], weights[shared]
-    entries["texts"] = frequencies[counts.codes[shared]]
-    rows = counts.rows[shared]
-    return pa.table(
-        {
-            "doc_id": block["doc_id"],
-            "total": pa.array(np.bincount(counts.rows, weights, len(block)), pa.float64()),
-            "shared": pa.array(np.bincount(rows, weights[shared], len(block)), pa.float64()),
-            "vector": cut_bytes(entries, offsets_of(np.bincount(rows, minlength=len(block)))),
-        }
-    )
+    rows, codes = counts.rows[shared], counts.codes[shared]
+
+    def vectors(weights: np.ndarray, by_rarity: bool) -> pa.Table:
+        entries = np.empty(len(rows), ENTRY)
+        entries["shingle"], entries["weight"] = counts.shingles[codes], weights[shared]
+        entries["texts"] = frequencies[codes]
+        return pa.table(
+            {
+                "doc_id": block["doc_id"],
+                "by_rarity": np.full(len(block), by_rarity),
+                "total": pa.array(np.bincount(counts.rows, weights, len(block)), pa.float64()),
+                "shared": pa.array(np.bincount(rows, weights[shared], len(block)), pa.float64()),
+                "vector": cut_bytes(entries, offsets_of(np.bincount(rows, minlength=len(block)))),
+            }
+        )
+
+    plain, weighted = vectors(counts.repeats, False), vectors(counts.repeats * rarity, True)
+    return pa.concat_tables([plain, weighted])

@@ -44,15 +44,28 @@ WITH lines AS MATERIALIZED (
 ), filled AS (
     SELECT doc_id, line, regexp_replace(content, '^[ \t-\r]+|[ \t-\r]+$', '', 'g') AS bare
     FROM lines WHERE bare != ''
+), runs AS (
+    SELECT doc_id, line AS first, lead(line, 2) OVER ordered AS last,
+        [bare, lead(bare) OVER ordered, lead(bare, 2) OVER ordered] AS run
+    FROM filled WINDOW ordered AS (PARTITION BY doc_id ORDER BY line)
+), later_runs AS (
+    FROM runs WHERE last IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first) > 1
 ), later AS (
-    SELECT doc_id, line, true AS gone FROM filled
-    QUALIFY row_number() OVER (PARTITION BY bare ORDER BY doc_id, line) > 1
+    SELECT doc_id, line, true AS gone, bool_or(in_run) AS in_run
+    FROM (
+        SELECT doc_id, unnest(range(first, last + 1)) AS line, true AS in_run FROM later_runs
+        UNION ALL
+        SELECT doc_id, line, false FROM filled
+        QUALIFY row_number() OVER (PARTITION BY bare ORDER BY doc_id, line) > 1
+    ) GROUP BY doc_id, line
 ), marked AS (
     SELECT *, gone AND lag(gone) OVER (PARTITION BY doc_id ORDER BY line) IS NULL AS opens
     FROM lines LEFT JOIN later USING (doc_id, line)
 )
 SELECT doc_id, count(*) AS n_lines, count(gone) AS n_removed, count(*) FILTER (opens) AS n_runs,
-    coalesce(string_agg(content, chr(10) ORDER BY line) FILTER (gone IS NULL), '') AS text
+    coalesce(string_agg(content, chr(10) ORDER BY line) FILTER (gone IS NULL), '') AS text,
+    count(*) FILTER (in_run) AS n_in_runs
 FROM marked GROUP BY doc_id
 """
 

@@ -16,12 +16,12 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from weirhouse.session import concurrently
-from weirhouse.storage import list_names, locate
+from weirhouse.storage import list_names, locate, materialize, release
 
 # The columns that are stored as header fields, and the names of those fields.
 _FIELDS = {
@@ -43,17 +43,31 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _BATCH_BYTES = 4 << 20
+_MEMBER = pa.schema({"member": pa.binary(), "last_byte": pa.int32()})
 
 
 def write_archives(records: DataFrame, path: str, records_per_file: int = 10_000) -> None:
     """Write records to `.warc.gz` files in a new folder, each record as its own gzip member.
 
     Spark's text writer does the writing, so any Hadoop file system works and a lost task leaves no
-    partial file. It insists on a separator after each row: that is the member's last byte.
+    partial file. It insists on a separator after each row: that is the member's last byte, the top
+    one of its size. From 16 MB on it is not zero, so such records take a second pass over `records`
+    and get files of their own.
     """
-    members = records.select(*RECORD.names).mapInArrow(_render_batches, "member binary")
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
+
+    def write(members: DataFrame, last_byte: int, mode: str) -> None:
+        rows = members.where(F.col("last_byte") == last_byte).select(F.col("member").cast("string"))
+        writer = rows.write.mode(mode).option("maxRecordsPerFile", records_per_file)
+        writer.text(path, "none", lineSep=chr(last_byte))
+
+    members = records.select(*RECORD.names).mapInArrow(_render_batches, from_arrow_schema(_MEMBER))
+    seen = Observation()
+    write(members.observe(seen, F.collect_set("last_byte").alias("last_bytes")), 0, "error")
+    if others := set(seen.get["last_bytes"]) - {0}:
+        large = materialize(members.where("last_byte != 0"))
+        for last_byte in others:
+            write(large, last_byte, "append")
+        release(large)
     spark = records.sparkSession
 
     def rename(name: str) -> None:
@@ -80,7 +94,7 @@ def _render_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         for start in range(0, len(batch), 500):
             members = [_member(_render(row)) for row in batch.slice(start, 500).to_pylist()]
-            yield pa.record_batch({"member": pa.array(members, pa.binary())})
+            yield pa.RecordBatch.from_pylist(members, _MEMBER)
 
 
 def _render(record: dict) -> bytes:
@@ -101,11 +115,9 @@ def _render(record: dict) -> bytes:
     return f"WARC/1.1\r\n{fields}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def _member(record: bytes) -> bytes:
-    """A gzip member without its final zero, the top byte of its size."""
+def _member(record: bytes) -> dict:
     member = zlib.compress(record, level=4, wbits=31)
-    # From 16 MB on that byte is not zero, so an empty member follows.
-    return (member + zlib.compress(b"", wbits=31) if member[-1] else member)[:-1]
+    return {"member": member[:-1], "last_byte": member[-1]}
 
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
