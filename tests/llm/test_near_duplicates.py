@@ -107,3 +107,15 @@ def test_a_bucket_of_strangers_loses_no_link(corpus, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_with_first_pivots", in_one_bucket)
     texts = {seed: edited(prose(seed % 5, 120), seed, seed % 3) for seed in range(120)}
     assert by_id(near_duplicate_classes(corpus(texts), bands=1)) == all_pairs_classes(texts)
+
+
+def test_much_edited_copies_meet_only_the_members_that_they_can_match(table):
+    copies = [(doc_id, 0, 200.0, 195.0, False) for doc_id in range(300)]
+    shortened = (300, 0, 170.0, 170.0, False)
+    much_edited = [(doc_id, doc_id, 200.0, 170.0, True) for doc_id in range(400, 500)]
+    members = table(
+        [*copies, shortened, *much_edited],
+        "doc_id bigint, component bigint, total double, shared double, is_pivot boolean",
+    ).withColumns({"bucket": F.lit(1), "previous": F.col("doc_id")})
+    met = near_duplicates._meetings(members, 0.8).select("doc_id", "pivot.doc_id").collect()
+    assert sorted(met) == [(300, doc_id) for doc_id in range(400, 500)]

@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.llm.batches import mix
@@ -39,6 +39,7 @@ _MEMBER = (
 )
 _VECTOR_KEY = ["doc_id", "by_rarity"]
 _PIVOTS = 1024
+_TIER_RATIO = 1.005
 # Sums of weights round differently in different orders; a tie with the threshold must still count.
 _ROUNDING = 1e-9
 
@@ -147,22 +148,39 @@ def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
 
 def _pivot_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """Pair pivots with their bucket's members of other components, if their weights allow it."""
-    pivots = members.where("is_pivot").select(
-        "bucket", F.struct("doc_id", "component", "total", "shared", "previous").alias("pivot")
-    )
     pivot = F.col("pivot")
-    most_common = F.least("shared", pivot["shared"])
     return (
-        members.join(pivots, "bucket")
+        _meetings(members, threshold)
         .where(F.col("component") != pivot["component"])
         .where(F.col("previous") != pivot["previous"])
         .where(~F.col("is_pivot") | (F.col("doc_id") < pivot["doc_id"]))
-        .where(most_common >= threshold * (F.col("total") + pivot["total"] - most_common))
+        .where(_may_match_pivot(threshold))
         .select(F.col("doc_id").alias("source"), pivot["doc_id"].alias("target"), "by_rarity")
         .distinct()
     )
 
 
+def _meetings(members: DataFrame, threshold: float) -> DataFrame:
+    """Join members with each `pivot` of their bucket that may match one of about their total.
+
+    A pivot with too many edits of its own to match any of many copies thus meets none of them.
+    """
+    members = members.withColumn("tier", F.floor(F.log(_TIER_RATIO, "total")))
+    tiers = members.groupBy("bucket", "tier").agg(
+        F.min("total").alias("total"), F.max("shared").alias("shared")
+    )
+    pivots = members.where("is_pivot").select(
+        "bucket", F.struct("doc_id", "component", "total", "shared", "previous").alias("pivot")
+    )
+    in_reach = tiers.join(pivots, "bucket").where(_may_match_pivot(threshold))
+    return members.join(in_reach.select("bucket", "tier", "pivot"), ["bucket", "tier"])
+
+
+def _may_match_pivot(threshold: float) -> Column:
+    most_common = F.least("shared", "pivot.shared")
+    return most_common >= threshold * (F.col("total") + F.col("pivot.total") - most_common)
+
+
 def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     for end in ("source", "target"):
         side = vectors.select(*_VECTOR_KEY, "total", "vector")
