@@ -13,7 +13,7 @@ import pytest
 import corpus_pipeline
 from tests.compare import assert_same_table
 from tests.llm.samples import by_id, prose, with_odd_texts
-from weirhouse.llm import queries, sql
+from weirhouse.llm import queries, repeated_lines, sql
 from weirhouse.sources.tables import read_table, table_path
 from weirhouse.storage import materialize
 
@@ -95,6 +95,21 @@ def test_copied_passages_go_as_whole_runs_beside_the_shorter_repeats(spark, corp
     assert {doc_id: row[2:] for doc_id, row in result.items()} == expected
 
 
+def test_lines_are_deleted_only_through_shared_fingerprints(spark, corpus, root, monkeypatch):
+    lines = [prose(seed, 60) for seed in range(4)]
+    passage = "\n".join([*lines, "footer"])
+    texts = {1: passage, 2: passage, 3: "\n".join(lines[:2]), 4: lines[2], 5: "footer"}
+    corpus(texts).write.parquet(table_path(root, "documents"))
+
+    def removed():
+        return [row.n_removed for row in sorted(queries.repeated_lines(spark, root).collect())]
+
+    assert removed() == [0, 5, 2, 1, 1]
+    extend = repeated_lines._extend
+    monkeypatch.setattr(repeated_lines, "_extend", lambda leads, size: extend(leads.limit(0), size))
+    assert removed() == [0, 0, 0, 0, 0]
+
+
 def test_toxicity_is_right_on_held_out_labels(spark, data_dir):
     larger_dir = os.path.join(os.path.dirname(data_dir), "sf0.1")
     scores = queries.toxicity_scores(spark, larger_dir).where("held_out")

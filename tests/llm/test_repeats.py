@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import by_id, prose, with_odd_texts
-from weirhouse.llm.repeated_lines import remove_repeated_lines, winnow
+from weirhouse.llm.repeated_lines import remove_repeated_lines, winnow, winnow_words
 from weirhouse.llm.repeated_substrings import remove_repeated_substrings
 from weirhouse.llm.suffix_buckets import bucket_pointers
 
@@ -89,3 +89,23 @@ def test_winnowing_keeps_few_grams_but_one_in_every_window(table):
     text = "\n".join(prose(seed, 3) for seed in range(400))
     picked = winnow(table([(1, text)], "doc_id bigint, text string"), 10, 2).count()
     assert 400 / 9 - 2 <= picked <= 400 / 3
+
+
+def test_winnowing_keeps_few_word_grams_but_one_in_every_window_and_line(table):
+    words = prose(1, 400).split()
+    windows = [" ".join(words[at : at + 12]) for at in range(len(words) - 11)]
+    texts = [(1, " ".join(words)), (2, "\n".join(windows)), (3, "one\n\none two three four")]
+    rows = winnow_words(table(texts, "doc_id bigint, text string"), 3, 10).collect()
+    whole, parts, short = ([row for row in rows if row.doc_id == doc_id] for doc_id in (1, 2, 3))
+    assert 400 / 10 - 1 <= len(whole) <= 400 / 4
+    assert sorted(row.line for row in parts) == list(range(len(windows)))
+    assert {row.fingerprint for row in parts} == {row.fingerprint for row in whole}
+    assert sorted(row.line for row in short) == [0, 2]
+
+
+def test_lines_of_any_length_go_if_equal_and_stay_if_only_alike(corpus, no_broadcasts):
+    lines = [*(prose(size, size) for size in (1, 4, 5, 6, 35, 36, 37, 900)), "日本語" * 99]
+    texts = {1: "\n".join(lines), 2: "\n".join(f"{line} more\n\t{line} " for line in lines)}
+    result = by_id(remove_repeated_lines(corpus(texts), 3, 2, shorter_too=True))
+    expected = {1: (texts[1], 0), 2: ("\n".join(f"{line} more" for line in lines), len(lines))}
+    assert {doc_id: (row.text, row.n_removed) for doc_id, row in result.items()} == expected

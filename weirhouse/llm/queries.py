@@ -45,8 +45,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that occur earlier, alone or in runs of any length.
 
-    Winnowing finds the copied passages of three or more lines, which `n_in_runs` measures. An exact
-    check of the other lines finds the shorter repeats.
+    Winnowing over lines finds the copied passages of three or more, which `n_in_runs` measures.
+    Winnowing over the words of the other lines finds the shorter repeats.
     """
     docs = read_table(spark, data_dir, "documents")
     return remove_repeated_lines(docs, min_lines=3, gram_lines=2, shorter_too=True).select(

@@ -2,15 +2,19 @@
 
 After Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting",
 2003. Of every window of consecutive line grams, that with the least hash is a fingerprint. Equal
-runs are thus certain to share one, and only the places of shared fingerprints are compared.
+runs are thus certain to share one, and only the places of shared fingerprints are compared. Repeats
+that are too short for a window of lines are found in the same way, from the word grams of a line.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weirhouse.llm.batches import flat_bytes, mix, offsets_of, ranges, run_starts
 from weirhouse.llm.corpus import covered, document_texts, merged_spans, stored, with_spans
 from weirhouse.operators.joins import lookup_join
 
@@ -28,24 +32,22 @@ def remove_repeated_lines(
     n_lines, n_removed, spans`: what remains, and the deleted ranges of line numbers from 0. A null
     or empty text is one blank line and stays empty.
 
-    By default a run is a single line. Each line is then a fingerprint, so every repeat goes however
+    By default a run is a single line, whose words are winnowed. Every repeat then goes however
     few lines it has, and blank lines stay. A greater `min_lines` spares the shorter repeats.
     Shorter grams give fewer fingerprints but more false leads; the result is the same.
 
-    With `shorter_too`, an exact check of the lines that the runs have left deletes the shorter
-    repeats as well. A further column `n_in_runs` then counts the lines that went with full runs.
+    With `shorter_too`, the lines that the runs have left are winnowed by words, so the shorter
+    repeats go as well. A further column `n_in_runs` then counts the lines that went with full runs.
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines.")
     texts = document_texts(docs)
-    fingerprints = stored(winnow(texts, min_lines, gram_lines))
-    shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
-    runs = _extend(lookup_join(fingerprints, shared, ["fingerprint"], "left_semi"), min_lines)
-    later, counts = _later(runs), []
+    fingerprints = winnow(texts, min_lines, gram_lines) if min_lines > 1 else winnow_words(texts)
+    later, counts = _later_runs(fingerprints, min_lines), []
     if shorter_too:
         in_runs = stored(merged_spans(later))
         later = in_runs.select("doc_id", F.inline("spans"))
-        later = later.union(_later(stored(_lines_outside(texts, later))))
+        later = later.union(_later_runs(_outside(winnow_words(texts), later), 1))
         lengths = in_runs.select("doc_id", covered("spans").alias("n_in_runs"))
         texts = texts.join(lengths.hint("merge"), "doc_id", "left").fillna(0, "n_in_runs")
         counts = ["n_in_runs"]
@@ -82,16 +84,69 @@ def winnow(texts: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
     )
 
 
+def winnow_words(texts: DataFrame, gram_words: int = 5, window: int = 32) -> DataFrame:
+    """The least of every `window` word grams in a line, as `doc_id, line, fingerprint, around`.
+
+    A line that is shorter than a gram or a window counts as one, so equal lines of any length
+    share a fingerprint. `around` lists `line, hash` of that line alone.
+    """
+    minima = F.arrow_udf(lambda lines: _word_minima(lines, gram_words, window), "array<bigint>")
+    return _hashed_lines(texts).select(
+        "doc_id",
+        "line",
+        F.explode(minima("content")).alias("fingerprint"),
+        F.array(F.struct("line", "hash")).alias("around"),
+    )
+
+
+def _word_minima(lines: pa.Array, gram_words: int, window: int) -> pa.Array:
+    """The window minima of each line, which must not be blank. Neighbouring equal ones are one."""
+    words = pc.ascii_split_whitespace(lines)
+    hashes = _word_hashes(words.flatten())
+    grams, offsets = _slide(np.add, hashes, words.offsets.to_numpy(), gram_words)
+    least, offsets = _slide(np.minimum, grams, offsets, window)
+    picks = run_starts(np.repeat(np.arange(len(lines)), np.diff(offsets)), least)
+    return pa.ListArray.from_arrays(np.searchsorted(picks, offsets), least[picks].view(np.int64))
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and first eight bytes. A collision is at most a false lead."""
+    data, offsets = flat_bytes(words)
+    lengths = np.diff(offsets).astype(np.uint64)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    heads = np.ndarray(len(data), "<u8", padded, strides=1)[offsets[:-1]]
+    return mix((heads << (64 - 8 * np.minimum(lengths, 8))) + lengths)
+
+
+def _slide(
+    combine: np.ufunc, values: np.ndarray, offsets: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Combine every `length` neighbours in each list, or all of a shorter one, into new lists."""
+    counts = np.maximum(np.diff(offsets) - length + 1, 1)
+    starts = ranges(offsets[:-1], counts)
+    stops = np.minimum(starts + length, np.repeat(offsets[1:], counts))
+    bounds = np.column_stack([starts, stops]).ravel()
+    return combine.reduceat(values, bounds[:-1])[::2], offsets_of(counts)
+
+
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """`doc_id, line, hash` of the lines that are not blank."""
+    """`doc_id, line, content, hash` of the lines that are not blank."""
     return (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
         .withColumn("content", F.btrim("content", F.lit(_BLANKS)))
         .where("content != ''")
-        .select("doc_id", "line", F.xxhash64("content").alias("hash"))
+        .withColumn("hash", F.xxhash64("content"))
     )
 
 
+def _later_runs(fingerprints: DataFrame, min_lines: int) -> DataFrame:
+    """`doc_id, start, stop` of the repeats of `min_lines` that shared fingerprints lead to."""
+    fingerprints = stored(fingerprints.select("doc_id", "fingerprint", "around"))
+    shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
+    leads = lookup_join(fingerprints, shared, ["fingerprint"], "left_semi")
+    return _later(_extend(leads, min_lines))
+
+
 def _extend(fingerprints: DataFrame, min_lines: int) -> DataFrame:
     """Extend each fingerprint backwards and forwards in every way that gives a full run.
 
@@ -111,12 +166,10 @@ def _extend(fingerprints: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _lines_outside(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each line that no `doc_id, start, stop` span covers, as a run of its own."""
-    line = F.col("line")
+def _outside(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows whose `doc_id, line` no `doc_id, start, stop` span covers."""
     inside = spans.select("doc_id", F.explode(F.sequence("start", F.col("stop") - 1)).alias("line"))
-    outside = _hashed_lines(texts).join(inside.hint("merge"), ["doc_id", "line"], "left_anti")
-    return outside.select("doc_id", line, line + 1, "hash").toDF("doc_id", "start", "stop", "run")
+    return lines.join(inside.hint("merge"), ["doc_id", "line"], "left_anti")
 
 
 def _later(runs: DataFrame) -> DataFrame:
